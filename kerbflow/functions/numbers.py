@@ -1,0 +1,32 @@
+"""Arithmetic that Spark's operators don't spell directly."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def div(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division that truncates towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def floor_div(dividend: Column, divisor: int) -> Column:
+    """Whole-number division towards minus infinity, exact over the whole 64-bit range."""
+    return div(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
+
+
+def is_finite(value: Column) -> Column:
+    """False for NaN and the infinities; Spark orders NaN above infinity."""
+    return F.abs(value) < float("inf")
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """An aggregate sum that is 0 where there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def varies(value: Column | str) -> Column:
+    """An aggregate that tells whether a group has different values.
+
+    A computed variance can't tell: it may miss zero by a rounding error.
+    """
+    return F.min(value) < F.max(value)
