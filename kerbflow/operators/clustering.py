@@ -48,7 +48,8 @@ def _rough_centres(points: DataFrame, clusters: int, tolerance: float) -> list[C
             mean.alias("features"), F.count("*").alias("points")
         )
     )
-    if clusters == 1 or cells.isEmpty():
+    if min(clusters, cells.count()) < 2:
+        # A lone centre takes all points wherever it is, and the passes divide it further.
         return [(0.0, 0.0)]
     model = KMeans(k=clusters, weightCol="points", tol=tolerance / 2, seed=_SEED).fit(cells)
     return [(float(longitude), float(latitude)) for longitude, latitude in model.clusterCenters()]

@@ -42,7 +42,7 @@ def _pieces_within_blocks(
             F.min(place).alias("first"),
             F.max(place).alias("last"),
             F.count("*").alias("rows"),
-            F.count_if("new_moment").alias("moments"),
+            F.count_if(F.col("changes") | F.col("new_moment")).alias("moments"),
             F.bool_or("at_end").alias("at_end"),
         )
     )

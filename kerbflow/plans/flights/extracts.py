@@ -18,6 +18,8 @@ from kerbflow.sources.documents import read_feed_folder
 from kerbflow.sources.flights import ARRIVAL_FIELDS, flight_records, with_arrival_hour
 from kerbflow.sources.tables import read_table
 
+LANDED_EXTRACT = "landed_flights"
+
 _TEXT_COLUMNS = ("carrier_code", "flight_number", "plane_type", *ARRIVAL_FIELDS, "date_hour")
 
 
@@ -39,7 +41,7 @@ def landed_extract(batches: DataFrame) -> DataFrame:
 def save_landed_extract(batches: DataFrame, output: OutputFolder) -> DataFrame:
     """Save ``landed_extract`` as CSV under ``landed_flights`` and return its rows."""
     extract = landed_extract(batches)
-    output.write_csv("landed_flights", extract)
+    output.write_csv(LANDED_EXTRACT, extract)
     return extract
 
 

@@ -19,7 +19,7 @@ PRICE_SCHEMA = "date_hour string, " + ", ".join(f"{name} bigint" for name in FIG
 
 PREVIEW_ROWS = 20
 
-_RESULT = "surcharge"
+RESULT = "surcharge"
 
 
 def join_measures(supply: DataFrame, demand: DataFrame, rain: DataFrame) -> DataFrame:
@@ -58,13 +58,13 @@ def first_hours(prices: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 def save_prices(prices: DataFrame, output: OutputFolder) -> None:
     """Replace the saved result by one comma-separated line per hour."""
-    output.write_csv(_RESULT, prices.sortWithinPartitions("date_hour"), header=False)
+    output.write_csv(RESULT, prices.sortWithinPartitions("date_hour"), header=False)
 
 
 def saved_prices(output: OutputFolder) -> DataFrame:
     """The result that ``save_prices`` wrote."""
     # An hour key is never null, so an empty field there was empty text.
-    return output.read_csv(_RESULT, PRICE_SCHEMA, header=False).fillna({"date_hour": ""})
+    return output.read_csv(RESULT, PRICE_SCHEMA, header=False).fillna({"date_hour": ""})
 
 
 def hourly_surcharge(

@@ -1,0 +1 @@
+FROM {{capacity_fields}} QUALIFY fields[1] NOT IN ('', first(fields[1]) OVER (ORDER BY line_no))

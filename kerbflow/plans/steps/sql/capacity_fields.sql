@@ -1,0 +1,4 @@
+SELECT line_no,
+  [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR f IN string_split(line_text, ',')]
+    AS fields
+FROM capacity_lines

@@ -12,6 +12,7 @@ from kerbflow.sinks.filesystem import Location
 # RFC 4180 quoting, with every character of a field preserved.
 _CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -58,6 +59,11 @@ class OutputFolder(Location):
         """Save the one column besides ``partition_by`` as uncompressed lines of text."""
         _replacing(lines, partition_by).text(self.path_of(name), compression="none")
 
+    def read_lines(self, name: str) -> DataFrame:
+        """Saved text, one ``line`` per row."""
+        lines = self.spark.read.text(self.path_of(name), lineSep="\n")
+        return lines.withColumnRenamed("value", "line")
+
     def write_csv(self, name: str, rows: DataFrame, header: bool = True) -> None:
         """Save rows as CSV. Nulls and empty text are both empty fields."""
         _replacing(rows).csv(self.path_of(name), header=header, emptyValue="", **_CSV_DIALECT)

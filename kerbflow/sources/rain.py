@@ -39,4 +39,4 @@ def regional_readings(
 ) -> DataFrame:
     """The readings that count for the price: those of the given gauges with a time and a value."""
     readings = rain_readings(snapshots).where(F.col("station_id").isin(*stations))
-    return readings.dropna(subset=["date_hour", "value"])
+    return readings.where(F.isnotnull("date_hour") & F.isnotnull("value"))

@@ -53,6 +53,27 @@ def stream_all_feeds(
     return landed_files(output, *FEEDS)
 
 
+def stream_one_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: str = "taxi",
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Land the new spool rows of a single feed, sharing its progress with the job for all."""
+    output = OutputFolder.of(spark, output_dir)
+    files = stream_table(data_dir, "spool_files", output, pace).where(F.col("feed") == feed)
+    await_all(*start_landing({feed: files}, output, pace))
+    return landed_files(output, feed)
+
+
+def trickle_all_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land a backlog one input file per batch, which leaves a busy cluster to its other work."""
+    return stream_all_feeds(spark, data_dir, output_dir, Pace(batches=6, max_files=1))
+
+
 def stream_spool_folders(
     spark: SparkSession,
     taxi_dir: str,

@@ -1,0 +1 @@
+FROM {{stream_all_feeds}} WHERE feed = 'taxi'
