@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions.arithmetic import floor_div
 
 CODE_SEPARATOR = "|"
 

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbflow.functions.text import sha256
 from kerbflow.places import Box
 
 
@@ -59,12 +58,3 @@ def count_inside(coordinates: Column, box: Box) -> Column:
     """How many entries of a coordinate list lie in the box; 0 for a missing list."""
     inside = F.filter(coordinates, lambda pair: Position.of_pair(pair).inside(box))
     return F.coalesce(F.array_size(inside), F.lit(0)).cast("long")
-
-
-def coordinates_digest(coordinates: Column) -> Column:
-    """32 bytes that stand for a whole coordinate list in shuffles and in stream state.
-
-    Hashing the JSON text keeps nulls and nesting apart, which Spark's array hashes don't. Minus
-    zero is written as zero because the two are equal.
-    """
-    return F.unhex(sha256(F.regexp_replace(F.to_json(coordinates), r"-0\.0\b", "0.0")))

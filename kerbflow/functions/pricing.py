@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import div
+from kerbflow.functions.arithmetic import div
 
 # This much rain effect adds the base price once more.
 RAIN_STEP = 4

@@ -9,7 +9,7 @@ of the session's zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import div
+from kerbflow.functions.arithmetic import div
 
 MINUTE = 60
 HOUR = 60 * MINUTE

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.flights import delay_seconds, flight_duration
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.times import MINUTE, wall_clock
 from kerbflow.models.holdout import is_held_out
 from kerbflow.models.medians import MedianModel

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.times import DAY
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
-from kerbflow.functions.numbers import varies
+from kerbflow.functions.arithmetic import varies
 from kerbflow.operators.reuse import checkpointed
 
 Centre = tuple[float, float]
@@ -18,7 +18,7 @@ _SUMMARY_CELLS_PER_DEGREE = 500
 _SEED = 1
 _MAX_PASSES = 100
 # A centre has settled only if it is also this close to its mean, relative to the typical distance.
-_RELATIVE_TOLERANCE = 0.1
+_RELATIVE_TOLERANCE = 0.2
 
 
 def cluster_points(points: DataFrame, clusters: int, tolerance: float) -> DataFrame:
@@ -51,18 +51,21 @@ def _rough_centres(points: DataFrame, clusters: int, tolerance: float) -> list[C
     if min(clusters, cells.count()) < 2:
         # A lone centre takes all points wherever it is, and the passes divide it further.
         return [(0.0, 0.0)]
-    model = KMeans(k=clusters, weightCol="points", tol=tolerance / 2, seed=_SEED).fit(cells)
-    return [(float(longitude), float(latitude)) for longitude, latitude in model.clusterCenters()]
+    means = KMeans(
+        k=clusters, weightCol="points", tol=tolerance / 2, maxIter=_MAX_PASSES, seed=_SEED
+    )
+    return [tuple(centre.tolist()) for centre in means.fit(cells).clusterCenters()]
 
 
 def _measure(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """One row per centre that is the nearest of some point; ties go to the earlier centre."""
     position = Position.of_row()
-    distances = F.array(*[position.squared_distance(*centre) for centre in centres])
+    distances = {f"to_{n}": position.squared_distance(*at) for n, at in enumerate(centres, 1)}
+    nearest = [F.when(F.col(name) == F.col("error"), n) for n, name in enumerate(distances, 1)]
     assigned = (
-        points.select(*position, distances.alias("distances"))
-        .withColumn("error", F.array_min("distances"))
-        .withColumn("cluster_no", F.array_position("distances", F.col("error")).cast("int"))
+        points.withColumns(distances)
+        .withColumn("error", F.least(*distances, F.lit(math.inf)))
+        .withColumn("cluster_no", F.coalesce(*nearest))
     )
     longitudes, latitudes = (F.lit(list(values)) for values in zip(*centres))
     return assigned.groupBy("cluster_no").agg(
@@ -103,8 +106,12 @@ def _halves(cluster: Row) -> list[Centre]:
 def _has_settled(found: Sequence[Row], wanted: int, tolerance: float) -> bool:
     if sorted(row.cluster_no for row in found) != list(range(1, wanted + 1)):
         return False
-    return all(
-        math.dist((row.longitude, row.latitude), row.mean if row.divisible else row.low)
-        <= min(tolerance, _RELATIVE_TOLERANCE * math.sqrt(row.squared_error / row.points))
-        for row in found
-    )
+    return all(_is_centred(cluster, tolerance) for cluster in found)
+
+
+def _is_centred(cluster: Row, tolerance: float) -> bool:
+    if not cluster.divisible:
+        return cluster.squared_error == 0
+    typical_distance = math.sqrt(cluster.squared_error / cluster.points)
+    offset = math.dist((cluster.longitude, cluster.latitude), cluster.mean)
+    return offset <= min(tolerance, _RELATIVE_TOLERANCE * typical_distance)

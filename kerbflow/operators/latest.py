@@ -10,7 +10,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Each key's row with the greatest ``order`` columns.
 
     This is an aggregate and not a window, so every task passes on one row per key however many
-    copies it has read.
+    copies it has read. Spark sorts by the keys for it, which is fastest if the first varies most.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))

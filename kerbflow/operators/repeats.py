@@ -1,0 +1,25 @@
+"""Dropping repeated rows from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from kerbflow.operators.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def first_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, over the whole life of the stream.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of copies would
+    all go to one task. Each reading task therefore thins out its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions.arithmetic import floor_div
 
 
 def merge_spans(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
-from kerbflow.functions.numbers import is_finite
+from kerbflow.functions.arithmetic import is_finite
 from kerbflow.operators.lookup import lookup_join
 from kerbflow.places import Box
 

@@ -1,5 +1,7 @@
 """Following anonymous positions from one frame to the next."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,13 +38,14 @@ def link_tracks(
     apart are paired, the closest first, as far as ``max_speed`` (degrees per second) allows. A
     track is named after its first position: ``track_second`` and ``track_no``, its ``point_no``.
 
-    Each task follows one fleet through one block of time, and the pieces are joined afterwards.
+    A fleet is followed through each block of time on its own, and the pieces are joined afterwards.
     """
     distinct = frames.withColumn("positions", F.sort_array(F.array_distinct("positions")))
     pieces = checkpointed(
         with_time_blocks(distinct, max_gap, block_seconds)
-        .groupBy("fleet_id", "block")
-        .applyInArrow(lambda block: _follow_block(block, max_gap, max_speed), _SIGHTINGS)
+        .repartition("block", "fleet_id")
+        .sortWithinPartitions("block", "fleet_id", "second")
+        .mapInArrow(lambda batches: _follow_blocks(batches, max_gap, max_speed), _SIGHTINGS)
     )
     lent = pieces.where(F.pmod("second", F.lit(block_seconds)) >= block_seconds - max_gap)
     handovers = lent.select(
@@ -70,23 +73,42 @@ def _first_origins(handovers: DataFrame) -> DataFrame:
             return handovers
 
 
-def _follow_block(block: pa.Table, max_gap: int, max_speed: float) -> pa.Table:
-    """The block's own positions, each with the earliest position in sight that leads to it."""
-    block = block.sort_by("second").combine_chunks()
-    frame = pc.list_parent_indices(block["positions"]).to_numpy()
-    longitude, latitude = (c.to_numpy() for c in pc.list_flatten(block["positions"]).flatten())
-    seconds = block["second"].to_numpy()
+def _follow_blocks(
+    batches: Iterator[pa.RecordBatch], max_gap: int, max_speed: float
+) -> Iterator[pa.RecordBatch]:
+    """Follow all the blocks of a batch at once; its last one waits, as the next may continue it."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        frames = pa.concat_batches([*waiting, batch])
+        last = np.flatnonzero(_block_starts(frames))[-1]
+        if last > 0:
+            yield _follow(frames.slice(0, last), max_gap, max_speed)
+        waiting = [frames.slice(last)]
+    for frames in waiting:
+        yield _follow(frames, max_gap, max_speed)
+
+
+def _block_starts(frames: pa.RecordBatch) -> np.ndarray:
+    fleet, block = frames["fleet_id"].to_numpy(), frames["block"].to_numpy()
+    return np.append(True, (fleet[1:] != fleet[:-1]) | (block[1:] != block[:-1]))
+
+
+def _follow(frames: pa.RecordBatch, max_gap: int, max_speed: float) -> pa.RecordBatch:
+    """The blocks' own positions, each with the earliest one in its block that leads to it."""
+    frame = pc.list_parent_indices(frames["positions"]).to_numpy()
+    longitude, latitude = (c.to_numpy() for c in pc.list_flatten(frames["positions"]).flatten())
+    seconds = frames["second"].to_numpy()
     elapsed = np.diff(seconds, prepend=seconds[0])
-    reach = np.where(elapsed <= max_gap, elapsed * max_speed, 0.0)
+    reach = np.where(_block_starts(frames) | (elapsed > max_gap), 0.0, elapsed * max_speed)
 
     origin = _predecessors(frame, longitude, latitude, reach[frame])
     while not np.array_equal(origin, origin[origin]):
         origin = origin[origin]
 
     second, point_no = seconds[frame], np.arange(len(frame)) - np.searchsorted(frame, frame)
-    sightings = pa.table(
+    sightings = pa.record_batch(
         {
-            "fleet_id": block["fleet_id"].to_numpy()[frame],
+            "fleet_id": frames["fleet_id"].to_numpy()[frame],
             "second": second,
             "point_no": point_no,
             "longitude": longitude,
@@ -95,7 +117,7 @@ def _follow_block(block: pa.Table, max_gap: int, max_speed: float) -> pa.Table:
             "track_no": point_no[origin],
         }
     )
-    return sightings.filter(~block["borrowed"].to_numpy()[frame])
+    return sightings.filter(pc.invert(frames["borrowed"].take(frame)))
 
 
 def _predecessors(

@@ -7,7 +7,7 @@ run that was given up early costs no more than a short one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import div, floor_div, sum_or_zero
+from kerbflow.functions.arithmetic import div, floor_div, sum_or_zero
 from kerbflow.functions.slots import file_stem, request_time, slot_seconds
 from kerbflow.functions.times import MICROS_PER_SECOND, micros_between, plus_seconds
 from kerbflow.operators.reuse import checkpointed
@@ -76,6 +76,12 @@ def run_progress(runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def resumed_runs(runs: DataFrame, progress: DataFrame) -> DataFrame:
+    """The unfinished runs as new orders, each starting at the slot where it stopped."""
+    stopped = progress.select("run_id", F.col("resume_ts").alias("start_ts")).dropna()
+    return runs.drop("start_ts").join(stopped, "run_id").select(*runs.columns)
+
+
 def require_no_failure(progress: DataFrame) -> None:
     """Raise ``BackfillFailed`` for the first run that has failed, if any has."""
     failed = progress.where(F.col("state") == "failed").orderBy("run_id")
@@ -161,3 +167,11 @@ def backfill_stop_and_resume(
     if strict:
         require_no_failure(saved)
     return saved
+
+
+def resumed_backfill_calendar(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save each backfill's progress and list the requests that restarting it would make."""
+    progress = backfill_stop_and_resume(spark, data_dir, output_dir)
+    return expected_slots(resumed_runs(read_table(spark, data_dir, "collection_runs"), progress))

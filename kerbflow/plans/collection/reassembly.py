@@ -9,7 +9,7 @@ only then is their text brought together, one document per group.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.text import sha256
 from kerbflow.operators.reuse import cached, checkpointed
 from kerbflow.operators.running import with_max_before

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import div
+from kerbflow.functions.arithmetic import div
 from kerbflow.functions.text import file_suffix, sha256, strip_newlines
 from kerbflow.operators.blocks import with_range_blocks
 from kerbflow.operators.reuse import checkpointed
@@ -64,7 +64,8 @@ def write_rolls(files: DataFrame, rolls: DataFrame, output: OutputFolder) -> Non
 def read_rolls(output: OutputFolder) -> DataFrame:
     """The files that ``write_rolls`` packed."""
     schema = "file_path string, file_text string, feed string, roll_no bigint"
-    return output.spark.read.json(output.path_of(_ROLLS), schema)
+    # Spark files an empty partition value under null.
+    return output.spark.read.json(output.path_of(_ROLLS), schema).fillna({"feed": ""})
 
 
 def spool_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

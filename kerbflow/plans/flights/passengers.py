@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.flights import aircraft_type, arrival_terminal, flight_code, has_landed
-from kerbflow.functions.numbers import sum_or_zero
+from kerbflow.functions.arithmetic import sum_or_zero
 from kerbflow.sources.capacity import with_seats
 from kerbflow.sources.flights import (
     ARRIVAL_FIELDS,
@@ -23,10 +23,14 @@ TERMINALS = ("1", "2", "3", "4")
 # Records that agree in these describe one aircraft's arrival, whichever carrier lists it.
 _AIRCRAFT_ARRIVAL = ("departure_airport", "published_arrival", "plane_type")
 
+_CARRIERS_AND_TYPES = """flight_statuses array<struct<
+    carrierFsCode: string, flightEquipment: struct<scheduledEquipmentIataCode: string>>>"""
+
 
 def types_without_seats(batches: DataFrame, plane_types: DataFrame) -> DataFrame:
     """The scheduled types that add no passengers, why not, and their ``share`` of all records."""
-    by_carrier = flight_records(batches).groupBy("plane_type", "carrier_code").count()
+    fields = ["plane_type", "carrier_code"]
+    by_carrier = flight_records(batches, fields).groupBy(*fields).count()
     by_type = by_carrier.groupBy("plane_type").agg(
         F.sum("count").alias("records"), F.count("carrier_code").alias("carriers")
     )
@@ -79,7 +83,7 @@ def demand_by_terminal(
 
 def unknown_aircraft_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the aircraft types that add no passengers, so that the seat list can be completed."""
-    batches = read_table(spark, data_dir, "flight_batches")
+    batches = read_table(spark, data_dir, "flight_batches", only=_CARRIERS_AND_TYPES)
     return types_without_seats(batches, read_table(spark, data_dir, "plane_types"))
 
 

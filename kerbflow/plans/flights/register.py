@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.flights import arrival_time
-from kerbflow.functions.times import day_label, month_label, to_micros, wall_clock
+from kerbflow.functions.times import day_label, from_seconds, month_label, to_seconds, wall_clock
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.flights import FLIGHT_KEY, RECORD_ORDER, flight_records, has_identity
@@ -26,13 +26,13 @@ def day_of_flight() -> Column:
 class FlightRegister:
     """Keeps each flight's last-fetched record, in whatever order and however often it is loaded.
 
-    Records that don't say which flight they describe are kept once each under ``quarantine``.
+    Records that don't say which flight they describe are kept under ``quarantined_records``.
     """
 
     def __init__(self, output: OutputFolder):
         self._flights = MergedTable(output, "flights", _SCHEMA, day_of_flight())
         fetch_month = month_label(F.col("fetched_at"))
-        self._quarantine = MergedTable(output, "quarantine", _SCHEMA, fetch_month)
+        self._quarantine = MergedTable(output, "quarantined_records", _SCHEMA, fetch_month)
 
     def merge(self, batches: DataFrame) -> None:
         """Insert the batches' new flights and update the known ones."""
@@ -52,12 +52,12 @@ class FlightRegister:
 
 def split_into_loads(batches: DataFrame, loads: int) -> list[DataFrame]:
     """Cut batches into about equal loads, in the order in which they landed."""
-    landed = to_micros(F.col("landed_at"))
-    shares = [load / loads for load in range(loads + 1)]
-    bounds = batches.select(F.percentile_approx(landed, shares), F.min(landed), F.max(landed))
-    quantiles, earliest, latest = bounds.first()
-    cuts = [earliest - 1, *quantiles[1:-1], latest] if quantiles else []
-    return [batches.where((landed > start) & (landed <= end)) for start, end in pairwise(cuts)]
+    landed = F.col("landed_at")
+    shares = [load / loads for load in range(loads)]
+    (starts,) = batches.select(F.percentile_approx(to_seconds(landed), shares)).first()
+    reached = [landed >= from_seconds(F.lit(start)) for start in (starts or [])[1:]]
+    edges = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [batches.where(begun & ~ended) for begun, ended in edges]
 
 
 def flight_status_upsert(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
-from kerbflow.functions.numbers import varies
+from kerbflow.functions.arithmetic import varies
 from kerbflow.functions.times import HOUR, plus_seconds
 from kerbflow.operators.periods import valid_hours
 from kerbflow.places import AIRPORT, Box

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position, count_inside
-from kerbflow.functions.numbers import sum_or_zero
+from kerbflow.functions.arithmetic import sum_or_zero
 from kerbflow.functions.pricing import is_wet
 from kerbflow.places import AIRPORT, REGIONAL_STATIONS, Box
 from kerbflow.sources.capacity import with_seats

@@ -1,18 +1,24 @@
 """Changing prices after the fact: for documents that come late, and for a corrected seat list."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.pricing import surcharge
 from kerbflow.functions.times import HOUR, plus_seconds
 from kerbflow.operators.reuse import checkpointed
 from kerbflow.plans.pricing.measures import demand_by_hour
-from kerbflow.plans.pricing.surcharge import FIGURES, PRICE_COLUMNS, PRICE_SCHEMA, price_hours
+from kerbflow.plans.pricing.surcharge import (
+    FIGURES,
+    PRICE_COLUMNS,
+    PRICE_SCHEMA,
+    price_hours,
+    with_surcharge,
+)
 from kerbflow.plans.pricing.tallies import (
+    TALLIES,
     TALLY_SCHEMA,
-    add_up,
+    is_supplied,
     month_of_hour,
-    price_tallies,
     tally_hours,
 )
 from kerbflow.sinks.output import OutputFolder
@@ -39,10 +45,9 @@ class PriceBook:
 
         Load names must sort in the order in which the loads are merged.
         """
-        tallies = checkpointed(tally_hours(documents))
-        parts = self._tallies.record(load, tallies)
-        touched = self._tallies.read(parts).join(tallies, "date_hour", "left_semi")
-        self._prices.upsert(_latest_change(touched), ["date_hour"])
+        months = self._tallies.record(load, tally_hours(documents))
+        repriced = _reprice_touched_hours(self._tallies.read(months), load)
+        self._prices.upsert(checkpointed(repriced), ["date_hour"])
 
     def changes_by(self, load: str) -> DataFrame:
         """Every price, with the ``change`` that the latest load made and the price before it."""
@@ -55,22 +60,27 @@ class PriceBook:
         )
 
 
-def _latest_change(tallies: DataFrame) -> DataFrame:
-    """Price each hour with and without the last of its loads."""
-    last_loads = tallies.groupBy("date_hour").agg(F.max("load").alias("load"))
-    earlier = price_tallies(add_up(tallies.join(last_loads, ["date_hour", "load"], "left_anti")))
-    before = earlier.select("date_hour", F.struct(*FIGURES).alias("before"))
+def _reprice_touched_hours(tallies: DataFrame, load: str) -> DataFrame:
+    """Price each hour of a load with and without the latest of all the loads that touched it."""
+    hour = Window.partitionBy("date_hour")
+    so_far = hour.orderBy("load")
+    totals = tallies.withColumns({name: F.sum(name).over(so_far) for name in TALLIES})
+    figures, before = F.when(is_supplied(), F.struct(*FIGURES)), F.col("before")
+    steps = with_surcharge(totals).withColumns(
+        {
+            "before": F.lag(figures).over(so_far),
+            "is_latest": F.lead("load").over(so_far).isNull(),
+            "is_touched": F.bool_or(F.col("load") == load).over(hour),
+        }
+    )
     change = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") != F.struct(*FIGURES), "updated")
-        .otherwise("unchanged")
+        F.when(before.isNull(), "inserted").when(before != figures, "updated").otherwise("unchanged")
     )
-    return (
-        price_tallies(add_up(tallies))
-        .join(last_loads, "date_hour")
-        .join(before, "date_hour", "left")
-        .withColumns({"change": change, "previous_surcharge": F.col("before.surcharge")})
-        .drop("before")
+    return steps.where(F.col("is_latest") & F.col("is_touched") & is_supplied()).select(
+        *PRICE_COLUMNS,
+        change.alias("change"),
+        before["surcharge"].alias("previous_surcharge"),
+        "load",
     )
 
 

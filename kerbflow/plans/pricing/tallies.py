@@ -14,7 +14,6 @@ from kerbflow.functions.geo import Position
 from kerbflow.functions.pricing import rain_flag
 from kerbflow.functions.times import hour_start, month_label
 from kerbflow.places import AIRPORT, REGIONAL_STATIONS, Box
-from kerbflow.plans.pricing.surcharge import PRICE_COLUMNS, with_surcharge
 from kerbflow.sources.capacity import with_seats
 from kerbflow.sources.flights import timed_records
 from kerbflow.sources.rain import regional_readings
@@ -43,15 +42,10 @@ def tally_hours(
         records.select("date_hour", one.alias("records"), F.col("seats").alias("nb_passenger")),
         readings.select("date_hour", rain_flag(F.col("value")).alias("rain_effect")),
     ]
-    return add_up(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("date_hour").agg(*[F.sum(name).alias(name) for name in TALLIES])
 
 
-def add_up(tallies: DataFrame) -> DataFrame:
-    """One row of tallies per hour."""
-    return tallies.groupBy("date_hour").agg(*[F.sum(name).alias(name) for name in TALLIES])
-
-
-def price_tallies(tallies: DataFrame) -> DataFrame:
-    """The price of each hour that all three feeds have supplied."""
-    supplied = tallies.dropna(subset=["nb_taxi", "records", "rain_effect"])
-    return with_surcharge(supplied).select(*PRICE_COLUMNS)
+def is_supplied() -> Column:
+    """Whether all three feeds have supplied an hour, so that it gets a price."""
+    return F.isnotnull("nb_taxi") & F.isnotnull("records") & F.isnotnull("rain_effect")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.flights import aircraft_type, has_landed
-from kerbflow.functions.geo import coordinates_digest, count_inside
+from kerbflow.functions.geo import count_inside
 from kerbflow.functions.pricing import fractional_surcharge, surcharge
 from kerbflow.operators.latest import latest_per_key
 from kerbflow.places import AIRPORT
@@ -24,7 +24,7 @@ from kerbflow.sources.flights import (
 )
 from kerbflow.sources.rain import CORRECTION_ORDER, regional_readings
 from kerbflow.sources.tables import Feeds
-from kerbflow.sources.taxis import taxi_documents
+from kerbflow.sources.taxis import document_digest, taxi_documents
 
 
 def price_fractionally(feeds: Feeds) -> DataFrame:
@@ -73,9 +73,7 @@ def _supply_of_distinct_documents(snapshots: DataFrame) -> DataFrame:
     coordinates = F.col("coordinates")
     documents = taxi_documents(snapshots).select(
         "date_hour",
-        "fleet_id",
-        "snapshot_time",
-        coordinates_digest(coordinates).alias("digest"),
+        document_digest(F.col("fleet_id"), F.col("snapshot_time"), coordinates).alias("digest"),
         count_inside(coordinates, AIRPORT).alias("inside"),
     )
     hours = documents.distinct().groupBy("date_hour").agg(F.sum("inside").alias("nb_taxi"))

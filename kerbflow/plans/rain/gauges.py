@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import floor_div, is_finite
+from kerbflow.functions.arithmetic import floor_div, is_finite
 from kerbflow.functions.pricing import rain_flag
 from kerbflow.functions.times import HOUR, MINUTE, from_seconds
 from kerbflow.operators.blocks import with_time_blocks
@@ -28,7 +28,7 @@ def flagged_readings(snapshots: DataFrame) -> DataFrame:
 
 def corrected_readings(snapshots: DataFrame) -> DataFrame:
     """One ``value`` per ``station_id`` and ``second``: the last one sent that is possible."""
-    key = ["station_id", "second"]
+    key = ["second", "station_id"]
     possible = (F.col("value") >= 0) & is_finite(F.col("value"))
     readings = rain_readings(snapshots).dropna(subset=key).where(possible)
     latest = latest_per_key(readings.select(*key, *CORRECTION_ORDER, "value"), key, CORRECTION_ORDER)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numbers import sum_or_zero
+from kerbflow.functions.arithmetic import sum_or_zero
 from kerbflow.functions.times import clock_minutes
 from kerbflow.plans.routes.reports import with_visits
 from kerbflow.sources.routes import (

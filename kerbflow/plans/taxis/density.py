@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
-from kerbflow.functions.numbers import div
+from kerbflow.functions.arithmetic import div
 from kerbflow.operators.clustering import cluster_points
 from kerbflow.operators.components import connected_cells
 from kerbflow.places import CITY, Box

@@ -10,11 +10,14 @@ from kerbflow.sources.documents import read_feed_folder
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.taxis import first_feature, points_of, taxi_documents
 
+_WITHOUT_POINTS = "features array<struct<properties: struct<timestamp: string, taxi_count: long>>>"
+
 
 def save_count_series(snapshots: DataFrame, output: OutputFolder) -> DataFrame:
     """Save the time and count that each document reports as CSV under ``taxi_counts``."""
-    series = taxi_documents(snapshots.where(first_feature().isNotNull())).select(
-        F.col("snapshot_time").alias("timestamp"), F.col("taxi_count").alias("count")
+    reported = first_feature()["properties"]
+    series = snapshots.where(first_feature().isNotNull()).select(
+        reported["timestamp"].alias("timestamp"), reported["taxi_count"].alias("count")
     )
     output.write_csv("taxi_counts", series)
     return series
@@ -42,7 +45,7 @@ def taxi_count_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Extract each taxi snapshot's own timestamp and reported count to CSV."""
-    snapshots = read_table(spark, data_dir, "taxi_snapshots")
+    snapshots = read_table(spark, data_dir, "taxi_snapshots", only=_WITHOUT_POINTS)
     return save_count_series(snapshots, OutputFolder.of(spark, output_dir))
 
 

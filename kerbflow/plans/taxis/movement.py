@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.times import DAY, MINUTE, from_seconds, hour_key, iso_text
 from kerbflow.operators.latest import latest_per_key
 from kerbflow.operators.spans import merge_spans

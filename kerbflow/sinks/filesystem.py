@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,9 +15,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        context = spark.sparkContext
-        self._handle = context._jvm.org.apache.hadoop.fs.Path(path)
-        self._storage = self._handle.getFileSystem(context._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _storage(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")

@@ -4,6 +4,7 @@ Each is divided into parts, by day or month, and a load reads and writes only th
 touches. All are plain partitioned Parquet, and each must have one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -65,11 +66,12 @@ class Ledger(PartedTable):
         super().__init__(output, name, f"{schema}, load string", part)
 
     def record(self, load: str, rows: DataFrame) -> set[str]:
-        """Store a load's rows and return the parts that they touch. The rows are read twice."""
-        parts = self.parts_of(rows)
-        if parts:
-            self.overwrite_parts(rows.withColumn("load", F.lit(load)))
-        return parts
+        """Store a load's rows and return the parts that they touch."""
+        if not re.fullmatch(r"[\w-]+", load):
+            raise ValueError(f"{load!r} can't name a folder; use letters, digits, - and _")
+        self.overwrite_parts(rows.withColumn("load", F.lit(load)))
+        table = self.output / self.name
+        return {p for p in self.stored_parts() if (table / f"part={p}/load={load}").exists()}
 
 
 class MergedTable(PartedTable):
@@ -85,15 +87,17 @@ class MergedTable(PartedTable):
 
         A row's part must follow from its keys.
         """
-
-        def merge(stored: DataFrame) -> DataFrame:
-            old, new = stored.withColumn("new", F.lit(False)), rows.withColumn("new", F.lit(True))
-            return latest_per_key(old.unionByName(new), keys, [*order, "new"])
-
+        self._finish_interrupted_loads()
         with cached(rows):
-            touched = self.parts_of(rows)
-            if touched:
-                self.revise(uuid.uuid4().hex, lambda part: part in touched, merge)
+            affected = self.parts_of(rows).intersection(self.stored_parts())
+            old = self.read(affected).withColumn("new", F.lit(False))
+            both = old.unionByName(rows.withColumn("new", F.lit(True)))
+            merged = latest_per_key(both, keys, [*order, "new"])
+            if affected:
+                self._replace(uuid.uuid4().hex, merged)
+            else:
+                # Nothing stored is at stake, and a second attempt merges with what this one left.
+                self.overwrite_parts(merged)
 
     def revise(
         self,
@@ -103,14 +107,15 @@ class MergedTable(PartedTable):
     ) -> None:
         """Replace the rows of the affected parts by their revision, once per load name."""
         self._finish_interrupted_loads()
-        if self._done_marker(load).exists():
-            return
-        affected = set(filter(is_affected, self.stored_parts()))
-        revised = revision(self.read(affected)).select(*self.schema.names)
+        if not self._done_marker(load).exists():
+            affected = set(filter(is_affected, self.stored_parts()))
+            self._replace(load, revision(self.read(affected)), may_empty=affected)
+
+    def _replace(self, load: str, rows: DataFrame, may_empty: Collection[str] = ()) -> None:
         with self._staging().work_folder(f"{load}@") as staged:
-            revised.write.parquet((staged / "rows").path)
-            if affected:
-                for part in affected - self.parts_of(self._staged_rows(staged)):
+            rows.select(*self.schema.names).write.parquet((staged / "rows").path)
+            if may_empty:
+                for part in set(may_empty) - self.parts_of(self._staged_rows(staged)):
                     (staged / "emptied" / part).touch()
             (staged / "ready").touch()
             self._publish(load, staged)

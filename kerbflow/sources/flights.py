@@ -1,5 +1,7 @@
 """The flight feed: batches of status records, in which a flight recurs as its status changes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,12 @@ def has_identity() -> Column:
     return F.concat(*FLIGHT_KEY).isNotNull()
 
 
-def flight_records(batches: DataFrame) -> DataFrame:
-    """One row per non-null record, with ``record_no``, its position, and every field."""
+def flight_records(batches: DataFrame, fields: Iterable[str] = FIELD_PATHS) -> DataFrame:
+    """One row per non-null record, with ``record_no``, its position, and by default every field."""
     entries = batches.select("*", F.posexplode("flight_statuses").alias("record_no", "record"))
     return (
         entries.where(F.col("record").isNotNull())
-        .withColumns({name: F.col(f"record.{path}") for name, path in FIELD_PATHS.items()})
+        .withColumns({name: F.col(f"record.{FIELD_PATHS[name]}") for name in fields})
         .drop("flight_statuses", "record")
     )
 

@@ -12,9 +12,12 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+def read_table(spark: SparkSession, data_dir: str, table: str, only: str = "") -> DataFrame:
+    """Read a table with its declared schema, or ``only`` a part of that schema.
+
+    Spark finds the needed part itself, unless a job asks whether an array's element is null.
+    """
+    return spark.read.schema(only or TABLES[table]).parquet(table_path(data_dir, table))
 
 
 class Feeds(NamedTuple):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
+from kerbflow.functions.text import sha256
 from kerbflow.functions.times import hour_key, to_seconds, wall_clock
 
 
@@ -30,6 +31,16 @@ def taxi_documents(snapshots: DataFrame) -> DataFrame:
     ).drop("features")
 
 
+def document_digest(fleet_id: Column, time_text: Column, coordinates: Column) -> Column:
+    """32 bytes that stand for a document in shuffles and stream state; null if a part is missing.
+
+    Hashing the JSON text keeps nulls and nesting apart, which Spark's array hashes don't. Minus
+    zero is written as zero because the two are equal.
+    """
+    points = F.regexp_replace(F.to_json(coordinates), r"-0\.0\b", "0.0")
+    return F.unhex(sha256(F.concat(fleet_id.cast("string"), points, F.lit("@"), time_text)))
+
+
 def points_of(documents: DataFrame) -> DataFrame:
     """One row per entry of ``coordinates``, as ``point_no``, ``longitude`` and ``latitude``."""
     entries = documents.select("*", F.posexplode("coordinates").alias("point_no", "pair"))

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbflow.functions.geo import coordinates_digest, count_inside
+from kerbflow.functions.geo import count_inside
+from kerbflow.operators.repeats import first_per_key
 from kerbflow.places import AIRPORT
 from kerbflow.session import session_settings
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.schemas import TABLES
-from kerbflow.sources.taxis import first_feature, taxi_documents
-from kerbflow.streaming.runtime import Pace, await_all, start_appending, stream_table
+from kerbflow.sources.taxis import document_digest, first_feature, taxi_documents
+from kerbflow.streaming.runtime import (
+    Pace,
+    await_all,
+    start_appending,
+    state_partitions,
+    stream_table,
+)
 
 _DOCUMENTS = "taxi_documents"
 
@@ -26,27 +33,27 @@ _STATE_ON_DISK = {
 
 
 def start_deduplicating(
-    snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
+    snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace(), partitions: int = 0
 ) -> list[StreamingQuery]:
     """Append the first row of each document to ``taxi_documents``.
 
     A document is a fleet's time text and whole list of coordinates. Rows that lack either go to
-    ``quarantine``.
+    ``quarantined_snapshots``. The first start fixes the state's ``partitions``, by default one per
+    core; give a number if the cluster is going to grow.
     """
     time = first_feature()["properties"]["timestamp"]
     coordinates = first_feature()["geometry"]["coordinates"]
     reason = F.when(time.isNull(), "no_timestamp").when(coordinates.isNull(), "no_coordinates")
-    first_deliveries = (
-        snapshots.where(reason.isNull())
-        .withColumns({"time": time, "digest": coordinates_digest(coordinates)})
-        .dropDuplicates(["fleet_id", "time", "digest"])
-        .drop("time", "digest")
-    )
+    digest = document_digest(F.col("fleet_id"), time, coordinates)
+    complete = snapshots.where(reason.isNull()).withColumn("digest", digest)
+    first_deliveries = first_per_key(complete, "digest").drop("digest")
     set_aside = snapshots.withColumn("reason", reason).dropna(subset="reason")
-    with session_settings(output.spark, _STATE_ON_DISK):
+    spark = output.spark
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    with session_settings(spark, _STATE_ON_DISK), state_partitions(spark, partitions):
         return [
             start_appending(first_deliveries, _DOCUMENTS, output, pace),
-            start_appending(set_aside, "quarantine", output, pace),
+            start_appending(set_aside, "quarantined_snapshots", output, pace),
         ]
 
 
@@ -56,12 +63,16 @@ def distinct_snapshots(output: OutputFolder) -> DataFrame:
 
 
 def stream_dedup_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    partitions: int = 0,
 ) -> DataFrame:
     """Land each taxi document once, dropping redeliveries and stale repeats as they stream in."""
     output = OutputFolder.of(spark, output_dir)
     snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)
-    await_all(*start_deduplicating(snapshots, output, pace))
+    await_all(*start_deduplicating(snapshots, output, pace, partitions))
     return taxi_documents(distinct_snapshots(output)).select(
         "fleet_id",
         "snapshot_time",

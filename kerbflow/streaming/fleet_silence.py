@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.numbers import div
+from kerbflow.functions.arithmetic import div
 from kerbflow.functions.times import (
     MICROS_PER_SECOND,
     MINUTE,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.operators.reuse import cached
-from kerbflow.operators.runs import collapse_runs
+from kerbflow.operators.runs import run_starts
 from kerbflow.plans.flights.register import day_of_flight
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import Ledger, PartedTable
@@ -30,12 +29,12 @@ def status_reports(batches: DataFrame) -> DataFrame:
 
 def status_paths(reports: DataFrame) -> DataFrame:
     """Each flight's statuses in the order in which they were fetched, without direct repeats."""
-    steps = collapse_runs(reports.distinct(), FLIGHT_KEY, RECORD_ORDER, "status")
-    path = F.sort_array(F.collect_list(F.struct("first", "status")))
-    return steps.groupBy(*FLIGHT_KEY).agg(
-        path["status"].alias("status_path"),
-        F.element_at(path, -1)["status"].alias("current_status"),
-        F.element_at(path, -1)["first"]["fetched_at"].alias("status_since"),
+    last_step = F.element_at("starts", -1)
+    return run_starts(reports, FLIGHT_KEY, RECORD_ORDER, "status").select(
+        *FLIGHT_KEY,
+        F.col("starts.status").alias("status_path"),
+        last_step["status"].alias("current_status"),
+        last_step["fetched_at"].alias("status_since"),
     )
 
 
@@ -50,8 +49,7 @@ def start_following_statuses(
     paths = status_table(output)
 
     def merge(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            days = reports.record(load, batch)
+        days = reports.record(load, batch)
         paths.overwrite_parts(status_paths(reports.read(days).drop("load")))
 
     return start_merging(status_reports(batches), paths.name, output, pace, merge)

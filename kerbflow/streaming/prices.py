@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.plans.pricing.surcharge import PRICE_SCHEMA
-from kerbflow.plans.pricing.tallies import month_of_hour, price_tallies, tally_hours
+from kerbflow.plans.pricing.surcharge import PRICE_COLUMNS, PRICE_SCHEMA, with_surcharge
+from kerbflow.plans.pricing.tallies import is_supplied, month_of_hour, tally_hours
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.tables import Feeds, read_table
-from kerbflow.streaming.runtime import Pace, await_all, start_merging, stream_table
+from kerbflow.streaming.runtime import Pace, await_all, start_upserting, stream_table
 
 
 def price_table(output: OutputFolder) -> MergedTable:
@@ -21,14 +21,8 @@ def start_pricing(feeds: Feeds, output: OutputFolder, pace: Pace = Pace()) -> St
 
     The feeds meet in one aggregation and not in a join, so the state is four numbers per hour.
     """
-    prices = price_table(output)
-    return start_merging(
-        tally_hours(feeds),
-        prices.name,
-        output,
-        pace,
-        lambda touched, _: prices.upsert(price_tallies(touched), ["date_hour"]),
-    )
+    prices = with_surcharge(tally_hours(feeds).where(is_supplied())).select(*PRICE_COLUMNS)
+    return start_upserting(prices, price_table(output), ["date_hour"], pace)
 
 
 def stream_hourly_surcharge(

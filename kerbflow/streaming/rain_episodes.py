@@ -1,12 +1,13 @@
 """Episodes of rain at each gauge."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.numbers import is_finite
+from kerbflow.functions.arithmetic import is_finite
 from kerbflow.functions.times import MINUTE, day_label, from_seconds, to_seconds
-from kerbflow.operators.reuse import cached
 from kerbflow.operators.spans import merge_spans
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import Ledger, MergedTable
@@ -32,14 +33,20 @@ def wet_moments(snapshots: DataFrame) -> DataFrame:
     return wet.groupBy("station_id", "second").agg(F.max("value").alias("peak_mm")).dropna()
 
 
-def extend_episodes(episodes: DataFrame, moments: DataFrame, known: DataFrame) -> DataFrame:
-    """Episodes with further wet moments worked in, which can lengthen, join or start some.
+def extend_episodes(episodes: DataFrame, moments: DataFrame, load: str) -> DataFrame:
+    """Episodes with one load's wet moments worked in, which can lengthen, join or start some.
 
-    A moment that is already ``known`` can raise a peak, but isn't counted again.
+    A moment that another load also has can raise a peak, but isn't counted again.
     """
-    key = ["station_id", "second"]
-    repeats = known.select(*key).distinct().withColumn("wet_times", F.lit(0))
-    added = moments.join(repeats, key, "left").fillna({"wet_times": 1})
+    in_load = F.col("load") == load
+    added = (
+        moments.groupBy("station_id", "second")
+        .agg(
+            F.bool_and(in_load).cast("long").alias("wet_times"),
+            F.max(F.when(in_load, F.col("peak_mm"))).alias("peak_mm"),
+        )
+        .where(F.isnotnull("peak_mm"))
+    )
     spans = episodes.select(
         "station_id",
         to_seconds(F.col("first_wet")).alias("first"),
@@ -60,22 +67,19 @@ def extend_episodes(episodes: DataFrame, moments: DataFrame, known: DataFrame) -
 def start_finding_episodes(
     snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Work each batch into the stored episodes. Those that ended before its reach aren't read."""
+    """Work each batch into the stored episodes that end on the eve of its first day or later."""
     day = day_label(from_seconds(F.col("second")))
-    seen = Ledger(output, "wet_moments", "station_id string, second bigint", day)
+    seen = Ledger(output, "wet_moments", "station_id string, second bigint, peak_mm double", day)
     episodes = episode_table(output)
 
     def merge(batch: DataFrame, load: str) -> None:
-        with cached(wet_moments(batch)) as moments:
-            days = seen.record(load, moments)
-            if not days:
-                return
-            known = seen.read(days).where(F.col("load") != load)
-            (reach,) = moments.select(day_label(from_seconds(F.min("second") - MAX_PAUSE))).first()
+        days = seen.record(load, wet_moments(batch))
+        if days:
+            first_day = date.fromisoformat(min(days))
             episodes.revise(
                 load,
-                lambda part: part >= reach,
-                lambda stored: extend_episodes(stored, moments, known),
+                lambda last_day: (first_day - date.fromisoformat(last_day)).days <= 1,
+                lambda stored: extend_episodes(stored, seen.read(days), load),
             )
 
     return start_merging(snapshots.select("rain_items"), episodes.name, output, pace, merge)

@@ -1,18 +1,23 @@
 """Reading stored tables as streams, and running streaming queries."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbflow.session import session_settings
 from kerbflow.sinks.filesystem import Location
 from kerbflow.sinks.output import OutputFolder
+from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.files import NO_AGE_LIMIT
 from kerbflow.sources.schemas import TABLES
 from kerbflow.sources.tables import read_table, table_path
 
+_CALENDAR_STATE_PARTITIONS = 2
+
 
 class Pace(NamedTuple):
     """How a stream takes its input.
@@ -71,6 +76,22 @@ def start_merging(
     return writer.foreachBatch(lambda batch, number: merge(batch, f"batch-{number}")).start()
 
 
+def start_upserting(
+    aggregate: DataFrame, table: MergedTable, keys: Sequence[str], pace: Pace
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate that has one row per period of the calendar."""
+    # Every batch saves every state partition, and so little state doesn't need the cluster's many.
+    with state_partitions(table.output.spark, _CALENDAR_STATE_PARTITIONS):
+        return start_merging(
+            aggregate, table.name, table.output, pace, lambda rows, _: table.upsert(rows, keys)
+        )
+
+
+def state_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Fix, for good, the number of state partitions of queries first started inside the block."""
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(count)})
+
+
 def _writer(rows: DataFrame, name: str, output: OutputFolder, pace: Pace) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", output.path_of(f"progress/{name}"))
     if pace.every:

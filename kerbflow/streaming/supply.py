@@ -10,7 +10,7 @@ from kerbflow.places import AIRPORT, Box
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.taxis import taxi_documents
-from kerbflow.streaming.runtime import Pace, await_all, start_merging, stream_table
+from kerbflow.streaming.runtime import Pace, await_all, start_upserting, stream_table
 
 WINDOW, SLIDE = "15 minutes", "5 minutes"
 
@@ -43,14 +43,8 @@ def start_sliding_supply(
     snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace(), box: Box = AIRPORT
 ) -> StreamingQuery:
     """Store the windows that each batch changes."""
-    windows = window_table(output)
-    return start_merging(
-        sliding_supply(snapshots, box),
-        windows.name,
-        output,
-        pace,
-        lambda changed, _: windows.upsert(changed, ["window_start"]),
-    )
+    windows = sliding_supply(snapshots, box)
+    return start_upserting(windows, window_table(output), ["window_start"], pace)
 
 
 def stream_sliding_supply(

@@ -14,7 +14,6 @@ from kerbflow.functions.flights import actual_arrival, has_landed
 from kerbflow.functions.pricing import is_wet
 from kerbflow.functions.times import DAY, MINUTE, day_label, from_seconds, to_seconds, wall_clock
 from kerbflow.operators.blocks import with_time_blocks
-from kerbflow.operators.reuse import cached
 from kerbflow.places import REGIONAL_STATIONS
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import Ledger, PartedTable
@@ -88,8 +87,7 @@ def start_matching(
     matches = match_table(output)
 
     def merge(batch: DataFrame, load: str) -> None:
-        with cached(batch.distinct()) as distinct:
-            days = events.record(load, distinct)
+        days = events.record(load, batch.distinct())
         matches.overwrite_parts(match_landings(events.read(days)))
 
     stream = timeline_events(batches, rain_snapshots)

@@ -57,7 +57,7 @@ NOT_FINITE_POINTS = [[NAN, 1.35], [103.985, NAN], [INF, 1.35], [-INF, -INF]]
 NAMES = ["a", "B", "é", "", "x,y", "～", "\U0001f695"]
 TYPES = ["320", "051", "51", "4E2", "77W", "NUL", "77w", " 320", "", None]
 STATIONS = ["S33", "S79", "S29", "S84", "S01", "s33", " S33", None]
-FEED_NAMES = [*FEEDS, *FEEDS, *FEEDS, "Taxi", "bus/1"]
+FEED_NAMES = [*FEEDS, *FEEDS, *FEEDS, "Taxi", "bús/1", ""]
 CLOCK = ["09:00", "9:05", "10:30", "25:10", "9:60", "100:00", "09:00\n", "", "noon", None]
 PLACES = ["depot", "Depot", "051", "51", "v1", "v2", ""]
 # Deliberately corrupted or misshapen versions of a document.

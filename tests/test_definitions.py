@@ -1,14 +1,33 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbflow.catalog import table_jobs
 from kerbflow.definitions import definition, has_definition
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 JOBS = {name: job for name, job in table_jobs().items() if has_definition(name)}
+FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The rows of each selected test's job. Jobs share a session, so a few can run at a time."""
+    paths = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+
+    def run(folder: str, name: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, paths[folder]))
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["folder"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, definition(name)))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_job_matches_its_definition(request, results, folder, name):
+    expected = run_sql(request.getfixturevalue(folder), definition(name))
+    assert_same_rows(results.pop((folder, name)).result(), expected)

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kerbflow.functions import display, geo, pricing, slots, text, times
-from kerbflow.functions.numbers import floor_div
+from kerbflow.functions import display, pricing, slots, text, times
+from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.strict_json import is_json, parse_member
+from kerbflow.sources.taxis import document_digest
 
 SKIPPED_BY_THE_SESSION_ZONE = datetime(2024, 3, 10, 2, 30, 5)
 
@@ -87,11 +88,12 @@ def test_expression(spark, types, expression, cases):
     assert evaluate(spark, types, expression, *cases) == list(cases.values())
 
 
-def test_digest_tells_lists_apart_exactly_when_they_differ(spark):
-    different = [[], [None], [[]], [[None]], [[1.0, 2.0]], [[1.0], [2.0]], [[-0.05]], [[0.05]]]
-    digests = evaluate(
-        spark, "array<array<double>>", geo.coordinates_digest, *different, [[0.0]], [[-0.0]]
-    )
+def test_digests_differ_exactly_when_documents_do(spark):
+    lists = [[], [None], [[]], [[None]], [[1.0, 2.0]], [[1.0], [2.0]], [[-0.05]], [[0.05]]]
+    different = [(2, "t", []), (1, "-0.0", []), (1, "0.0", []), *[(1, "t", at) for at in lists]]
+    equal = [(1, "t", [[0.0]]), (1, "t", [[-0.0]])]
+    types = "long string array<array<double>>"
+    digests = evaluate(spark, types, document_digest, *different, *equal)
     assert digests[-1] == digests[-2]
     assert len(set(map(bytes, digests))) == len(different) + 1
 

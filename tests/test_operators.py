@@ -12,7 +12,7 @@ from kerbflow.operators.clustering import cluster_points
 from kerbflow.operators.components import connected_cells
 from kerbflow.operators.lookup import lookup_join
 from kerbflow.operators.running import with_max_before, with_sum_before
-from kerbflow.operators.runs import collapse_runs
+from kerbflow.operators.runs import collapse_runs, run_starts
 from kerbflow.operators.spans import merge_spans
 from kerbflow.operators.spatial import with_nearest_site
 from kerbflow.operators.tracks import link_tracks
@@ -52,6 +52,18 @@ def test_runs_are_joined_across_blocks(spark, chance, many_range_blocks):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("max_gathered", [3, 1000])
+def test_run_starts_are_the_same_for_short_and_long_series(spark, many_range_blocks, max_gathered):
+    rows = [("hot", n, value) for n, value in enumerate([None, *"SSSAAASLLLL"])] * 2
+    frame = spark.createDataFrame([*rows, ("lone", 7, "S")], "key string, n int, value string")
+    starts = run_starts(frame, ["key"], ["n"], "value", max_gathered)
+    assert ("Window" in physical_plan(starts)) == (max_gathered == 3)
+    assert tuples_of(starts.select("key", "starts.n", "starts.value")) == [
+        ("hot", [0, 1, 4, 7, 8], [None, "S", "A", "S", "L"]),
+        ("lone", [7], ["S"]),
+    ]
+
+
 def test_running_aggregates_carry_over_blocks(spark, chance):
     values = [chance.choice([None, None, chance.randrange(100)]) for _ in range(200)]
     rows = [(key, n, n // 7, value) for key in "ab" for n, value in enumerate(values)]
@@ -177,7 +189,8 @@ def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance):
                 free_new.remove(j)
 
     both_fleets = _frames(spark, [(fleet, *frame) for fleet in (1, 2) for frame in frames])
-    linked = link_tracks(both_fleets, max_gap, speed, block_seconds=120)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        linked = link_tracks(both_fleets, max_gap, speed, block_seconds=120)
     assert tuples_of(linked.drop("longitude", "latitude")) == sorted(
         (fleet, *point, *origin) for fleet in (1, 2) for point, origin in track.items()
     )

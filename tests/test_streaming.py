@@ -100,8 +100,9 @@ def test_spool_folders_land_a_very_old_file_added_after_a_restart(spark, tmp_pat
 def test_incomplete_snapshots_are_quarantined(spark, inbox, output_dir):
     _deliver(inbox, "taxi_snapshots", taxi(1, None, []), taxi(2, "t", None), taxi(3, "t", []))
     assert tuples_of(stream_dedup_snapshots(spark, str(inbox), output_dir)) == [(1, "t", 0, 0)]
-    quarantined = spark.read.parquet(f"{output_dir}/quarantine").select("snapshot_id", "reason")
-    assert tuples_of(quarantined) == [(1, "no_timestamp"), (2, "no_coordinates")]
+    quarantined = spark.read.parquet(f"{output_dir}/quarantined_snapshots")
+    reasons = quarantined.select("snapshot_id", "reason")
+    assert tuples_of(reasons) == [(1, "no_timestamp"), (2, "no_coordinates")]
 
 
 def test_an_alert_is_raised_closed_and_withdrawn(spark, inbox, output_dir):
