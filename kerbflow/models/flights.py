@@ -7,8 +7,8 @@ back on its route, its carrier or its length.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.flights import delay_seconds, flight_duration
 from kerbflow.functions.arithmetic import floor_div
+from kerbflow.functions.flights import delay_seconds, flight_duration
 from kerbflow.functions.times import MINUTE, wall_clock
 from kerbflow.models.holdout import is_held_out
 from kerbflow.models.medians import MedianModel
@@ -75,7 +75,10 @@ def _published_day() -> Column:
 def predict_arrival_delay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn a flight's delay from its schedule, to place its passengers before it lands."""
+    """Learn a flight's delay from its schedule, to place its passengers before it lands.
+
+    Saves ``delay_model``.
+    """
     cases = delay_cases(read_table(spark, data_dir, "flight_batches"))
     return backtest_delays(cases, OutputFolder.of(spark, output_dir))
 
@@ -83,7 +86,10 @@ def predict_arrival_delay(
 def estimate_unknown_seats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn seats from route, carrier and duration, for flights whose type has no capacity."""
+    """Learn seats from route, carrier and duration, for flights whose type has no capacity.
+
+    Saves ``seat_model``.
+    """
     batches = read_table(spark, data_dir, "flight_batches")
     cases = seat_cases(batches, read_table(spark, data_dir, "plane_types"))
     return backtest_seats(cases, OutputFolder.of(spark, output_dir))

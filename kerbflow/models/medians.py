@@ -48,7 +48,9 @@ class MedianModel:
         for level in self.levels:
             wider, median = F.col(prediction), F.col("median")
             blended = wider + F.col("weight") * (median - wider)
-            between = F.least(F.greatest(blended, F.least(wider, median)), F.greatest(wider, median))
+            # Rounding mustn't carry the blend past either of its ends.
+            low, high = F.least(wider, median), F.greatest(wider, median)
+            between = F.least(F.greatest(blended, low), high)
             joined = predicted.join(self._groups_of(level), list(level), "left")
             predicted = joined.withColumn(prediction, between).drop("median", "weight")
         return predicted.select(*cases.columns, prediction)

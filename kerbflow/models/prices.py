@@ -1,12 +1,16 @@
 """Passengers and surcharge a day ahead.
 
 The timetable repeats, and tomorrow's showers, which cause the extreme prices, can't be read from
-today's. So the forecast is what is typical for the hour of the day and of the week.
+today's. So the forecast is what is typical for the time of day.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.arithmetic import div
+from kerbflow.functions.pricing import surcharge
 from kerbflow.functions.times import DAY, plus_seconds
 from kerbflow.models.holdout import is_held_out
 from kerbflow.models.medians import MedianModel
@@ -16,28 +20,69 @@ from kerbflow.plans.pricing.surcharge import price_hours
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.tables import Feeds
 
-LEVELS = (("hour_of_day",), ("hour_of_day", "weekend"))
-CAUTION = 0.5
-
-_PREDICTIONS = {"nb_passenger": "predicted_passengers", "surcharge": "predicted_surcharge"}
+# The timetable shows after a day or two, but it takes weeks to learn when it tends to rain.
+TIMETABLE_CAUTION = 0.5
+WEATHER_CAUTION = 50.0
 
 
 def with_calendar(hourly: DataFrame) -> DataFrame:
     """The valid hours with the columns that the models group by."""
-    weekend = F.weekday(F.col("hour_start").cast("date")) >= 5
-    return valid_hours(hourly).withColumns({"hour_of_day": F.hour("hour_start"), "weekend": weekend})
+    hour = F.hour("hour_start")
+    return valid_hours(hourly).withColumns({"hour_of_day": hour, "quarter_of_day": div(hour, 6)})
+
+
+class PriceModel(NamedTuple):
+    """Typical passengers, and the two factors of the price as logarithms."""
+
+    passengers: MedianModel
+    dry_price: MedianModel
+    rain_uplift: MedianModel
+
+    @classmethod
+    def fit(cls, hours: DataFrame) -> "PriceModel":
+        """Fit on priced hours ``with_calendar``."""
+        dry = F.log1p(surcharge(F.col("nb_taxi"), F.col("nb_passenger"), rain=F.lit(0)))
+        cases = hours.withColumn("dry", dry)
+        passengers = MedianModel.fit(cases, "nb_passenger", [["hour_of_day"]], TIMETABLE_CAUTION)
+        dry_price = MedianModel.fit(cases, "dry", [["hour_of_day"]], TIMETABLE_CAUTION)
+        unexplained = dry_price.predict(hours, "typical").withColumn(
+            "uplift", F.log1p("surcharge") - F.col("typical")
+        )
+        rain_uplift = MedianModel.fit(unexplained, "uplift", [["quarter_of_day"]], WEATHER_CAUTION)
+        return cls(passengers, dry_price, rain_uplift)
+
+    def predict(self, hours: DataFrame) -> DataFrame:
+        """Add ``predicted_passengers`` and ``predicted_surcharge`` to hours ``with_calendar``."""
+        predicted = self.passengers.predict(hours, "predicted_passengers")
+        factors = self.rain_uplift.predict(self.dry_price.predict(predicted, "dry"), "uplift")
+        price = F.greatest(F.expm1(F.col("dry") + F.col("uplift")), F.lit(0.0))
+        return factors.select(*predicted.columns, price.alias("predicted_surcharge"))
+
+    def save(self, output: OutputFolder) -> None:
+        """Store the three parts under ``price_model``."""
+        for name, part in self._asdict().items():
+            part.save(output, f"price_model/{name}")
+
+    @classmethod
+    def load(cls, output: OutputFolder) -> "PriceModel":
+        """The model that ``save`` stored."""
+        return cls(*(MedianModel.load(output, f"price_model/{name}") for name in cls._fields))
 
 
 def backtest_prices(prices: DataFrame, output: OutputFolder) -> DataFrame:
     """Predict the last hours' passengers and surcharge from the earlier hours'."""
     hours = checkpointed(with_calendar(prices.where(F.col("surcharge") >= 0)))
     held_out = is_held_out(hours, F.col("date_hour"))
-    predicted = hours.where(held_out)
-    training = _known_a_day_before(hours.where(~held_out), predicted)
-    for target, prediction in _PREDICTIONS.items():
-        model = MedianModel.fit(training, target, LEVELS, CAUTION).saved(output, f"{target}_model")
-        predicted = model.predict(predicted, prediction)
-    return predicted.select("date_hour", *_PREDICTIONS, *_PREDICTIONS.values()).dropna()
+    tested = hours.where(held_out)
+    PriceModel.fit(_known_a_day_before(hours.where(~held_out), tested)).save(output)
+    predicted = PriceModel.load(output).predict(tested).dropna(subset="predicted_passengers")
+    return predicted.select(
+        "date_hour",
+        "nb_passenger",
+        "surcharge",
+        F.greatest("predicted_passengers", F.lit(0.0)).alias("predicted_passengers"),
+        "predicted_surcharge",
+    )
 
 
 def _known_a_day_before(training: DataFrame, tested: DataFrame) -> DataFrame:
@@ -50,6 +95,9 @@ def _known_a_day_before(training: DataFrame, tested: DataFrame) -> DataFrame:
 def forecast_surcharge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn to predict passengers and surcharge a day ahead, and test that on the latest hours."""
+    """Learn to predict passengers and surcharge a day ahead, and test that on the latest hours.
+
+    Saves ``price_model``.
+    """
     prices = price_hours(Feeds.read(spark, data_dir))
     return backtest_prices(prices, OutputFolder.of(spark, output_dir))

@@ -81,6 +81,9 @@ def backtest_supply(supply: DataFrame, output: OutputFolder) -> DataFrame:
 def forecast_airport_supply(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn to predict the next hour's airport taxi count, and test that on the latest hours."""
+    """Learn to predict the next hour's airport taxi count, and test that on the latest hours.
+
+    Saves ``supply_model``.
+    """
     supply = supply_by_hour(read_table(spark, data_dir, "taxi_snapshots"))
     return backtest_supply(supply, OutputFolder.of(spark, output_dir))

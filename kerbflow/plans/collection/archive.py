@@ -36,7 +36,7 @@ def with_rejection_reason(responses: DataFrame) -> DataFrame:
 
 
 def archive_responses(responses: DataFrame, output: OutputFolder) -> None:
-    """Save each file's last accepted answer under ``archive`` and the refused under ``rejected``."""
+    """Save each file's last accepted answer under ``archive``, and refusals under ``rejected``."""
     with cached(with_rejection_reason(responses)) as gated:
         output.write_table("rejected", gated.where(F.col("reason").isNotNull()))
         file_name = F.concat(file_stem(F.col("feed"), F.col("slot_ts")), F.lit(JSON_SUFFIX))
@@ -64,7 +64,10 @@ def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the good responses as raw documents by feed and slot date, and list the archive."""
+    """Store the good responses as raw documents by feed and slot date, and list the archive.
+
+    Saves ``archive``, and the refused responses with their reason under ``rejected``.
+    """
     output = OutputFolder.of(spark, output_dir)
     archive_responses(read_table(spark, data_dir, "feed_responses"), output)
     checksum = sha256(F.col("body_text")).alias("body_sha256")

@@ -172,6 +172,9 @@ def backfill_stop_and_resume(
 def resumed_backfill_calendar(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each backfill's progress and list the requests that restarting it would make."""
+    """Save each backfill's progress and list the requests that restarting it would make.
+
+    Saves ``progress``.
+    """
     progress = backfill_stop_and_resume(spark, data_dir, output_dir)
     return expected_slots(resumed_runs(read_table(spark, data_dir, "collection_runs"), progress))

@@ -62,7 +62,10 @@ def _landed_files(output: OutputFolder, feed: str) -> DataFrame:
 def parse_json_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land every valid ``.json`` file, quarantine the rest, and list each file's verdict."""
+    """Land every valid ``.json`` file, quarantine the rest, and list each file's verdict.
+
+    Saves ``landed/<feed>`` and ``quarantine``.
+    """
     output = OutputFolder.of(spark, output_dir)
     land_documents(json_files(read_table(spark, data_dir, "spool_files")), "file_text", output)
     refused = output.read_table(

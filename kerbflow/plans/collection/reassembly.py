@@ -51,7 +51,7 @@ def _lines(text: Column) -> Column:
 
 
 def _pieces(files: DataFrame) -> DataFrame:
-    """Cut files before each opening and after each closing line. An empty file is an empty piece."""
+    """Cut files before each opening and after each closing line. An empty file is one piece."""
     lines = F.col("lines")
     end = F.array_size(lines) + 1
     cuts = F.transform(
@@ -60,7 +60,8 @@ def _pieces(files: DataFrame) -> DataFrame:
     inner_cuts = F.array_except(F.array_compact(cuts), F.array(F.lit(1), end))
 
     def piece(start: Column, stop: Column) -> Column:
-        return F.struct(start.alias("first_line"), F.slice(lines, start, stop - start).alias("part"))
+        part = F.slice(lines, start, stop - start)
+        return F.struct(start.alias("first_line"), part.alias("part"))
 
     bounds = F.array_prepend("cuts", 1), F.array_append("cuts", end)
     return (
@@ -135,6 +136,9 @@ def _fragment_lines(pieces: DataFrame) -> DataFrame:
 def reassemble_rolled_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recover whole documents from the ingestion agents' rolled files and quarantine the rest."""
+    """Recover whole documents from the ingestion agents' rolled files and quarantine the rest.
+
+    Saves ``documents``, ``fragments`` and ``document_index``, which is returned.
+    """
     rolled = read_table(spark, data_dir, "rolled_files")
     return recover_documents(rolled, OutputFolder.of(spark, output_dir))

@@ -76,7 +76,10 @@ def spool_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_spool_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, roll_bytes: int = ROLL_BYTES
 ) -> DataFrame:
-    """Pack each feed's small files into rolls of a given size, without splitting any."""
+    """Pack each feed's small files into rolls of a given size, without splitting any.
+
+    Saves ``rolls`` and ``roll_index``, which is returned.
+    """
     files = read_table(spark, data_dir, "spool_files")
     output = OutputFolder.of(spark, output_dir)
     rolls = output.stored("roll_index", assign_rolls(files, roll_bytes))

@@ -81,7 +81,10 @@ def _points_by_hour(snapshots: DataFrame) -> DataFrame:
 def hourly_map_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_per_hour: bool = False
 ) -> DataFrame:
-    """Export one GeoJSON layer of taxi positions per hour."""
+    """Export one GeoJSON layer of taxi positions per hour.
+
+    Saves ``map_layers``: a document per line in a folder per day, or a file per hour if asked.
+    """
     layers = layers_by_hour(read_table(spark, data_dir, "taxi_snapshots"))
     return save_layers(layers, OutputFolder.of(spark, output_dir), file_per_hour)
 

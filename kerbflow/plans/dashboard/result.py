@@ -25,8 +25,8 @@ FRAMES = 20
 _PUBLISHED = "published"
 # The dashboard reads the last five fields by position.
 _PUBLISHED_SCHEMA = """
-    date_hour string, day string, hour_of_day int,
-    nb_taxi bigint, nb_passenger bigint, flight_codes string, rain_effect bigint, surcharge bigint"""
+    date_hour string, day string, hour_of_day int, nb_taxi bigint, nb_passenger bigint,
+    flight_codes string, rain_effect bigint, surcharge bigint"""
 
 
 def codes_by_hour(batches: DataFrame) -> DataFrame:
@@ -34,36 +34,33 @@ def codes_by_hour(batches: DataFrame) -> DataFrame:
 
     Repeats travel as counts and are written out only in the finished text.
     """
-    counted = F.sort_array(F.collect_list(F.struct("code", "count")))
-    codes = F.flatten(
-        F.transform(counted, lambda entry: F.array_repeat(entry["code"], entry["count"].cast("int")))
-    )
+    counted = F.sort_array(F.collect_list(F.struct("code", F.col("count").cast("int").alias("n"))))
+    codes = F.flatten(F.transform(counted, lambda entry: F.array_repeat(entry["code"], entry["n"])))
     text = non_empty(F.array_join(codes, CODE_SEPARATOR))
-    return _code_counts(batches).groupBy("date_hour").agg(text.alias("flight_codes"))
+    counts = _hourly_codes(batches).groupBy("date_hour", "code").count()
+    return counts.groupBy("date_hour").agg(text.alias("flight_codes"))
 
 
 def previews_by_hour(batches: DataFrame) -> DataFrame:
     """Each hour's ``flight_count`` and ``flight_preview``, without gathering all its codes."""
-    counts = _code_counts(batches)
+    # The hour's total is the row without a code, and so is the first in code order.
+    levels = [["date_hour"], ["date_hour", "code"]]
+    counts = _hourly_codes(batches).groupingSets(levels, "date_hour", "code").count()
     # One code more than fits is enough to tell that the list must be shortened.
     needed = PREVIEW_CODES + 1
     place = F.row_number().over(Window.partitionBy("date_hour").orderBy("code"))
     repeats = F.array_repeat("code", F.least("count", F.lit(needed)).cast("int"))
-    first_codes = F.sort_array(F.flatten(F.collect_list(repeats)))
-    previews = (
-        counts.withColumn("place", place)
-        .where(F.col("place") <= needed)
-        .groupBy("date_hour")
-        .agg(flight_code_preview(first_codes).alias("flight_preview"))
+    first_codes = F.sort_array(F.flatten(F.collect_list(F.when(F.isnotnull("code"), repeats))))
+    leading = counts.withColumn("place", place).where(F.col("place") <= 1 + needed)
+    return leading.groupBy("date_hour").agg(
+        F.max("count").alias("flight_count"),
+        flight_code_preview(first_codes).alias("flight_preview"),
     )
-    totals = counts.groupBy("date_hour").agg(F.sum("count").alias("flight_count"))
-    return totals.join(previews, "date_hour")
 
 
-def _code_counts(batches: DataFrame) -> DataFrame:
+def _hourly_codes(batches: DataFrame) -> DataFrame:
     records = timed_records(batches, "carrier_code", "flight_number")
-    coded = records.select("date_hour", flight_code().alias("code")).dropna()
-    return coded.groupBy("date_hour", "code").count()
+    return records.select("date_hour", flight_code().alias("code")).dropna()
 
 
 def publish(prices: DataFrame, batches: DataFrame, output: OutputFolder) -> None:
@@ -120,7 +117,10 @@ def number_frames(prices: DataFrame, frames: int) -> DataFrame:
 def publish_result_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the hourly result with its flight codes as the dashboard's CSV, and read it back."""
+    """Publish the hourly result with its flight codes as the dashboard's CSV, and read it back.
+
+    Saves ``published``.
+    """
     feeds, output = Feeds.read(spark, data_dir), OutputFolder.of(spark, output_dir)
     publish(price_hours(feeds), feeds.flight_batches, output)
     return read_published(output).drop("day", "hour_of_day")

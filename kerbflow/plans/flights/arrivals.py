@@ -65,8 +65,8 @@ def supply_at_landings(
         .agg(F.bool_or("wanted").alias("wanted"), *[F.sum(name).alias(name) for name in _LEVELS])
     )
     so_far = Window.partitionBy("block").orderBy("second")
-    levels = timeline.withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in _LEVELS})
-    return landings.join(levels.where("wanted"), "second").select(
+    levels = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in _LEVELS}
+    return landings.join(timeline.withColumns(levels).where("wanted"), "second").select(
         *FLIGHT_KEY, from_seconds(F.col("second")).alias("arrival_ts"), *_LEVELS
     )
 

@@ -53,7 +53,10 @@ def records_with_capacity(batches: DataFrame, plane_types: DataFrame) -> DataFra
 
 
 def landed_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consolidate the landed flights of all batches into one flat CSV."""
+    """Consolidate the landed flights of all batches into one flat CSV.
+
+    Saves ``landed_flights``.
+    """
     batches = read_table(spark, data_dir, "flight_batches")
     return save_landed_extract(batches, OutputFolder.of(spark, output_dir))
 
@@ -61,7 +64,10 @@ def landed_flights(spark: SparkSession, data_dir: str, output_dir: str | None =
 def landed_flights_from_folder(
     spark: SparkSession, flights_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Consolidate the landed flights of a mixed folder's ``.json`` files into one flat CSV."""
+    """Consolidate the landed flights of a mixed folder's ``.json`` files into one flat CSV.
+
+    Saves ``landed_flights``.
+    """
     documents = read_feed_folder(spark, flights_dir, "flights")
     return save_landed_extract(documents, OutputFolder.of(spark, output_dir))
 

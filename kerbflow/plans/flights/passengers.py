@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.flights import aircraft_type, arrival_terminal, flight_code, has_landed
 from kerbflow.functions.arithmetic import sum_or_zero
+from kerbflow.functions.flights import aircraft_type, arrival_terminal, flight_code, has_landed
 from kerbflow.sources.capacity import with_seats
 from kerbflow.sources.flights import (
     ARRIVAL_FIELDS,
@@ -74,9 +74,12 @@ def demand_by_terminal(
         "date_hour", arrival_terminal().alias("terminal"), aircraft_type().alias("plane_type")
     ).count()
     terminal, seats = F.col("terminal"), F.col("seats") * F.col("count")
-    columns = {name: terminal == name for name in terminals}
-    columns |= {"other": ~terminal.isin("", *terminals), "unknown": terminal == ""}
-    sums = [sum_or_zero(F.when(at, seats)).alias(f"terminal_{name}") for name, at in columns.items()]
+    columns = {
+        **{f"terminal_{name}": terminal == name for name in terminals},
+        "terminal_other": ~terminal.isin("", *terminals),
+        "terminal_unknown": terminal == "",
+    }
+    sums = [sum_or_zero(F.when(there, seats)).alias(name) for name, there in columns.items()]
     hours = with_seats(counts, plane_types).groupBy("date_hour")
     return hours.agg(F.sum("count").alias("flights"), *sums)
 

@@ -63,7 +63,10 @@ def split_into_loads(batches: DataFrame, loads: int) -> list[DataFrame]:
 def flight_status_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
-    """Merge status batches, load by load, into a stored table with one current row per flight."""
+    """Merge status batches, load by load, into a stored table with one current row per flight.
+
+    Keeps ``flights`` and ``quarantined_records``.
+    """
     register = FlightRegister(OutputFolder.of(spark, output_dir))
     for load in split_into_loads(read_table(spark, data_dir, "flight_batches"), loads):
         register.merge(load)

@@ -62,7 +62,10 @@ def _feeds(documents_of: Callable[[str], DataFrame], plane_types: DataFrame) ->
 def surcharge_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Price each hour from the table of raw files and the capacity CSV, setting bad files aside."""
+    """Price each hour from the table of raw files and the capacity CSV, setting bad files aside.
+
+    Saves ``surcharge`` and ``quarantine``.
+    """
     return price_files(
         read_table(spark, data_dir, "spool_files"),
         read_table(spark, data_dir, "capacity_lines"),
@@ -78,7 +81,10 @@ def surcharge_from_folders(
     capacity_file: str,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Price each hour from three folders of JSON files and a capacity CSV file."""
+    """Price each hour from three folders of JSON files and a capacity CSV file.
+
+    Saves ``surcharge`` and ``quarantine``.
+    """
     folders = {"taxi": taxi_dir, "flights": flights_dir, "rain": rain_dir}
     files = [
         read(spark, folder, JSON_SUFFIX).withColumn("feed", F.lit(feed))
@@ -95,7 +101,11 @@ def surcharge_from_folders(
 def responses_to_surcharge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole chain from captured responses to the saved surcharge; it can be restarted."""
+    """Run the whole chain from captured responses to the saved surcharge; it can be restarted.
+
+    Saves ``archive`` and ``rejected``, then ``landed/<feed>`` and ``quarantine``, then
+    ``surcharge``.
+    """
     return price_responses(
         read_table(spark, data_dir, "feed_responses"),
         read_table(spark, data_dir, "plane_types"),

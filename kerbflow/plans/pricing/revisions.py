@@ -74,7 +74,9 @@ def _reprice_touched_hours(tallies: DataFrame, load: str) -> DataFrame:
         }
     )
     change = (
-        F.when(before.isNull(), "inserted").when(before != figures, "updated").otherwise("unchanged")
+        F.when(before.isNull(), "inserted")
+        .when(before != figures, "updated")
+        .otherwise("unchanged")
     )
     return steps.where(F.col("is_latest") & F.col("is_touched") & is_supplied()).select(
         *PRICE_COLUMNS,
@@ -121,7 +123,8 @@ def surcharge_late_merge(
 ) -> DataFrame:
     """Save the prices from punctual documents, then merge the late ones into the hours they touch.
 
-    A document is late if it landed more than ``late_hours`` after its slot.
+    A document is late if it landed more than ``late_hours`` after its slot. Keeps
+    ``hourly_prices``, and the ``hourly_tallies`` behind them.
     """
     feeds = Feeds.read(spark, data_dir)
     late = F.col("landed_at") > plus_seconds(F.col("slot_ts"), F.lit(late_hours * HOUR))

@@ -12,7 +12,8 @@ WITH taxi_snapshots AS (
       "readings": [{"station_id": "VARCHAR", "value": "DOUBLE"}] }]') AS rain_items
   FROM texts WHERE feed = 'rain'
 ), records AS (
-  SELECT unnest(json_extract(document, '$.flightStatuses[*]')) AS r FROM texts WHERE feed = 'flights'
+  SELECT unnest(json_extract(document, '$.flightStatuses[*]')) AS r
+  FROM texts WHERE feed = 'flights'
 ), demand AS (
   SELECT string_split(coalesce(
       r ->> '$.operationalTimes.actualGateArrival.dateLocal',

@@ -31,8 +31,8 @@ def corrected_readings(snapshots: DataFrame) -> DataFrame:
     key = ["second", "station_id"]
     possible = (F.col("value") >= 0) & is_finite(F.col("value"))
     readings = rain_readings(snapshots).dropna(subset=key).where(possible)
-    latest = latest_per_key(readings.select(*key, *CORRECTION_ORDER, "value"), key, CORRECTION_ORDER)
-    return latest.drop(*CORRECTION_ORDER)
+    versions = readings.select(*key, *CORRECTION_ORDER, "value")
+    return latest_per_key(versions, key, CORRECTION_ORDER).drop(*CORRECTION_ORDER)
 
 
 def daily_totals(readings: DataFrame) -> DataFrame:

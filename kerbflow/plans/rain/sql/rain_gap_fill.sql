@@ -1,5 +1,6 @@
 WITH readings AS (
-  SELECT *, date_diff('second', ts, lead(ts) OVER gauge) AS gap, lead(value) OVER gauge AS next_value
+  SELECT *, date_diff('second', ts, lead(ts) OVER gauge) AS gap,
+    lead(value) OVER gauge AS next_value
   FROM {{corrected_readings}}
   WINDOW gauge AS (PARTITION BY station_id ORDER BY ts)
 )

@@ -1,18 +1,12 @@
 """Whether solved routes do what was asked of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import sum_or_zero
 from kerbflow.functions.times import clock_minutes
-from kerbflow.plans.routes.reports import with_visits
-from kerbflow.sources.routes import (
-    is_serving_stop,
-    plan_fleet,
-    plan_routes,
-    plan_visits,
-    route_stops,
-)
+from kerbflow.plans.routes.lookups import with_entry
+from kerbflow.sources.routes import served_place
 from kerbflow.sources.tables import read_table
 
 # A route's first and last stop are taken to be the depot.
@@ -23,34 +17,52 @@ def reconcile_plans(plans: DataFrame) -> DataFrame:
     """Each plan's nominal deliveries, beside what matching its stops to its visits shows.
 
     ``total_deliveries`` is each route's length less its depot stops, so a broken route lowers it.
+    Plans are checked within their own rows, by sorting and set operations, without a shuffle.
     """
+
+    def places(stops: Column) -> Column:
+        return F.transform(stops, lambda stop, number: served_place(stop["location_id"], number))
+
     routes = F.array_compact(F.map_values("solution"))
-    deliveries = F.aggregate(
-        routes, F.lit(0), lambda total, stops: total + F.array_size(stops) - _DEPOT_STOPS
+    listed = plans.withColumns(
+        {
+            "asked": F.coalesce(F.map_keys("visits"), F.array()),
+            "served": F.sort_array(
+                F.coalesce(F.array_compact(F.flatten(F.transform(routes, places))), F.array())
+            ),
+        }
     )
-    nominal = plans.select(
+    served = F.col("served")
+    served_again = F.filter(served, lambda place, at: place == F.get(served, at - 1))
+    return listed.select(
         "plan_id",
-        F.array_size(routes).cast("long").alias("routes"),
-        deliveries.cast("long").alias("total_deliveries"),
+        _count(routes).alias("routes"),
+        (_count(F.flatten(routes)) - _DEPOT_STOPS * _count(routes)).alias("total_deliveries"),
+        _count(F.col("asked")).alias("requested"),
+        _count(F.array_except("asked", served)).alias("unserved"),
+        _count(F.array_intersect("asked", served_again)).alias("served_twice"),
+        _count_unlisted(served, F.col("asked")).alias("unknown_stops"),
     )
-    return nominal.join(_match_places(plans), "plan_id", "left").fillna(0)
 
 
-def _match_places(plans: DataFrame) -> DataFrame:
-    asked = plan_visits(plans).select("plan_id", "visit_id", F.lit(True).alias("is_request"))
-    served = route_stops(plan_routes(plans)).where(is_serving_stop())
-    places = (
-        asked.union(served.select("plan_id", "location_id", F.lit(False)))
-        .groupBy("plan_id", "visit_id")
-        .agg(F.bool_or("is_request").alias("asked"), F.count_if(~F.col("is_request")).alias("stops"))
-    )
-    was_asked, stops = F.col("asked"), F.col("stops")
-    return places.groupBy("plan_id").agg(
-        F.count_if(was_asked).alias("requested"),
-        F.count_if(was_asked & (stops == 0)).alias("unserved"),
-        F.count_if(was_asked & (stops > 1)).alias("served_twice"),
-        F.sum(F.when(~was_asked, stops)).alias("unknown_stops"),
-    )
+def _count(elements: Column) -> Column:
+    return F.zeroifnull(F.array_size(elements)).cast("long")
+
+
+def _count_unlisted(places: Column, listed: Column) -> Column:
+    """How many places aren't listed, repeats included. Sorted, each follows its own listing."""
+
+    def tagged(names: Column, is_stop: bool) -> Column:
+        return F.transform(names, lambda n: F.struct(n.alias("name"), F.lit(is_stop).alias("stop")))
+
+    def step(so_far: Column, entry: Column) -> Column:
+        unlisted = entry["stop"] & ~entry["name"].eqNullSafe(so_far["listing"])
+        listing = F.when(entry["stop"], so_far["listing"]).otherwise(entry["name"])
+        return F.struct(listing.alias("listing"), (so_far["n"] + unlisted.cast("long")).alias("n"))
+
+    merged = F.sort_array(F.concat(tagged(listed, False), tagged(places, True)))
+    start = F.struct(F.lit(None).cast("string").alias("listing"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(merged, start, step)["n"]
 
 
 def audit_routes(plans: DataFrame) -> DataFrame:
@@ -58,33 +70,30 @@ def audit_routes(plans: DataFrame) -> DataFrame:
 
     A time that can't be read breaks no window, and leaves ``overtime_minutes`` null.
     """
-    key = ["plan_id", "driver"]
-    routes = plan_routes(plans)
-    arrival = clock_minutes(F.col("arrival"))
-    counts = {
-        "deliveries": F.count("visit_id"),
-        "total_load": sum_or_zero("load"),
-        "early_stops": F.count_if(arrival < clock_minutes(F.col("window_start"))),
-        "late_stops": F.count_if(arrival > clock_minutes(F.col("window_end"))),
-    }
-    delivered = (
-        with_visits(route_stops(routes).where(is_serving_stop()), plans)
-        .groupBy(*key)
-        .agg(*[count.alias(name) for name, count in counts.items()])
+    each_stop = F.posexplode_outer("stops").alias("stop_no", "stop")
+    stops = _routes_with_limits(plans).select("*", each_stop)
+    place = served_place(F.col("stop.location_id"), F.col("stop_no"))
+    arrival, visit = clock_minutes(F.col("stop.arrival_time")), F.col("value")
+    routes = with_entry(stops, plans, "visits", place).groupBy(
+        "plan_id", "driver", "capacity", "overtime"
     )
-    back_at = F.try_element_at("stops", F.lit(-1))["arrival_time"]
-    overtime = clock_minutes(F.col("back_at")) - clock_minutes(F.col("shift_end"))
-    return (
-        routes.select(*key, back_at.alias("back_at"))
-        .join(delivered, key, "left")
-        .fillna(0, subset=list(counts))
-        .join(plan_fleet(plans), key, "left")
-        .select(
-            *key,
-            *counts,
-            (F.col("total_load") > F.col("capacity")).alias("over_capacity"),
-            F.when(overtime < 0, 0).otherwise(overtime).alias("overtime_minutes"),
-        )
+    return routes.agg(
+        F.count("key").alias("deliveries"),
+        sum_or_zero(visit["load"]).alias("total_load"),
+        F.count_if(arrival < clock_minutes(visit["start"])).alias("early_stops"),
+        F.count_if(arrival > clock_minutes(visit["end"])).alias("late_stops"),
+        (sum_or_zero(visit["load"]) > F.col("capacity")).alias("over_capacity"),
+        F.when(F.col("overtime") < 0, 0).otherwise(F.col("overtime")).alias("overtime_minutes"),
+    ).drop("capacity", "overtime")
+
+
+def _routes_with_limits(plans: DataFrame) -> DataFrame:
+    """Every route with its vehicle's capacity and the minutes by which it overruns the shift."""
+    routes = plans.select("*", F.explode("solution").alias("driver", "stops"))
+    vehicle, last_stop = F.col("value"), F.try_element_at("stops", F.lit(-1))
+    overtime = clock_minutes(last_stop["arrival_time"]) - clock_minutes(vehicle["shift_end"])
+    return with_entry(routes, plans, "fleet", F.col("driver")).select(
+        *routes.columns, vehicle["capacity"].alias("capacity"), overtime.alias("overtime")
     )
 
 

@@ -1,44 +1,25 @@
 """Solved delivery plans as tables. Nothing is solved here."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.sources.routes import (
-    is_serving_stop,
-    plan_fleet,
-    plan_routes,
-    plan_visits,
-    route_stops,
-)
+from kerbflow.plans.routes.lookups import with_entry
+from kerbflow.sources.routes import plan_fleet, plan_stops, plan_visits, served_place, visit_details
 from kerbflow.sources.tables import read_table
 
 
-def with_visits(stops: DataFrame, plans: DataFrame) -> DataFrame:
-    """Add the ``visit_id``, window, duration and load of the visit that each stop serves, if any.
-
-    This is a join because Spark searches a map from its start, which is quadratic in a plan's size.
-    """
-    visits = plan_visits(plans).drop("address").withColumn("served", F.col("visit_id"))
-    seeking = stops.withColumn("served", F.when(is_serving_stop(), F.col("location_id")))
-    return seeking.join(visits, ["plan_id", "served"], "left").drop("served")
-
-
-def numbered_stops(plans: DataFrame) -> DataFrame:
-    """Every stop with its ``line_no`` in the plan: drivers from last to first, stops in order."""
-    earlier_drivers = (
-        Window.partitionBy("plan_id")
-        .orderBy(F.desc("driver"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+def stops_with_visits(plans: DataFrame) -> DataFrame:
+    """Every stop, with the ``visit_id`` and details of the visit that it serves, if any."""
+    stops = plan_stops(plans)
+    place = served_place(F.col("location_id"), F.col("stop_no"))
+    return with_entry(stops, plans, "visits", place).select(
+        *stops.columns, F.col("key").alias("visit_id"), *visit_details(F.col("value"))
     )
-    lines_before = F.zeroifnull(F.sum(F.array_size("stops")).over(earlier_drivers))
-    stops = route_stops(plan_routes(plans).withColumn("lines_before", lines_before))
-    line_no = (F.col("lines_before") + F.col("stop_no") + 1).cast("int")
-    return stops.withColumn("line_no", line_no).drop("lines_before")
 
 
 def tabulate_routes(plans: DataFrame) -> DataFrame:
     """One line per stop, with the time window, duration and load of its visit."""
-    return with_visits(numbered_stops(plans), plans).select(
+    return stops_with_visits(plans).select(
         "plan_id",
         "driver",
         "stop_no",

@@ -15,7 +15,8 @@ WITH clock AS (
   WHERE visit_id IS NOT NULL
   GROUP BY ALL
 )
-SELECT plan_id, driver, coalesce(deliveries, 0) AS deliveries, coalesce(total_load, 0) AS total_load,
+SELECT plan_id, driver,
+  coalesce(deliveries, 0) AS deliveries, coalesce(total_load, 0) AS total_load,
   coalesce(early_stops, 0) AS early_stops, coalesce(late_stops, 0) AS late_stops,
   coalesce(total_load, 0) > capacity AS over_capacity,
   if(back.minutes < due.minutes, 0, back.minutes - due.minutes) AS overtime_minutes

@@ -56,7 +56,10 @@ def served_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_fields(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the result and load all eight fields of it by position."""
+    """Publish the result and load all eight fields of it by position.
+
+    Saves ``published``.
+    """
     feeds, output = Feeds.read(spark, data_dir), OutputFolder.of(spark, output_dir)
     publish(price_hours(feeds), feeds.flight_batches, output)
     return read_published(output)

@@ -7,7 +7,7 @@ from kerbflow.functions.slots import file_stem, request_time
 from kerbflow.functions.text import split_and_trim, strip_newlines
 from kerbflow.plans.flights.extracts import LANDED_EXTRACT, save_landed_extract
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sources.capacity import data_lines
+from kerbflow.sources.capacity import is_data_line
 from kerbflow.sources.tables import read_table
 
 
@@ -17,15 +17,21 @@ def files_as_single_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_path", strip_newlines(F.col("file_text")).alias("line"))
 
 
-def capacity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the fields that each line of the capacity CSV is split into."""
-    lines = read_table(spark, data_dir, "capacity_lines")
-    return lines.select("line_no", split_and_trim(F.col("line_text")).alias("fields"))
+def csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every line of the spool's CSV files and of the capacity CSV into trimmed fields."""
+    files = read_table(spark, data_dir, "spool_files").where(F.col("file_path").endswith(".csv"))
+    lines = files.select("file_path", F.posexplode(F.split("file_text", "\n")))
+    spooled = lines.select("file_path", (F.col("pos") + 1).alias("line_no"), "col")
+    capacity = read_table(spark, data_dir, "capacity_lines").select(F.lit("capacity_lines"), "*")
+    return spooled.union(capacity).withColumn("fields", split_and_trim(F.col("col"))).drop("col")
 
 
-def capacity_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines of the capacity CSV that are neither blank nor a header."""
-    return data_lines(read_table(spark, data_dir, "capacity_lines"))
+def csv_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CSV lines that are neither blank nor a copy of their file's header."""
+    lines = csv_fields(spark, data_dir)
+    headers = lines.groupBy("file_path").agg(F.min_by("fields", "line_no").alias("header"))
+    joined = lines.join(headers, "file_path")
+    return joined.where(is_data_line(F.col("fields"), F.col("header"))).drop("header")
 
 
 def response_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,10 @@ def response_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_extract_as_saved(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the CSV of landed flights and show it as a reader gets it, with empty fields as null."""
+    """Save the CSV of landed flights and show it as a reader gets it, with empty fields as null.
+
+    Saves ``landed_flights``.
+    """
     output = OutputFolder.of(spark, output_dir)
     extract = save_landed_extract(read_table(spark, data_dir, "flight_batches"), output)
     return output.read_csv(LANDED_EXTRACT, extract.schema)

@@ -44,7 +44,10 @@ def price_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_price_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the prices and show the lines of text exactly as they were written."""
+    """Save the prices and show the lines of text exactly as they were written.
+
+    Saves ``surcharge``.
+    """
     output = OutputFolder.of(spark, output_dir)
     save_prices(unsaved_prices(spark, data_dir), output)
     return output.read_lines(RESULT)

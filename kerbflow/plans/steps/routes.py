@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.plans.routes.reports import numbered_stops, with_visits
-from kerbflow.sources.routes import plan_routes, route_stops
+from kerbflow.plans.routes.reports import stops_with_visits
+from kerbflow.sources.routes import plan_stops
 from kerbflow.sources.tables import read_table
 
 _STOP = ("plan_id", "driver", "stop_no")
@@ -11,17 +11,17 @@ _STOP = ("plan_id", "driver", "stop_no")
 
 def flatten_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stops of all solved routes."""
-    return route_stops(plan_routes(read_table(spark, data_dir, "route_plans")))
+    stops = plan_stops(read_table(spark, data_dir, "route_plans"))
+    return stops.select(*_STOP, "location_id", "address", "arrival", "finish")
 
 
 def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the visit that each stop serves, if any."""
-    plans = read_table(spark, data_dir, "route_plans")
-    stops = with_visits(route_stops(plan_routes(plans)), plans)
+    stops = stops_with_visits(read_table(spark, data_dir, "route_plans"))
     return stops.select(*_STOP, "visit_id", "window_start", "window_end", "duration", "load")
 
 
 def stops_in_report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all stops sorted by plan, by driver from last to first, and along the route."""
-    stops = numbered_stops(read_table(spark, data_dir, "route_plans"))
+    stops = plan_stops(read_table(spark, data_dir, "route_plans"))
     return stops.select(*_STOP, "line_no", "location_id").orderBy("plan_id", "line_no")

@@ -7,27 +7,36 @@ from kerbflow.functions.geo import Position
 from kerbflow.places import AIRPORT, Box
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.documents import read_feed_folder
+from kerbflow.sources.schemas import TAXI_PROPERTIES
 from kerbflow.sources.tables import read_table
-from kerbflow.sources.taxis import first_feature, points_of, taxi_documents
+from kerbflow.sources.taxis import first_feature, taxi_points
 
-_WITHOUT_POINTS = "features array<struct<properties: struct<timestamp: string, taxi_count: long>>>"
 
-
-def save_count_series(snapshots: DataFrame, output: OutputFolder) -> DataFrame:
-    """Save the time and count that each document reports as CSV under ``taxi_counts``."""
+def count_series(snapshots: DataFrame) -> DataFrame:
+    """The ``timestamp`` and ``count`` that each document with a feature reports itself."""
     reported = first_feature()["properties"]
-    series = snapshots.where(first_feature().isNotNull()).select(
+    return snapshots.where(first_feature().isNotNull()).select(
         reported["timestamp"].alias("timestamp"), reported["taxi_count"].alias("count")
     )
+
+
+def save_count_series(snapshots: DataFrame, output: OutputFolder) -> DataFrame:
+    """Save ``count_series`` as CSV under ``taxi_counts`` and return its rows."""
+    series = count_series(snapshots)
     output.write_csv("taxi_counts", series)
     return series
 
 
-def save_points(snapshots: DataFrame, output: OutputFolder, box: Box = AIRPORT) -> DataFrame:
-    """Replace the snapshots' dates in the table ``taxi_points``, and return that table."""
-    dated = taxi_documents(snapshots).withColumn("slot_date", F.col("slot_ts").cast("date"))
-    # Documents are gathered by date before they are exploded, when there are far fewer rows.
-    points = points_of(dated.hint("rebalance", "slot_date")).select(
+def save_points(
+    snapshots: DataFrame, output: OutputFolder, box: Box = AIRPORT, unordered: bool = False
+) -> DataFrame:
+    """Replace the snapshots' dates in the table ``taxi_points``, and return that table.
+
+    Snapshots in landing order need no shuffle, since each task meets only a few dates. For
+    ``unordered`` ones that would make many small files, so they are gathered by date first.
+    """
+    dated = snapshots.withColumn("slot_date", F.col("slot_ts").cast("date"))
+    points = taxi_points(dated.hint("rebalance", "slot_date") if unordered else dated).select(
         "snapshot_id",
         "fleet_id",
         "slot_date",
@@ -44,22 +53,36 @@ def save_points(snapshots: DataFrame, output: OutputFolder, box: Box = AIRPORT)
 def taxi_count_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract each taxi snapshot's own timestamp and reported count to CSV."""
-    snapshots = read_table(spark, data_dir, "taxi_snapshots", only=_WITHOUT_POINTS)
+    """Extract each taxi snapshot's own timestamp and reported count to CSV.
+
+    Saves ``taxi_counts``.
+    """
+    snapshots = read_table(spark, data_dir, "taxi_snapshots", only=TAXI_PROPERTIES)
     return save_count_series(snapshots, OutputFolder.of(spark, output_dir))
 
 
 def taxi_count_series_from_folder(
     spark: SparkSession, taxi_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract the timestamp and reported count of a folder's taxi documents to CSV."""
+    """Extract the timestamp and reported count of a folder's taxi documents to CSV.
+
+    Saves ``taxi_counts``.
+    """
     documents = read_feed_folder(spark, taxi_dir, "taxi")
     return save_count_series(documents, OutputFolder.of(spark, output_dir))
 
 
 def explode_taxi_points(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, box: Box = AIRPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    box: Box = AIRPORT,
+    unordered: bool = False,
 ) -> DataFrame:
-    """Flatten taxi snapshots into a stored table of points, divided by slot date."""
+    """Flatten taxi snapshots into a stored table of points, divided by slot date.
+
+    Replaces the dates that it reads in ``taxi_points``. Say ``unordered`` if the snapshots don't
+    lie in landing order.
+    """
     snapshots = read_table(spark, data_dir, "taxi_snapshots")
-    return save_points(snapshots, OutputFolder.of(spark, output_dir), box)
+    return save_points(snapshots, OutputFolder.of(spark, output_dir), box, unordered)

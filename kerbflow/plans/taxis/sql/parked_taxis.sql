@@ -9,8 +9,8 @@ WITH marked AS (
 SELECT fleet_id, longitude, latitude, min(ts) AS first_seen, max(ts) AS last_seen,
   count(*) AS sightings, in_box
 FROM (
-  SELECT *,
-    count(*) FILTER (after_gap) OVER (PARTITION BY fleet_id, longitude, latitude ORDER BY ts) AS stay
+  SELECT *, count(*) FILTER (after_gap)
+    OVER (PARTITION BY fleet_id, longitude, latitude ORDER BY ts) AS stay
   FROM marked
 )
 GROUP BY fleet_id, longitude, latitude, in_box, stay

@@ -1,6 +1,7 @@
 WITH numbered AS (
   SELECT *, row_number() OVER (PARTITION BY fleet_id ORDER BY slot_ts, snapshot_id)
-    - row_number() OVER (PARTITION BY fleet_id, snapshot_time ORDER BY slot_ts, snapshot_id) AS spell
+    - row_number() OVER (PARTITION BY fleet_id, snapshot_time ORDER BY slot_ts, snapshot_id)
+    AS spell
   FROM (SELECT DISTINCT fleet_id, slot_ts, snapshot_id, snapshot_time FROM {{taxi_documents}})
 )
 SELECT fleet_id, first(snapshot_id ORDER BY slot_ts, snapshot_id) AS first_snapshot_id,

@@ -1,6 +1,6 @@
 """The seat list, which says how many passengers each aircraft type brings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.text import non_empty, split_and_trim
@@ -19,12 +19,9 @@ def read_capacity_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """``line_no`` and ``fields`` of the lines that are neither blank nor a copy of the header."""
-    split = lines.select("line_no", split_and_trim(F.col("line_text")).alias("fields"))
-    code = F.get("fields", 0)
-    header_code = split.select(F.min_by(code, "line_no")).scalar()
-    return split.where((code != "") & (code != header_code))
+def is_data_line(fields: Column, header: Column) -> Column:
+    """Whether a line's first field is neither empty nor that of the header."""
+    return (fields[0] != "") & (fields[0] != header[0])
 
 
 def clean_capacity(lines: DataFrame) -> DataFrame:
@@ -33,8 +30,10 @@ def clean_capacity(lines: DataFrame) -> DataFrame:
     The last line for a code wins. Codes stay text, so ``051`` and ``51`` differ. Seats that aren't
     a plain whole number are null.
     """
+    split = lines.select("line_no", split_and_trim(F.col("line_text")).alias("fields"))
+    header = split.select(F.min_by("fields", "line_no")).scalar()
     code, seats, name = (F.get("fields", position) for position in range(3))
-    typed = data_lines(lines).select(
+    typed = split.where(is_data_line(F.col("fields"), header)).select(
         "line_no",
         code.alias("iata_code"),
         F.when(seats.rlike(_WHOLE_NUMBER), seats.try_cast("long")).alias("seats"),

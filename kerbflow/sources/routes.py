@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 DEPOT = "depot"
 
 
+def visit_details(visit: Column) -> list[Column]:
+    """A visit's time window, duration and load."""
+    names = {"start": "window_start", "end": "window_end", "duration": "duration", "load": "load"}
+    return [visit[field].alias(name) for field, name in names.items()]
+
+
 def plan_visits(plans: DataFrame) -> DataFrame:
     """One row per requested visit."""
+    visit = F.col("visit")
     return plans.select("plan_id", F.explode("visits").alias("visit_id", "visit")).select(
-        "plan_id",
-        "visit_id",
-        F.col("visit.location.name").alias("address"),
-        F.col("visit.start").alias("window_start"),
-        F.col("visit.end").alias("window_end"),
-        "visit.duration",
-        "visit.load",
+        "plan_id", "visit_id", visit["location"]["name"].alias("address"), *visit_details(visit)
     )
 
 
@@ -32,24 +33,36 @@ def plan_fleet(plans: DataFrame) -> DataFrame:
     )
 
 
-def plan_routes(plans: DataFrame) -> DataFrame:
-    """One row per driver of the solution, with the list of ``stops``, which may be null."""
-    return plans.select("plan_id", F.explode("solution").alias("driver", "stops"))
+def plan_stops(plans: DataFrame) -> DataFrame:
+    """One row per stop of the solution, with its plan's other columns.
 
+    ``stop_no`` counts along a route from 0. ``line_no`` counts through the plan from 1, taking the
+    drivers from last to first.
+    """
+    names = F.transform(F.map_keys("solution"), lambda name, at: F.struct(name, at.alias("at")))
 
-def route_stops(routes: DataFrame) -> DataFrame:
-    """One row per stop of each route; ``stop_no`` counts from 0."""
-    entries = routes.select("*", F.posexplode("stops").alias("stop_no", "stop"))
-    return entries.withColumns(
-        {
-            "location_id": F.col("stop.location_id"),
-            "address": F.col("stop.location_name"),
-            "arrival": F.col("stop.arrival_time"),
-            "finish": F.col("stop.finish_time"),
-        }
-    ).drop("stops", "stop")
+    def stops_of(at: Column) -> Column:
+        driver = F.map_keys("solution")[at].alias("driver")
+        return F.transform(
+            F.coalesce(F.map_values("solution")[at], F.array()),
+            lambda stop, number: F.struct(driver, number.alias("stop_no"), stop.alias("stop")),
+        )
+
+    lines = F.flatten(F.transform(F.sort_array(names, asc=False)["at"], stops_of))
+    # The outer form keeps Spark from adding a filter that would build the lines a second time.
+    entries = plans.withColumn("lines", lines).select("*", F.posexplode_outer("lines"))
+    return entries.where(F.isnotnull("pos")).select(
+        *[name for name in plans.columns if name != "solution"],
+        "col.driver",
+        "col.stop_no",
+        (F.col("pos") + 1).alias("line_no"),
+        "col.stop.location_id",
+        F.col("col.stop.location_name").alias("address"),
+        F.col("col.stop.arrival_time").alias("arrival"),
+        F.col("col.stop.finish_time").alias("finish"),
+    )
 
 
-def is_serving_stop() -> Column:
-    """Whether a stop is meant to deliver: it names a place, after the start and off the depot."""
-    return (F.col("stop_no") > 0) & (F.col("location_id") != DEPOT)
+def served_place(location_id: Column, stop_no: Column) -> Column:
+    """The place to which a stop delivers; null for a route's start and for the depot."""
+    return F.when((stop_no > 0) & (location_id != DEPOT), location_id)

@@ -76,3 +76,7 @@ TABLES = {
         zone_id bigint, zone_name string,
         min_lon double, max_lon double, min_lat double, max_lat double""",
 }
+
+# The taxi feed without its points, which are nearly all of its bytes.
+TAXI_PROPERTIES = """features array<struct<
+    properties: struct<timestamp: string, taxi_count: bigint>>>"""

@@ -41,13 +41,9 @@ def document_digest(fleet_id: Column, time_text: Column, coordinates: Column) ->
     return F.unhex(sha256(F.concat(fleet_id.cast("string"), points, F.lit("@"), time_text)))
 
 
-def points_of(documents: DataFrame) -> DataFrame:
-    """One row per entry of ``coordinates``, as ``point_no``, ``longitude`` and ``latitude``."""
-    entries = documents.select("*", F.posexplode("coordinates").alias("point_no", "pair"))
+def taxi_points(snapshots: DataFrame) -> DataFrame:
+    """One row per point, as ``point_no``, ``longitude`` and ``latitude`` beside its document."""
+    each_pair = F.posexplode("coordinates").alias("point_no", "pair")
+    entries = taxi_documents(snapshots).select("*", each_pair)
     position = Position.of_pair(F.col("pair"))
     return entries.withColumns(position._asdict()).drop("coordinates", "pair")
-
-
-def taxi_points(snapshots: DataFrame) -> DataFrame:
-    """One row per point of each snapshot, with the columns of its document."""
-    return points_of(taxi_documents(snapshots))

@@ -69,7 +69,10 @@ def stream_dedup_snapshots(
     pace: Pace = Pace(),
     partitions: int = 0,
 ) -> DataFrame:
-    """Land each taxi document once, dropping redeliveries and stale repeats as they stream in."""
+    """Land each taxi document once, dropping redeliveries and stale repeats as they stream in.
+
+    Appends to ``taxi_documents`` and ``quarantined_snapshots``.
+    """
     output = OutputFolder.of(spark, output_dir)
     snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)
     await_all(*start_deduplicating(snapshots, output, pace, partitions))

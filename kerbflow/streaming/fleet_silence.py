@@ -26,6 +26,7 @@ from kerbflow.streaming.runtime import Pace, await_all, start_merging, stream_ta
 # A longer silence raises an alert.
 MAX_SILENCE_MICROS = 10 * MINUTE * MICROS_PER_SECOND
 
+_SLOTS = "fleet_id bigint, slot_ts timestamp_ntz"
 _SILENCES = """
     fleet_id bigint, active_since timestamp_ntz, last_slot timestamp_ntz, next_slot timestamp_ntz,
     silent_seconds bigint, alert boolean"""
@@ -88,8 +89,11 @@ def start_watching_fleets(
 def stream_fleet_silence(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Raise an alert when a fleet falls silent, and close or withdraw it when snapshots arrive."""
+    """Raise an alert when a fleet falls silent, and close or withdraw it when snapshots arrive.
+
+    Keeps ``fleet_silences``.
+    """
     output = OutputFolder.of(spark, output_dir)
-    snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)
+    snapshots = stream_table(data_dir, "taxi_snapshots", output, pace, only=_SLOTS)
     await_all(start_watching_fleets(snapshots, output, pace))
     return stored_alerts(output)

@@ -58,7 +58,10 @@ def start_following_statuses(
 def stream_flight_status_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Follow each flight's status from scheduled to landed as batches stream in out of order."""
+    """Follow each flight's status from scheduled to landed as batches stream in out of order.
+
+    Keeps ``status_paths``, and the ``status_reports`` behind them.
+    """
     output = OutputFolder.of(spark, output_dir)
     batches = stream_table(data_dir, "flight_batches", output, pace)
     await_all(start_following_statuses(batches, output, pace))

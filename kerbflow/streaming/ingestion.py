@@ -45,7 +45,10 @@ def landed_files(output: OutputFolder, *feeds: str) -> DataFrame:
 def stream_all_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Land every new row of the spool table in its feed's folder, the three feeds concurrently."""
+    """Land every new row of the spool table in its feed's folder, the three feeds concurrently.
+
+    Appends to ``landing/<feed>``.
+    """
     output = OutputFolder.of(spark, output_dir)
     files = stream_table(data_dir, "spool_files", output, pace)
     spools = {feed: files.where(F.col("feed") == feed) for feed in FEEDS}
@@ -53,24 +56,13 @@ def stream_all_feeds(
     return landed_files(output, *FEEDS)
 
 
-def stream_one_feed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    feed: str = "taxi",
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Land the new spool rows of a single feed, sharing its progress with the job for all."""
-    output = OutputFolder.of(spark, output_dir)
-    files = stream_table(data_dir, "spool_files", output, pace).where(F.col("feed") == feed)
-    await_all(*start_landing({feed: files}, output, pace))
-    return landed_files(output, feed)
-
-
 def trickle_all_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land a backlog one input file per batch, which leaves a busy cluster to its other work."""
+    """Land a backlog one input file per batch, which leaves a busy cluster to its other work.
+
+    Appends to ``landing/<feed>``.
+    """
     return stream_all_feeds(spark, data_dir, output_dir, Pace(batches=6, max_files=1))
 
 
@@ -82,7 +74,10 @@ def stream_spool_folders(
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Land every new, non-empty file of three spool folders, concurrently."""
+    """Land every new, non-empty file of three spool folders, concurrently.
+
+    Appends to ``landing/<feed>``.
+    """
     output = OutputFolder.of(spark, output_dir)
     folders = {"taxi": taxi_dir, "flights": flights_dir, "rain": rain_dir}
     spools = {feed: stream_whole_files(spark, at, pace.max_files) for feed, at in folders.items()}

@@ -28,7 +28,10 @@ def start_pricing(feeds: Feeds, output: OutputFolder, pace: Pace = Pace()) -> St
 def stream_hourly_surcharge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the surcharge table current as the feeds stream in, late documents included."""
+    """Keep the surcharge table current as the feeds stream in, late documents included.
+
+    Keeps ``live_prices``.
+    """
     output = OutputFolder.of(spark, output_dir)
     feeds = Feeds(
         stream_table(data_dir, "taxi_snapshots", output, pace),

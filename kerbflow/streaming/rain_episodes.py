@@ -88,7 +88,10 @@ def start_finding_episodes(
 def stream_rain_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Group each gauge's wet readings into rain episodes as they stream in."""
+    """Group each gauge's wet readings into rain episodes as they stream in.
+
+    Keeps ``rain_episodes``, and the ``wet_moments`` behind them.
+    """
     output = OutputFolder.of(spark, output_dir)
     snapshots = stream_table(data_dir, "rain_snapshots", output, pace)
     await_all(start_finding_episodes(snapshots, output, pace))

@@ -1,6 +1,7 @@
 """Reading stored tables as streams, and running streaming queries."""
 
 import math
+import zlib
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
@@ -14,41 +15,47 @@ from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.files import NO_AGE_LIMIT
 from kerbflow.sources.schemas import TABLES
-from kerbflow.sources.tables import read_table, table_path
+from kerbflow.sources.tables import table_path
 
 _CALENDAR_STATE_PARTITIONS = 2
 
 
 class Pace(NamedTuple):
-    """How a stream takes its input.
+    """How a stream takes its input. No batch gets more than ``max_files`` files.
 
-    The files that are waiting at the start are spread over ``batches`` batches, or over more if one
-    would get over ``max_files``. With ``every``, such as ``"1 minute"``, the stream then keeps
-    looking for new files; without, it stops.
+    With ``every``, such as ``"1 minute"``, the stream keeps looking for new files. Without, it
+    stops when it has caught up, and a whole table takes at least ``batches`` batches.
     """
 
     batches: int = 3
     max_files: int = 1000
     every: str | None = None
 
+    def files_per_batch(self, table: DataFrame) -> int:
+        """The most files that one batch of the table may have."""
+        if self.every:
+            return self.max_files
+        return min(max(len(table.inputFiles()) // self.batches, 1), self.max_files)
 
-def stream_table(data_dir: str, table: str, output: OutputFolder, pace: Pace) -> DataFrame:
-    """A table as a stream with its declared schema.
+
+def stream_table(
+    data_dir: str, table: str, output: OutputFolder, pace: Pace, only: str = ""
+) -> DataFrame:
+    """A table as a stream, with its declared schema or ``only`` a part of that.
 
     A folder is read in place and may grow. A batch can't take less than a file, so a table that is
-    a single file is first cut into several under ``inbox``, in row order.
+    a single file is cut into several under ``inbox``, in row order, when the job first starts.
     """
-    spark, path = output.spark, table_path(data_dir, table)
+    spark, path, schema = output.spark, table_path(data_dir, table), only or TABLES[table]
     if Location(spark, path).is_file():
-        path = _cut_into_files(read_table(spark, data_dir, table), table, output, pace.batches)
-    waiting = len(spark.read.schema(TABLES[table]).parquet(path).inputFiles())
-    files_per_batch = min(max(waiting // pace.batches, 1), pace.max_files)
-    reader = spark.readStream.schema(TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_AGE_LIMIT).parquet(path)
+        path = _cut_into_files(spark.read.schema(schema).parquet(path), table, output, pace.batches)
+    limit = pace.files_per_batch(spark.read.schema(schema).parquet(path))
+    reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge=NO_AGE_LIMIT)
+    return reader.schema(schema).parquet(path)
 
 
 def _cut_into_files(rows: DataFrame, table: str, output: OutputFolder, files: int) -> str:
-    name = f"inbox/{table}"
+    name = f"inbox/{table}-{zlib.crc32(rows.schema.simpleString().encode())}"
     finished = output / f"{name}/_CUT"
     if not finished.exists():
         output.write_table(name, rows, rows_per_file=math.ceil(rows.count() / files))
@@ -56,9 +63,12 @@ def _cut_into_files(rows: DataFrame, table: str, output: OutputFolder, files: in
     return output.path_of(name)
 
 
-def start_appending(rows: DataFrame, name: str, output: OutputFolder, pace: Pace) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, name: str, output: OutputFolder, pace: Pace, rows_per_file: int = 0
+) -> StreamingQuery:
     """Append each row exactly once to the Parquet table ``name``."""
-    return _writer(rows, name, output, pace).format("parquet").start(output.path_of(name))
+    writer = _writer(rows, name, output, pace).option("maxRecordsPerFile", rows_per_file)
+    return writer.format("parquet").start(output.path_of(name))
 
 
 def start_merging(

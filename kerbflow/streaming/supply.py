@@ -54,7 +54,10 @@ def stream_sliding_supply(
     pace: Pace = Pace(),
     box: Box = AIRPORT,
 ) -> DataFrame:
-    """Track airport taxi supply live, over 15-minute windows that slide every five minutes."""
+    """Track airport taxi supply live, over 15-minute windows that slide every five minutes.
+
+    Keeps ``supply_windows``.
+    """
     output = OutputFolder.of(spark, output_dir)
     snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)
     await_all(start_sliding_supply(snapshots, output, pace, box))

@@ -97,7 +97,10 @@ def start_matching(
 def stream_arrival_rain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Match the flight stream with the rain stream to flag flights that land in or after rain."""
+    """Match the flight stream with the rain stream to flag flights that land in or after rain.
+
+    Keeps ``wet_landings``, and the ``landings_and_rain`` behind them.
+    """
     output = OutputFolder.of(spark, output_dir)
     batches = stream_table(data_dir, "flight_batches", output, pace)
     rain_snapshots = stream_table(data_dir, "rain_snapshots", output, pace)

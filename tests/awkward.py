@@ -225,7 +225,8 @@ class _Maker(random.Random):
     def route_plan(self, plan_id: int) -> dict:
         def keyed(keys, make):
             chosen = self.sample(keys, self.randint(0, 5))
-            return self.mostly({key: self.mostly(make(), [None], 0.1) for key in chosen}, [None], 0.1)
+            entries = {key: self.mostly(make(), [None], 0.1) for key in chosen}
+            return self.mostly(entries, [None], 0.1)
 
         def visit():
             window = {"start": self.choice(CLOCK), "end": self.choice(CLOCK)}

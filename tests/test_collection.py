@@ -102,8 +102,8 @@ def test_gaps_cross_blocks_in_a_run_too_long_to_list(spark, tmp_path):
 
 
 def test_strict_mode_names_the_failed_slot_and_still_saves_progress(spark, tmp_path, output_dir):
-    runs = [_run(1, "taxi", NOON, _minute(3))]
-    pending = write_tables(tmp_path / "a", collection_runs=runs, feed_responses=_responses([(0, 200)]))
+    runs, answers = [_run(1, "taxi", NOON, _minute(3))], _responses([(0, 200)])
+    pending = write_tables(tmp_path / "a", collection_runs=runs, feed_responses=answers)
     assert backfill_stop_and_resume(spark, pending, strict=True).first().state == "pending"
 
     answers = _responses([(0, 200), (1, None), (1, 503), (2, 200)])
@@ -143,9 +143,10 @@ def test_rolled_documents_come_back_whole(spark, tmp_path, output_dir):
     documents = golden.texts_of("taxi")
     # The first document is deliberately broken off and sent again.
     lines = documents[0].split("\n")[:3] + "\n".join(documents).split("\n")
+    texts = ["\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7)]
     rolled = [
-        {"agent_id": 1, "roll_no": 990 + n, "feed": "taxi", "file_text": "\n".join(lines[at : at + 7])}
-        for n, at in enumerate(range(0, len(lines), 7))
+        {"agent_id": 1, "roll_no": roll_no, "feed": "taxi", "file_text": text}
+        for roll_no, text in enumerate(texts, 990)
     ]
     reassemble_rolled_files(spark, write_tables(tmp_path / "data", rolled_files=rolled), output_dir)
 
@@ -198,7 +199,8 @@ def test_inferred_file_counts_equal_a_walk_in_sql(spark, data_dir):
     walked = r"""
         SELECT feed, replace(regexp_replace(fullkey[3:], '\[\d+\]', '[]', 'g'), '"', '') AS path,
           count(DISTINCT file_path) AS files
-        FROM (SELECT *, try_cast(file_text AS JSON) AS document FROM spool_files), json_tree(document)
+        FROM (SELECT *, try_cast(file_text AS JSON) AS document FROM spool_files),
+          json_tree(document)
         WHERE ends_with(file_path, '.json') AND json_type(document) = 'OBJECT'
           AND type NOT IN ('OBJECT', 'ARRAY')
         GROUP BY ALL"""

@@ -116,7 +116,8 @@ def test_tracks_count_each_taxi_once(spark, tmp_path):
     snapshots = [taxi(n, at(n).isoformat(), positions(n)) for n in range(-5, 5) if n != -3]
     data_dir = write_tables(tmp_path, taxi_snapshots=snapshots + snapshots[:2])
     visits = link_taxi_tracks(spark, data_dir)
-    assert tuples_of(visits.select("entered_at", "first_seen", "box_sightings", "wait_seconds")) == [
+    waits = visits.select("entered_at", "first_seen", "box_sightings", "wait_seconds")
+    assert tuples_of(waits) == [
         (at(-5), at(-5), 6, 360),
         (at(-2), at(-5), 7, 360),
         (at(2), at(2), 3, 120),

@@ -62,7 +62,7 @@ def test_points_replace_only_their_own_dates(spark, tmp_path, output_dir):
     corrected = [taxi(3, "t", [AT_AIRPORT], slot_ts=tomorrow)]
     for name, snapshots in (("first", both_days), ("second", corrected)):
         data_dir = write_tables(tmp_path / name, taxi_snapshots=snapshots)
-        table = explode_taxi_points(spark, data_dir, output_dir)
+        table = explode_taxi_points(spark, data_dir, output_dir, unordered=name == "first")
     assert tuples_of(table.select("snapshot_id", "slot_date", "in_box")) == [
         (1, date(2024, 3, 1), False),
         (3, date(2024, 3, 2), True),
@@ -109,5 +109,6 @@ def test_each_hour_can_get_a_geojson_file_of_its_own(spark, golden_dir, output_d
 
 
 def test_stops_come_in_report_order(spark, awkward_dir):
-    order = [(row.plan_id, row.line_no) for row in stops_in_report_order(spark, awkward_dir).collect()]
+    stops = stops_in_report_order(spark, awkward_dir).collect()
+    order = [(stop.plan_id, stop.line_no) for stop in stops]
     assert order == sorted(order)

@@ -81,7 +81,7 @@ def evaluate(spark, types: str, expression, *inputs) -> list:
         ("string", text.split_and_trim, {' a ,\t"b,c"\r': ["a", '"b', 'c"'], "a,": ["a", ""]}),
         ("string", text.strip_newlines, {"{\r\n  }\n": "{\r  }"}),
         ("string", text.file_suffix, {"a.b/c": "", "a/b.json.TMP": "TMP", ".done": "done"}),
-        ("long", lambda value: floor_div(value, 10), {-1: -1, -10: -1, 2**62 + 5: (2**62 + 5) // 10}),
+        ("long", lambda n: floor_div(n, 10), {-1: -1, -10: -1, 2**62 + 5: (2**62 + 5) // 10}),
     ],
 )
 def test_expression(spark, types, expression, cases):

@@ -179,9 +179,9 @@ def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance):
     ]
     track = {(second, n): (second, n) for second, spots in frames for n in range(len(spots))}
     for (before, old), (after, new) in pairwise(frames):
-        pairs = sorted((math.dist(a, b), i, j) for i, a in enumerate(old) for j, b in enumerate(new))
+        pairs = [(math.dist(a, b), i, j) for i, a in enumerate(old) for j, b in enumerate(new)]
         free_old, free_new = set(range(len(old))), set(range(len(new)))
-        for distance, i, j in pairs:
+        for distance, i, j in sorted(pairs):
             reachable = after - before <= max_gap and distance <= speed * (after - before)
             if reachable and i in free_old and j in free_new:
                 track[after, j] = track[before, i]

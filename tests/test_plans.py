@@ -7,6 +7,7 @@ import pytest
 from kerbflow.catalog import table_jobs
 from kerbflow.definitions import definition
 from kerbflow.plans.pricing.surcharge import price_hours
+from kerbflow.plans.routes import lookups
 from kerbflow.session import session_settings
 from kerbflow.sources.tables import Feeds
 from tests.compare import assert_same_rows, physical_plan, run_sql
@@ -22,7 +23,6 @@ WITH_JOINS = [
     "supply_demand_lag_correlation",
     "taxi_density_grid",
     "taxis_at_arrival",
-    "total_deliveries",
     "unknown_aircraft_types",
     "zone_hourly_supply",
 ]
@@ -41,13 +41,13 @@ def test_the_main_job_reads_only_the_fields_that_it_needs(spark, sample_dir):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["stale_snapshot_runs", "approx_landing_lag", "snapshot_hours"])
+@pytest.mark.parametrize("name", ["stale_snapshot_runs", "approx_landing_lag", "taxi_count_series"])
 def test_jobs_on_times_leave_the_coordinates_unread(spark, sample_dir, name):
     assert "coordinates" not in _read_schemas(physical_plan(JOBS[name](spark, sample_dir)))
 
 
-@pytest.mark.parametrize("name", ["flatten_visits", "landed_flights", "points_in_box"])
-def test_flattening_needs_no_shuffle(spark, sample_dir, name):
+@pytest.mark.parametrize("name", ["landed_flights", "route_report", "total_deliveries"])
+def test_work_within_a_row_needs_no_shuffle(spark, sample_dir, name):
     assert "Exchange" not in physical_plan(JOBS[name](spark, sample_dir))
 
 
@@ -59,7 +59,8 @@ def test_filters_on_stored_points_reach_the_scan(spark, golden_dir):
 
 
 @pytest.mark.parametrize("name", WITH_JOINS)
-def test_joins_are_by_key_even_if_nothing_is_small_enough_to_broadcast(spark, awkward_dir, name):
+def test_joins_are_by_key_even_if_nothing_counts_as_small(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(lookups, "MAX_SEARCHED_ENTRIES", 0)
     unusual = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}
     with session_settings(spark, unusual):
         result = JOBS[name](spark, awkward_dir)

@@ -101,10 +101,14 @@ def test_a_late_load_rewrites_only_the_months_that_it_touches(spark, tmp_path, o
         tmp_path / "data",
         taxi_snapshots=[
             *[taxi(n, time, [AT_AIRPORT]) for n, time in enumerate([january, eight, ten])],
-            *[taxi(9 + n, time, [AT_AIRPORT], landed_at=late) for n, time in enumerate([eight, nine])],
+            taxi(8, eight, [AT_AIRPORT], landed_at=late),
+            taxi(9, nine, [AT_AIRPORT], landed_at=late),
         ],
         flight_batches=[batch(1, *[flight("AA1", time, plane_type="X") for time in times])],
-        rain_snapshots=[*[rain(n, t, S33=0) for n, t in enumerate(times)], rain(9, ten, late, S33=0)],
+        rain_snapshots=[
+            *[rain(n, time, S33=0) for n, time in enumerate(times)],
+            rain(10, ten, landed_at=late, S33=0),
+        ],
         plane_types=plane_types(X=100),
     )
     feeds, book = Feeds.read(spark, data_dir), PriceBook(OutputFolder(spark, output_dir))

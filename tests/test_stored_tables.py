@@ -76,7 +76,8 @@ def test_a_revision_can_empty_a_part_and_leaves_no_staged_copy(spark, table, out
 
 def test_a_ledger_load_replaces_itself_only(spark, output):
     ledger = Ledger(output, "ledger", SCHEMA, F.col("day"))
-    for load, rows in (("01", [("mon", 1), ("tue", 2)]), ("02", [("mon", 5)]), ("02", [("mon", 6)])):
+    loads = [("01", [("mon", 1), ("tue", 2)]), ("02", [("mon", 5)]), ("02", [("mon", 6)])]
+    for load, rows in loads:
         ledger.record(load, spark.createDataFrame(rows, SCHEMA))
     assert tuples_of(ledger.read(["mon", "sun"])) == [("mon", 1, "01"), ("mon", 6, "02")]
 

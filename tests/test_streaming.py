@@ -11,6 +11,7 @@ import pytest
 from kerbflow.catalog import table_jobs
 from kerbflow.definitions import definition
 from kerbflow.sinks.output import OutputFolder
+from kerbflow.streaming.counts import stream_taxi_counts
 from kerbflow.streaming.deduplication import stream_dedup_snapshots
 from kerbflow.streaming.fleet_silence import stream_fleet_silence
 from kerbflow.streaming.ingestion import stream_all_feeds, stream_spool_folders
@@ -78,7 +79,7 @@ def test_restarts_and_replayed_batches_change_nothing(spark, awkward_dir, inbox,
     assert_same_rows(run(), run_sql(awkward_dir, definition(name)))
 
 
-def test_a_table_of_one_file_is_taken_in_bounded_batches_and_only_once(spark, sample_dir, output_dir):
+def test_a_single_file_is_taken_in_bounded_batches_and_only_once(spark, sample_dir, output_dir):
     for _ in range(2):
         landed = stream_all_feeds(spark, sample_dir, output_dir, Pace(batches=5))
     assert_same_rows(landed, run_sql(sample_dir, definition("stream_all_feeds")))
@@ -97,6 +98,12 @@ def test_spool_folders_land_a_very_old_file_added_after_a_restart(spark, tmp_pat
     assert landed.where("file_path like '%straggler'").first().text_bytes == 2
 
 
+def test_appended_files_have_a_bounded_length(spark, awkward_dir, output_dir):
+    stream_taxi_counts(spark, awkward_dir, output_dir, rows_per_file=50)
+    files = Path(output_dir, "live_taxi_counts").glob("part-*")
+    assert max(pq.read_metadata(file).num_rows for file in files) == 50
+
+
 def test_incomplete_snapshots_are_quarantined(spark, inbox, output_dir):
     _deliver(inbox, "taxi_snapshots", taxi(1, None, []), taxi(2, "t", None), taxi(3, "t", []))
     assert tuples_of(stream_dedup_snapshots(spark, str(inbox), output_dir)) == [(1, "t", 0, 0)]
