@@ -1,6 +1,7 @@
 """Following anonymous positions from one frame to the next."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +29,46 @@ _FRAME_SPACING = 1000.0
 _AXIS_SLACK = 1e-6
 
 
-def link_tracks(
-    frames: DataFrame, max_gap: int, max_speed: float, block_seconds: int = 4 * HOUR
-) -> DataFrame:
+class Motion(NamedTuple):
+    """How far a vehicle can be from where it was.
+
+    It does ``max_speed`` degrees per second at most, and is lost after ``max_gap`` seconds. Frames
+    count as at least ``min_gap`` seconds apart, since their reported times jitter. A step can
+    exceed the one before by only ``max_speedup`` of the reach: a sudden jump is another vehicle.
+    """
+
+    max_speed: float
+    max_gap: int
+    min_gap: int = 0
+    max_speedup: float = 1.0
+
+    def reach(self, elapsed: np.ndarray) -> np.ndarray:
+        """The distance in degrees after so many seconds, or 0 if the vehicle is lost by then."""
+        distance = np.maximum(elapsed, self.min_gap) * self.max_speed
+        return np.where(elapsed <= self.max_gap, distance, 0.0)
+
+
+def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR) -> DataFrame:
     """One row per position, with the track that it belongs to.
 
     A frame is a distinct ``fleet_id`` and ``second`` with an array of ``positions``, structs of
-    ``longitude`` and ``latitude``. Positions of neighbouring frames at most ``max_gap`` seconds
-    apart are paired, the closest first, as far as ``max_speed`` (degrees per second) allows. A
-    track is named after its first position: ``track_second`` and ``track_no``, its ``point_no``.
+    ``longitude`` and ``latitude``. Positions of neighbouring frames are paired, the closest first,
+    as far as ``motion`` allows. A track is named after its first position: ``track_second``, and
+    ``track_no``, which is that position's ``point_no``.
 
     A fleet is followed through each block of time on its own, and the pieces are joined afterwards.
     """
     distinct = frames.withColumn("positions", F.sort_array(F.array_distinct("positions")))
+    # Judging a step takes the step before it, and so two earlier frames.
+    lookback = 2 * motion.max_gap
+    block_seconds = max(block_seconds, lookback)
     pieces = checkpointed(
-        with_time_blocks(distinct, max_gap, block_seconds)
+        with_time_blocks(distinct, lookback, block_seconds)
         .repartition("block", "fleet_id")
         .sortWithinPartitions("block", "fleet_id", "second")
-        .mapInArrow(lambda batches: _follow_blocks(batches, max_gap, max_speed), _SIGHTINGS)
+        .mapInArrow(lambda batches: _follow_blocks(batches, motion), _SIGHTINGS)
     )
-    lent = pieces.where(F.pmod("second", F.lit(block_seconds)) >= block_seconds - max_gap)
+    lent = pieces.where(F.pmod("second", F.lit(block_seconds)) >= block_seconds - motion.max_gap)
     handovers = lent.select(
         "fleet_id",
         F.col("second").alias("track_second"),
@@ -73,19 +94,17 @@ def _first_origins(handovers: DataFrame) -> DataFrame:
             return handovers
 
 
-def _follow_blocks(
-    batches: Iterator[pa.RecordBatch], max_gap: int, max_speed: float
-) -> Iterator[pa.RecordBatch]:
+def _follow_blocks(batches: Iterator[pa.RecordBatch], motion: Motion) -> Iterator[pa.RecordBatch]:
     """Follow all the blocks of a batch at once; its last one waits, as the next may continue it."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         frames = pa.concat_batches([*waiting, batch])
         last = np.flatnonzero(_block_starts(frames))[-1]
         if last > 0:
-            yield _follow(frames.slice(0, last), max_gap, max_speed)
+            yield _follow(frames.slice(0, last), motion)
         waiting = [frames.slice(last)]
     for frames in waiting:
-        yield _follow(frames, max_gap, max_speed)
+        yield _follow(frames, motion)
 
 
 def _block_starts(frames: pa.RecordBatch) -> np.ndarray:
@@ -93,19 +112,24 @@ def _block_starts(frames: pa.RecordBatch) -> np.ndarray:
     return np.append(True, (fleet[1:] != fleet[:-1]) | (block[1:] != block[:-1]))
 
 
-def _follow(frames: pa.RecordBatch, max_gap: int, max_speed: float) -> pa.RecordBatch:
+def _follow(frames: pa.RecordBatch, motion: Motion) -> pa.RecordBatch:
     """The blocks' own positions, each with the earliest one in its block that leads to it."""
     frame = pc.list_parent_indices(frames["positions"]).to_numpy()
     longitude, latitude = (c.to_numpy() for c in pc.list_flatten(frames["positions"]).flatten())
     seconds = frames["second"].to_numpy()
     elapsed = np.diff(seconds, prepend=seconds[0])
-    reach = np.where(_block_starts(frames) | (elapsed > max_gap), 0.0, elapsed * max_speed)
+    reach = np.where(_block_starts(frames), 0.0, motion.reach(elapsed))
 
-    origin = _predecessors(frame, longitude, latitude, reach[frame])
+    index = np.arange(len(frame))
+    match = _predecessors(frame, longitude, latitude, reach[frame])
+    step = np.hypot(longitude - longitude[match], latitude - latitude[match])
+    sudden = (match[match] != match) & (step > step[match] + motion.max_speedup * reach[frame])
+    borrowed = frames["borrowed"].to_numpy(zero_copy_only=False)[frame]
+    origin = np.where(sudden | borrowed, index, match)
     while not np.array_equal(origin, origin[origin]):
         origin = origin[origin]
 
-    second, point_no = seconds[frame], np.arange(len(frame)) - np.searchsorted(frame, frame)
+    second, point_no = seconds[frame], index - np.searchsorted(frame, frame)
     sightings = pa.record_batch(
         {
             "fleet_id": frames["fleet_id"].to_numpy()[frame],
@@ -117,7 +141,7 @@ def _follow(frames: pa.RecordBatch, max_gap: int, max_speed: float) -> pa.Record
             "track_no": point_no[origin],
         }
     )
-    return sightings.filter(pc.invert(frames["borrowed"].take(frame)))
+    return sightings.filter(pa.array(~borrowed))
 
 
 def _predecessors(

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.geo import Position
-from kerbflow.functions.times import DAY, MINUTE, from_seconds, hour_key, iso_text
+from kerbflow.functions.slots import SLOT_SECONDS
+from kerbflow.functions.times import DAY, HOUR, MINUTE, from_seconds, hour_key, iso_text
 from kerbflow.operators.latest import latest_per_key
 from kerbflow.operators.spans import merge_spans
-from kerbflow.operators.tracks import TRACK_KEY, link_tracks
+from kerbflow.operators.tracks import TRACK_KEY, Motion, link_tracks
 from kerbflow.places import AIRPORT, Box
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.taxis import taxi_documents, taxi_points
 
 KM_PER_DEGREE = 111.32
 
+# A taxi that pulls away evenly from a standstill covers half of what it could at full speed.
+MAX_SPEEDUP = 0.5
+
 _SPOT = ("fleet_id", "longitude", "latitude")
 
 
@@ -57,13 +61,14 @@ def box_visits(snapshots: DataFrame, box: Box, max_gap: int, max_kmh: float) ->
     """One row per track that enters the box, which is taken for one taxi.
 
     Positions are linked as far around the box as a taxi can get between two snapshots, so one that
-    circles out and back in stays the same taxi. ``entered_at`` and ``left_at`` are its first and
+    drifts out and back in stays the same taxi. ``entered_at`` and ``left_at`` are its first and
     last sighting inside, and ``wait_seconds`` the time between them.
     """
-    speed = max_kmh / KM_PER_DEGREE / 3600
+    speed = max_kmh / KM_PER_DEGREE / HOUR
+    motion = Motion(speed, max_gap, min_gap=SLOT_SECONDS["taxi"], max_speedup=MAX_SPEEDUP)
     frames = _frames(snapshots, box.widened(speed * max_gap))
     inside = F.when(Position.of_row().inside(box), F.col("second"))
-    tracks = link_tracks(frames, max_gap, speed).groupBy(*TRACK_KEY)
+    tracks = link_tracks(frames, motion).groupBy(*TRACK_KEY)
     visits = tracks.agg(
         F.max("second").alias("last"),
         F.count("*").alias("sightings"),
@@ -119,9 +124,13 @@ def link_taxi_tracks(
     data_dir: str,
     box: Box = AIRPORT,
     max_gap: int = 3 * MINUTE,
-    max_kmh: float = 30.0,
+    max_kmh: float = 10.0,
 ) -> DataFrame:
-    """Link a fleet's positions into tracks, one per taxi at the airport, with its waiting time."""
+    """Link a fleet's positions into tracks, one per taxi at the airport, with its waiting time.
+
+    The default speed is that of a queue. A higher one also follows taxis that drive through, but
+    more often takes a newcomer for a taxi that has just been hired.
+    """
     return box_visits(read_table(spark, data_dir, "taxi_snapshots"), box, max_gap, max_kmh)
 
 

@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Let Spark drop its own checkpoints once no DataFrame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every Column slows the planning of each stream batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _CHANGING_SETTINGS = threading.RLock()
 
 
@@ -19,7 +26,7 @@ def build_session(
     builder = SparkSession.builder.appName("kerbflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -17,8 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny queries, so quick planning matters more than quick code.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The tests run thousands of tiny queries, so quick compiling matters more than quick code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)

@@ -1,7 +1,8 @@
 """Results that SQL can't state exactly keep their promised bounds."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -128,6 +129,25 @@ def test_tracks_count_each_taxi_once(spark, tmp_path):
     ]
 
 
+def test_tracks_recover_the_taxis_of_a_busy_queue(spark, tmp_path):
+    chance = random.Random(3)
+    positions, waits = defaultdict(list), []
+    for _ in range(600):
+        arrival, minutes = chance.randrange(600), chance.randrange(25)
+        spot = np.array([chance.uniform(103.983, 103.991), chance.uniform(1.349, 1.363)])
+        waits.append(60 * minutes)
+        for minute in range(arrival, arrival + minutes + 1):
+            spot = spot + [chance.uniform(-3e-4, 3e-4), chance.uniform(-3e-4, 3e-4)]
+            positions[minute].append(spot.tolist())
+    snapshots = [
+        taxi(n, (NOON + timedelta(minutes=n, seconds=chance.randrange(50))).isoformat(), points)
+        for n, points in positions.items()
+    ]
+    visits = rows_of(link_taxi_tracks(spark, write_tables(tmp_path, taxi_snapshots=snapshots)))
+    assert len(visits) == pytest.approx(len(waits), rel=0.05)
+    assert np.mean([v["wait_seconds"] for v in visits]) == pytest.approx(np.mean(waits), rel=0.05)
+
+
 def test_every_airport_sighting_is_on_exactly_one_track(spark, data_dir):
     (expected,) = run_sql(
         data_dir,

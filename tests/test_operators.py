@@ -15,7 +15,7 @@ from kerbflow.operators.running import with_max_before, with_sum_before
 from kerbflow.operators.runs import collapse_runs, run_starts
 from kerbflow.operators.spans import merge_spans
 from kerbflow.operators.spatial import with_nearest_site
-from kerbflow.operators.tracks import link_tracks
+from kerbflow.operators.tracks import Motion, link_tracks
 from kerbflow.places import Box
 from kerbflow.session import session_settings
 from tests.compare import physical_plan, rows_of, tuples_of
@@ -170,27 +170,32 @@ def _frames(spark, frames):
     return spark.createDataFrame(frames, schema)
 
 
-def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance):
-    max_gap, speed = 100, 0.004
-    seconds = list(accumulate(chance.choice([20] * 20 + [100, 101]) for _ in range(150)))
+@pytest.mark.parametrize("speedup", [1.0, 0.3])
+def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance, speedup):
+    motion = Motion(max_speed=0.004, max_gap=100, min_gap=15, max_speedup=speedup)
+    seconds = list(accumulate(chance.choice([20] * 20 + [1, 100, 101]) for _ in range(150)))
     frames = [
         (second, sorted((chance.random(), chance.random()) for _ in range(chance.randrange(25))))
         for second in seconds
     ]
     track = {(second, n): (second, n) for second, spots in frames for n in range(len(spots))}
+    last_step = {}
     for (before, old), (after, new) in pairwise(frames):
+        elapsed = after - before
+        reach = motion.max_speed * max(elapsed, motion.min_gap)
         pairs = [(math.dist(a, b), i, j) for i, a in enumerate(old) for j, b in enumerate(new)]
         free_old, free_new = set(range(len(old))), set(range(len(new)))
-        for distance, i, j in sorted(pairs):
-            reachable = after - before <= max_gap and distance <= speed * (after - before)
-            if reachable and i in free_old and j in free_new:
-                track[after, j] = track[before, i]
+        for step, i, j in sorted(pairs):
+            if elapsed <= motion.max_gap and step <= reach and i in free_old and j in free_new:
+                if step <= last_step.get((before, i), math.inf) + speedup * reach:
+                    track[after, j] = track[before, i]
+                last_step[after, j] = step
                 free_old.remove(i)
                 free_new.remove(j)
 
     both_fleets = _frames(spark, [(fleet, *frame) for fleet in (1, 2) for frame in frames])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        linked = link_tracks(both_fleets, max_gap, speed, block_seconds=120)
+        linked = link_tracks(both_fleets, motion, block_seconds=120)
     assert tuples_of(linked.drop("longitude", "latitude")) == sorted(
         (fleet, *point, *origin) for fleet in (1, 2) for point, origin in track.items()
     )
@@ -199,5 +204,5 @@ def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance):
 def test_a_crowd_that_stands_still_keeps_its_tracks(spark):
     crowd = [(n % 100 / 1e4, n // 100 / 1e4) for n in range(10_000)]
     frames = _frames(spark, [(1, 60 * minute, crowd) for minute in range(12)])
-    linked = link_tracks(frames, max_gap=60, max_speed=1e-4, block_seconds=60)
+    linked = link_tracks(frames, Motion(max_speed=1e-4, max_gap=60), block_seconds=60)
     assert linked.where("track_second = 0 and track_no = point_no").count() == 12 * len(crowd)
