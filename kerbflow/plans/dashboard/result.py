@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.display import (
     CODE_SEPARATOR,
+    OBSERVATIONS_PER_TAXI,
     PREVIEW_CODES,
     available_taxis,
     flight_code_preview,
@@ -85,11 +86,13 @@ def read_published(output: OutputFolder) -> DataFrame:
     return output.read_csv(_PUBLISHED, _PUBLISHED_SCHEMA).fillna({"date_hour": ""})
 
 
-def dashboard_figures(prices: DataFrame, batches: DataFrame) -> DataFrame:
+def dashboard_figures(
+    prices: DataFrame, batches: DataFrame, per_taxi: int = OBSERVATIONS_PER_TAXI
+) -> DataFrame:
     """Everything that the dashboard shows for each priced hour."""
     return prices.join(previews_by_hour(batches), "date_hour", "left").select(
         "date_hour",
-        available_taxis(F.col("nb_taxi")).alias("available_taxis"),
+        available_taxis(F.col("nb_taxi"), per_taxi).alias("available_taxis"),
         "nb_passenger",
         F.zeroifnull("flight_count").alias("flight_count"),
         F.coalesce("flight_preview", F.lit("")).alias("flight_preview"),
@@ -126,10 +129,12 @@ def publish_result_csv(
     return read_published(output).drop("day", "hour_of_day")
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_feed(
+    spark: SparkSession, data_dir: str, observations_per_taxi: int = OBSERVATIONS_PER_TAXI
+) -> DataFrame:
     """Derive every figure that the dashboard shows, for all priced hours."""
     feeds = Feeds.read(spark, data_dir)
-    return dashboard_figures(price_hours(feeds), feeds.flight_batches)
+    return dashboard_figures(price_hours(feeds), feeds.flight_batches, observations_per_taxi)
 
 
 def row_at_position(spark: SparkSession, data_dir: str, position: int = FRAMES) -> DataFrame:

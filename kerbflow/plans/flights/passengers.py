@@ -9,6 +9,7 @@ from kerbflow.functions.arithmetic import sum_or_zero
 from kerbflow.functions.flights import aircraft_type, arrival_terminal, flight_code, has_landed
 from kerbflow.sources.capacity import with_seats
 from kerbflow.sources.flights import (
+    AIRCRAFT_KEY,
     ARRIVAL_FIELDS,
     FLIGHT_KEY,
     current_flights,
@@ -20,9 +21,6 @@ from kerbflow.sources.tables import read_table
 
 TERMINALS = ("1", "2", "3", "4")
 
-# Records that agree in these describe one aircraft's arrival, whichever carrier lists it.
-_AIRCRAFT_ARRIVAL = ("departure_airport", "published_arrival", "plane_type")
-
 _CARRIERS_AND_TYPES = """flight_statuses array<struct<
     carrierFsCode: string, flightEquipment: struct<scheduledEquipmentIataCode: string>>>"""
 
@@ -53,12 +51,12 @@ def shared_arrivals(batches: DataFrame, plane_types: DataFrame) -> DataFrame:
     listings = (
         flight_fields(batches, *fields)
         .dropna(subset=fields)
-        .select(*_AIRCRAFT_ARRIVAL, flight_code().alias("code"))
+        .select(*AIRCRAFT_KEY, flight_code().alias("code"))
         .distinct()
     )
     codes = F.sort_array(F.collect_list("code")).alias("flight_codes")
     extra_codes = F.array_size("flight_codes") - 1
-    shared = listings.groupBy(*_AIRCRAFT_ARRIVAL).agg(codes).where(extra_codes > 0)
+    shared = listings.groupBy(*AIRCRAFT_KEY).agg(codes).where(extra_codes > 0)
     return with_seats(shared, plane_types).select(
         *shared.columns, (extra_codes * F.col("seats")).alias("excess_seats")
     )

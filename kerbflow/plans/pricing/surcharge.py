@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.pricing import surcharge
+from kerbflow.functions.pricing import RAIN_STEP, surcharge
 from kerbflow.places import AIRPORT, REGIONAL_STATIONS, Box
 from kerbflow.plans.pricing.measures import demand_by_hour, rain_by_hour, supply_by_hour
 from kerbflow.sinks.output import OutputFolder
@@ -38,17 +38,20 @@ def hourly_measures(
     )
 
 
-def with_surcharge(measures: DataFrame) -> DataFrame:
+def with_surcharge(measures: DataFrame, rain_step: int = RAIN_STEP) -> DataFrame:
     """Add ``surcharge`` to hourly measures."""
-    price = surcharge(F.col("nb_taxi"), F.col("nb_passenger"), F.col("rain_effect"))
+    price = surcharge(F.col("nb_taxi"), F.col("nb_passenger"), F.col("rain_effect"), rain_step)
     return measures.withColumn("surcharge", price)
 
 
 def price_hours(
-    feeds: Feeds, box: Box = AIRPORT, stations: Sequence[str] = REGIONAL_STATIONS
+    feeds: Feeds,
+    box: Box = AIRPORT,
+    stations: Sequence[str] = REGIONAL_STATIONS,
+    rain_step: int = RAIN_STEP,
 ) -> DataFrame:
     """One row of ``PRICE_COLUMNS`` per hour that every feed has supplied."""
-    return with_surcharge(hourly_measures(feeds, box, stations)).select(*PRICE_COLUMNS)
+    return with_surcharge(hourly_measures(feeds, box, stations), rain_step).select(*PRICE_COLUMNS)
 
 
 def first_hours(prices: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -73,15 +76,16 @@ def hourly_surcharge(
     output_dir: str | None = None,
     box: Box = AIRPORT,
     stations: Sequence[str] = REGIONAL_STATIONS,
+    rain_step: int = RAIN_STEP,
     preview: bool = False,
 ) -> DataFrame:
     """Price each hour from taxi supply, arriving seats and rain, and save the result.
 
-    The lines are saved under ``surcharge`` and returned as read back. ``preview`` prints the first
-    twenty.
+    Every ``rain_step`` wet readings add the base price once more. The lines are saved under
+    ``surcharge`` and returned as read back. ``preview`` prints the first twenty.
     """
     output = OutputFolder.of(spark, output_dir)
-    save_prices(price_hours(Feeds.read(spark, data_dir), box, stations), output)
+    save_prices(price_hours(Feeds.read(spark, data_dir), box, stations, rain_step), output)
     prices = saved_prices(output)
     if preview:
         first_hours(prices).show(PREVIEW_ROWS, truncate=False)

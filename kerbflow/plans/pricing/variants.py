@@ -17,7 +17,9 @@ from kerbflow.plans.pricing.surcharge import (
     with_surcharge,
 )
 from kerbflow.sources.flights import (
+    AIRCRAFT_KEY,
     ARRIVAL_FIELDS,
+    RECORD_ORDER,
     current_flights,
     timed_records,
     with_arrival_hour,
@@ -39,18 +41,31 @@ def price_landed_flights(feeds: Feeds) -> DataFrame:
     """The standard price beside one from landed records and the aircraft that really flew."""
     records = timed_records(feeds.flight_batches, "status", "plane_type", "actual_type")
     flown = records.where(has_landed()).withColumn("plane_type", aircraft_type())
-    landed = demand_by_hour(flown, feeds.plane_types).select(
-        "date_hour", "records", F.col("nb_passenger").alias("landed_passengers")
+    return _beside_standard_price(feeds, flown, "landed")
+
+
+def price_each_aircraft_once(feeds: Feeds) -> DataFrame:
+    """The standard price beside one from each aircraft's latest record, under any flight code."""
+    records = timed_records(feeds.flight_batches, *AIRCRAFT_KEY)
+    listings = records.select(*AIRCRAFT_KEY, *RECORD_ORDER, "date_hour").dropna()
+    aircraft = latest_per_key(listings, AIRCRAFT_KEY, RECORD_ORDER)
+    return _beside_standard_price(feeds, aircraft, "aircraft")
+
+
+def _beside_standard_price(feeds: Feeds, records: DataFrame, prefix: str) -> DataFrame:
+    """Each priced hour with the records, passengers and price that other flight records give."""
+    other = demand_by_hour(records, feeds.plane_types).select(
+        "date_hour", "records", F.col("nb_passenger").alias("passengers")
     )
-    price = surcharge(F.col("nb_taxi"), F.col("landed_passengers"), F.col("rain_effect"))
-    both = price_hours(feeds).join(landed, "date_hour", "left")
+    price = surcharge(F.col("nb_taxi"), F.col("passengers"), F.col("rain_effect"))
+    both = price_hours(feeds).join(other, "date_hour", "left")
     return both.select(
         "date_hour",
         "nb_passenger",
         "surcharge",
-        F.zeroifnull("records").alias("landed_records"),
-        "landed_passengers",
-        price.alias("landed_surcharge"),
+        F.zeroifnull("records").alias(f"{prefix}_records"),
+        F.col("passengers").alias(f"{prefix}_passengers"),
+        price.alias(f"{prefix}_surcharge"),
     )
 
 
@@ -93,3 +108,8 @@ def surcharge_landed_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def surcharge_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each hour with every snapshot, flight and reading counted once."""
     return price_without_repeats(Feeds.read(spark, data_dir))
+
+
+def surcharge_without_codeshares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each hour with every aircraft's seats counted once, however many carriers list it."""
+    return price_each_aircraft_once(Feeds.read(spark, data_dir))

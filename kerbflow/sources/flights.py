@@ -34,6 +34,9 @@ ARRIVAL_FIELDS = ("gate_arrival", "runway_arrival", "published_arrival")
 FLIGHT_KEY = ("carrier_code", "flight_number", "departure_airport", "published_arrival")
 RECORD_ORDER = ("fetched_at", "batch_id", "record_no")
 
+# Records that agree in these describe one aircraft's arrival, whichever carrier lists it.
+AIRCRAFT_KEY = ("departure_airport", "published_arrival", "plane_type")
+
 
 def has_identity() -> Column:
     """Whether a record says which flight it belongs to."""

@@ -2,17 +2,23 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from kerbflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.golden import golden_tables
 
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
     # This zone skips from 02:00 to 03:00 on 2024-03-10, a night that the test rows cover.
-    settings = {
+    options = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -20,7 +26,7 @@ def spark():
         # The tests run thousands of tiny queries, so quick compiling matters more than quick code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

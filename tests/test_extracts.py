@@ -5,7 +5,7 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from kerbflow.plans.dashboard.maps import hourly_map_layers
@@ -47,8 +47,9 @@ def test_taxi_counts_csv_has_empty_fields_for_nulls(spark, tmp_path, output_dir)
     assert lines_in(f"{output_dir}/taxi_counts") == ["timestamp,count", ",", " padded,"]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(st.lists(st.text('a ,"\\\r\n\t#|\0é', min_size=1), min_size=30))
+@example(texts=['"\0', '\0"', "\r\n", '\\"', " "])
 def test_any_text_survives_csv(spark, texts):
     output = OutputFolder.of(spark, None)
     rows = spark.createDataFrame([(text, 1, text) for text in texts], "a string, n int, z string")

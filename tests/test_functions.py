@@ -111,7 +111,7 @@ TOKENS = ["{", "}", "[", "]", ",", ":", '"a"', "'a'", "1", "01", "NaN", "null",
 DOCUMENT = '{"a": [1]}'
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.lists(st.sampled_from([*TOKENS, DOCUMENT]), max_size=5), min_size=100))
 def test_json_is_judged_as_the_standard_library_judges_it(spark, token_lists):
     candidates = ["".join(tokens) for tokens in token_lists]

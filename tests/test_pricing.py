@@ -37,6 +37,11 @@ def test_a_rerun_replaces_the_result_and_nothing_else(spark, golden_dir, output_
     assert Path(output_dir, "notes.txt").read_text() == "keep"
 
 
+def test_the_weight_of_rain_can_be_changed(spark, golden_dir):
+    prices = hourly_surcharge(spark, golden_dir, rain_step=1)
+    assert [row[4] for row in tuples_of(prices)] == [178 * 6, 34 * 4, None]
+
+
 def test_fractional_prices(spark, golden_dir):
     fractional = [row[3] for row in tuples_of(surcharge_fractional(spark, golden_dir))]
     assert fractional == [pytest.approx(312.666667), 59.5, None]
