@@ -1,2 +1,5 @@
-"""Forecasts. Each job fits on the earlier data, saves its model, and predicts the latest fifth with
-the model as it was loaded back."""
+"""Forecasts.
+
+Each job fits a model on the earlier data and saves it. The model as it is loaded back then predicts
+the latest fifth, beside the true values.
+"""

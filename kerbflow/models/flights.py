@@ -53,6 +53,7 @@ def backtest_delays(cases: DataFrame, output: OutputFolder) -> DataFrame:
     training = cases.where(~held_out)
     model = MedianModel.fit(training, "delay_minutes", DELAY_LEVELS, DELAY_CAUTION)
     predicted = model.saved(output, "delay_model").predict(cases.where(held_out), "predicted_delay")
+    # The exact median keeps one count per distinct delay, and delays are whole seconds.
     baseline = training.select(F.median("delay_minutes")).scalar().alias("baseline")
     return predicted.dropna(subset="predicted_delay").select(
         *FLIGHT_KEY, "delay_minutes", baseline, "predicted_delay"

@@ -35,6 +35,11 @@ class Location:
         """Whether a single file is there."""
         return self._storage.isFile(self._handle)
 
+    def version(self) -> str:
+        """Text that changes whenever the file is replaced."""
+        status = self._storage.getFileStatus(self._handle)
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it doesn't exist."""
         entries = self._storage.listStatus(self._handle) if self.exists() else []

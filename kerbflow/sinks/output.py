@@ -35,12 +35,9 @@ class OutputFolder(Location):
         """Where an output lies."""
         return f"{self.path}/{name}"
 
-    def write_table(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0
-    ) -> None:
-        """Save rows as Parquet, in files of at most ``rows_per_file`` rows if that is given."""
-        writer = _replacing(rows, partition_by).option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path_of(name))
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Save rows as Parquet."""
+        _replacing(rows, partition_by).parquet(self.path_of(name))
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions of a Parquet table that the rows fall in, and keep the others."""

@@ -39,27 +39,27 @@ def plan_stops(plans: DataFrame) -> DataFrame:
     ``stop_no`` counts along a route from 0. ``line_no`` counts through the plan from 1, taking the
     drivers from last to first.
     """
-    names = F.transform(F.map_keys("solution"), lambda name, at: F.struct(name, at.alias("at")))
 
-    def stops_of(at: Column) -> Column:
-        driver = F.map_keys("solution")[at].alias("driver")
+    def lines_of(route: Column) -> Column:
+        driver = route["key"].alias("driver")
         return F.transform(
-            F.coalesce(F.map_values("solution")[at], F.array()),
+            F.coalesce(route["value"], F.array()),
             lambda stop, number: F.struct(driver, number.alias("stop_no"), stop.alias("stop")),
         )
 
-    lines = F.flatten(F.transform(F.sort_array(names, asc=False)["at"], stops_of))
+    routes = F.sort_array(F.map_entries("solution"), asc=False)
+    listed = plans.withColumn("lines", F.flatten(F.transform(routes, lines_of)))
     # The outer form keeps Spark from adding a filter that would build the lines a second time.
-    entries = plans.withColumn("lines", lines).select("*", F.posexplode_outer("lines"))
-    return entries.where(F.isnotnull("pos")).select(
+    lines = listed.select("*", F.posexplode_outer("lines").alias("position", "line"))
+    return lines.where(F.isnotnull("position")).select(
         *[name for name in plans.columns if name != "solution"],
-        "col.driver",
-        "col.stop_no",
-        (F.col("pos") + 1).alias("line_no"),
-        "col.stop.location_id",
-        F.col("col.stop.location_name").alias("address"),
-        F.col("col.stop.arrival_time").alias("arrival"),
-        F.col("col.stop.finish_time").alias("finish"),
+        "line.driver",
+        "line.stop_no",
+        (F.col("position") + 1).alias("line_no"),
+        "line.stop.location_id",
+        F.col("line.stop.location_name").alias("address"),
+        F.col("line.stop.arrival_time").alias("arrival"),
+        F.col("line.stop.finish_time").alias("finish"),
     )
 
 

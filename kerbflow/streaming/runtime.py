@@ -43,24 +43,32 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream, with its declared schema or ``only`` a part of that.
 
-    A folder is read in place and may grow. A batch can't take less than a file, so a table that is
-    a single file is cut into several under ``inbox``, in row order, when the job first starts.
+    A folder is read in place. A batch can't take less than a file, so the rows of a table that is a
+    single file are first cut into several files under ``inbox``.
     """
-    spark, path, schema = output.spark, table_path(data_dir, table), only or TABLES[table]
-    if Location(spark, path).is_file():
-        path = _cut_into_files(spark.read.schema(schema).parquet(path), table, output, pace.batches)
-    limit = pace.files_per_batch(spark.read.schema(schema).parquet(path))
+    spark, schema = output.spark, only or TABLES[table]
+    source = Location(spark, table_path(data_dir, table))
+    if source.is_file():
+        rows = spark.read.schema(schema).parquet(source.path)
+        # Jobs that read different columns mustn't share an inbox.
+        inbox = output / f"inbox/{table}-{zlib.crc32(rows.schema.simpleString().encode())}"
+        _deliver_new_rows(rows, source.version(), inbox, pace.batches)
+        source = inbox
+    limit = pace.files_per_batch(spark.read.schema(schema).parquet(source.path))
     reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge=NO_AGE_LIMIT)
-    return reader.schema(schema).parquet(path)
-
-
-def _cut_into_files(rows: DataFrame, table: str, output: OutputFolder, files: int) -> str:
-    name = f"inbox/{table}-{zlib.crc32(rows.schema.simpleString().encode())}"
-    finished = output / f"{name}/_CUT"
-    if not finished.exists():
-        output.write_table(name, rows, rows_per_file=math.ceil(rows.count() / files))
-        finished.touch()
-    return output.path_of(name)
+    return reader.schema(schema).parquet(source.path)
+
+
+def _deliver_new_rows(rows: DataFrame, version: str, inbox: Location, files: int) -> None:
+    """Add the rows that the inbox lacks, once for each version of the file that they come from."""
+    delivered = inbox / f"_delivered-{version}"
+    if delivered.exists():
+        return
+    if inbox.exists():
+        rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(inbox.path))
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
+    writer.parquet(inbox.path, mode="append")
+    delivered.touch()
 
 
 def start_appending(

@@ -20,7 +20,7 @@ from kerbflow.streaming.runtime import Pace, stream_table
 from kerbflow.streaming.supply import start_sliding_supply, window_table
 from kerbflow.streaming.wet_landings import stream_arrival_rain
 from tests import golden
-from tests.builders import AT_AIRPORT, NOON, batch, flight, rain, taxi, write_table
+from tests.builders import AT_AIRPORT, NOON, batch, flight, rain, taxi, write_table, write_tables
 from tests.compare import assert_same_rows, run_sql, tuples_of
 
 STREAMS = {name: job for name, job in table_jobs().items() if name.startswith("stream_")}
@@ -87,6 +87,14 @@ def test_a_single_file_is_taken_in_bounded_batches_and_only_once(spark, sample_d
         assert len(list(Path(output_dir, f"progress/landing/{feed}/commits").glob("[0-9]"))) == 5
 
 
+def test_rows_added_to_a_single_file_are_taken_once_even_if_they_are_copies(spark, tmp_path):
+    output_dir = str(tmp_path / "output")
+    for times in ("a", "aab"):
+        data_dir = write_tables(tmp_path, taxi_snapshots=[taxi(1, time, []) for time in times])
+        series = stream_taxi_counts(spark, data_dir, output_dir)
+        assert tuples_of(series) == [(time, None) for time in times]
+
+
 def test_spool_folders_land_a_very_old_file_added_after_a_restart(spark, tmp_path, output_dir):
     folders = golden.write_spool(tmp_path / "spool")
     before = stream_spool_folders(spark, **folders, output_dir=output_dir).count()
