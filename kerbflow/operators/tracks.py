@@ -23,10 +23,9 @@ _SIGHTINGS = """
     track_second long, track_no long"""
 # The search widens in these shares of a position's reach. Crowded spots are settled while it is
 # narrow, so the number of candidates stays close to the number of positions.
-_WIDENING = (1 / 256, 1 / 32, 1 / 4, 1.0)
-# Frames are laid side by side on one axis, this many degrees apart, to search them all at once.
-_FRAME_SPACING = 1000.0
-_AXIS_SLACK = 1e-6
+_WIDENING = [2.0**-halvings for halvings in (8, 6, 4, 3, 2, 1, 0)]
+# A frame's grid cells get one number each, from these strides. A clash only adds a candidate.
+_ROW_STRIDE, _FRAME_STRIDE = 2**22, 2**44
 
 
 class Motion(NamedTuple):
@@ -58,12 +57,11 @@ def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR
 
     A fleet is followed through each block of time on its own, and the pieces are joined afterwards.
     """
-    distinct = frames.withColumn("positions", F.sort_array(F.array_distinct("positions")))
     # Judging a step takes the step before it, and so two earlier frames.
     lookback = 2 * motion.max_gap
     block_seconds = max(block_seconds, lookback)
     pieces = checkpointed(
-        with_time_blocks(distinct, lookback, block_seconds)
+        with_time_blocks(_sorted_and_distinct(frames), lookback, block_seconds)
         .repartition("block", "fleet_id")
         .sortWithinPartitions("block", "fleet_id", "second")
         .mapInArrow(lambda batches: _follow_blocks(batches, motion), _SIGHTINGS)
@@ -80,6 +78,13 @@ def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR
     return joined.withColumns(renamed).select(*pieces.columns)
 
 
+def _sorted_and_distinct(frames: DataFrame) -> DataFrame:
+    # Spark's array_distinct compares every pair of elements when they are structs.
+    distinct = F.filter("sorted", lambda spot, at: ~spot.eqNullSafe(F.get("sorted", at - 1)))
+    ordered = frames.withColumn("sorted", F.sort_array("positions"))
+    return ordered.withColumn("positions", distinct).drop("sorted")
+
+
 def _first_origins(handovers: DataFrame) -> DataFrame:
     """Follow each ``origin`` to its own origin; every pass doubles the blocks that are crossed."""
     while True:
@@ -121,8 +126,9 @@ def _follow(frames: pa.RecordBatch, motion: Motion) -> pa.RecordBatch:
     reach = np.where(_block_starts(frames), 0.0, motion.reach(elapsed))
 
     index = np.arange(len(frame))
-    match = _predecessors(frame, longitude, latitude, reach[frame])
-    step = np.hypot(longitude - longitude[match], latitude - latitude[match])
+    spot = np.column_stack([longitude, latitude])
+    match = _predecessors(frame, spot, reach[frame])
+    step = np.hypot(*(spot - spot[match]).T)
     sudden = (match[match] != match) & (step > step[match] + motion.max_speedup * reach[frame])
     borrowed = frames["borrowed"].to_numpy(zero_copy_only=False)[frame]
     origin = np.where(sudden | borrowed, index, match)
@@ -144,36 +150,34 @@ def _follow(frames: pa.RecordBatch, motion: Motion) -> pa.RecordBatch:
     return sightings.filter(pa.array(~borrowed))
 
 
-def _predecessors(
-    frame: np.ndarray, longitude: np.ndarray, latitude: np.ndarray, reach: np.ndarray
-) -> np.ndarray:
-    """The index of each position's match in the frame before, or its own index.
-
-    Positions are sorted by frame and longitude. Those with a reach of 0 start a track.
-    """
+def _predecessors(frame: np.ndarray, spot: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The index of each position's match in the frame before, or its own index if it has none."""
     index = np.arange(len(frame))
-    predecessor, continued = index.copy(), np.zeros(len(frame), bool)
-    axis = frame * _FRAME_SPACING + longitude
+    match, continued = index.copy(), np.zeros(len(frame), bool)
     for share in _WIDENING:
-        seekers, offers = index[(predecessor == index) & (reach > 0)], index[~continued]
-        at_seeker, at_offer = _close_on_axis(
-            axis[seekers] - _FRAME_SPACING, axis[offers], reach[seekers] * share + _AXIS_SLACK
-        )
-        later, earlier = seekers[at_seeker], offers[at_offer]
-        step = np.hypot(longitude[later] - longitude[earlier], latitude[later] - latitude[earlier])
-        closest_first = np.argsort(step, kind="stable")
-        kept = closest_first[(step <= reach[later] * share)[closest_first]]
-        for seeker, offer in zip(later[kept].tolist(), earlier[kept].tolist()):
-            if predecessor[seeker] == seeker and not continued[offer]:
-                predecessor[seeker], continued[offer] = offer, True
-    return predecessor
-
-
-def _close_on_axis(
-    targets: np.ndarray, ascending: np.ndarray, radius: np.ndarray
+        seekers, offers = index[(match == index) & (reach > 0)], index[~continued]
+        if len(seekers) == 0:
+            break
+        later, earlier = _in_adjacent_cells(seekers, offers, frame, spot / (reach.max() * share))
+        step = np.hypot(*(spot[later] - spot[earlier]).T)
+        possible = (frame[earlier] == frame[later] - 1) & (step <= reach[later] * share)
+        later, earlier, step = later[possible], earlier[possible], step[possible]
+        closest_first = np.lexsort((earlier, later, step))
+        for seeker, offer in zip(later[closest_first].tolist(), earlier[closest_first].tolist()):
+            if match[seeker] == seeker and not continued[offer]:
+                match[seeker], continued[offer] = offer, True
+    return match
+
+
+def _in_adjacent_cells(
+    seekers: np.ndarray, offers: np.ndarray, frame: np.ndarray, spot: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of each target and the sorted values within its radius."""
-    start = np.searchsorted(ascending, targets - radius)
-    count = np.searchsorted(ascending, targets + radius, side="right") - start
-    at_target = np.repeat(np.arange(len(targets)), count)
-    return at_target, np.arange(count.sum()) + (start + count - np.cumsum(count))[at_target]
+    """Each seeker with the offers of the frame before in the nine unit cells around it."""
+    column, row = np.floor(spot).astype(np.int64).T
+    cell = frame * _FRAME_STRIDE + row * _ROW_STRIDE + column
+    offers = offers[np.argsort(cell[offers])]
+    middles = np.add.outer(cell[seekers] - _FRAME_STRIDE, [-_ROW_STRIDE, 0, _ROW_STRIDE]).ravel()
+    start, stop = np.searchsorted(cell[offers], [middles - 1, middles + 2])
+    count = stop - start
+    found = np.arange(count.sum()) + np.repeat(stop - np.cumsum(count), count)
+    return np.repeat(np.repeat(seekers, 3), count), offers[found]

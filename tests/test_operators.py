@@ -206,3 +206,14 @@ def test_a_crowd_that_stands_still_keeps_its_tracks(spark):
     frames = _frames(spark, [(1, 60 * minute, crowd) for minute in range(12)])
     linked = link_tracks(frames, Motion(max_speed=1e-4, max_gap=60), block_seconds=60)
     assert linked.where("track_second = 0 and track_no = point_no").count() == 12 * len(crowd)
+
+
+def test_huge_unrelated_frames_are_matched_without_trying_all_pairs(spark):
+    def scattered(salt: int):
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10**9)) / 1e11
+
+    position = F.struct(scattered(1).alias("longitude"), scattered(2).alias("latitude"))
+    by_frame = spark.range(200_000).groupBy(F.lit(1).cast("long"), F.col("id") % 2 * 60)
+    frames = by_frame.agg(F.collect_list(position)).toDF("fleet_id", "second", "positions")
+    linked = link_tracks(frames, Motion(max_speed=3e-4, max_gap=60))
+    assert linked.where("track_second = 0").count() == 200_000
