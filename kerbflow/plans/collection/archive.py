@@ -38,7 +38,7 @@ def with_rejection_reason(responses: DataFrame) -> DataFrame:
 def archive_responses(responses: DataFrame, output: OutputFolder) -> None:
     """Save each file's last accepted answer under ``archive``, and refusals under ``rejected``."""
     with cached(with_rejection_reason(responses)) as gated:
-        output.write_table("rejected", gated.where(F.col("reason").isNotNull()))
+        output.set_aside("rejected", gated.where(F.col("reason").isNotNull()))
         file_name = F.concat(file_stem(F.col("feed"), F.col("slot_ts")), F.lit(JSON_SUFFIX))
         accepted = gated.where(F.col("reason").isNull()).drop("reason", "http_status")
         winners = latest_per_key(

@@ -36,7 +36,7 @@ def land_documents(raw: DataFrame, text_column: str, output: OutputFolder) -> No
     """
     carried = [name for name in raw.columns if name not in ("feed", text_column)]
     with cached(judge_documents(raw, text_column)) as judged:
-        output.write_table(QUARANTINE, bad_documents(judged))
+        output.set_aside(QUARANTINE, bad_documents(judged))
         for feed in FEEDS:
             output.write_table(f"landed/{feed}", good_documents(judged, feed, *carried))
 

@@ -34,7 +34,7 @@ def recover_documents(rolled: DataFrame, output: OutputFolder) -> DataFrame:
                 _places_in_spanning_documents(pieces), ["agent_id", "roll_no", "first_line"], "left"
             )
         )
-        output.write_table("fragments", _fragment_lines(loose.where(F.isnull("first_roll"))))
+        output.set_aside("fragments", _fragment_lines(loose.where(F.isnull("first_roll"))))
         documents = _as_documents(pieces.where(whole)).unionByName(
             _join_pieces(loose.where(F.isnotnull("first_roll")))
         )

@@ -21,7 +21,7 @@ def price_files(files: DataFrame, capacity_lines: DataFrame, output: OutputFolde
     """Price the ``.json`` files and quarantine those that aren't documents, parsing each once."""
     named = json_files(files).select("file_path", "feed", "file_text")
     with cached(judge_documents(named, "file_text")) as judged:
-        output.write_table(QUARANTINE, bad_documents(judged))
+        output.set_aside(QUARANTINE, bad_documents(judged))
         feeds = _feeds(lambda feed: good_documents(judged, feed), clean_capacity(capacity_lines))
         save_prices(price_hours(feeds), output)
     return saved_prices(output)

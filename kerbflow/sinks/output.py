@@ -39,6 +39,10 @@ class OutputFolder(Location):
         """Save rows as Parquet."""
         _replacing(rows, partition_by).parquet(self.path_of(name))
 
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Save the few rows that each task has refused, gathered into files of a useful size."""
+        self.write_table(name, rows.hint("rebalance"))
+
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions of a Parquet table that the rows fall in, and keep the others."""
         _replacing(rows, partition_by, "dynamic").parquet(self.path_of(name))
