@@ -53,10 +53,15 @@ class PriceModel(NamedTuple):
 
     def predict(self, hours: DataFrame) -> DataFrame:
         """Add ``predicted_passengers`` and ``predicted_surcharge`` to hours ``with_calendar``."""
-        predicted = self.passengers.predict(hours, "predicted_passengers")
-        factors = self.rain_uplift.predict(self.dry_price.predict(predicted, "dry"), "uplift")
-        price = F.greatest(F.expm1(F.col("dry") + F.col("uplift")), F.lit(0.0))
-        return factors.select(*predicted.columns, price.alias("predicted_surcharge"))
+        parts = hours
+        for name, part in self._asdict().items():
+            parts = part.predict(parts, name)
+        price = F.expm1(F.col("dry_price") + F.col("rain_uplift"))
+        return parts.select(
+            *hours.columns,
+            F.greatest("passengers", F.lit(0.0)).alias("predicted_passengers"),
+            F.greatest(price, F.lit(0.0)).alias("predicted_surcharge"),
+        )
 
     def save(self, output: OutputFolder) -> None:
         """Store the three parts under ``price_model``."""
@@ -70,28 +75,22 @@ class PriceModel(NamedTuple):
 
 
 def backtest_prices(prices: DataFrame, output: OutputFolder) -> DataFrame:
-    """Predict the last hours' passengers and surcharge from the earlier hours'."""
+    """Predict the last hours' passengers and surcharge from what was known a day before the first.
+
+    With under a day of earlier hours nothing is known yet, and both predictions are 0.
+    """
     hours = checkpointed(with_calendar(prices.where(F.col("surcharge") >= 0)))
-    held_out = is_held_out(hours, F.col("date_hour"))
-    tested = hours.where(held_out)
-    PriceModel.fit(_known_a_day_before(hours.where(~held_out), tested)).save(output)
-    predicted = PriceModel.load(output).predict(tested).dropna(subset="predicted_passengers")
+    start = F.col("hour_start")
+    has_history = start > hours.select(F.min(start)).scalar()
+    tested = hours.where(is_held_out(hours, F.col("date_hour")))
+    deadline = tested.select(plus_seconds(F.min(start), F.lit(-DAY))).scalar()
+    PriceModel.fit(checkpointed(hours.where(start <= deadline))).save(output)
+    predicted = PriceModel.load(output).predict(tested.where(has_history))
     return predicted.select(
-        "date_hour",
-        "nb_passenger",
-        "surcharge",
-        F.greatest("predicted_passengers", F.lit(0.0)).alias("predicted_passengers"),
-        "predicted_surcharge",
+        "date_hour", "nb_passenger", "surcharge", "predicted_passengers", "predicted_surcharge"
     )
 
 
-def _known_a_day_before(training: DataFrame, tested: DataFrame) -> DataFrame:
-    """The training hours a full day before the first tested one; all, if the history is shorter."""
-    deadline = tested.select(plus_seconds(F.min("hour_start"), F.lit(-DAY))).scalar()
-    known = training.where(F.col("hour_start") <= deadline)
-    return training if known.isEmpty() else known
-
-
 def forecast_surcharge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -57,7 +57,7 @@ def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR
 
     A fleet is followed through each block of time on its own, and the pieces are joined afterwards.
     """
-    # Judging a step takes the step before it, and so two earlier frames.
+    # Checking a step takes the step before it, and so two earlier frames.
     lookback = 2 * motion.max_gap
     block_seconds = max(block_seconds, lookback)
     pieces = checkpointed(

@@ -26,7 +26,7 @@ def lag_quantiles(documents: DataFrame) -> DataFrame:
 
 
 def approx_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late each feed's documents land, to judge when an hour's price is settled."""
+    """Estimate how late each feed's documents land, to tell when an hour's price is settled."""
     feeds = [
         read_table(spark, data_dir, table).select(F.lit(feed).alias("feed"), "slot_ts", "landed_at")
         for feed, table in _FEED_TABLES.items()

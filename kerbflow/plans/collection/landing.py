@@ -14,7 +14,7 @@ from kerbflow.sources.documents import (
     bad_documents,
     good_documents,
     json_files,
-    judge_documents,
+    classify_documents,
 )
 from kerbflow.sources.schemas import FEEDS
 from kerbflow.sources.tables import read_table
@@ -35,10 +35,10 @@ def land_documents(raw: DataFrame, text_column: str, output: OutputFolder) -> No
     Every text is parsed once. The columns besides ``feed`` and the text are carried along.
     """
     carried = [name for name in raw.columns if name not in ("feed", text_column)]
-    with cached(judge_documents(raw, text_column)) as judged:
-        output.set_aside(QUARANTINE, bad_documents(judged))
+    with cached(classify_documents(raw, text_column)) as parsed:
+        output.set_aside(QUARANTINE, bad_documents(parsed))
         for feed in FEEDS:
-            output.write_table(f"landed/{feed}", good_documents(judged, feed, *carried))
+            output.write_table(f"landed/{feed}", good_documents(parsed, feed, *carried))
 
 
 def read_landed(output: OutputFolder, feed: str, *carried: str) -> DataFrame:

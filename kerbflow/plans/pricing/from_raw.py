@@ -12,7 +12,7 @@ from kerbflow.plans.collection.landing import QUARANTINE, land_documents, read_l
 from kerbflow.plans.pricing.surcharge import price_hours, save_prices, saved_prices
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.capacity import clean_capacity, read_capacity_lines
-from kerbflow.sources.documents import bad_documents, good_documents, json_files, judge_documents
+from kerbflow.sources.documents import bad_documents, good_documents, json_files, classify_documents
 from kerbflow.sources.files import JSON_SUFFIX, read_empty_files, read_whole_files
 from kerbflow.sources.tables import Feeds, read_table
 
@@ -20,9 +20,9 @@ from kerbflow.sources.tables import Feeds, read_table
 def price_files(files: DataFrame, capacity_lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Price the ``.json`` files and quarantine those that aren't documents, parsing each once."""
     named = json_files(files).select("file_path", "feed", "file_text")
-    with cached(judge_documents(named, "file_text")) as judged:
-        output.set_aside(QUARANTINE, bad_documents(judged))
-        feeds = _feeds(lambda feed: good_documents(judged, feed), clean_capacity(capacity_lines))
+    with cached(classify_documents(named, "file_text")) as parsed:
+        output.set_aside(QUARANTINE, bad_documents(parsed))
+        feeds = _feeds(lambda feed: good_documents(parsed, feed), clean_capacity(capacity_lines))
         save_prices(price_hours(feeds), output)
     return saved_prices(output)
 

@@ -105,7 +105,10 @@ class MergedTable(PartedTable):
         is_affected: Callable[[str], bool],
         revision: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Replace the rows of the affected parts by their revision, once per load name."""
+        """Replace the rows of the affected parts by their revision, once per load name.
+
+        The revised rows must all fall in parts that count as affected.
+        """
         self._finish_interrupted_loads()
         if not self._done_marker(load).exists():
             affected = set(filter(is_affected, self.stored_parts()))

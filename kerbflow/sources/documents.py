@@ -32,7 +32,7 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").endswith(JSON_SUFFIX))
 
 
-def judge_documents(raw: DataFrame, text_column: str) -> DataFrame:
+def classify_documents(raw: DataFrame, text_column: str) -> DataFrame:
     """Parse each row's text with the schema of its ``feed`` and add a ``verdict``.
 
     The verdict is ``ok``, or the first of ``empty``, ``malformed`` and ``wrong_shape`` that
@@ -56,12 +56,12 @@ def judge_documents(raw: DataFrame, text_column: str) -> DataFrame:
     return parsed.withColumns({"verdict": verdict, text_column: F.when(~fits, text)})
 
 
-def good_documents(judged: DataFrame, feed: str, *columns: str) -> DataFrame:
+def good_documents(parsed: DataFrame, feed: str, *columns: str) -> DataFrame:
     """One feed's ok rows, with the given columns and the feed's array."""
     array = FEEDS[feed].column
-    return judged.where(F.col(array).isNotNull()).select(*columns, array)
+    return parsed.where(F.col(array).isNotNull()).select(*columns, array)
 
 
-def bad_documents(judged: DataFrame) -> DataFrame:
+def bad_documents(parsed: DataFrame) -> DataFrame:
     """The rows to quarantine, with their verdict and text."""
-    return judged.where(F.col("verdict") != OK).drop(*_ARRAY_COLUMNS)
+    return parsed.where(F.col("verdict") != OK).drop(*_ARRAY_COLUMNS)

@@ -1,5 +1,6 @@
 """Episodes of rain at each gauge."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,21 @@ _EPISODES = """
 
 
 def episode_table(output: OutputFolder) -> MergedTable:
-    """The stored episodes, divided by the day on which they end."""
-    return MergedTable(output, "rain_episodes", _EPISODES, day_label(F.col("last_wet")))
+    """The stored episodes, divided by the day on which they end.
+
+    The rare ones that began before the eve of that day are kept apart. So a part's name says which
+    days can affect it, and one very late reading doesn't cause the whole history to be rewritten.
+    """
+    midnights = F.datediff(F.col("last_wet").cast("date"), F.col("first_wet").cast("date"))
+    part = F.concat_ws("_", day_label(F.col("last_wet")), F.when(midnights > 1, "long"))
+    return MergedTable(output, "rain_episodes", _EPISODES, part)
+
+
+def _is_within_reach(part: str, days: Iterable[str]) -> bool:
+    """Whether a moment on one of the days can lie in or next to an episode of the part."""
+    last_day, _, is_long = part.partition("_")
+    ages = [(date.fromisoformat(last_day) - date.fromisoformat(day)).days for day in days]
+    return any(age >= -1 and (is_long or age <= 2) for age in ages)
 
 
 def wet_moments(snapshots: DataFrame) -> DataFrame:
@@ -67,7 +81,7 @@ def extend_episodes(episodes: DataFrame, moments: DataFrame, load: str) -> DataF
 def start_finding_episodes(
     snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Work each batch into the stored episodes that end on the eve of its first day or later."""
+    """Work each batch into the stored episodes that are within its reach."""
     day = day_label(from_seconds(F.col("second")))
     seen = Ledger(output, "wet_moments", "station_id string, second bigint, peak_mm double", day)
     episodes = episode_table(output)
@@ -75,10 +89,9 @@ def start_finding_episodes(
     def merge(batch: DataFrame, load: str) -> None:
         days = seen.record(load, wet_moments(batch))
         if days:
-            first_day = date.fromisoformat(min(days))
             episodes.revise(
                 load,
-                lambda last_day: (first_day - date.fromisoformat(last_day)).days <= 1,
+                lambda part: _is_within_reach(part, days),
                 lambda stored: extend_episodes(stored, seen.read(days), load),
             )
 

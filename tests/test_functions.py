@@ -113,7 +113,7 @@ DOCUMENT = '{"a": [1]}'
 
 @settings(max_examples=5)
 @given(st.lists(st.lists(st.sampled_from([*TOKENS, DOCUMENT]), max_size=5), min_size=100))
-def test_json_is_judged_as_the_standard_library_judges_it(spark, token_lists):
+def test_json_is_accepted_exactly_when_python_accepts_it(spark, token_lists):
     candidates = ["".join(tokens) for tokens in token_lists]
     assert evaluate(spark, "string", is_json, *candidates) == list(map(_python_accepts, candidates))
 

@@ -144,6 +144,29 @@ def test_a_late_reading_joins_episodes_across_midnight(spark, inbox, output_dir)
     assert episodes_after((-10, 4)) == [long_ago, (_minute(-10), _minute(20), 3, 4.0)]
 
 
+def test_episodes_of_many_days_come_out_right_from_days_in_any_order(spark, inbox, output_dir):
+    spells = {"stuck": (0, 9 * 1440), "overnight": (1440, 4305), "shower": (5745, 5775)}
+    for day in (3, 8, 1, 2, 6, 7, 0, 5, 9, 4):
+        readings = [
+            rain(0, _minute(at).isoformat(), **{station: 1})
+            for station, (first, last) in spells.items()
+            for at in range(first, last + 1, 15)
+            if at // 1440 == day
+        ]
+        _deliver(inbox, "rain_snapshots", *readings)
+    stream_rain_episodes(spark, str(inbox), output_dir, Pace(max_files=1))
+    short_episodes = set(Path(output_dir, "rain_episodes").glob("part=2024-03-06/*"))
+
+    stragglers = rain(0, "1970-01-01T00:00:00", reset=1), rain(0, _minute(0).isoformat(), stuck=7)
+    _deliver(inbox, "rain_snapshots", *stragglers)
+    episodes = stream_rain_episodes(spark, str(inbox), output_dir).where("station_id != 'reset'")
+    assert tuples_of(episodes) == [
+        (name, _minute(first), _minute(last), (last - first) // 15 + 1, 7 if name == "stuck" else 1)
+        for name, (first, last) in sorted(spells.items())
+    ]
+    assert short_episodes and all(file.exists() for file in short_episodes)
+
+
 def test_rain_that_arrives_after_the_landing_still_matches_it(spark, inbox, output_dir):
     landing = flight("AA1", None, status="L", runway_arrival=_minute(10).isoformat())
     _deliver(inbox, "flight_batches", batch(1, landing))
