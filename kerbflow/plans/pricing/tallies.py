@@ -6,6 +6,7 @@ an hour once its sum there isn't null.
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +24,39 @@ from kerbflow.sources.taxis import taxi_points
 TALLIES = ("nb_taxi", "records", "nb_passenger", "rain_effect")
 TALLY_SCHEMA = "date_hour string, " + ", ".join(f"{name} bigint" for name in TALLIES)
 
+# The tally that every row of each feed fills.
+FEED_TALLIES = {"taxi": "nb_taxi", "flights": "records", "rain": "rain_effect"}
+
 
 def month_of_hour() -> Column:
     """The part of a stored hourly table that a row belongs to."""
     return month_label(hour_start(F.col("date_hour")))
 
 
-def tally_hours(
+def tally_rows(
     feeds: Feeds, box: Box = AIRPORT, stations: Sequence[str] = REGIONAL_STATIONS
 ) -> DataFrame:
-    """The tallies of every hour that any feed touches, in one aggregation that can also stream."""
-    one = F.lit(1)
+    """What each point, flight record and reading adds to its hour, and when it landed."""
+    one, placed = F.lit(1), ("date_hour", "landed_at")
     points = taxi_points(feeds.taxi_snapshots).where(Position.of_row().inside(box))
     records = with_seats(timed_records(feeds.flight_batches, "plane_type"), feeds.plane_types)
     readings = regional_readings(feeds.rain_snapshots, stations)
     parts = [
-        points.dropna(subset="date_hour").select("date_hour", one.alias("nb_taxi")),
-        records.select("date_hour", one.alias("records"), F.col("seats").alias("nb_passenger")),
-        readings.select("date_hour", rain_flag(F.col("value")).alias("rain_effect")),
+        points.dropna(subset="date_hour").select(*placed, one.alias("nb_taxi")),
+        records.select(*placed, one.alias("records"), F.col("seats").alias("nb_passenger")),
+        readings.select(*placed, rain_flag(F.col("value")).alias("rain_effect")),
     ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return rows.groupBy("date_hour").agg(*[F.sum(name).alias(name) for name in TALLIES])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def tally_hours(
+    feeds: Feeds, box: Box = AIRPORT, stations: Sequence[str] = REGIONAL_STATIONS
+) -> DataFrame:
+    """The tallies of every hour that any feed touches, in one aggregation that can also stream."""
+    hours = tally_rows(feeds, box, stations).groupBy("date_hour")
+    return hours.agg(*[F.sum(name).alias(name) for name in TALLIES])
 
 
 def is_supplied() -> Column:
     """Whether all three feeds have supplied an hour, so that it gets a price."""
-    return F.isnotnull("nb_taxi") & F.isnotnull("records") & F.isnotnull("rain_effect")
+    return reduce(and_, map(F.isnotnull, FEED_TALLIES.values()))

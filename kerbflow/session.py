@@ -13,8 +13,6 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Let Spark drop its own checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The spools hold very many small files, and a task should take more than 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
     # Recording the call site of every Column slows the planning of each stream batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

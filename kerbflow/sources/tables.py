@@ -33,7 +33,7 @@ class Feeds(NamedTuple):
         """The four tables of a data folder."""
         return cls(*(read_table(spark, data_dir, table) for table in cls._fields))
 
-    def where(self, condition: Column) -> "Feeds":
+    def where(self, condition: Column | str) -> "Feeds":
         """The documents of each feed that meet a condition, with the same seat list."""
         return self._replace(
             taxi_snapshots=self.taxi_snapshots.where(condition),

@@ -1,8 +1,11 @@
 """The hourly surcharge, kept current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.places import AIRPORT, REGIONAL_STATIONS, Box
 from kerbflow.plans.pricing.surcharge import PRICE_COLUMNS, PRICE_SCHEMA, with_surcharge
 from kerbflow.plans.pricing.tallies import is_supplied, month_of_hour, tally_hours
 from kerbflow.sinks.output import OutputFolder
@@ -16,17 +19,29 @@ def price_table(output: OutputFolder) -> MergedTable:
     return MergedTable(output, "live_prices", PRICE_SCHEMA, month_of_hour())
 
 
-def start_pricing(feeds: Feeds, output: OutputFolder, pace: Pace = Pace()) -> StreamingQuery:
+def start_pricing(
+    feeds: Feeds,
+    output: OutputFolder,
+    pace: Pace = Pace(),
+    box: Box = AIRPORT,
+    stations: Sequence[str] = REGIONAL_STATIONS,
+) -> StreamingQuery:
     """Reprice the hours that each batch of the three streams touches.
 
     The feeds meet in one aggregation and not in a join, so the state is four numbers per hour.
     """
-    prices = with_surcharge(tally_hours(feeds).where(is_supplied())).select(*PRICE_COLUMNS)
+    supplied = tally_hours(feeds, box, stations).where(is_supplied())
+    prices = with_surcharge(supplied).select(*PRICE_COLUMNS)
     return start_upserting(prices, price_table(output), ["date_hour"], pace)
 
 
 def stream_hourly_surcharge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    box: Box = AIRPORT,
+    stations: Sequence[str] = REGIONAL_STATIONS,
 ) -> DataFrame:
     """Keep the surcharge table current as the feeds stream in, late documents included.
 
@@ -39,5 +54,5 @@ def stream_hourly_surcharge(
         stream_table(data_dir, "rain_snapshots", output, pace),
         read_table(spark, data_dir, "plane_types"),
     )
-    await_all(start_pricing(feeds, output, pace))
+    await_all(start_pricing(feeds, output, pace, box, stations))
     return price_table(output).read()
