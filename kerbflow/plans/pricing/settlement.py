@@ -16,7 +16,7 @@ def settlement_times(feeds: Feeds) -> DataFrame:
         F.min(F.when(F.isnotnull(tally), F.col("landed_at"))).alias(feed)
         for feed, tally in FEED_TALLIES.items()
     ]
-    hours = tally_rows(feeds).groupBy("date_hour")
+    hours = tally_rows(feeds, carried=["landed_at"]).groupBy("date_hour")
     supplied = hours.agg(*first_landings, F.max("landed_at").alias("settled_at")).dropna()
     slowest = F.greatest(
         *[F.struct(F.col(feed).alias("at"), F.lit(feed).alias("feed")) for feed in FEED_TALLIES]

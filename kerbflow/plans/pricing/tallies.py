@@ -34,10 +34,13 @@ def month_of_hour() -> Column:
 
 
 def tally_rows(
-    feeds: Feeds, box: Box = AIRPORT, stations: Sequence[str] = REGIONAL_STATIONS
+    feeds: Feeds,
+    box: Box = AIRPORT,
+    stations: Sequence[str] = REGIONAL_STATIONS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """What each point, flight record and reading adds to its hour, and when it landed."""
-    one, placed = F.lit(1), ("date_hour", "landed_at")
+    """What each point, flight record and reading adds to its hour, with any ``carried`` columns."""
+    one, placed = F.lit(1), ("date_hour", *carried)
     points = taxi_points(feeds.taxi_snapshots).where(Position.of_row().inside(box))
     records = with_seats(timed_records(feeds.flight_batches, "plane_type"), feeds.plane_types)
     readings = regional_readings(feeds.rain_snapshots, stations)

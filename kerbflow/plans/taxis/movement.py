@@ -30,11 +30,11 @@ def stays(snapshots: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
     position = Position.of_row()
     points = taxi_points(snapshots).where(F.isnotnull("second") & position.is_fix())
     second = F.col("second")
-    moments = _repeated_sightings(points, max_gap).select(
+    moments = _possible_stays(points, max_gap, min_stay).select(
         *_SPOT, second.alias("first"), second.alias("last"), F.lit(1).alias("sightings")
     )
     spells = merge_spans(moments, _SPOT, max_gap, {"sightings": F.sum})
-    return spells.where(F.col("last") - F.col("first") >= max(min_stay, 1)).select(
+    return spells.where(F.col("last") - F.col("first") >= min_stay).select(
         *_SPOT,
         from_seconds(F.col("first")).alias("first_seen"),
         from_seconds(F.col("last")).alias("last_seen"),
@@ -43,17 +43,18 @@ def stays(snapshots: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
     )
 
 
-def _repeated_sightings(points: DataFrame, max_gap: int) -> DataFrame:
-    """The distinct seconds of each spot, without those that can have no neighbour.
+def _possible_stays(points: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
+    """The distinct seconds of each spot, on the days on which it can have part of a stay.
 
-    Most spots are seen once, and drop out after this one shuffle. A set holds at most a day's
-    seconds; a lone sighting close to midnight stays because of the day next to it.
+    Most spots are seen only briefly, and drop out after this one shuffle. Those seen close to
+    midnight remain, because the day next to it may make up the rest. A set holds at most a day's
+    seconds.
     """
     days = points.groupBy(*_SPOT, floor_div(F.col("second"), DAY)).agg(
         F.collect_set("second").alias("seconds")
     )
-    near_midnight = F.pmod(F.col("seconds")[0] + max_gap, F.lit(DAY)) <= 2 * max_gap
-    kept = days.where((F.array_size("seconds") > 1) | near_midnight)
+    first, last = (F.pmod(end("seconds"), F.lit(DAY)) for end in (F.array_min, F.array_max))
+    kept = days.where((last - first >= min_stay) | (first < max_gap) | (last >= DAY - max_gap))
     return kept.select(*_SPOT, F.explode("seconds").alias("second"))
 
 
