@@ -49,9 +49,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif default is None:
         command.add_argument(flag, help="default: a new folder in spark.checkpoint.dir")
     elif isinstance(default, Pace):
-        command.add_argument("--batches", type=int, default=default.batches)
-        command.add_argument("--max-files", type=int, default=default.max_files)
-        command.add_argument("--every", help="keep running, such as every '1 minute'")
+        _add_pace_options(command, default)
     elif isinstance(default, Box):
         command.add_argument(flag, type=float, nargs=4, metavar=Box._fields, **optional)
     elif isinstance(default, tuple):
@@ -62,6 +60,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), **optional)
 
 
+def _add_pace_options(command: argparse.ArgumentParser, pace: Pace) -> None:
+    command.add_argument("--batches", type=int, default=pace.batches, help="batches per table")
+    command.add_argument("--max-files", type=int, default=pace.max_files, help="files per batch")
+    command.add_argument("--every", help="keep running, such as every '1 minute'")
+
+
 def _value(parameter: inspect.Parameter, arguments: argparse.Namespace) -> object:
     if isinstance(parameter.default, Pace):
         return Pace(arguments.batches, arguments.max_files, arguments.every)

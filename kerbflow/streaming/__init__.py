@@ -1,10 +1,10 @@
 """Streaming jobs.
 
-Each module has a ``start_...`` function that takes streaming DataFrames from any source, and a job
-that replays a data folder through it and returns the stored result. Run again with the same output
-folder, a job resumes from its saved progress and takes only new files.
+The ``start_...`` functions take streaming DataFrames from any source. The jobs stream a data folder
+through them and return the stored result. Run again with the same output folder, a job resumes from
+its saved progress and takes only new input.
 
-Documents can land days late and must still count, so no job sets a watermark. State that grows only
-with the calendar (hours, windows) lives in Spark's state store. State that grows with the data
-lives in tables divided by day, of which a batch reads only the days that it touches.
+Documents can land days late and must still count, so no job sets a watermark. Spark's state store
+holds what is small per key: the totals of hours and windows, and a digest per taxi document. Whole
+histories live in tables divided by day, of which a batch reads only the days that it can affect.
 """
