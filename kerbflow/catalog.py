@@ -14,14 +14,12 @@ _JOB_PACKAGES = ("kerbflow.plans", "kerbflow.streaming", "kerbflow.models")
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job packages whose first parameter is ``spark``."""
+    """The public functions of the job packages that take ``spark`` first and return a DataFrame."""
     return {
         name: function
         for module in _job_modules()
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:1] == ["spark"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
@@ -37,6 +35,15 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:1] == ["spark"]
+        and signature.return_annotation is DataFrame
+    )
+
+
 def _job_modules() -> Iterator[ModuleType]:
     for name in _JOB_PACKAGES:
         for found in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):

@@ -11,9 +11,11 @@ from kerbflow.sinks.output import OutputFolder
 from tests.compare import lines_in
 
 
-def test_help_lists_every_job():
+def test_help_lists_every_job_and_no_helper():
     listing = build_parser().format_help()
     assert all(name in listing for name in jobs())
+    assert "surcharge_from_folders" in listing
+    assert "state_partitions" not in listing
 
 
 def test_options_reach_the_job(spark, golden_dir, output_dir, capsys):
