@@ -24,7 +24,7 @@ class Pace(NamedTuple):
     """How a stream takes its input. No batch gets more than ``max_files`` files.
 
     With ``every``, such as ``"1 minute"``, the stream keeps looking for new files. Without, it
-    stops when it has caught up, and a whole table takes at least ``batches`` batches.
+    stops when it has caught up, and a table's files are spread over about ``batches`` batches.
     """
 
     batches: int = 3
@@ -35,7 +35,8 @@ class Pace(NamedTuple):
         """The most files that one batch of the table may have."""
         if self.every:
             return self.max_files
-        return min(max(len(table.inputFiles()) // self.batches, 1), self.max_files)
+        share = math.ceil(len(table.inputFiles()) / self.batches)
+        return min(max(share, 1), self.max_files)
 
 
 def stream_table(

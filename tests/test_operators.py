@@ -7,7 +7,7 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.operators.blocks import with_time_blocks
+from kerbflow.operators.blocks import with_range_blocks, with_time_blocks
 from kerbflow.operators.clustering import cluster_points
 from kerbflow.operators.components import connected_cells
 from kerbflow.operators.lookup import lookup_join
@@ -38,6 +38,12 @@ def many_range_blocks(spark):
         yield
 
 
+def test_range_blocks_split_a_key_whose_rows_all_share_one_time(spark, many_range_blocks):
+    rows = spark.range(23_000).withColumns({"key": F.col("id") < 100, "time": F.lit(0)})
+    blocks = with_range_blocks(rows, ["key", "time", "id"]).groupBy("block").count()
+    assert max(size for _, size in blocks.collect()) < 2_000
+
+
 def test_runs_are_joined_across_blocks(spark, chance, many_range_blocks):
     values = [v for _ in range(80) for v in [chance.choice("ab-")] * chance.choice([1, 1, 2, 60])]
     rows = [(n // 900, n // 3, n, None if v == "-" else v) for n, v in enumerate(values)]

@@ -13,7 +13,7 @@ from kerbflow.plans.pricing.revisions import (
     merge_seat_lists,
     surcharge_late_merge,
 )
-from kerbflow.plans.pricing.surcharge import hourly_surcharge
+from kerbflow.plans.pricing.surcharge import hourly_surcharge, price_hours
 from kerbflow.plans.pricing.variants import surcharge_fractional
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.capacity import clean_capacity
@@ -37,6 +37,12 @@ def test_a_rerun_replaces_the_result_and_nothing_else(spark, golden_dir, output_
     assert Path(output_dir, "notes.txt").read_text() == "keep"
 
 
+def test_prices_ignore_row_order_and_partitioning(spark, awkward_dir):
+    feeds = Feeds.read(spark, awkward_dir)
+    scattered = Feeds(*(table.repartition(13) for table in feeds))
+    assert tuples_of(price_hours(scattered)) == tuples_of(price_hours(feeds))
+
+
 def test_the_weight_of_rain_can_be_changed(spark, golden_dir):
     prices = hourly_surcharge(spark, golden_dir, rain_step=1)
     assert [row[4] for row in tuples_of(prices)] == [178 * 6, 34 * 4, None]
