@@ -9,6 +9,8 @@ hash, so the text can't contain it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbflow.functions.collections import let
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -38,8 +40,7 @@ def parse_member(text: Column, member: str, member_type: str) -> Column:
         whole = result["unparsed"].isNull() & (F.get(result["pair"], 1)["seal"] == seal)
         return F.when(whole, F.get(result["pair"], 0)[member])
 
-    # As the argument of a lambda the text is parsed once, however often the result is used.
-    return F.get(F.transform(F.array(parsed), checked), 0)
+    return let(parsed, checked)
 
 
 def _seal(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import sum_or_zero
 from kerbflow.functions.times import clock_minutes
-from kerbflow.plans.routes.lookups import with_entry
+from kerbflow.plans.routes.lookups import routes_with_vehicles, with_served_visits
 from kerbflow.sources.routes import served_place
 from kerbflow.sources.tables import read_table
 
@@ -72,13 +72,9 @@ def audit_routes(plans: DataFrame) -> DataFrame:
     """
     each_stop = F.posexplode_outer("stops").alias("stop_no", "stop")
     stops = _routes_with_limits(plans).select("*", each_stop)
-    place = served_place(F.col("stop.location_id"), F.col("stop_no"))
-    arrival, visit = clock_minutes(F.col("stop.arrival_time")), F.col("value")
-    routes = with_entry(stops, plans, "visits", place).groupBy(
-        "plan_id", "driver", "capacity", "overtime"
-    )
-    return routes.agg(
-        F.count("key").alias("deliveries"),
+    arrival, visit = clock_minutes(F.col("stop.arrival_time")), F.col("stop.visit.value")
+    return stops.groupBy("plan_id", "driver", "capacity", "overtime").agg(
+        F.count("stop.visit").alias("deliveries"),
         sum_or_zero(visit["load"]).alias("total_load"),
         F.count_if(arrival < clock_minutes(visit["start"])).alias("early_stops"),
         F.count_if(arrival > clock_minutes(visit["end"])).alias("late_stops"),
@@ -89,11 +85,10 @@ def audit_routes(plans: DataFrame) -> DataFrame:
 
 def _routes_with_limits(plans: DataFrame) -> DataFrame:
     """Every route with its vehicle's capacity and the minutes by which it overruns the shift."""
-    routes = plans.select("*", F.explode("solution").alias("driver", "stops"))
-    vehicle, last_stop = F.col("value"), F.try_element_at("stops", F.lit(-1))
+    vehicle, last_stop = F.col("vehicle"), F.try_element_at("stops", F.lit(-1))
     overtime = clock_minutes(last_stop["arrival_time"]) - clock_minutes(vehicle["shift_end"])
-    return with_entry(routes, plans, "fleet", F.col("driver")).select(
-        *routes.columns, vehicle["capacity"].alias("capacity"), overtime.alias("overtime")
+    return routes_with_vehicles(with_served_visits(plans)).select(
+        "plan_id", "driver", "stops", "vehicle.capacity", overtime.alias("overtime")
     )
 
 

@@ -1,20 +1,32 @@
-"""Finding the entries of a plan's own maps that its stops and routes refer to."""
+"""Finding the entries of a plan's own maps that its stops and routes refer to, without a shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SEARCHED_ENTRIES = 2000
+from kerbflow.functions.collections import Finder, searching
+from kerbflow.sources.routes import served_place
 
 
-def with_entry(rows: DataFrame, plans: DataFrame, map_name: str, key: Column) -> DataFrame:
-    """Add the ``key`` and ``value`` of an entry of each row's plan; both are null if there is none.
+def with_served_visits(plans: DataFrame) -> DataFrame:
+    """Give each stop of ``solution`` a ``visit``: the entry of ``visits`` that it serves, or null."""
 
-    The rows still have their plan's map, so this normally needs no shuffle. But Spark searches a
-    map from its start, which is quadratic in a plan's size, so very large plans are joined instead.
-    """
-    if plans.where(F.size(map_name) > MAX_SEARCHED_ENTRIES).isEmpty():
-        found = F.when(F.map_contains_key(map_name, key), key)
-        return rows.withColumns({"key": found, "value": F.try_element_at(map_name, key)})
-    entries = plans.select("plan_id", F.explode(map_name)).withColumn("sought", F.col("key"))
-    seeking = rows.withColumn("sought", key)
-    return seeking.join(entries, ["plan_id", "sought"], "left").drop("sought")
+    def solution(find: Finder) -> Column:
+        def served(stop: Column, number: Column) -> Column:
+            return stop.withField("visit", find(served_place(stop["location_id"], number)))
+
+        return F.transform_values("solution", lambda _, stops: F.transform(stops, served))
+
+    return plans.withColumn("solution", searching(F.col("visits"), solution))
+
+
+def routes_with_vehicles(plans: DataFrame) -> DataFrame:
+    """One row per route: ``driver``, ``stops``, and the driver's ``vehicle`` in ``fleet`` or null."""
+
+    def routes(find: Finder) -> Column:
+        return F.transform(
+            F.map_entries("solution"),
+            lambda route: route.withField("vehicle", find(route["key"])["value"]),
+        )
+
+    each_route = F.inline(searching(F.col("fleet"), routes))
+    return plans.select("plan_id", each_route.alias("driver", "stops", "vehicle"))

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.plans.routes.lookups import with_entry
-from kerbflow.sources.routes import plan_fleet, plan_stops, plan_visits, served_place, visit_details
+from kerbflow.plans.routes.lookups import with_served_visits
+from kerbflow.sources.routes import plan_fleet, plan_stops, plan_visits, visit_details
 from kerbflow.sources.tables import read_table
 
 
 def stops_with_visits(plans: DataFrame) -> DataFrame:
     """Every stop, with the ``visit_id`` and details of the visit that it serves, if any."""
-    stops = plan_stops(plans)
-    place = served_place(F.col("location_id"), F.col("stop_no"))
-    return with_entry(stops, plans, "visits", place).select(
-        *stops.columns, F.col("key").alias("visit_id"), *visit_details(F.col("value"))
-    )
+    stops = plan_stops(with_served_visits(plans).select("plan_id", "solution"), "visit")
+    details = visit_details(F.col("visit.value"))
+    return stops.select("*", F.col("visit.key").alias("visit_id"), *details).drop("visit")
 
 
 def tabulate_routes(plans: DataFrame) -> DataFrame:

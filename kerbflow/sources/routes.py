@@ -33,8 +33,8 @@ def plan_fleet(plans: DataFrame) -> DataFrame:
     )
 
 
-def plan_stops(plans: DataFrame) -> DataFrame:
-    """One row per stop of the solution, with its plan's other columns.
+def plan_stops(plans: DataFrame, *added_fields: str) -> DataFrame:
+    """One row per stop of the solution, with its plan's other columns and any fields added to it.
 
     ``stop_no`` counts along a route from 0. ``line_no`` counts through the plan from 1, taking the
     drivers from last to first.
@@ -60,6 +60,7 @@ def plan_stops(plans: DataFrame) -> DataFrame:
         F.col("line.stop.location_name").alias("address"),
         F.col("line.stop.arrival_time").alias("arrival"),
         F.col("line.stop.finish_time").alias("finish"),
+        *[f"line.stop.{name}" for name in added_fields],
     )
 
 
