@@ -1,6 +1,6 @@
 """Following anonymous positions from one frame to the next."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,17 +13,22 @@ from kerbflow.functions.times import HOUR
 from kerbflow.operators.blocks import with_time_blocks
 from kerbflow.operators.reuse import checkpointed
 from kerbflow.operators.workers import ship_with_tasks
+from kerbflow.places import GLOBE, Box
 
 ship_with_tasks(__name__)
+ship_with_tasks(Box.__module__)
 
 TRACK_KEY = ("fleet_id", "track_second", "track_no")
 
 _SIGHTINGS = """
     fleet_id long, second long, point_no long, longitude double, latitude double,
     track_second long, track_no long"""
+_TURNOVER = """
+    fleet_id long, second long, longitude double, latitude double,
+    sighted boolean, appears boolean, vanishes boolean"""
 # The search widens in these shares of a position's reach. Crowded spots are settled while it is
 # narrow, so the number of candidates stays close to the number of positions.
-_WIDENING = [2.0**-halvings for halvings in (8, 6, 4, 3, 2, 1, 0)]
+_WIDENING = [2.0**-halvings for halvings in (12, 10, 8, 6, 5, 4, 3, 2, 1, 0)]
 # A frame's grid cells get one number each, from these strides. A clash only adds a candidate.
 _ROW_STRIDE, _FRAME_STRIDE = 2**22, 2**44
 
@@ -32,14 +37,16 @@ class Motion(NamedTuple):
     """How far a vehicle can be from where it was.
 
     It does ``max_speed`` degrees per second at most, and is lost after ``max_gap`` seconds. Frames
-    count as at least ``min_gap`` seconds apart, since their reported times jitter. A step can
-    exceed the one before by only ``max_speedup`` of the reach: a sudden jump is another vehicle.
+    count as at least ``min_gap`` seconds apart, since their reported times jitter. A step within
+    ``queue`` can exceed the one before by only ``max_speedup`` of the reach: where vehicles wait
+    side by side, a sudden jump means that one has left and another has come.
     """
 
     max_speed: float
     max_gap: int
     min_gap: int = 0
     max_speedup: float = 1.0
+    queue: Box = GLOBE
 
     def reach(self, elapsed: np.ndarray) -> np.ndarray:
         """The distance in degrees after so many seconds, or 0 if the vehicle is lost by then."""
@@ -47,6 +54,16 @@ class Motion(NamedTuple):
         return np.where(elapsed <= self.max_gap, distance, 0.0)
 
 
+class _Steps(NamedTuple):
+    """The positions of whole blocks. ``previous`` is the one that each continues, or itself."""
+
+    frame: np.ndarray
+    spot: np.ndarray
+    previous: np.ndarray
+    # For each frame, whether it comes soon enough after another to be matched with it.
+    follows: np.ndarray
+
+
 def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR) -> DataFrame:
     """One row per position, with the track that it belongs to.
 
@@ -57,15 +74,8 @@ def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR
 
     A fleet is followed through each block of time on its own, and the pieces are joined afterwards.
     """
-    # Checking a step takes the step before it, and so two earlier frames.
-    lookback = 2 * motion.max_gap
-    block_seconds = max(block_seconds, lookback)
-    pieces = checkpointed(
-        with_time_blocks(_sorted_and_distinct(frames), lookback, block_seconds)
-        .repartition("block", "fleet_id")
-        .sortWithinPartitions("block", "fleet_id", "second")
-        .mapInArrow(lambda batches: _follow_blocks(batches, motion), _SIGHTINGS)
-    )
+    block_seconds = max(block_seconds, 2 * motion.max_gap)
+    pieces = checkpointed(_in_blocks(frames, motion, block_seconds, _track_pieces, _SIGHTINGS))
     lent = pieces.where(F.pmod("second", F.lit(block_seconds)) >= block_seconds - motion.max_gap)
     handovers = lent.select(
         "fleet_id",
@@ -78,6 +88,17 @@ def link_tracks(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR
     return joined.withColumns(renamed).select(*pieces.columns)
 
 
+def turnover(frames: DataFrame, motion: Motion, block_seconds: int = 4 * HOUR) -> DataFrame:
+    """Where the tracks of ``link_tracks`` begin and end, which needs no joining of their pieces.
+
+    A position ``appears`` if it starts a track though its fleet had a frame up to ``max_gap``
+    seconds before, and ``vanishes`` if it ends one though a frame follows that soon. Each position
+    has one ``sighted`` row. One at the end of a block vanishes in a second row.
+    """
+    block_seconds = max(block_seconds, 2 * motion.max_gap)
+    return _in_blocks(frames, motion, block_seconds, _track_ends, _TURNOVER)
+
+
 def _sorted_and_distinct(frames: DataFrame) -> DataFrame:
     # Spark's array_distinct compares every pair of elements when they are structs.
     distinct = F.filter("sorted", lambda spot, at: ~spot.eqNullSafe(F.get("sorted", at - 1)))
@@ -99,17 +120,32 @@ def _first_origins(handovers: DataFrame) -> DataFrame:
             return handovers
 
 
-def _follow_blocks(batches: Iterator[pa.RecordBatch], motion: Motion) -> Iterator[pa.RecordBatch]:
-    """Follow all the blocks of a batch at once; its last one waits, as the next may continue it."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        frames = pa.concat_batches([*waiting, batch])
-        last = np.flatnonzero(_block_starts(frames))[-1]
-        if last > 0:
-            yield _follow(frames.slice(0, last), motion)
-        waiting = [frames.slice(last)]
-    for frames in waiting:
-        yield _follow(frames, motion)
+def _in_blocks(
+    frames: DataFrame,
+    motion: Motion,
+    block_seconds: int,
+    report: Callable[[pa.RecordBatch, _Steps], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Follow all the blocks of a batch at once; its last waits, as the next may continue it."""
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            held = pa.concat_batches([*waiting, batch])
+            last = np.flatnonzero(_block_starts(held))[-1]
+            if last > 0:
+                yield report(held[:last], _steps(held[:last], motion))
+            waiting = [held[last:]]
+        for held in waiting:
+            yield report(held, _steps(held, motion))
+
+    # Checking a step takes the step before it, and so two earlier frames.
+    return (
+        with_time_blocks(_sorted_and_distinct(frames), 2 * motion.max_gap, block_seconds)
+        .repartition("block", "fleet_id")
+        .sortWithinPartitions("block", "fleet_id", "second")
+        .mapInArrow(follow, schema)
+    )
 
 
 def _block_starts(frames: pa.RecordBatch) -> np.ndarray:
@@ -117,67 +153,96 @@ def _block_starts(frames: pa.RecordBatch) -> np.ndarray:
     return np.append(True, (fleet[1:] != fleet[:-1]) | (block[1:] != block[:-1]))
 
 
-def _follow(frames: pa.RecordBatch, motion: Motion) -> pa.RecordBatch:
-    """The blocks' own positions, each with the earliest one in its block that leads to it."""
+def _steps(frames: pa.RecordBatch, motion: Motion) -> _Steps:
     frame = pc.list_parent_indices(frames["positions"]).to_numpy()
-    longitude, latitude = (c.to_numpy() for c in pc.list_flatten(frames["positions"]).flatten())
+    spot = np.column_stack([axis.to_numpy() for axis in frames["positions"].flatten().flatten()])
     seconds = frames["second"].to_numpy()
     elapsed = np.diff(seconds, prepend=seconds[0])
     reach = np.where(_block_starts(frames), 0.0, motion.reach(elapsed))
 
-    index = np.arange(len(frame))
-    spot = np.column_stack([longitude, latitude])
-    match = _predecessors(frame, spot, reach[frame])
+    match = _predecessors(frame, spot, reach)
     step = np.hypot(*(spot - spot[match]).T)
+    low, high = np.reshape(motion.queue, (2, 2)).T
+    queued = ((low < spot) & (spot < high)).all(axis=1)
     sudden = (match[match] != match) & (step > step[match] + motion.max_speedup * reach[frame])
+    previous = np.where(sudden & queued & queued[match], np.arange(len(frame)), match)
+    return _Steps(frame, spot, previous, reach > 0)
+
+
+def _track_pieces(frames: pa.RecordBatch, steps: _Steps) -> pa.RecordBatch:
+    """The blocks' own positions, each with the earliest one in its block that leads to it."""
+    frame, index = steps.frame, np.arange(len(steps.frame))
     borrowed = frames["borrowed"].to_numpy(zero_copy_only=False)[frame]
-    origin = np.where(sudden | borrowed, index, match)
+    origin = np.where(borrowed, index, steps.previous)
     while not np.array_equal(origin, origin[origin]):
         origin = origin[origin]
 
-    second, point_no = seconds[frame], index - np.searchsorted(frame, frame)
-    sightings = pa.record_batch(
-        {
-            "fleet_id": frames["fleet_id"].to_numpy()[frame],
-            "second": second,
-            "point_no": point_no,
-            "longitude": longitude,
-            "latitude": latitude,
-            "track_second": second[origin],
-            "track_no": point_no[origin],
-        }
-    )
-    return sightings.filter(pa.array(~borrowed))
-
-
-def _predecessors(frame: np.ndarray, spot: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    second, point_no = frames["second"].to_numpy()[frame], index - np.searchsorted(frame, frame)
+    sightings = {
+        "fleet_id": frames["fleet_id"].to_numpy()[frame],
+        "second": second,
+        "point_no": point_no,
+        "longitude": steps.spot[:, 0],
+        "latitude": steps.spot[:, 1],
+        "track_second": second[origin],
+        "track_no": point_no[origin],
+    }
+    return pa.record_batch(sightings).filter(~borrowed)
+
+
+def _track_ends(frames: pa.RecordBatch, steps: _Steps) -> pa.RecordBatch:
+    frame, own = steps.frame, ~frames["borrowed"].to_numpy(zero_copy_only=False)
+    starts, ends = steps.previous == np.arange(len(frame)), np.ones(len(frame), bool)
+    ends[steps.previous[~starts]] = False
+    compared = np.append(own & steps.follows, False)
+    positions = {
+        "fleet_id": frames["fleet_id"].to_numpy()[frame],
+        "second": frames["second"].to_numpy()[frame],
+        "longitude": steps.spot[:, 0],
+        "latitude": steps.spot[:, 1],
+        "sighted": own[frame],
+        "appears": starts & compared[frame],
+        "vanishes": ends & compared[frame + 1],
+    }
+    return pa.record_batch(positions).filter(positions["sighted"] | positions["vanishes"])
+
+
+def _predecessors(frame: np.ndarray, spot: np.ndarray, frame_reach: np.ndarray) -> np.ndarray:
     """The index of each position's match in the frame before, or its own index if it has none."""
     index = np.arange(len(frame))
+    back, onward = frame_reach[frame], np.append(frame_reach, 0)[frame + 1]
     match, continued = index.copy(), np.zeros(len(frame), bool)
     for share in _WIDENING:
-        seekers, offers = index[(match == index) & (reach > 0)], index[~continued]
-        if len(seekers) == 0:
-            break
-        later, earlier = _in_adjacent_cells(seekers, offers, frame, spot / (reach.max() * share))
+        seekers, offers = index[(match == index) & (back > 0)], index[~continued & (onward > 0)]
+        seeking, offered = _in_adjacent_cells(
+            _cells(frame[seekers], spot[seekers], back[seekers] * share),
+            _cells(frame[offers] + 1, spot[offers], onward[offers] * share),
+        )
+        later, earlier = seekers[seeking], offers[offered]
         step = np.hypot(*(spot[later] - spot[earlier]).T)
-        possible = (frame[earlier] == frame[later] - 1) & (step <= reach[later] * share)
-        later, earlier, step = later[possible], earlier[possible], step[possible]
-        closest_first = np.lexsort((earlier, later, step))
-        for seeker, offer in zip(later[closest_first].tolist(), earlier[closest_first].tolist()):
-            if match[seeker] == seeker and not continued[offer]:
-                match[seeker], continued[offer] = offer, True
+        possible = (frame[earlier] == frame[later] - 1) & (step <= back[later] * share)
+        closest_first = np.lexsort((earlier[possible], later[possible], step[possible]))
+        later, earlier = later[possible][closest_first], earlier[possible][closest_first]
+        # Taking all mutually nearest pairs at once gives the same as taking the closest one by one.
+        while len(later):
+            firsts = (np.unique(side, return_index=True)[1] for side in (later, earlier))
+            mutual = np.intersect1d(*firsts, assume_unique=True)
+            match[later[mutual]], continued[earlier[mutual]] = earlier[mutual], True
+            still_free = (match[later] == later) & ~continued[earlier]
+            later, earlier = later[still_free], earlier[still_free]
     return match
 
 
-def _in_adjacent_cells(
-    seekers: np.ndarray, offers: np.ndarray, frame: np.ndarray, spot: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each seeker with the offers of the frame before in the nine unit cells around it."""
-    column, row = np.floor(spot).astype(np.int64).T
-    cell = frame * _FRAME_STRIDE + row * _ROW_STRIDE + column
-    offers = offers[np.argsort(cell[offers])]
-    middles = np.add.outer(cell[seekers] - _FRAME_STRIDE, [-_ROW_STRIDE, 0, _ROW_STRIDE]).ravel()
-    start, stop = np.searchsorted(cell[offers], [middles - 1, middles + 2])
+def _cells(frame: np.ndarray, spot: np.ndarray, width: np.ndarray) -> np.ndarray:
+    column, row = np.floor(spot.T / width).astype(np.int64)
+    return frame * _FRAME_STRIDE + row * _ROW_STRIDE + column
+
+
+def _in_adjacent_cells(seekers: np.ndarray, offers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each seeker's cell, with those of the offers in the nine cells around it."""
+    order = np.argsort(offers)
+    middles = np.add.outer(seekers, [-_ROW_STRIDE, 0, _ROW_STRIDE]).ravel()
+    start, stop = np.searchsorted(offers[order], [middles - 1, middles + 2])
     count = stop - start
     found = np.arange(count.sum()) + np.repeat(stop - np.cumsum(count), count)
-    return np.repeat(np.repeat(seekers, 3), count), offers[found]
+    return np.repeat(np.arange(len(middles)) // 3, count), order[found]

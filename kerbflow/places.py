@@ -11,19 +11,11 @@ class Box(NamedTuple):
     min_lat: float
     max_lat: float
 
-    def widened(self, margin: float) -> "Box":
-        """The box with ``margin`` degrees added on every side."""
-        return Box(
-            self.min_lon - margin,
-            self.max_lon + margin,
-            self.min_lat - margin,
-            self.max_lat + margin,
-        )
-
 
 # The airport's taxi queues, and the city around them.
 AIRPORT = Box(min_lon=103.98, max_lon=103.9937, min_lat=1.345411, max_lat=1.36622)
 CITY = Box(min_lon=103.6, max_lon=104.1, min_lat=1.2, max_lat=1.5)
+GLOBE = Box(min_lon=-180, max_lon=180, min_lat=-90, max_lat=90)
 
 # The rain gauges that stand for the city's four regions.
 REGIONAL_STATIONS = ("S33", "S79", "S29", "S84")

@@ -7,17 +7,19 @@ from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.geo import Position
 from kerbflow.functions.slots import SLOT_SECONDS
 from kerbflow.functions.times import DAY, HOUR, MINUTE, from_seconds, hour_key, iso_text
-from kerbflow.operators.latest import latest_per_key
 from kerbflow.operators.spans import merge_spans
-from kerbflow.operators.tracks import TRACK_KEY, Motion, link_tracks
-from kerbflow.places import AIRPORT, Box
+from kerbflow.operators.spatial import points_in_boxes
+from kerbflow.operators.tracks import TRACK_KEY, Motion, link_tracks, turnover
+from kerbflow.places import AIRPORT, CITY, Box
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.taxis import taxi_documents, taxi_points
 
 KM_PER_DEGREE = 111.32
 
-# A taxi that pulls away evenly from a standstill covers half of what it could at full speed.
-MAX_SPEEDUP = 0.5
+# How fast a taxi drives, how much speed it gains between two snapshots while it is in the queue,
+# and how long its fleet can be silent before it is lost.
+ROAD_KMH, QUEUE_SPEEDUP_KMH = 120.0, 5.0
+MAX_TRACK_GAP = 10 * MINUTE
 
 _SPOT = ("fleet_id", "longitude", "latitude")
 
@@ -61,15 +63,12 @@ def _possible_stays(points: DataFrame, max_gap: int, min_stay: int) -> DataFrame
 def box_visits(snapshots: DataFrame, box: Box, max_gap: int, max_kmh: float) -> DataFrame:
     """One row per track that enters the box, which is taken for one taxi.
 
-    Positions are linked as far around the box as a taxi can get between two snapshots, so one that
-    drifts out and back in stays the same taxi. ``entered_at`` and ``left_at`` are its first and
-    last sighting inside, and ``wait_seconds`` the time between them.
+    All valid positions are linked, wherever they lie, so ``first_seen``, ``last_seen`` and
+    ``sightings`` describe the whole track. ``entered_at`` and ``left_at`` are its first and last
+    sighting inside, and ``wait_seconds`` the time between them.
     """
-    speed = max_kmh / KM_PER_DEGREE / HOUR
-    motion = Motion(speed, max_gap, min_gap=SLOT_SECONDS["taxi"], max_speedup=MAX_SPEEDUP)
-    frames = _frames(snapshots, box.widened(speed * max_gap))
     inside = F.when(Position.of_row().inside(box), F.col("second"))
-    tracks = link_tracks(frames, motion).groupBy(*TRACK_KEY)
+    tracks = link_tracks(_frames(snapshots), _motion(box, max_gap, max_kmh)).groupBy(*TRACK_KEY)
     visits = tracks.agg(
         F.max("second").alias("last"),
         F.count("*").alias("sightings"),
@@ -90,17 +89,38 @@ def box_visits(snapshots: DataFrame, box: Box, max_gap: int, max_kmh: float) ->
     )
 
 
-def _frames(snapshots: DataFrame, area: Box) -> DataFrame:
-    """The positions in the area, from each fleet's last document for every second."""
-    nearby = F.filter("coordinates", lambda pair: Position.of_pair(pair).inside(area))
+def zone_turnover(snapshots: DataFrame, zones: DataFrame, max_kmh: float = ROAD_KMH) -> DataFrame:
+    """``sightings``, ``pickups`` and ``dropoffs`` per zone and hour, on the tracks of ``box_visits``.
+
+    A free taxi that vanishes while its fleet goes on reporting has picked someone up, and one that
+    appears has dropped someone off. A fleet's silence is neither, nor is crossing a zone's edge.
+    """
+    positions = turnover(_frames(snapshots), _motion(AIRPORT, MAX_TRACK_GAP, max_kmh))
+    zoned = points_in_boxes(positions, zones.select("zone_id", *Box._fields), CITY)
+    hours = zoned.groupBy("zone_id", floor_div(F.col("second"), HOUR).alias("date_hour")).agg(
+        F.count_if("sighted").alias("sightings"),
+        F.count_if("vanishes").alias("pickups"),
+        F.count_if("appears").alias("dropoffs"),
+    )
+    start = from_seconds(F.col("date_hour") * HOUR)
+    return hours.withColumn("date_hour", hour_key(iso_text(start)))
+
+
+def _motion(queue: Box, max_gap: int, max_kmh: float) -> Motion:
+    speed = max_kmh / KM_PER_DEGREE / HOUR
+    return Motion(speed, max_gap, SLOT_SECONDS["taxi"], QUEUE_SPEEDUP_KMH / max_kmh, queue)
+
+
+def _frames(snapshots: DataFrame) -> DataFrame:
+    """The valid positions of each fleet and second. Copies are combined before the shuffle."""
+    fixes = F.filter("coordinates", lambda pair: Position.of_pair(pair).is_fix())
     positions = F.transform(
-        nearby, lambda pair: F.struct(pair[0].alias("longitude"), pair[1].alias("latitude"))
+        fixes, lambda pair: F.struct(pair[0].alias("longitude"), pair[1].alias("latitude"))
     )
+    seconds = taxi_documents(snapshots).dropna(subset="second").groupBy("fleet_id", "second")
+    frames = seconds.agg(F.flatten(F.collect_set(positions)).alias("positions"))
     # A document without any point is a fault of the source, not a city without taxis.
-    usable = F.isnotnull("second") & (F.array_size("coordinates") > 0)
-    documents = taxi_documents(snapshots).where(usable)
-    frames = documents.select("fleet_id", "second", "snapshot_id", positions.alias("positions"))
-    return latest_per_key(frames, ["fleet_id", "second"], ["snapshot_id"]).drop("snapshot_id")
+    return frames.where(F.array_size("positions") > 0)
 
 
 def waits_by_hour(visits: DataFrame) -> DataFrame:
@@ -124,17 +144,21 @@ def link_taxi_tracks(
     spark: SparkSession,
     data_dir: str,
     box: Box = AIRPORT,
-    max_gap: int = 3 * MINUTE,
-    max_kmh: float = 10.0,
+    max_gap: int = MAX_TRACK_GAP,
+    max_kmh: float = ROAD_KMH,
 ) -> DataFrame:
-    """Link a fleet's positions into tracks, one per taxi at the airport, with its waiting time.
-
-    The default speed is that of a queue. A higher one also follows taxis that drive through, but
-    more often takes a newcomer for a taxi that has just been hired.
-    """
+    """Link each fleet's positions into tracks, and list those at the airport with their wait."""
     return box_visits(read_table(spark, data_dir, "taxi_snapshots"), box, max_gap, max_kmh)
 
 
 def hourly_airport_waits(spark: SparkSession, data_dir: str, box: Box = AIRPORT) -> DataFrame:
     """Estimate how many different taxis come to the airport each hour, and how long they wait."""
     return waits_by_hour(link_taxi_tracks(spark, data_dir, box))
+
+
+def estimate_zone_pickups(
+    spark: SparkSession, data_dir: str, max_kmh: float = ROAD_KMH
+) -> DataFrame:
+    """Estimate each zone's hourly pickups and drop-offs from free taxis that vanish or appear."""
+    snapshots = read_table(spark, data_dir, "taxi_snapshots")
+    return zone_turnover(snapshots, read_table(spark, data_dir, "taxi_zones"), max_kmh)
