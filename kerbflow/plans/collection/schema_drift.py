@@ -1,15 +1,18 @@
 """The schema that the raw documents really have, to compare with the declared one.
 
 Spark's own inference merges everything into one type and can't say in how many files a member
-occurs. So each task walks its documents in Python, and passes on only counts per path.
+occurs. So the JVM reduces each file to an outline without values or repeats, in which a list of
+coordinates is just ``[[0.5]]``. Python walks the distinct outlines and passes on counts per path.
 """
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.workers import ship_with_tasks
@@ -22,6 +25,14 @@ ship_with_tasks(__name__)
 _INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8
 _KINDS = {type(None): 0, int: _INTEGER, float: _FRACTION, bool: _BOOLEAN, str: _TEXT}
 
+_CONTENT = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING = f'"{_CONTENT}"'
+_SPACE, _PUNCTUATION, _END = r"[ \t\r\n]", r"[\[\]{},:]", r"(?=[,\]}])"
+_WHOLE = "-?(?:0|[1-9][0-9]*+)"
+_NUMBER = rf"{_WHOLE}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SCALAR = r'0\.5|0|""|true|false|null'
+_FLAT_VALUE = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING})*+[\]}}]'
+
 
 def profile_paths(files: DataFrame) -> DataFrame:
     """One row per feed and path of a scalar, such as ``items[].readings[].value``.
@@ -29,7 +40,7 @@ def profile_paths(files: DataFrame) -> DataFrame:
     ``files`` counts the JSON objects that have it, and ``inferred_type`` is the narrowest of
     ``bigint``, ``double``, ``boolean`` and ``string`` that holds all its values.
     """
-    counts = files.select("feed", "file_text").mapInArrow(
+    counts = files.select("feed", outline(F.col("file_text")).alias("outline")).mapInArrow(
         _count_paths, "feed string, path string, kinds long, files long"
     )
     kinds = F.bit_or("kinds")
@@ -44,18 +55,26 @@ def profile_paths(files: DataFrame) -> DataFrame:
     )
 
 
+def outline(text: Column) -> Column:
+    """JSON with the same paths and kinds of value, which is well formed exactly if the text is."""
+    padding = f"(?<={_PUNCTUATION}){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?={_PUNCTUATION})"
+    text = F.regexp_replace(text, f'({_STRING})(?={_SPACE}*+:)|("){_CONTENT}(")|{padding}', "$1$2$3")
+    # Each of these steps passes over names, so that it can't take a part of one for a value.
+    for other, number, example in ((_WHOLE, _NUMBER, "0.5"), (r"0\.5", _WHOLE, "0")):
+        passed = rf'\G((?:[^"0-9-]++|{_STRING}|{other}{_END})*+)'
+        text = F.regexp_replace(text, f"{passed}{number}{_END}", rf"$1\{example}")
+    for value in (_SCALAR, _FLAT_VALUE):
+        text = F.regexp_replace(text, rf"(?<=[\[,])({value})(?:,\1(?=[,\]]))++|({_STRING})", "$1$2")
+    return text
+
+
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Objects become tuples of pairs, which keeps repeated names and tells them from arrays.
-    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=_refuse_constant)
     for batch in batches:
         counts: Counter[tuple[str, str, int]] = Counter()
-        for feed, text in zip(batch["feed"].to_pylist(), batch["file_text"].to_pylist()):
-            try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, tuple):
-                counts.update((feed, *found) for found in _kinds_by_path(document).items())
+        outlines = Counter(zip(batch["feed"].to_pylist(), batch["outline"].to_pylist()))
+        for (feed, text), files in outlines.items():
+            if isinstance(document := _parsed(text), tuple):
+                counts.update({(feed, *found): files for found in _kinds_by_path(document).items()})
         if counts:
             yield pa.RecordBatch.from_pylist(
                 [
@@ -65,6 +84,23 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _parsed(text: str) -> object:
+    """The JSON value, or None. Objects are tuples of pairs, which keeps repeated names."""
+    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=_refuse_constant)
+    limit = sys.getrecursionlimit()
+    try:
+        with suppress(RecursionError):
+            return decoder.decode(text)
+        # Unlike the compiled scanner, the one written in Python goes as deep as it is allowed to.
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        sys.setrecursionlimit(limit + 2 * len(text))
+        return decoder.decode(text)
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _kinds_by_path(document: tuple) -> dict[str, int]:
     found: dict[str, int] = {}
     pending = list(document)
