@@ -9,9 +9,16 @@ from kerbflow.functions.flights import arrival_time
 from kerbflow.functions.times import day_label, from_seconds, month_label, to_seconds, wall_clock
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
-from kerbflow.sources.flights import FLIGHT_KEY, RECORD_ORDER, flight_records, has_identity
-from kerbflow.sources.tables import read_table
-
+from kerbflow.sources.flights import (
+    ARRIVAL_FIELDS,
+    FLIGHT_KEY,
+    RECORD_ORDER,
+    flight_records,
+    has_identity,
+    read_flight_batches,
+)
+
+_FIELDS = (*FLIGHT_KEY, *ARRIVAL_FIELDS, "status", "plane_type")
 _SCHEMA = """
     carrier_code string, flight_number string, departure_airport string, published_arrival string,
     status string, arrival_time string, plane_type string,
@@ -36,7 +43,7 @@ class FlightRegister:
 
     def merge(self, batches: DataFrame) -> None:
         """Insert the batches' new flights and update the known ones."""
-        records = flight_records(batches).withColumn("arrival_time", arrival_time())
+        records = flight_records(batches, _FIELDS).withColumn("arrival_time", arrival_time())
         records = records.select(*self._flights.schema.names)
         self._quarantine.upsert(records.where(~has_identity()), ["batch_id", "record_no"])
         self._flights.upsert(records.where(has_identity()), FLIGHT_KEY, RECORD_ORDER)
@@ -68,6 +75,6 @@ def flight_status_upsert(
     Keeps ``flights`` and ``quarantined_records``.
     """
     register = FlightRegister(OutputFolder.of(spark, output_dir))
-    for load in split_into_loads(read_table(spark, data_dir, "flight_batches"), loads):
+    for load in split_into_loads(read_flight_batches(spark, data_dir, *_FIELDS), loads):
         register.merge(load)
     return register.flights()

@@ -1,8 +1,9 @@
 WITH aircraft AS (
   FROM {{flight_records}}
-  WHERE departure_airport || published_arrival || plane_type IS NOT NULL
+  WHERE date_hour IS NOT NULL
   QUALIFY row_number() OVER (
-    PARTITION BY departure_airport, published_arrival, plane_type
+    PARTITION BY departure_airport, coalesce(published_arrival, arrival_time), plane_type,
+      if(departure_airport || published_arrival IS NULL, [carrier_code, flight_number], NULL)
     ORDER BY fetched_at DESC, batch_id DESC, record_no DESC) = 1
 ), demand AS (
   SELECT date_hour, count(*) AS records, sum(seats)::BIGINT AS passengers

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.flights import aircraft_type, has_landed
+from kerbflow.functions.flights import actual_arrival, aircraft_type, has_landed
 from kerbflow.functions.geo import count_inside
 from kerbflow.functions.pricing import fractional_surcharge, surcharge
 from kerbflow.operators.latest import latest_per_key
@@ -45,10 +45,21 @@ def price_landed_flights(feeds: Feeds) -> DataFrame:
 
 
 def price_each_aircraft_once(feeds: Feeds) -> DataFrame:
-    """The standard price beside one from each aircraft's latest record, under any flight code."""
-    records = timed_records(feeds.flight_batches, *AIRCRAFT_KEY)
-    listings = records.select(*AIRCRAFT_KEY, *RECORD_ORDER, "date_hour").dropna()
-    aircraft = latest_per_key(listings, AIRCRAFT_KEY, RECORD_ORDER)
+    """The standard price beside one from each aircraft's latest record, under any flight code.
+
+    A record without its origin or published time can't be matched with other carriers' listings.
+    Its aircraft is known by its own flight code and, failing a published time, its actual arrival.
+    """
+    code = ("carrier_code", "flight_number")
+    unmatchable = F.concat("departure_airport", "published_arrival").isNull()
+    listings = timed_records(feeds.flight_batches, *AIRCRAFT_KEY, *code).withColumns(
+        {
+            "own_code": F.when(unmatchable, F.struct(*code)),
+            "published_arrival": F.coalesce("published_arrival", actual_arrival()),
+        }
+    )
+    key = (*AIRCRAFT_KEY, "own_code")
+    aircraft = latest_per_key(listings.select(*key, *RECORD_ORDER, "date_hour"), key, RECORD_ORDER)
     return _beside_standard_price(feeds, aircraft, "aircraft")
 
 

@@ -1,6 +1,7 @@
 """Steps on flight records."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.functions.flights import (
     aircraft_type,
@@ -12,19 +13,27 @@ from kerbflow.functions.flights import (
 )
 from kerbflow.functions.times import hour_key, truncate_to_minute
 from kerbflow.sources.capacity import with_seats
-from kerbflow.sources.flights import ARRIVAL_FIELDS, FLIGHT_KEY, field_arrays, flight_records
+from kerbflow.sources.flights import (
+    ARRIVAL_FIELDS,
+    FLIGHT_KEY,
+    field_arrays,
+    flight_records,
+    read_flight_batches,
+)
 from kerbflow.sources.tables import read_table
 
 _RECORD = ("batch_id", "record_no")
+_DEPARTURE_FIELDS = ("estimated_departure", "departure_date", "published_departure")
 _PRICED_FIELDS = ("carrier_code", "flight_number", "plane_type", *ARRIVAL_FIELDS)
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flight_records(read_table(spark, data_dir, "flight_batches"))
+def _records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    batches = read_flight_batches(spark, data_dir, *fields)
+    return flight_records(batches, fields).select(*_RECORD, *fields)
 
 
 def _per_record(spark: SparkSession, data_dir: str, *inputs: str, **results: Column) -> DataFrame:
-    return _records(spark, data_dir).withColumns(results).select(*_RECORD, *inputs, *results)
+    return _records(spark, data_dir, *inputs).withColumns(results)
 
 
 def batch_field_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +49,13 @@ def records_without_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that report a landing."""
-    return _records(spark, data_dir).where(has_landed()).select(*_RECORD, *FLIGHT_KEY)
+    return _records(spark, data_dir, *FLIGHT_KEY, "status").where(has_landed()).drop("status")
 
 
 def record_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the seats that the seat list gives each record."""
-    records = with_seats(_records(spark, data_dir), read_table(spark, data_dir, "plane_types"))
+    plane_types = read_table(spark, data_dir, "plane_types")
+    records = with_seats(_records(spark, data_dir, "plane_type"), plane_types)
     return records.select(*_RECORD, "plane_type", "seats", "type_name")
 
 
@@ -56,19 +66,22 @@ def arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hour in which each record's passengers are counted."""
-    return _per_record(spark, data_dir, "plane_type", date_hour=hour_key(arrival_time()))
+    records = _records(spark, data_dir, "plane_type", *ARRIVAL_FIELDS)
+    return records.withColumn("date_hour", hour_key(arrival_time())).drop(*ARRIVAL_FIELDS)
 
 
 def departure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of its three departure times is used for each record."""
-    candidates = ("estimated_departure", "departure_date", "published_departure")
-    return _per_record(spark, data_dir, *candidates, departure_time=departure_time())
+    return _per_record(spark, data_dir, *_DEPARTURE_FIELDS, departure_time=departure_time())
 
 
 def times_to_the_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each record's departure and arrival without their seconds."""
-    departure, arrival = truncate_to_minute(departure_time()), truncate_to_minute(arrival_time())
-    return _per_record(spark, data_dir, departure_minute=departure, arrival_minute=arrival)
+    return _records(spark, data_dir, *_DEPARTURE_FIELDS, *ARRIVAL_FIELDS).select(
+        *_RECORD,
+        truncate_to_minute(departure_time()).alias("departure_minute"),
+        truncate_to_minute(arrival_time()).alias("arrival_minute"),
+    )
 
 
 def flight_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +91,11 @@ def flight_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each record's terminal, or empty text."""
-    return _per_record(spark, data_dir, arrival_terminal=arrival_terminal())
+    records = _records(spark, data_dir, "terminal")
+    return records.select(*_RECORD, arrival_terminal().alias("arrival_terminal"))
 
 
 def aircraft_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which of its two aircraft types is taken to have flown for each record."""
-    return _per_record(spark, data_dir, "plane_type", "actual_type", flown_type=aircraft_type())
+    """Show which of its two aircraft types is taken to have flown for each record, or empty text."""
+    flown = F.coalesce(aircraft_type(), F.lit(""))
+    return _per_record(spark, data_dir, "plane_type", "actual_type", flown_type=flown)
