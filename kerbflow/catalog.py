@@ -14,10 +14,14 @@ _JOB_PACKAGES = ("kerbflow.plans", "kerbflow.streaming", "kerbflow.models")
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job packages that take ``spark`` first and return a DataFrame."""
+    """The jobs of all the job packages."""
+    return {name: job for module in _job_modules() for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that take ``spark`` first and return a DataFrame."""
     return {
         name: function
-        for module in _job_modules()
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(function)
     }

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from kerbflow.catalog import Job, jobs, purpose
 from kerbflow.places import Box
@@ -11,11 +11,11 @@ from kerbflow.sinks.output import OutputFolder
 from kerbflow.streaming.runtime import Pace
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for all in the catalog."""
     parser = argparse.ArgumentParser(prog="kerbflow", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in _parameters(job):
@@ -25,9 +25,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and print its first rows."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     job, spark = arguments.job, build_session()
     result = job(spark, **{p.name: _value(p, arguments) for p in _parameters(job)})
     if arguments.save_in:
@@ -62,12 +62,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _add_pace_options(command: argparse.ArgumentParser, pace: Pace) -> None:
     command.add_argument("--batches", type=int, default=pace.batches, help="batches per table")
+    command.add_argument("--max-bytes", type=int, default=pace.max_bytes, help="bytes per batch")
     command.add_argument("--max-files", type=int, default=pace.max_files, help="files per batch")
     command.add_argument("--every", help="keep running, such as every '1 minute'")
 
 
 def _value(parameter: inspect.Parameter, arguments: argparse.Namespace) -> object:
     if isinstance(parameter.default, Pace):
-        return Pace(arguments.batches, arguments.max_files, arguments.every)
+        return Pace(arguments.batches, arguments.max_files, arguments.every, arguments.max_bytes)
     value = getattr(arguments, parameter.name)
     return Box(*value) if isinstance(parameter.default, Box) else value

@@ -9,7 +9,7 @@ of the session's zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbflow.functions.arithmetic import div
+from kerbflow.functions.arithmetic import div, floor_div
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -62,6 +62,11 @@ def to_seconds(time: Column) -> Column:
     return (time - _epoch()).cast("long")
 
 
+def hour_number(time: Column) -> Column:
+    """A time as whole hours since 1970."""
+    return floor_div(to_seconds(time), HOUR)
+
+
 def from_seconds(seconds: Column) -> Column:
     """The inverse of ``to_seconds``."""
     return plus_seconds(_epoch(), seconds)

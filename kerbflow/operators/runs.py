@@ -7,28 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.blocks import with_range_blocks
 
-MAX_GATHERED_ROWS = 10_000
 
-
-def run_starts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    max_gathered: int = MAX_GATHERED_ROWS,
-) -> DataFrame:
+def run_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """One row per key, with the array ``starts``: the order columns and value that begin each run.
 
-    Repeated rows change nothing. Short series are simply gathered. If any key is counted to have
-    over ``max_gathered`` rows, the runs are collapsed first, so that only the result is gathered.
+    Repeated rows change nothing. The runs are collapsed first, so only the result is gathered.
     """
-    if not rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > max_gathered).isEmpty():
-        rows = collapse_runs(rows.distinct(), keys, order, value).select(*keys, "first.*", value)
-    series = F.sort_array(F.collect_list(F.struct(*order, value))).alias("series")
-    starts = F.filter(
-        "series", lambda row, at: (at == 0) | ~row[value].eqNullSafe(F.get("series", at - 1)[value])
-    )
-    return rows.groupBy(*keys).agg(series).select(*keys, starts.alias("starts"))
+    firsts = collapse_runs(rows.distinct(), keys, order, value).select(*keys, "first.*", value)
+    starts = F.sort_array(F.collect_list(F.struct(*order, value)))
+    return firsts.groupBy(*keys).agg(starts.alias("starts"))
 
 
 def collapse_runs(

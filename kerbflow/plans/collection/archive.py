@@ -1,6 +1,6 @@
 """The collector's store: every accepted answer of a source, unchanged, by feed and slot."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,7 +8,7 @@ from kerbflow.functions.slots import file_stem
 from kerbflow.functions.strict_json import is_json
 from kerbflow.functions.text import is_blank, sha256
 from kerbflow.operators.latest import latest_per_key
-from kerbflow.operators.reuse import cached
+from kerbflow.operators.reuse import checkpointed
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.files import JSON_SUFFIX
 from kerbflow.sources.schemas import FEEDS
@@ -17,6 +17,8 @@ from kerbflow.sources.tables import read_table
 HTTP_OK = 200
 
 _ARCHIVE = "archive"
+_FOLDERS = ("feed", "slot_date")
+_TASK_BYTES = 512 << 20
 _ARCHIVE_SCHEMA = """
     run_id bigint, file_name string, response_id bigint, slot_ts timestamp_ntz,
     received_at timestamp_ntz, body_text string, feed string, slot_date date"""
@@ -36,18 +38,37 @@ def with_rejection_reason(responses: DataFrame) -> DataFrame:
 
 
 def archive_responses(responses: DataFrame, output: OutputFolder) -> None:
-    """Save each file's last accepted answer under ``archive``, and refusals under ``rejected``."""
-    with cached(with_rejection_reason(responses)) as gated:
-        output.set_aside("rejected", gated.where(F.col("reason").isNotNull()))
-        file_name = F.concat(file_stem(F.col("feed"), F.col("slot_ts")), F.lit(JSON_SUFFIX))
-        accepted = gated.where(F.col("reason").isNull()).drop("reason", "http_status")
-        winners = latest_per_key(
-            accepted.withColumn("file_name", file_name),
-            keys=["run_id", "feed", "file_name"],
-            order=["received_at", "response_id"],
-        ).withColumn("slot_date", F.col("slot_ts").cast("date"))
-        folders = ["feed", "slot_date"]
-        output.write_table(_ARCHIVE, winners.hint("rebalance", *folders), folders)
+    """Save each file's last accepted answer under ``archive``, and refusals under ``rejected``.
+
+    Winners are chosen without their bodies. Their ids then travel beside the bodies, in the one
+    shuffle that gathers those by folder.
+    """
+    body, refused = F.col("body_text"), F.col("reason").isNotNull()
+    narrow = {"bytes": F.octet_length(body), "body_text": F.when(refused, body)}
+    gated = checkpointed(with_rejection_reason(responses).withColumns(narrow))
+    output.set_aside("rejected", gated.where(refused).drop("bytes"))
+
+    accepted = _filed(gated.where(~refused)).drop("reason", "body_text")
+    winners = latest_per_key(accepted, ["run_id", "feed", "file_name"], ["received_at", "response_id"])
+    marks = winners.select(*_FOLDERS, "response_id", F.lit(True).alias("is_mark"))
+    answers = _filed(responses.where(F.col("http_status") == HTTP_OK))
+    # The largest folder decides over how many tasks each is spread.
+    sizes = accepted.groupBy(*_FOLDERS).agg(F.sum("bytes").alias("bytes"))
+    lanes = sizes.select(F.ceil(F.max("bytes") / _TASK_BYTES)).scalar()
+    gathered = (
+        answers.unionByName(marks, allowMissingColumns=True)
+        .withColumn("lane", F.pmod(F.xxhash64("response_id"), lanes))
+        .repartition(*_FOLDERS, "lane")
+    )
+    has_won = F.bool_or("is_mark").over(Window.partitionBy(*_FOLDERS, "lane", "response_id"))
+    kept = gathered.withColumn("has_won", has_won).where("has_won AND is_mark IS NULL")
+    output.write_table(_ARCHIVE, kept.select(*answers.columns), _FOLDERS)
+
+
+def _filed(responses: DataFrame) -> DataFrame:
+    file_name = F.concat(file_stem(F.col("feed"), F.col("slot_ts")), F.lit(JSON_SUFFIX))
+    place = {"file_name": file_name, "slot_date": F.col("slot_ts").cast("date")}
+    return responses.withColumns(place).drop("http_status")
 
 
 def read_archive(output: OutputFolder) -> DataFrame:

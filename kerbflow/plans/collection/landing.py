@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.operators.reuse import cached
+from kerbflow.functions.times import UNDATED, month_label
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.capacity import clean_capacity, read_capacity_lines
-from kerbflow.sources.documents import (
-    OK,
-    bad_documents,
-    good_documents,
-    json_files,
-    classify_documents,
-)
+from kerbflow.sources.documents import OK, classify_documents, json_files
+from kerbflow.sources.files import JSON_SUFFIX, read_whole_files
 from kerbflow.sources.schemas import FEEDS
 from kerbflow.sources.tables import read_table
 
 QUARANTINE = "quarantine"
 
+_LANDED = "landed"
+
 # Where an element of each feed's array keeps the time that dates the document.
 _TIME_PATHS = {
     "taxi": "properties.timestamp",
@@ -29,23 +26,38 @@ _TIME_PATHS = {
 }
 
 
-def land_documents(raw: DataFrame, text_column: str, output: OutputFolder) -> None:
-    """Save each feed's documents under ``landed/<feed>``, and all other rows under ``quarantine``.
+def land_documents(
+    raw: DataFrame, text_column: str, output: OutputFolder, time_column: str = ""
+) -> None:
+    """Save documents under ``landed/table=<feed>``, and other rows under ``table=quarantine``.
 
-    Every text is parsed once. The columns besides ``feed`` and the text are carried along.
+    One pass without a shuffle parses and writes every text. The other columns are carried along,
+    and each table is divided by the month of ``time_column``, if there is one.
     """
-    carried = [name for name in raw.columns if name not in ("feed", text_column)]
-    with cached(classify_documents(raw, text_column)) as parsed:
-        output.set_aside(QUARANTINE, bad_documents(parsed))
-        for feed in FEEDS:
-            output.write_table(f"landed/{feed}", good_documents(parsed, feed, *carried))
+    folders = {
+        "table": F.when(F.col("verdict") == OK, F.col("feed")).otherwise(QUARANTINE),
+        "month": month_label(F.col(time_column)) if time_column else F.lit(UNDATED),
+    }
+    output.write_table(_LANDED, classify_documents(raw, text_column).withColumns(folders), [*folders])
 
 
 def read_landed(output: OutputFolder, feed: str, *carried: str) -> DataFrame:
     """A feed's landed array, after any carried columns, which are given as DDL."""
     shape = FEEDS[feed]
-    schema = ", ".join([*carried, f"{shape.column} {shape.array_type}"])
-    return output.read_table(f"landed/{feed}", StructType.fromDDL(schema))
+    return _read_part(output, feed, ", ".join([*carried, f"{shape.column} {shape.array_type}"]))
+
+
+def land_feed_folder(folder: str, feed: str, output: OutputFolder) -> DataFrame:
+    """Land the ``.json`` files of a mixed folder, and return those that are the feed's documents."""
+    files = read_whole_files(output.spark, {feed: folder}, JSON_SUFFIX)
+    land_documents(files, "file_text", output)
+    return read_landed(output, feed)
+
+
+def _read_part(output: OutputFolder, table: str, schema: str) -> DataFrame:
+    folder = f"{_LANDED}/table={table}"
+    written = [folder] if (output / folder).exists() else []
+    return output.read_folders(folder, written, StructType.fromDDL(schema))
 
 
 def _landed_files(output: OutputFolder, feed: str) -> DataFrame:
@@ -64,13 +76,12 @@ def parse_json_documents(
 ) -> DataFrame:
     """Land every valid ``.json`` file, quarantine the rest, and list each file's verdict.
 
-    Saves ``landed/<feed>`` and ``quarantine``.
+    Saves ``landed/table=<feed>`` and ``landed/table=quarantine``.
     """
     output = OutputFolder.of(spark, output_dir)
-    land_documents(json_files(read_table(spark, data_dir, "spool_files")), "file_text", output)
-    refused = output.read_table(
-        QUARANTINE, StructType.fromDDL("file_path string, feed string, verdict string")
-    )
+    files = json_files(read_table(spark, data_dir, "spool_files"))
+    land_documents(files, "file_text", output, "landed_at")
+    refused = _read_part(output, QUARANTINE, "file_path string, feed string, verdict string")
     landed = reduce(DataFrame.unionByName, [_landed_files(output, feed) for feed in FEEDS])
     return landed.unionByName(refused, allowMissingColumns=True)
 

@@ -3,7 +3,8 @@
 The documents are indented, so each starts with a line of just ``{`` and ends with one of just
 ``}``. Every file is cut at such lines into pieces. A piece that has both is a document already and
 is never shuffled. Which of the others belong together is worked out on a few flags per file, and
-only then is their text brought together, one document per group.
+only then is their text brought together, one document per group. No text is kept in between: each
+output reads the files again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import floor_div
 from kerbflow.functions.text import sha256
-from kerbflow.operators.reuse import cached, checkpointed
+from kerbflow.operators.reuse import checkpointed
 from kerbflow.operators.running import with_max_before
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.tables import read_table
@@ -28,19 +29,16 @@ def recover_documents(rolled: DataFrame, output: OutputFolder) -> DataFrame:
     """
     files = rolled.withColumn("lines", _lines(F.col("file_text"))).drop("file_text")
     whole = F.col("opens") & F.col("closes")
-    with cached(_pieces(files)) as pieces:
-        loose = checkpointed(
-            pieces.where(~whole).join(
-                _places_in_spanning_documents(pieces), ["agent_id", "roll_no", "first_line"], "left"
-            )
-        )
-        output.set_aside("fragments", _fragment_lines(loose.where(F.isnull("first_roll"))))
-        documents = _as_documents(pieces.where(whole)).unionByName(
-            _join_pieces(loose.where(F.isnotnull("first_roll")))
-        )
-        output.write_lines("documents", documents.select("feed", "text"), ["feed"])
-        index = documents.withColumn("document_sha256", sha256(F.col("text"))).drop("text")
-        return output.stored("document_index", index)
+    pieces = _pieces(files)
+    places = checkpointed(_places_in_spanning_documents(pieces))
+    loose = pieces.where(~whole).join(places, ["agent_id", "roll_no", "first_line"], "left")
+    output.set_aside("fragments", _fragment_lines(loose.where(F.isnull("first_roll"))))
+    documents = _as_documents(pieces.where(whole)).unionByName(
+        _join_pieces(loose.where(F.isnotnull("first_roll")))
+    )
+    output.write_lines("documents", documents.select("feed", "text"), ["feed"])
+    index = documents.withColumn("document_sha256", sha256(F.col("text"))).drop("text")
+    return output.stored("document_index", index)
 
 
 def _lines(text: Column) -> Column:

@@ -31,14 +31,18 @@ _PUBLISHED_SCHEMA = """
 
 
 def codes_by_hour(batches: DataFrame) -> DataFrame:
-    """Each hour's sorted ``flight_codes`` as one text, with a code for every record.
+    """Each hour's sorted ``flight_codes`` as one text, with a code for every record."""
+    return joined_codes(_hourly_codes(batches).groupBy("date_hour", "code").count())
+
+
+def joined_codes(counts: DataFrame) -> DataFrame:
+    """Each hour's ``flight_codes``, from rows of ``date_hour``, ``code`` and ``count``.
 
     Repeats travel as counts and are written out only in the finished text.
     """
     counted = F.sort_array(F.collect_list(F.struct("code", F.col("count").cast("int").alias("n"))))
     codes = F.flatten(F.transform(counted, lambda entry: F.array_repeat(entry["code"], entry["n"])))
     text = non_empty(F.array_join(codes, CODE_SEPARATOR))
-    counts = _hourly_codes(batches).groupBy("date_hour", "code").count()
     return counts.groupBy("date_hour").agg(text.alias("flight_codes"))
 
 
@@ -64,10 +68,10 @@ def _hourly_codes(batches: DataFrame) -> DataFrame:
     return records.select("date_hour", flight_code().alias("code")).dropna()
 
 
-def publish(prices: DataFrame, batches: DataFrame, output: OutputFolder) -> None:
+def publish(prices: DataFrame, codes: DataFrame, output: OutputFolder) -> None:
     """Replace the CSV under ``published``. Its files, in name order, list the hours in order."""
     start = hour_start(F.col("date_hour"))
-    lines = prices.join(codes_by_hour(batches), "date_hour", "left").select(
+    lines = prices.join(codes, "date_hour", "left").select(
         "date_hour",
         start.cast("date").cast("string").alias("day"),
         F.hour(start).alias("hour_of_day"),
@@ -125,7 +129,7 @@ def publish_result_csv(
     Saves ``published``.
     """
     feeds, output = Feeds.read(spark, data_dir), OutputFolder.of(spark, output_dir)
-    publish(price_hours(feeds), feeds.flight_batches, output)
+    publish(price_hours(feeds), codes_by_hour(feeds.flight_batches), output)
     return read_published(output).drop("day", "hour_of_day")
 
 

@@ -12,9 +12,9 @@ from kerbflow.functions.flights import (
     has_landed,
 )
 from kerbflow.functions.times import truncate_to_minute
+from kerbflow.plans.collection.landing import land_feed_folder
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.capacity import with_seats
-from kerbflow.sources.documents import read_feed_folder
 from kerbflow.sources.flights import ARRIVAL_FIELDS, flight_records, with_arrival_hour
 from kerbflow.sources.tables import read_table
 
@@ -66,10 +66,10 @@ def landed_flights_from_folder(
 ) -> DataFrame:
     """Consolidate the landed flights of a mixed folder's ``.json`` files into one flat CSV.
 
-    Saves ``landed_flights``.
+    Saves ``landed_flights``, and under ``landed`` the parsed documents and the broken files.
     """
-    documents = read_feed_folder(spark, flights_dir, "flights")
-    return save_landed_extract(documents, OutputFolder.of(spark, output_dir))
+    output = OutputFolder.of(spark, output_dir)
+    return save_landed_extract(land_feed_folder(flights_dir, "flights", output), output)
 
 
 def explode_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

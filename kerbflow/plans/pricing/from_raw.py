@@ -1,64 +1,23 @@
 """The main job from unparsed input: the collectors' files, or the responses that they captured."""
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbflow.operators.reuse import cached
 from kerbflow.plans.collection.archive import archive_responses, read_archive
-from kerbflow.plans.collection.landing import QUARANTINE, land_documents, read_landed
+from kerbflow.plans.collection.landing import land_documents, read_landed
+from kerbflow.plans.pricing.file_tallies import price_tallies, tally_files
 from kerbflow.plans.pricing.surcharge import price_hours, save_prices, saved_prices
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.capacity import clean_capacity, read_capacity_lines
-from kerbflow.sources.documents import bad_documents, good_documents, json_files, classify_documents
-from kerbflow.sources.files import JSON_SUFFIX, read_empty_files, read_whole_files
-from kerbflow.sources.tables import Feeds, read_table
+from kerbflow.sources.files import JSON_SUFFIX, read_whole_files
+from kerbflow.sources.tables import Feeds, read_table, table_version
 
 
 def price_files(files: DataFrame, capacity_lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Price the ``.json`` files and quarantine those that aren't documents, parsing each once."""
-    named = json_files(files).select("file_path", "feed", "file_text")
-    with cached(classify_documents(named, "file_text")) as parsed:
-        output.set_aside(QUARANTINE, bad_documents(parsed))
-        feeds = _feeds(lambda feed: good_documents(parsed, feed), clean_capacity(capacity_lines))
-        save_prices(price_hours(feeds), output)
-    return saved_prices(output)
-
-
-def price_responses(
-    responses: DataFrame, plane_types: DataFrame, output: OutputFolder
-) -> DataFrame:
-    """Archive, land and price responses, skipping the stages that ``output`` has finished.
-
-    A stage reads only what the one before has stored, replaces its own outputs, and is marked under
-    ``finished`` when they are whole. New input needs a new output folder.
-    """
-
-    def archive() -> None:
-        archive_responses(responses, output)
-
-    def land() -> None:
-        kept = read_archive(output).select("response_id", "run_id", "feed", "slot_ts", "body_text")
-        land_documents(kept, "body_text", output)
-
-    def price() -> None:
-        feeds = _feeds(lambda feed: read_landed(output, feed), plane_types)
-        save_prices(price_hours(feeds), output)
-
-    for stage in (archive, land, price):
-        finished = output / f"finished/{stage.__name__}"
-        if not finished.exists():
-            stage()
-            finished.touch()
+    save_prices(price_tallies(tally_files(files, output), clean_capacity(capacity_lines)), output)
     return saved_prices(output)
 
 
-def _feeds(documents_of: Callable[[str], DataFrame], plane_types: DataFrame) -> Feeds:
-    return Feeds(documents_of("taxi"), documents_of("flights"), documents_of("rain"), plane_types)
-
-
 def surcharge_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,13 +45,8 @@ def surcharge_from_folders(
     Saves ``surcharge`` and ``quarantine``.
     """
     folders = {"taxi": taxi_dir, "flights": flights_dir, "rain": rain_dir}
-    files = [
-        read(spark, folder, JSON_SUFFIX).withColumn("feed", F.lit(feed))
-        for feed, folder in folders.items()
-        for read in (read_whole_files, read_empty_files)
-    ]
     return price_files(
-        reduce(DataFrame.unionByName, files),
+        read_whole_files(spark, folders, JSON_SUFFIX),
         read_capacity_lines(spark, capacity_file),
         OutputFolder.of(spark, output_dir),
     )
@@ -103,11 +57,29 @@ def responses_to_surcharge(
 ) -> DataFrame:
     """Run the whole chain from captured responses to the saved surcharge; it can be restarted.
 
-    Saves ``archive`` and ``rejected``, then ``landed/<feed>`` and ``quarantine``, then
-    ``surcharge``.
+    Saves ``archive`` and ``rejected``, then ``landed``, then ``surcharge``. A stage reads only what
+    the one before has stored, and notes under ``finished`` which input its whole output is from. It
+    is skipped while that input is unchanged, and otherwise replaces its output.
     """
-    return price_responses(
-        read_table(spark, data_dir, "feed_responses"),
-        read_table(spark, data_dir, "plane_types"),
-        OutputFolder.of(spark, output_dir),
-    )
+    output = OutputFolder.of(spark, output_dir)
+
+    def archive() -> None:
+        archive_responses(read_table(spark, data_dir, "feed_responses"), output)
+
+    def land() -> None:
+        kept = read_archive(output).select("response_id", "run_id", "feed", "slot_ts", "body_text")
+        land_documents(kept, "body_text", output, "slot_ts")
+
+    def price() -> None:
+        landed = (read_landed(output, feed) for feed in ("taxi", "flights", "rain"))
+        save_prices(price_hours(Feeds(*landed, read_table(spark, data_dir, "plane_types"))), output)
+
+    responses = table_version(spark, data_dir, "feed_responses")
+    with_seats = f"{responses} {table_version(spark, data_dir, 'plane_types')}"
+    for stage, inputs in ((archive, responses), (land, responses), (price, with_seats)):
+        finished = output / f"finished/{stage.__name__}"
+        if finished.read_note() != inputs:
+            finished.write_note("")
+            stage()
+            finished.write_note(inputs)
+    return saved_prices(output)

@@ -1,11 +1,12 @@
 """Changing prices after the fact: for documents that come late, and for a corrected seat list."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.pricing import surcharge
 from kerbflow.functions.times import HOUR, plus_seconds
-from kerbflow.operators.reuse import checkpointed
 from kerbflow.plans.pricing.measures import demand_by_hour
 from kerbflow.plans.pricing.surcharge import (
     FIGURES,
@@ -41,13 +42,14 @@ class PriceBook:
         self._prices = MergedTable(output, "hourly_prices", schema, month_of_hour())
 
     def merge(self, load: str, documents: Feeds) -> None:
-        """Reprice the hours that the documents touch. Merging a load again changes nothing.
+        """Make the documents the whole content of a load, and update the prices that this changes.
 
-        Load names must sort in the order in which the loads are merged.
+        Merging the same again changes nothing. Merging other documents under a used name takes the
+        earlier ones out. Load names must sort in the order in which the loads are first merged.
         """
         months = self._tallies.record(load, tally_hours(documents))
-        repriced = _reprice_touched_hours(self._tallies.read(months), load)
-        self._prices.upsert(checkpointed(repriced), ["date_hour"])
+        repriced = _price_last_loads(self._tallies.read(months))
+        self._prices.revise(uuid.uuid4().hex, lambda month: month in months, lambda _: repriced)
 
     def changes_by(self, load: str) -> DataFrame:
         """Every price, with the ``change`` that the latest load made and the price before it."""
@@ -60,17 +62,15 @@ class PriceBook:
         )
 
 
-def _reprice_touched_hours(tallies: DataFrame, load: str) -> DataFrame:
-    """Price each hour of a load with and without the latest of all the loads that touched it."""
-    hour = Window.partitionBy("date_hour")
-    so_far = hour.orderBy("load")
+def _price_last_loads(tallies: DataFrame) -> DataFrame:
+    """Price each hour with and without the latest of the loads that touched it."""
+    so_far = Window.partitionBy("date_hour").orderBy("load")
     totals = tallies.withColumns({name: F.sum(name).over(so_far) for name in TALLIES})
     figures, before = F.when(is_supplied(), F.struct(*FIGURES)), F.col("before")
     steps = with_surcharge(totals).withColumns(
         {
             "before": F.lag(figures).over(so_far),
             "is_latest": F.lead("load").over(so_far).isNull(),
-            "is_touched": F.bool_or(F.col("load") == load).over(hour),
         }
     )
     change = (
@@ -78,7 +78,7 @@ def _reprice_touched_hours(tallies: DataFrame, load: str) -> DataFrame:
         .when(before != figures, "updated")
         .otherwise("unchanged")
     )
-    return steps.where(F.col("is_latest") & F.col("is_touched") & is_supplied()).select(
+    return steps.where(F.col("is_latest") & is_supplied()).select(
         *PRICE_COLUMNS,
         change.alias("change"),
         before["surcharge"].alias("previous_surcharge"),

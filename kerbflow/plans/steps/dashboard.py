@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.display import (
-    available_taxis,
-    flight_code_preview,
-    flight_count,
-    row_to_text,
-    split_codes,
-    weather_split,
-)
-from kerbflow.plans.dashboard.result import codes_by_hour, publish, read_published
+from kerbflow.functions.display import available_taxis, row_to_text, weather_split
+from kerbflow.plans.dashboard.result import codes_by_hour, previews_by_hour, publish, read_published
 from kerbflow.plans.pricing.measures import hourly_wet_stations, supply_by_hour
 from kerbflow.plans.pricing.surcharge import PRICE_COLUMNS, price_hours
 from kerbflow.sinks.output import OutputFolder
@@ -24,15 +17,13 @@ def hourly_flight_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each hour's flights from the published codes, as a reader of the CSV would."""
-    count = flight_count(F.col("flight_codes")).alias("flight_count")
-    return hourly_flight_codes(spark, data_dir).select("date_hour", count)
+    """Count each hour's flight codes."""
+    return previews_by_hour(read_table(spark, data_dir, "flight_batches")).drop("flight_preview")
 
 
 def hourly_flight_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten each hour's published codes to what fits on the dashboard."""
-    preview = flight_code_preview(split_codes(F.col("flight_codes"))).alias("flight_preview")
-    return hourly_flight_codes(spark, data_dir).select("date_hour", preview)
+    """Shorten each hour's flight codes to what fits on the dashboard."""
+    return previews_by_hour(read_table(spark, data_dir, "flight_batches")).drop("flight_count")
 
 
 def hourly_available_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +52,5 @@ def published_fields(
     Saves ``published``.
     """
     feeds, output = Feeds.read(spark, data_dir), OutputFolder.of(spark, output_dir)
-    publish(price_hours(feeds), feeds.flight_batches, output)
+    publish(price_hours(feeds), codes_by_hour(feeds.flight_batches), output)
     return read_published(output)

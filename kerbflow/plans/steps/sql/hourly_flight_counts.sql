@@ -1,2 +1 @@
-SELECT date_hour, coalesce(len(string_split(flight_codes, '|')), 0) AS flight_count
-FROM {{hourly_flight_codes}}
+SELECT date_hour, flight_count FROM {{hourly_code_lists}}

@@ -1,7 +1 @@
-SELECT date_hour,
-  if(len(codes) > 4, array_to_string(codes[:3], ',') || ', ....', array_to_string(codes, ','))
-    AS flight_preview
-FROM (
-  SELECT date_hour, string_split(coalesce(flight_codes, ''), '|') AS codes
-  FROM {{hourly_flight_codes}}
-)
+SELECT date_hour, flight_preview FROM {{hourly_code_lists}}

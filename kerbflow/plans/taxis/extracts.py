@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import Position
 from kerbflow.places import AIRPORT, Box
+from kerbflow.plans.collection.landing import land_feed_folder
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sources.documents import read_feed_folder
 from kerbflow.sources.schemas import TAXI_PROPERTIES
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.taxis import first_feature, taxi_points
@@ -66,10 +66,10 @@ def taxi_count_series_from_folder(
 ) -> DataFrame:
     """Extract the timestamp and reported count of a folder's taxi documents to CSV.
 
-    Saves ``taxi_counts``.
+    Saves ``taxi_counts``, and under ``landed`` the parsed documents and the broken files.
     """
-    documents = read_feed_folder(spark, taxi_dir, "taxi")
-    return save_count_series(documents, OutputFolder.of(spark, output_dir))
+    output = OutputFolder.of(spark, output_dir)
+    return save_count_series(land_feed_folder(taxi_dir, "taxi", output), output)
 
 
 def explode_taxi_points(

@@ -1,9 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate data."""
 
 import tempfile
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +14,6 @@ _DEFAULT_SETTINGS = {
     # Recording the call site of every Column slows the planning of each stream batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_CHANGING_SETTINGS = threading.RLock()
 
 
 def build_session(
@@ -39,24 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
     return context.getCheckpointDir()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, and then put the caller's back."""
-    with _CHANGING_SETTINGS:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which other jobs then never see."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -27,6 +27,18 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its storage's scheme, as Spark would resolve it."""
+        return self._storage.makeQualified(self._handle).toString()
+
+    def uri(self) -> str:
+        """The full path with its special characters escaped."""
+        return self._storage.makeQualified(self._handle).toUri().toASCIIString()
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._storage.getContentSummary(self._handle).getLength()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._storage.exists(self._handle)
@@ -49,6 +61,18 @@ class Location:
         """Create an empty file, and the folders above it, as a marker."""
         self._storage.createNewFile(self._handle)
 
+    def write_note(self, note: str) -> None:
+        """Make a short text the file's whole content."""
+        with closing(self._storage.create(self._handle, True)) as stream:
+            stream.write(note.encode())
+
+    def read_note(self) -> str:
+        """What ``write_note`` wrote, or empty text."""
+        if not self.exists():
+            return ""
+        with closing(self._storage.open(self._handle)) as stream:
+            return stream.readAllBytes().decode()
+
     @contextmanager
     def work_folder(self, prefix: str) -> Iterator["Location"]:
         """A new folder inside this one, removed when the block succeeds and kept if it fails."""

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.session import shared_folder
@@ -51,6 +52,14 @@ class OutputFolder(Location):
         """A saved table, with its columns in the schema's order."""
         return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*schema.names)
 
+    def read_folders(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Some partition folders of the table ``name``, or none. The others aren't even listed."""
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(schema).option("basePath", self.path_of(name))
+        return reader.parquet(*map(self.path_of, folders)).select(*schema.names)
+
     def stored(self, name: str, rows: DataFrame) -> DataFrame:
         """Save rows as Parquet and return them as read back."""
         self.write_table(name, rows)

@@ -43,13 +43,9 @@ class PartedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of all. Other parts aren't even listed."""
-        spark, root = self.output.spark, self.output.path_of(self.name)
-        paths = [f"{root}/part={p}" for p in self.stored_parts() if parts is None or p in parts]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return spark.range(0).select(*nulls)
-        reader = spark.read.schema(self.schema).option("basePath", root)
-        return reader.parquet(*paths).select(*self.schema.names)
+        wanted = (part for part in self.stored_parts() if parts is None or part in parts)
+        folders = [f"{self.name}/part={part}" for part in wanted]
+        return self.output.read_folders(self.name, folders, self.schema)
 
     def overwrite_parts(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions that they fall in."""
@@ -66,12 +62,17 @@ class Ledger(PartedTable):
         super().__init__(output, name, f"{schema}, load string", part)
 
     def record(self, load: str, rows: DataFrame) -> set[str]:
-        """Store a load's rows and return the parts that they touch."""
+        """Make the rows all that the load holds. Return the parts that it touches or once did."""
         if not re.fullmatch(r"[\w-]+", load):
             raise ValueError(f"{load!r} can't name a folder; use letters, digits, - and _")
-        self.overwrite_parts(rows.withColumn("load", F.lit(load)))
-        table = self.output / self.name
-        return {p for p in self.stored_parts() if (table / f"part={p}/load={load}").exists()}
+        folders = {part: f"{self.name}/part={part}/load={load}" for part in self.stored_parts()}
+        earlier = {part for part, folder in folders.items() if (self.output / folder).exists()}
+        with cached(rows):
+            parts = self.parts_of(rows)
+            self.overwrite_parts(rows.withColumn("load", F.lit(load)))
+        for part in earlier - parts:
+            self.output.write_table(folders[part], rows.limit(0))
+        return earlier | parts
 
 
 class MergedTable(PartedTable):
@@ -104,15 +105,27 @@ class MergedTable(PartedTable):
         load: str,
         is_affected: Callable[[str], bool],
         revision: Callable[[DataFrame], DataFrame],
+        scope: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Replace the rows of the affected parts by their revision, once per load name.
+        """Replace the affected parts' rows within ``scope`` by their revision, once per load name.
 
-        The revised rows must all fall in parts that count as affected.
+        Rows must be distinct. Only the parts in which one really changes are rewritten.
         """
         self._finish_interrupted_loads()
-        if not self._done_marker(load).exists():
-            affected = set(filter(is_affected, self.stored_parts()))
-            self._replace(load, revision(self.read(affected)), may_empty=affected)
+        if self._done_marker(load).exists():
+            return
+        old = scope(self.read(set(filter(is_affected, self.stored_parts()))))
+        with cached(self._net(_counted(revision(old), 1), _counted(old, -1))) as changes:
+            if changed := self.parts_of(changes):
+                rows = self._net(_counted(self.read(changed), 1), changes)
+                self._replace(load, rows, may_empty=changed)
+            else:
+                self._done_marker(load).touch()
+
+    def _net(self, rows: DataFrame, more: DataFrame) -> DataFrame:
+        """The rows whose ``times`` don't cancel out."""
+        both = rows.unionByName(more).groupBy(*self.schema.names)
+        return both.agg(F.sum("times").alias("times")).where("times != 0")
 
     def _replace(self, load: str, rows: DataFrame, may_empty: Collection[str] = ()) -> None:
         with self._staging().work_folder(f"{load}@") as staged:
@@ -144,3 +157,7 @@ class MergedTable(PartedTable):
 
     def _done_marker(self, load: str) -> Location:
         return self.output / f"loads/{self.name}/done/{load}"
+
+
+def _counted(rows: DataFrame, times: int) -> DataFrame:
+    return rows.withColumn("times", F.lit(times))

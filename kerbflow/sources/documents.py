@@ -3,12 +3,12 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.strict_json import is_json, parse_member
 from kerbflow.functions.text import is_blank
-from kerbflow.sources.files import JSON_SUFFIX, read_whole_files
+from kerbflow.sources.files import JSON_SUFFIX
 from kerbflow.sources.schemas import FEEDS
 
 OK = "ok"
@@ -21,12 +21,6 @@ def parse_feed(text: Column, feed: str) -> Column:
     return parse_member(text, FEEDS[feed].member, FEEDS[feed].array_type)
 
 
-def read_feed_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The ``.json`` files of a mixed folder as a feed. A broken file has a null array."""
-    files = read_whole_files(spark, folder, JSON_SUFFIX)
-    return files.select("file_path", parse_feed(F.col("file_text"), feed).alias(FEEDS[feed].column))
-
-
 def json_files(files: DataFrame) -> DataFrame:
     """The rows of a file table whose name says that they are documents."""
     return files.where(F.col("file_path").endswith(JSON_SUFFIX))
@@ -37,7 +31,7 @@ def classify_documents(raw: DataFrame, text_column: str) -> DataFrame:
 
     The verdict is ``ok``, or the first of ``empty``, ``malformed`` and ``wrong_shape`` that
     applies. Each feed gets an array column, which is set for its ok rows. The text is kept only for
-    the other rows, so the result is small enough to cache before it is split.
+    the other rows.
     """
     text = F.col(text_column)
     parsed = raw.withColumns(
@@ -54,14 +48,3 @@ def classify_documents(raw: DataFrame, text_column: str) -> DataFrame:
         .otherwise("wrong_shape")
     )
     return parsed.withColumns({"verdict": verdict, text_column: F.when(~fits, text)})
-
-
-def good_documents(parsed: DataFrame, feed: str, *columns: str) -> DataFrame:
-    """One feed's ok rows, with the given columns and the feed's array."""
-    array = FEEDS[feed].column
-    return parsed.where(F.col(array).isNotNull()).select(*columns, array)
-
-
-def bad_documents(parsed: DataFrame) -> DataFrame:
-    """The rows to quarantine, with their verdict and text."""
-    return parsed.where(F.col("verdict") != OK).drop(*_ARRAY_COLUMNS)

@@ -1,42 +1,89 @@
-"""Folders of raw files, read as one row of ``file_path`` and ``file_text`` per file."""
+"""Folders of raw files, read as one row of ``file_path`` and ``file_text`` per file.
 
+Spark's own readers list a folder on one machine, and leave out empty files and names that start
+with ``_`` or a dot. Here the executors list and read every file, through Arrow's file systems:
+a shared mount, HDFS, S3, GCS or Azure.
+"""
+
+import re
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.operators.reuse import checkpointed
+from kerbflow.operators.workers import ship_with_tasks
+from kerbflow.sinks.filesystem import Location
+
+ship_with_tasks(__name__)
+
 JSON_SUFFIX = ".json"
-NO_AGE_LIMIT = "36500d"
+# `root` is the address of a feed's folder, and `place` the way from there to the file.
+LISTING = "feed string, root string, place string, file_path string, bytes bigint"
+
+_READ_AHEAD_BYTES = 8 << 20
+
+
+def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """A ``LISTING`` of every file under each feed's folder. One pass lists one level of folders."""
+    roots = {feed: Location(spark, folder) for feed, folder in folders.items()}
+    tops = [(feed, root.uri(), "", root.full_path(), None) for feed, root in roots.items()]
+    pending = spark.createDataFrame(tops, LISTING)
+    files = pending.limit(0)
+    while n_folders := pending.count():
+        tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+        entries = checkpointed(pending.repartition(tasks).mapInArrow(_list_entries, LISTING))
+        files, pending = files.union(entries.dropna()), entries.where(F.isnull("bytes"))
+    return files
 
 
-def read_whole_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """Every file under the folder whose name ends in ``suffix``; case matters."""
-    scan = spark.read.text(folder, **_whole_file_options(suffix))
-    return _as_files(scan)
+def read_listed(listing: DataFrame) -> DataFrame:
+    """``file_path``, ``feed`` and ``file_text`` of the files in a table or stream of listings."""
+    spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_path")
+    files = spread.mapInArrow(_read_files, "file_path string, feed string, file_text binary")
+    return files.withColumn("file_text", F.col("file_text").cast("string"))
 
 
-def read_empty_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The files of zero bytes, which Spark lists but leaves out of every scan."""
-    scan = spark.read.format("binaryFile").load(folder, **_whole_file_options(suffix))
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "uri string")
-    # The listing spells a location without a host as file:///x, and the scan as file:/x.
-    paths = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("file_path"))
-    scanned = scan.select("_metadata.file_path")
-    return paths.join(scanned, "file_path", "left_anti").withColumn("file_text", F.lit(""))
+def read_whole_files(
+    spark: SparkSession, folders: Mapping[str, str], suffix: str = ""
+) -> DataFrame:
+    """Every file under each feed's folder whose name ends in ``suffix``; case matters."""
+    return read_listed(list_files(spark, folders).where(F.col("file_path").endswith(suffix)))
 
 
-def stream_whole_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Each file that appears under the folder, once. Files must be moved in when complete."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", NO_AGE_LIMIT)
-    return _as_files(reader.text(folder, **_whole_file_options("")))
+def _with_storage(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, fs.FileSystem, str]]:
+    opened = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["root"] not in opened:
+                opened[row["root"]] = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", row["root"]))
+            storage, folder = opened[row["root"]]
+            yield row, storage, folder.rstrip("/") + row["place"]
 
 
-def _whole_file_options(suffix: str) -> dict[str, object]:
-    return {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder, storage, path in _with_storage(batches):
+        entries = storage.get_file_info(fs.FileSelector(path))
+        entries = [found for found in entries if found.is_file or found.type == fs.FileType.Directory]
+        if entries:
+            columns = {name: [folder[name]] * len(entries) for name in ("feed", "root")}
+            for name in ("place", "file_path"):
+                columns[name] = [f"{folder[name]}/{found.base_name}" for found in entries]
+            sizes = [found.size if found.is_file else None for found in entries]
+            yield pa.record_batch(columns | {"bytes": pa.array(sizes, pa.int64())})
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.col("_metadata.file_path").alias("file_path", metadata={}),
-        F.col("value").alias("file_text"),
-    )
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, held = [], 0
+    for listed, storage, path in _with_storage(batches):
+        with storage.open_input_stream(path, compression=None) as stream:
+            content = stream.read()
+        files.append({"file_path": listed["file_path"], "feed": listed["feed"], "file_text": content})
+        held += len(path) + len(content)
+        if held >= _READ_AHEAD_BYTES:
+            yield pa.RecordBatch.from_pylist(files)
+            files, held = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.sources.schemas import TABLES
 
@@ -20,6 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str, only: str = "") -
     return spark.read.schema(only or TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def table_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Text that changes when a table's files do. Their content isn't read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(reader.load(table_path(data_dir, table)).agg(stamp).first()[0])
+
+
 class Feeds(NamedTuple):
     """Everything that a price is computed from."""
 

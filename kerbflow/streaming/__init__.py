@@ -5,6 +5,6 @@ through them and return the stored result. Run again with the same output folder
 its saved progress and takes only new input.
 
 Documents can land days late and must still count, so no job sets a watermark. Spark's state store
-holds what is small per key: the totals of hours and windows, and a digest per taxi document. Whole
-histories live in tables divided by day, of which a batch reads only the days that it can affect.
+holds the totals of hours and windows. Whole histories live in journals, of which a batch reads only
+its own hours, and results in tables divided by day, of which it rewrites only those that it changes.
 """

@@ -6,55 +6,51 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.geo import count_inside
-from kerbflow.operators.repeats import first_per_key
+from kerbflow.functions.times import hour_number, wall_clock
+from kerbflow.operators.reuse import cached
 from kerbflow.places import AIRPORT
-from kerbflow.session import session_settings
+from kerbflow.sinks.journal import Journal
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.schemas import TABLES
 from kerbflow.sources.taxis import document_digest, first_feature, taxi_documents
-from kerbflow.streaming.runtime import (
-    Pace,
-    await_all,
-    start_appending,
-    state_partitions,
-    stream_table,
-)
+from kerbflow.streaming.runtime import Pace, await_all, start_appending, start_merging, stream_table
 
 _DOCUMENTS = "taxi_documents"
 
-# A repeat can come at any time, so one short key per document is remembered for good. RocksDB
-# keeps those off the heap, and saves only each batch's additions.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_deduplicating(
-    snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace(), partitions: int = 0
+    snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> list[StreamingQuery]:
-    """Append the first row of each document to ``taxi_documents``.
+    """Append one row of each new document to ``taxi_documents``.
 
     A document is a fleet's time text and whole list of coordinates. Rows that lack either go to
-    ``quarantined_snapshots``. The first start fixes the state's ``partitions``, by default one per
-    core; give a number if the cluster is going to grow.
+    ``quarantined_snapshots``. Copies within a batch are combined before its shuffle. A repeat has
+    its original's time, so the batch then meets only the stored digests of its own hours.
     """
     time = first_feature()["properties"]["timestamp"]
     coordinates = first_feature()["geometry"]["coordinates"]
     reason = F.when(time.isNull(), "no_timestamp").when(coordinates.isNull(), "no_coordinates")
-    digest = document_digest(F.col("fleet_id"), time, coordinates)
-    complete = snapshots.where(reason.isNull()).withColumn("digest", digest)
-    first_deliveries = first_per_key(complete, "digest").drop("digest")
+    seen = Journal(output, "taxi_digests", "digest binary, load string", F.col("hour"))
+    (output / f"{_DOCUMENTS}/_table").touch()
+
+    def merge(batch: DataFrame, load: str) -> None:
+        with cached(batch.dropDuplicates(["digest"])) as distinct:
+            hours = seen.append(distinct.withColumn("load", F.lit(load)))
+            earlier = seen.read(hours).where(F.col("load") != load)
+            new = distinct.join(earlier, "digest", "left_anti").select(*snapshots.columns)
+            output.write_table(f"{_DOCUMENTS}/load={load}", new)
+
+    complete = snapshots.where(reason.isNull()).withColumns(
+        {
+            "digest": document_digest(F.col("fleet_id"), time, coordinates),
+            "hour": hour_number(wall_clock(time)),
+        }
+    )
     set_aside = snapshots.withColumn("reason", reason).dropna(subset="reason")
-    spark = output.spark
-    partitions = partitions or spark.sparkContext.defaultParallelism
-    with session_settings(spark, _STATE_ON_DISK), state_partitions(spark, partitions):
-        return [
-            start_appending(first_deliveries, _DOCUMENTS, output, pace),
-            start_appending(set_aside, "quarantined_snapshots", output, pace),
-        ]
+    return [
+        start_merging(complete, _DOCUMENTS, output, pace, merge),
+        start_appending(set_aside, "quarantined_snapshots", output, pace),
+    ]
 
 
 def distinct_snapshots(output: OutputFolder) -> DataFrame:
@@ -63,19 +59,15 @@ def distinct_snapshots(output: OutputFolder) -> DataFrame:
 
 
 def stream_dedup_snapshots(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = Pace(),
-    partitions: int = 0,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Land each taxi document once, dropping redeliveries and stale repeats as they stream in.
 
-    Appends to ``taxi_documents`` and ``quarantined_snapshots``.
+    Appends to ``taxi_documents``, their ``taxi_digests`` and ``quarantined_snapshots``.
     """
     output = OutputFolder.of(spark, output_dir)
     snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)
-    await_all(*start_deduplicating(snapshots, output, pace, partitions))
+    await_all(*start_deduplicating(snapshots, output, pace))
     return taxi_documents(distinct_snapshots(output)).select(
         "fleet_id",
         "snapshot_time",

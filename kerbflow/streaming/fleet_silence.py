@@ -67,10 +67,19 @@ def revise_silences(silences: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
+def _open_or_reported(silences: DataFrame, slots: DataFrame) -> DataFrame:
+    earliest = slots.groupBy("fleet_id").agg(F.min("slot_ts").alias("earliest"))
+    near = silences.join(earliest, "fleet_id", "left")
+    return near.where("next_slot IS NULL OR next_slot >= earliest").drop("earliest")
+
+
 def start_watching_fleets(
     snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Work each batch into the stored silences. Those that ended before it aren't read."""
+    """Work each batch into its fleets' silences, and into those of all fleets that still go on.
+
+    Silences that ended before the batch's first slot aren't read.
+    """
     silences = silence_table(output)
 
     def merge(batch: DataFrame, load: str) -> None:
@@ -80,6 +89,7 @@ def start_watching_fleets(
                 load,
                 lambda part: part == UNDATED or part >= first_day,
                 lambda stored: revise_silences(stored, slots),
+                lambda stored: _open_or_reported(stored, slots),
             )
 
     slots = snapshots.select("fleet_id", "slot_ts")

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.functions.times import hour_number, wall_clock
+from kerbflow.operators.reuse import cached
 from kerbflow.operators.runs import run_starts
 from kerbflow.plans.flights.register import day_of_flight
+from kerbflow.sinks.journal import Journal
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sinks.tables import Ledger, PartedTable
+from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.flights import FLIGHT_KEY, RECORD_ORDER, flight_fields
 from kerbflow.streaming.runtime import Pace, await_all, start_merging, stream_table
 
@@ -16,9 +19,9 @@ _REPORTS = f"{_FLIGHT}, fetched_at timestamp_ntz, batch_id bigint, record_no int
 _PATHS = f"{_FLIGHT}, status_path array<string>, current_status string, status_since timestamp_ntz"
 
 
-def status_table(output: OutputFolder) -> PartedTable:
+def status_table(output: OutputFolder) -> MergedTable:
     """The stored status paths."""
-    return PartedTable(output, "status_paths", _PATHS, day_of_flight())
+    return MergedTable(output, "status_paths", _PATHS, day_of_flight())
 
 
 def status_reports(batches: DataFrame) -> DataFrame:
@@ -41,16 +44,18 @@ def status_paths(reports: DataFrame) -> DataFrame:
 def start_following_statuses(
     batches: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Work out again the paths of the days that each batch reports on.
+    """Work out again the paths of the flights that each batch reports on.
 
     A late report can split an earlier step in two, so the reports themselves are kept.
     """
-    reports = Ledger(output, "status_reports", _REPORTS, day_of_flight())
-    paths = status_table(output)
-
-    def merge(batch: DataFrame, load: str) -> None:
-        days = reports.record(load, batch)
-        paths.overwrite_parts(status_paths(reports.read(days).drop("load")))
+    hour = hour_number(wall_clock(F.col("published_arrival")))
+    reports, paths = Journal(output, "status_reports", _REPORTS, hour), status_table(output)
+
+    def merge(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            history = reports.read(reports.append(batch))
+            reported = history.join(batch.select(*FLIGHT_KEY).distinct(), [*FLIGHT_KEY], "left_semi")
+            paths.upsert(status_paths(reported), FLIGHT_KEY)
 
     return start_merging(status_reports(batches), paths.name, output, pace, merge)
 

@@ -1,69 +1,159 @@
-"""Landing what the collectors spool, as it appears."""
+"""Landing what the collectors spool, as it appears.
+
+Each run first delivers what is new to an inbox per feed, in parcels of bounded size: the rows of a
+spool table, or just the names of the files in spool folders. A batch takes one parcel.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.text import sha256
+from kerbflow.operators.parcels import with_parcel_numbers
+from kerbflow.plans.collection.spool import ROLL_BYTES
+from kerbflow.sinks.filesystem import Location
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sources.files import stream_whole_files
-from kerbflow.sources.schemas import FEEDS
-from kerbflow.streaming.runtime import Pace, await_all, start_appending, stream_table
+from kerbflow.sources.files import LISTING, list_files, read_listed
+from kerbflow.sources.schemas import FEEDS, TABLES
+from kerbflow.sources.tables import read_table, table_path
+from kerbflow.streaming.runtime import (
+    Pace,
+    await_all,
+    must_be_cut,
+    start_appending,
+    start_repeating,
+    stream_parquet,
+    stream_table,
+)
 
 
 def start_landing(
-    spools: Mapping[str, DataFrame], output: OutputFolder, pace: Pace = Pace()
+    spools: Mapping[str, DataFrame],
+    output: OutputFolder,
+    pace: Pace = Pace(),
+    roll_bytes: int = ROLL_BYTES,
 ) -> list[StreamingQuery]:
     """Copy each feed's stream of files, unchanged, to ``landing/<feed>``.
 
+    A landed file holds whole inputs with at most ``roll_bytes`` of text, or a single larger one.
     Every feed has a query and saved progress of its own, so a slow one holds up no other.
     """
     return [
-        start_appending(files, f"landing/{feed}", output, pace) for feed, files in spools.items()
+        start_appending(
+            with_parcel_numbers(files, "roll", _text_bytes(), roll_bytes),
+            f"landing/{feed}",
+            output,
+            pace,
+            partition_by=["roll"],
+        )
+        for feed, files in spools.items()
     ]
 
 
-def landed_files(output: OutputFolder, *feeds: str) -> DataFrame:
-    """The size and checksum of every file that has landed for the given feeds."""
+def land_spool_table(data_dir: str, output: OutputFolder, pace: Pace, roll_bytes: int) -> None:
+    """Land the new rows of ``spool_files``.
+
+    A table that is a folder needs no inbox. It is read in place, and if it is partitioned by feed,
+    each stream opens only its own files.
+    """
+    source = Location(output.spark, table_path(data_dir, "spool_files"))
+    if must_be_cut(source, pace):
+        inbox = output / "inbox/spool_files"
+        delivered = inbox / f"_delivered-{source.version()}"
+        if not delivered.exists():
+            _deliver(read_table(output.spark, data_dir, "spool_files"), _text_bytes(), inbox, pace)
+            delivered.touch()
+        spools = {feed: _parcels(inbox, feed, TABLES["spool_files"]) for feed in FEEDS}
+    else:
+        files = stream_table(data_dir, "spool_files", output, pace)
+        spools = {feed: files.where(F.col("feed") == feed) for feed in FEEDS}
+    await_all(*start_landing(spools, output, pace, roll_bytes))
+
+
+def land_spool_folders(
+    folders: Mapping[str, str], output: OutputFolder, pace: Pace, roll_bytes: int
+) -> None:
+    """Land the new files of each feed's folder. Files must be moved in when they are complete."""
+    inbox = output / "inbox/spool_folders"
+
+    def deliver() -> None:
+        _deliver(list_files(output.spark, folders), F.col("bytes"), inbox, pace, pace.max_files)
+
+    deliver()
+    spools = {feed: read_listed(_parcels(inbox, feed, LISTING)) for feed in folders}
+    watchers = [start_repeating(deliver, "listing", output, pace)] if pace.every else []
+    await_all(*watchers, *start_landing(spools, output, pace, roll_bytes))
+
+
+def read_landing(output: OutputFolder) -> DataFrame:
+    """``file_path``, ``file_text`` and ``feed`` of every file that has landed."""
     schema = StructType.fromDDL("file_path string, file_text string")
-    listings = [
-        output.read_table(f"landing/{feed}", schema).select(
-            "file_path",
-            F.lit(feed).alias("feed"),
-            F.octet_length("file_text").cast("long").alias("text_bytes"),
-            sha256(F.col("file_text")).alias("text_sha256"),
-        )
-        for feed in feeds
-    ]
-    return reduce(DataFrame.unionByName, listings)
+    landed = (
+        output.read_table(f"landing/{feed}", schema).withColumn("feed", F.lit(feed))
+        for feed in FEEDS
+    )
+    return reduce(DataFrame.union, landed)
+
+
+def landed_files(output: OutputFolder) -> DataFrame:
+    """The size and checksum of every file that has landed."""
+    checksum = sha256(F.col("file_text")).alias("text_sha256")
+    return read_landing(output).select("file_path", "feed", _text_bytes(), checksum)
+
+
+def _text_bytes() -> Column:
+    return F.octet_length("file_text").cast("long").alias("text_bytes")
+
+
+def _deliver(files: DataFrame, size: Column, inbox: Location, pace: Pace, max_rows: int = 0) -> None:
+    """Add the files whose paths the inbox lacks. After a stop, just the rest are added."""
+    files = files.where(F.col("feed").isin(*FEEDS))
+    if inbox.exists():
+        known = inbox.spark.read.schema("feed string, file_path string").parquet(inbox.path)
+        files = files.join(known, ["feed", "file_path"], "left_anti")
+    shares = F.pmod(F.xxhash64("file_path"), F.lit(1 if pace.every else pace.batches))
+    gathered = files.withColumn("share", shares).hint("rebalance", "feed", "share")
+    ordered = gathered.sortWithinPartitions("feed", "share", "file_path")
+    writer = with_parcel_numbers(ordered, "parcel", size, pace.max_bytes).write.mode("append")
+    writer = writer.option("maxRecordsPerFile", max_rows).partitionBy("feed", "share", "parcel")
+    writer.parquet(inbox.path)
+
+
+def _parcels(inbox: Location, feed: str, schema: str) -> DataFrame:
+    folder = inbox / f"feed={feed}"
+    (folder / "_inbox").touch()
+    rows = stream_parquet(folder, schema, maxFilesPerTrigger=1, recursiveFileLookup=True)
+    return rows.withColumn("feed", F.lit(feed))
 
 
 def stream_all_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    roll_bytes: int = ROLL_BYTES,
 ) -> DataFrame:
     """Land every new row of the spool table in its feed's folder, the three feeds concurrently.
 
     Appends to ``landing/<feed>``.
     """
     output = OutputFolder.of(spark, output_dir)
-    files = stream_table(data_dir, "spool_files", output, pace)
-    spools = {feed: files.where(F.col("feed") == feed) for feed in FEEDS}
-    await_all(*start_landing(spools, output, pace))
-    return landed_files(output, *FEEDS)
+    land_spool_table(data_dir, output, pace, roll_bytes)
+    return landed_files(output)
 
 
 def trickle_all_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = 8 << 20
 ) -> DataFrame:
-    """Land a backlog one input file per batch, which leaves a busy cluster to its other work.
+    """Land a backlog in batches of few bytes, which leaves a busy cluster to its other work.
 
     Appends to ``landing/<feed>``.
     """
-    return stream_all_feeds(spark, data_dir, output_dir, Pace(batches=6, max_files=1))
+    return stream_all_feeds(spark, data_dir, output_dir, Pace(max_bytes=max_bytes))
 
 
 def stream_spool_folders(
@@ -73,13 +163,13 @@ def stream_spool_folders(
     rain_dir: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
+    roll_bytes: int = ROLL_BYTES,
 ) -> DataFrame:
-    """Land every new, non-empty file of three spool folders, concurrently.
+    """Land every new file of three spool folders, concurrently, whatever its name or size.
 
     Appends to ``landing/<feed>``.
     """
     output = OutputFolder.of(spark, output_dir)
     folders = {"taxi": taxi_dir, "flights": flights_dir, "rain": rain_dir}
-    spools = {feed: stream_whole_files(spark, at, pace.max_files) for feed, at in folders.items()}
-    await_all(*start_landing(spools, output, pace))
-    return landed_files(output, *folders)
+    land_spool_folders(folders, output, pace, roll_bytes)
+    return landed_files(output)

@@ -11,7 +11,14 @@ from kerbflow.plans.pricing.tallies import is_supplied, month_of_hour, tally_hou
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.tables import Feeds, read_table
-from kerbflow.streaming.runtime import Pace, await_all, start_upserting, stream_table
+from kerbflow.streaming.runtime import (
+    CALENDAR_STATE_PARTITIONS,
+    Pace,
+    await_all,
+    start_upserting,
+    stream_table,
+    with_state_partitions,
+)
 
 
 def price_table(output: OutputFolder) -> MergedTable:
@@ -42,17 +49,18 @@ def stream_hourly_surcharge(
     pace: Pace = Pace(),
     box: Box = AIRPORT,
     stations: Sequence[str] = REGIONAL_STATIONS,
+    state_partitions: int = CALENDAR_STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the surcharge table current as the feeds stream in, late documents included.
 
     Keeps ``live_prices``.
     """
-    output = OutputFolder.of(spark, output_dir)
+    output = OutputFolder.of(with_state_partitions(spark, state_partitions), output_dir)
     feeds = Feeds(
         stream_table(data_dir, "taxi_snapshots", output, pace),
         stream_table(data_dir, "flight_batches", output, pace),
         stream_table(data_dir, "rain_snapshots", output, pace),
-        read_table(spark, data_dir, "plane_types"),
+        read_table(output.spark, data_dir, "plane_types"),
     )
     await_all(start_pricing(feeds, output, pace, box, stations))
-    return price_table(output).read()
+    return price_table(OutputFolder(spark, output.path)).read()

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.arithmetic import is_finite
-from kerbflow.functions.times import MINUTE, day_label, from_seconds, to_seconds
+from kerbflow.functions.arithmetic import floor_div, is_finite
+from kerbflow.functions.times import DAY, HOUR, MINUTE, day_label, from_seconds, to_seconds
+from kerbflow.operators.reuse import cached
 from kerbflow.operators.spans import merge_spans
+from kerbflow.sinks.journal import Journal
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sinks.tables import Ledger, MergedTable
+from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.rain import rain_readings
 from kerbflow.streaming.runtime import Pace, await_all, start_merging, stream_table
 
 # Wet readings further apart than this belong to different episodes.
 MAX_PAUSE = 15 * MINUTE
 
+_MOMENTS = "station_id string, second bigint, peak_mm double, load string"
 _EPISODES = """
     station_id string, first_wet timestamp_ntz, last_wet timestamp_ntz,
     wet_times bigint, peak_mm double"""
@@ -34,10 +37,11 @@ def episode_table(output: OutputFolder) -> MergedTable:
     return MergedTable(output, "rain_episodes", _EPISODES, part)
 
 
-def _is_within_reach(part: str, days: Iterable[str]) -> bool:
-    """Whether a moment on one of the days can lie in or next to an episode of the part."""
+def _is_within_reach(part: str, hours: Iterable[int]) -> bool:
+    """Whether a moment in one of the hours can lie in or next to an episode of the part."""
     last_day, _, is_long = part.partition("_")
-    ages = [(date.fromisoformat(last_day) - date.fromisoformat(day)).days for day in days]
+    day_number = (date.fromisoformat(last_day) - date(1970, 1, 1)).days
+    ages = (day_number - hour * HOUR // DAY for hour in hours)
     return any(age >= -1 and (is_long or age <= 2) for age in ages)
 
 
@@ -81,19 +85,20 @@ def extend_episodes(episodes: DataFrame, moments: DataFrame, load: str) -> DataF
 def start_finding_episodes(
     snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Work each batch into the stored episodes that are within its reach."""
-    day = day_label(from_seconds(F.col("second")))
-    seen = Ledger(output, "wet_moments", "station_id string, second bigint, peak_mm double", day)
+    """Work each batch into those episodes of its gauges that are within its reach."""
+    seen = Journal(output, "wet_moments", _MOMENTS, floor_div(F.col("second"), HOUR))
     episodes = episode_table(output)
 
     def merge(batch: DataFrame, load: str) -> None:
-        days = seen.record(load, wet_moments(batch))
-        if days:
-            episodes.revise(
-                load,
-                lambda part: _is_within_reach(part, days),
-                lambda stored: extend_episodes(stored, seen.read(days), load),
-            )
+        with cached(wet_moments(batch)) as moments:
+            if hours := seen.append(moments.withColumn("load", F.lit(load))):
+                gauges = moments.select("station_id").distinct()
+                episodes.revise(
+                    load,
+                    lambda part: _is_within_reach(part, hours),
+                    lambda stored: extend_episodes(stored, seen.read(hours), load),
+                    lambda stored: stored.join(gauges, "station_id", "left_semi"),
+                )
 
     return start_merging(snapshots.select("rain_items"), episodes.name, output, pace, merge)
 

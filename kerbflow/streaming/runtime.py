@@ -3,40 +3,60 @@
 import math
 import zlib
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.session import session_settings
+from kerbflow.session import session_with
 from kerbflow.sinks.filesystem import Location
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
-from kerbflow.sources.files import NO_AGE_LIMIT
 from kerbflow.sources.schemas import TABLES
 from kerbflow.sources.tables import table_path
 
-_CALENDAR_STATE_PARTITIONS = 2
+# Every batch saves every state partition, and a few numbers per hour don't need many.
+CALENDAR_STATE_PARTITIONS = 2
 
 
 class Pace(NamedTuple):
-    """How a stream takes its input. No batch gets more than ``max_files`` files.
+    """How a stream takes its input.
+
+    A batch gets files of at most ``max_bytes`` in all, or a single larger one. If ``max_files`` is
+    given, that bounds a batch of a table's files instead.
 
     With ``every``, such as ``"1 minute"``, the stream keeps looking for new files. Without, it
-    stops when it has caught up, and a table's files are spread over about ``batches`` batches.
+    stops when it has caught up, and the input is spread over at least about ``batches`` batches.
     """
 
     batches: int = 3
-    max_files: int = 1000
+    max_files: int = 0
     every: str | None = None
+    max_bytes: int = 16 << 30
+
+    def bound(self, table: Location) -> dict[str, int]:
+        """The reader's option that bounds a batch of the table. Spark accepts only one."""
+        if self.max_files:
+            return {"maxFilesPerTrigger": self.max_files}
+        share = self.max_bytes if self.every else math.ceil(table.size() / self.batches)
+        return {"maxBytesPerTrigger": min(max(share, 1), self.max_bytes)}
+
+
+def must_be_cut(table: Location, pace: Pace) -> bool:
+    """Whether a table is a single file. A batch can't take less than a file, nor one twice."""
+    if table.is_file() and pace.every:
+        raise ValueError(
+            f"a running stream can't see rows added to the single file {table.path}; "
+            "make the table a folder, or run the job again for each catch-up"
+        )
+    return table.is_file()
+
 
-    def files_per_batch(self, table: DataFrame) -> int:
-        """The most files that one batch of the table may have."""
-        if self.every:
-            return self.max_files
-        share = math.ceil(len(table.inputFiles()) / self.batches)
-        return min(max(share, 1), self.max_files)
+def stream_parquet(folder: Location, schema: str, **options: object) -> DataFrame:
+    """Each Parquet file that appears in a folder, once, however old it is."""
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    reader = folder.spark.readStream.options(maxFileAge="36500d", **options)
+    return reader.schema(schema).parquet(folder.path)
 
 
 def stream_table(
@@ -44,20 +64,18 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream, with its declared schema or ``only`` a part of that.
 
-    A folder is read in place. A batch can't take less than a file, so the rows of a table that is a
-    single file are first cut into several files under ``inbox``.
+    A folder is read in place. The rows of a single file are first cut into several under ``inbox``.
     """
     spark, schema = output.spark, only or TABLES[table]
     source = Location(spark, table_path(data_dir, table))
-    if source.is_file():
+    if must_be_cut(source, pace):
         rows = spark.read.schema(schema).parquet(source.path)
         # Jobs that read different columns mustn't share an inbox.
         inbox = output / f"inbox/{table}-{zlib.crc32(rows.schema.simpleString().encode())}"
-        _deliver_new_rows(rows, source.version(), inbox, pace.batches)
+        files = max(pace.batches, math.ceil(source.size() / pace.max_bytes))
+        _deliver_new_rows(rows, source.version(), inbox, files)
         source = inbox
-    limit = pace.files_per_batch(spark.read.schema(schema).parquet(source.path))
-    reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge=NO_AGE_LIMIT)
-    return reader.schema(schema).parquet(source.path)
+    return stream_parquet(source, schema, **pace.bound(source))
 
 
 def _deliver_new_rows(rows: DataFrame, version: str, inbox: Location, files: int) -> None:
@@ -73,11 +91,16 @@ def _deliver_new_rows(rows: DataFrame, version: str, inbox: Location, files: int
 
 
 def start_appending(
-    rows: DataFrame, name: str, output: OutputFolder, pace: Pace, rows_per_file: int = 0
+    rows: DataFrame,
+    name: str,
+    output: OutputFolder,
+    pace: Pace,
+    rows_per_file: int = 0,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each row exactly once to the Parquet table ``name``."""
     writer = _writer(rows, name, output, pace).option("maxRecordsPerFile", rows_per_file)
-    return writer.format("parquet").start(output.path_of(name))
+    return writer.format("parquet").partitionBy(*partition_by).start(output.path_of(name))
 
 
 def start_merging(
@@ -99,16 +122,22 @@ def start_upserting(
     aggregate: DataFrame, table: MergedTable, keys: Sequence[str], pace: Pace
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate that has one row per period of the calendar."""
-    # Every batch saves every state partition, and so little state doesn't need the cluster's many.
-    with state_partitions(table.output.spark, _CALENDAR_STATE_PARTITIONS):
-        return start_merging(
-            aggregate, table.name, table.output, pace, lambda rows, _: table.upsert(rows, keys)
-        )
+    return start_merging(
+        aggregate, table.name, table.output, pace, lambda rows, _: table.upsert(rows, keys)
+    )
+
+
+def start_repeating(
+    action: Callable[[], None], name: str, output: OutputFolder, pace: Pace
+) -> StreamingQuery:
+    """Do something at the pace's interval, as a query that is awaited and stopped like others."""
+    ticks = output.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return start_merging(ticks, name, output, pace, lambda *_: action())
 
 
-def state_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
-    """Fix, for good, the number of state partitions of queries first started inside the block."""
-    return session_settings(spark, {"spark.sql.shuffle.partitions": str(count)})
+def with_state_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session whose streams keep their state in so many partitions, from their first start on."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(count)})
 
 
 def _writer(rows: DataFrame, name: str, output: OutputFolder, pace: Pace) -> DataStreamWriter:

@@ -10,7 +10,14 @@ from kerbflow.places import AIRPORT, Box
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.taxis import taxi_documents
-from kerbflow.streaming.runtime import Pace, await_all, start_upserting, stream_table
+from kerbflow.streaming.runtime import (
+    CALENDAR_STATE_PARTITIONS,
+    Pace,
+    await_all,
+    start_upserting,
+    stream_table,
+    with_state_partitions,
+)
 
 WINDOW, SLIDE = "15 minutes", "5 minutes"
 
@@ -53,12 +60,13 @@ def stream_sliding_supply(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     box: Box = AIRPORT,
+    state_partitions: int = CALENDAR_STATE_PARTITIONS,
 ) -> DataFrame:
     """Track airport taxi supply live, over 15-minute windows that slide every five minutes.
 
     Keeps ``supply_windows``.
     """
-    output = OutputFolder.of(spark, output_dir)
+    output = OutputFolder.of(with_state_partitions(spark, state_partitions), output_dir)
     snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)
     await_all(start_sliding_supply(snapshots, output, pace, box))
-    return window_table(output).read()
+    return window_table(OutputFolder(spark, output.path)).read()

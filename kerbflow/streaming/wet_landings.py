@@ -1,7 +1,7 @@
 """Flights that land during or just after rain.
 
 Both streams become events on one timeline: a landing has a flight code, and a wet reading has a
-station. Readings late in a day are also filed under the next, so each day is matched on its own.
+station. Readings late in an hour are also filed under the next, so each hour is matched alone.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.flights import actual_arrival, has_landed
 from kerbflow.functions.pricing import is_wet
-from kerbflow.functions.times import DAY, MINUTE, day_label, from_seconds, to_seconds, wall_clock
+from kerbflow.functions.times import HOUR, MINUTE, day_label, from_seconds, to_seconds, wall_clock
 from kerbflow.operators.blocks import with_time_blocks
+from kerbflow.operators.reuse import cached
 from kerbflow.places import REGIONAL_STATIONS
+from kerbflow.sinks.journal import Journal
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sinks.tables import Ledger, PartedTable
+from kerbflow.sinks.tables import MergedTable
 from kerbflow.sources.flights import flight_fields
 from kerbflow.sources.rain import regional_readings
 from kerbflow.streaming.runtime import Pace, await_all, start_merging, stream_table
@@ -32,23 +34,23 @@ _MATCHES = """
     wet_stations bigint, last_wet timestamp_ntz"""
 
 
-def match_table(output: OutputFolder) -> PartedTable:
+def match_table(output: OutputFolder) -> MergedTable:
     """The stored wet landings."""
-    return PartedTable(output, "wet_landings", _MATCHES, day_label(F.col("arrival_ts")))
+    return MergedTable(output, "wet_landings", _MATCHES, day_label(F.col("arrival_ts")))
 
 
 def timeline_events(
     batches: DataFrame, rain_snapshots: DataFrame, stations: Sequence[str] = REGIONAL_STATIONS
 ) -> DataFrame:
-    """Landings and wet readings by day ``block`` and ``second``, for tables or streams."""
+    """Landings and wet readings by hour ``block`` and ``second``, for tables or streams."""
     records = flight_fields(batches, *_CODE, "status", "gate_arrival", "runway_arrival")
     landings = records.where(has_landed()).select(
         to_seconds(wall_clock(actual_arrival())).alias("second"), *_CODE
     )
     readings = regional_readings(rain_snapshots, stations)
     rain = readings.where(is_wet(F.col("value"))).select("second", "station_id")
-    events = with_time_blocks(landings.dropna()).unionByName(
-        with_time_blocks(rain.dropna(), LOOKBACK), allowMissingColumns=True
+    events = with_time_blocks(landings.dropna(), width=HOUR).unionByName(
+        with_time_blocks(rain.dropna(), LOOKBACK, HOUR), allowMissingColumns=True
     )
     return events.drop("borrowed")
 
@@ -56,7 +58,7 @@ def timeline_events(
 def match_landings(events: DataFrame, stations: Sequence[str] = REGIONAL_STATIONS) -> DataFrame:
     """Each distinct landing with recent rain, the number of gauges that had it, and when last.
 
-    The last wet second of each gauge is carried along a day's distinct seconds, so a landing is
+    The last wet second of each gauge is carried along an hour's distinct seconds, so a landing is
     never paired with the readings themselves.
     """
     second = F.col("second")
@@ -81,14 +83,14 @@ def match_landings(events: DataFrame, stations: Sequence[str] = REGIONAL_STATION
 def start_matching(
     batches: DataFrame, rain_snapshots: DataFrame, output: OutputFolder, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Match again the days that each batch touches, whichever of the two streams is ahead."""
-    day = day_label(from_seconds(F.col("block") * DAY))
-    events = Ledger(output, "landings_and_rain", _EVENTS, day)
+    """Match again the hours that each batch touches, whichever of the two streams is ahead."""
+    events = Journal(output, "landings_and_rain", _EVENTS, F.col("block"))
     matches = match_table(output)
 
-    def merge(batch: DataFrame, load: str) -> None:
-        days = events.record(load, batch.distinct())
-        matches.overwrite_parts(match_landings(events.read(days)))
+    def merge(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            hours = events.append(batch)
+        matches.upsert(match_landings(events.read(hours)), ["arrival_ts", *_CODE])
 
     stream = timeline_events(batches, rain_snapshots)
     return start_merging(stream, matches.name, output, pace, merge)

@@ -8,15 +8,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from kerbflow.sources.schemas import TABLES
-from kerbflow.sources.tables import table_path
-
 
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]

@@ -6,7 +6,7 @@ import pytest
 
 from kerbflow.catalog import jobs
 from kerbflow.cli import build_parser, main
-from kerbflow.session import SHARED_FOLDER_SETTING, session_settings, shared_folder
+from kerbflow.session import SHARED_FOLDER_SETTING, session_with, shared_folder
 from kerbflow.sinks.output import OutputFolder
 from tests.compare import lines_in
 
@@ -45,8 +45,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_temporary_settings_are_undone(spark):
+def test_a_derived_session_inherits_settings_and_leaks_none(spark):
     before = spark.conf.getAll
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "some.setting": "on"}):
-        assert spark.conf.get("some.setting") == "on"
+    changed = {"spark.sql.shuffle.partitions": "3", "some.setting": "on"}
+    grandchild = session_with(session_with(spark, changed), {})
+    assert grandchild.conf.getAll == before | changed
     assert spark.conf.getAll == before

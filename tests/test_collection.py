@@ -1,10 +1,12 @@
 """What the collection jobs store, and how they behave when run again."""
 
 import json
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.plans.collection.archive import archive_snapshots
@@ -17,14 +19,14 @@ from kerbflow.plans.collection.backfills import (
 )
 from kerbflow.plans.collection.landing import parse_json_documents, scan_capacity_file
 from kerbflow.plans.collection.reassembly import reassemble_rolled_files
-from kerbflow.plans.collection.schema_drift import infer_feed_schemas
+from kerbflow.plans.collection.schema_drift import infer_feed_schemas, outline
 from kerbflow.plans.collection.spool import read_rolls, roll_spool_files
-from kerbflow.session import session_settings
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.schemas import FEEDS
 from tests import golden
 from tests.builders import NOON, spool_file, write_tables
 from tests.compare import assert_same_rows, lines_in, rows_of, run_sql, tuples_of
+from tests.settings import session_settings
 
 
 def _run(run_id, feed, start, end) -> dict:
@@ -54,14 +56,15 @@ def test_the_archive_is_divided_and_survives_a_rerun(spark, awkward_dir, output_
 def test_landed_tables_are_typed_and_the_quarantine_keeps_texts(spark, awkward_dir, output_dir):
     verdicts = rows_of(parse_json_documents(spark, awkward_dir, output_dir))
     for feed, shape in FEEDS.items():
-        landed = spark.read.parquet(f"{output_dir}/landed/{feed}")
+        landed = spark.read.parquet(f"{output_dir}/landed/table={feed}")
         declared = StructType.fromDDL(f"{shape.column} {shape.array_type}")
         assert landed.select(shape.column).schema == declared
 
+    quarantine = spark.read.parquet(f"{output_dir}/landed/table=quarantine")
     refused = {row["file_path"] for row in verdicts if row["verdict"] != "ok"}
     files = run_sql(awkward_dir, "SELECT file_path, file_text FROM spool_files")
     assert_same_rows(
-        spark.read.parquet(f"{output_dir}/quarantine").select("file_path", "file_text"),
+        quarantine.select("file_path", "file_text"),
         [row for row in files if row["file_path"] in refused],
     )
 
@@ -195,6 +198,36 @@ def test_inferred_paths_and_types(spark, tmp_path):
     ]
 
 
+def test_very_deep_documents_and_very_long_numbers_are_inferred(spark, tmp_path):
+    text = f'{{"deep": {"[" * 30_000}1{"]" * 30_000}, "long": {"9" * 9000}, "s": "{"é" * 90_000}"}}'
+    data_dir = write_tables(tmp_path, spool_files=[spool_file("a.json", text)])
+    assert tuples_of(infer_feed_schemas(spark, data_dir).select("path", "inferred_type")) == [
+        ("deep" + "[]" * 30_000, "bigint"),
+        ("long", "bigint"),
+        ("s", "string"),
+    ]
+
+
+def test_an_outline_drops_values_and_repeats_but_no_fault(spark):
+    def is_json(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    points = json.dumps({"[1, 1]": [[103.8 + n / 1e6, 1.3] for n in range(50_000)]}, indent=2)
+    whole = r'{"a\"1" : [0, 0, -1.5e3, "x\u00e9", "", true], "b": [{"c": 10}, {"c": 2}, [], []]}'
+    # Each of these is deliberately corrupted in one place.
+    chance, texts = random.Random(1), [points, whole]
+    for at in chance.choices(range(len(whole)), k=3000):
+        texts.append(whole[:at] + chance.choice([*'"\\,:[]{}0.-e \t', ""]) + whole[at + at % 2 :])
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    outlines = [row[0] for row in rows.select(outline(F.col("text"))).collect()]
+    assert outlines[:2] == ['{"[1, 1]":[[0.5]]}', r'{"a\"1":[0,0.5,"",true],"b":[{"c":0},[]]}']
+    assert [text for text, short in zip(texts, outlines) if is_json(text) != is_json(short)] == []
+
+
 def test_inferred_file_counts_equal_a_walk_in_sql(spark, data_dir):
     walked = r"""
         SELECT feed, replace(regexp_replace(fullkey[3:], '\[\d+\]', '[]', 'g'), '"', '') AS path,

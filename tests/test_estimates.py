@@ -9,14 +9,20 @@ import numpy as np
 import pytest
 
 from kerbflow.definitions import definition
+from kerbflow.places import AIRPORT, CITY
 from kerbflow.plans.collection.lag import approx_landing_lag
 from kerbflow.plans.dashboard.maps import map_point_sample, sample_by_hour
 from kerbflow.plans.taxis.density import taxi_stand_centres
-from kerbflow.plans.taxis.movement import hourly_airport_waits, link_taxi_tracks, parked_taxis
+from kerbflow.plans.taxis.movement import (
+    estimate_zone_pickups,
+    hourly_airport_waits,
+    link_taxi_tracks,
+    parked_taxis,
+)
 from kerbflow.plans.taxis.quality import approx_distinct_positions
 from kerbflow.sources.tables import read_table
 from tests.builders import AT_AIRPORT, IN_TOWN, NOON, taxi, write_tables
-from tests.compare import rows_of, run_sql, tuples_of
+from tests.compare import assert_same_rows, rows_of, run_sql, tuples_of
 
 POINTS = f"({definition('taxi_points')})"
 
@@ -129,6 +135,49 @@ def test_tracks_count_each_taxi_once(spark, tmp_path):
     ]
 
 
+def test_a_taxi_is_followed_from_town_through_the_airport_at_road_speed(spark, tmp_path):
+    # A hundredth of a degree a minute is 67 km/h. The taxi waits for three minutes on the way.
+    way = [103.785 + 0.01 * step for step in (*range(21), 20, 20, *range(20, 26))]
+    times = [NOON + timedelta(minutes=minute) for minute in range(-10, len(way) - 10)]
+    snapshots = [taxi(1, at.isoformat(), [[lon, 1.35], IN_TOWN]) for at, lon in zip(times, way)]
+    visits = link_taxi_tracks(spark, write_tables(tmp_path, taxi_snapshots=snapshots))
+    assert tuples_of(visits.select("first_seen", "last_seen", "sightings", "wait_seconds")) == [
+        (times[0], times[-1], len(way), 180)
+    ]
+
+
+def test_pickups_need_a_fleet_that_goes_on_reporting(spark, tmp_path):
+    leaving, left, lone = [103.981, 1.36], [103.979, 1.36], [103.7, 1.4]
+    frames = [
+        (-60, [IN_TOWN, leaving]),
+        (0, [left, lone]),
+        (600, [left, left, [0, 0]]),
+        (600, [AT_AIRPORT]),
+        (1201, [IN_TOWN]),
+    ]
+    snapshots = [taxi(1, (NOON + timedelta(seconds=at)).isoformat(), spots) for at, spots in frames]
+    zones = [{"zone_id": 1, **AIRPORT._asdict()}, {"zone_id": 2, **CITY._asdict()}]
+    data_dir = write_tables(tmp_path, taxi_snapshots=snapshots * 2, taxi_zones=zones)
+    assert tuples_of(estimate_zone_pickups(spark, data_dir)) == [
+        (1, "2024-03-01T11", 1, 0, 0),
+        (1, "2024-03-01T12", 1, 0, 1),
+        (2, "2024-03-01T11", 2, 1, 0),
+        (2, "2024-03-01T12", 5, 1, 2),
+    ]
+
+
+def test_zone_sightings_are_exact_and_bound_the_estimates(spark, data_dir):
+    exact = f"""
+        SELECT zone_id, strftime(ts, '%Y-%m-%dT%H') AS date_hour, count(*) AS sightings
+        FROM (SELECT DISTINCT fleet_id, ts, longitude, latitude FROM {POINTS} WHERE is_fix)
+        JOIN taxi_zones ON min_lon < longitude AND longitude < max_lon
+          AND min_lat < latitude AND latitude < max_lat
+        WHERE ts IS NOT NULL AND NOT isnan(max_lon) AND NOT isnan(max_lat) GROUP BY ALL"""
+    rows = rows_of(estimate_zone_pickups(spark, data_dir))
+    assert all(max(row.pop("pickups"), row.pop("dropoffs")) <= row["sightings"] for row in rows)
+    assert_same_rows(rows, run_sql(data_dir, exact))
+
+
 def test_tracks_recover_the_taxis_of_a_busy_queue(spark, tmp_path):
     chance = random.Random(3)
     positions, waits = defaultdict(list), []
@@ -152,8 +201,7 @@ def test_every_airport_sighting_is_on_exactly_one_track(spark, data_dir):
     (expected,) = run_sql(
         data_dir,
         f"""SELECT count(DISTINCT (fleet_id, ts, longitude, latitude)) FILTER (in_box) AS sightings
-            FROM (FROM {POINTS} WHERE ts IS NOT NULL
-              QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY fleet_id, ts))""",
+            FROM {POINTS} WHERE ts IS NOT NULL""",
     )
     visits = rows_of(link_taxi_tracks(spark, data_dir))
     assert sum(visit["box_sightings"] for visit in visits) == expected["sightings"]

@@ -11,14 +11,15 @@ from kerbflow.operators.blocks import with_range_blocks, with_time_blocks
 from kerbflow.operators.clustering import cluster_points
 from kerbflow.operators.components import connected_cells
 from kerbflow.operators.lookup import lookup_join
+from kerbflow.operators.parcels import with_parcel_numbers
 from kerbflow.operators.running import with_max_before, with_sum_before
 from kerbflow.operators.runs import collapse_runs, run_starts
 from kerbflow.operators.spans import merge_spans
 from kerbflow.operators.spatial import with_nearest_site
-from kerbflow.operators.tracks import Motion, link_tracks
+from kerbflow.operators.tracks import Motion, link_tracks, turnover
 from kerbflow.places import Box
-from kerbflow.session import session_settings
 from tests.compare import physical_plan, rows_of, tuples_of
+from tests.settings import session_settings
 
 POSITION = "longitude double, latitude double"
 
@@ -58,12 +59,11 @@ def test_runs_are_joined_across_blocks(spark, chance, many_range_blocks):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize("max_gathered", [3, 1000])
-def test_run_starts_are_the_same_for_short_and_long_series(spark, many_range_blocks, max_gathered):
+def test_run_starts_are_found_in_short_and_long_series(spark, many_range_blocks):
     rows = [("hot", n, value) for n, value in enumerate([None, *"SSSAAASLLLL"])] * 2
     frame = spark.createDataFrame([*rows, ("lone", 7, "S")], "key string, n int, value string")
-    starts = run_starts(frame, ["key"], ["n"], "value", max_gathered)
-    assert ("Window" in physical_plan(starts)) == (max_gathered == 3)
+    starts = run_starts(frame, ["key"], ["n"], "value")
+    assert "Window" in physical_plan(starts)
     assert tuples_of(starts.select("key", "starts.n", "starts.value")) == [
         ("hot", [0, 1, 4, 7, 8], [None, "S", "A", "S", "L"]),
         ("lone", [7], ["S"]),
@@ -99,6 +99,17 @@ def test_spans_merge_like_a_sequential_scan(spark, chance):
     assert tuples_of(merge_spans(frame, ["key"], 5, {"count": F.sum}).drop("key")) == expected
 
 
+def test_parcels_are_as_full_as_their_limit_allows(spark, chance):
+    sizes = [chance.choice([0, 1, 30, 60, 100, 101, 500]) for _ in range(300)]
+    rows = spark.createDataFrame([(size,) for size in sizes], "size long").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        numbered = rows_of(with_parcel_numbers(rows, "parcel", F.col("size"), 100))
+    parcels = [[r["size"] for r in run] for _, run in groupby(numbered, lambda r: r["parcel"])]
+    assert sum(parcels, []) == sizes and len(parcels) == len({r["parcel"] for r in numbered})
+    assert all(sum(parcel) <= 100 or len(parcel) == 1 for parcel in parcels)
+    assert all(sum(parcel) + following[0] > 100 for parcel, following in pairwise(parcels))
+
+
 def test_time_blocks_lend_exactly_the_lookback(spark):
     seconds = spark.createDataFrame([(-1,), (6,), (7,), (10,)], "second long")
     assert tuples_of(with_time_blocks(seconds, lookback=3, width=10)) == [
@@ -206,6 +217,17 @@ def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance, speedup):
         (fleet, *point, *origin) for fleet in (1, 2) for point, origin in track.items()
     )
 
+    watched = [pair for pair in pairwise(seconds) if pair[1] - pair[0] <= motion.max_gap]
+    followed, preceded = map(set, zip(*watched))
+    last_points = {origin: point for point, origin in track.items()}
+    changes = rows_of(turnover(both_fleets, motion, block_seconds=120).where("fleet_id = 1"))
+    for flag, expected in {
+        "sighted": [second for second, _ in track],
+        "appears": [second for second, _ in last_points if second in preceded],
+        "vanishes": [second for second, _ in last_points.values() if second in followed],
+    }.items():
+        assert sorted(row["second"] for row in changes if row[flag]) == sorted(expected)
+
 
 def test_a_crowd_that_stands_still_keeps_its_tracks(spark):
     crowd = [(n % 100 / 1e4, n // 100 / 1e4) for n in range(10_000)]

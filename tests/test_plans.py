@@ -7,10 +7,9 @@ import pytest
 from kerbflow.catalog import table_jobs
 from kerbflow.definitions import definition
 from kerbflow.plans.pricing.surcharge import price_hours
-from kerbflow.plans.routes import lookups
-from kerbflow.session import session_settings
 from kerbflow.sources.tables import Feeds
 from tests.compare import assert_same_rows, physical_plan, run_sql
+from tests.settings import session_settings
 
 JOBS = table_jobs()
 WITH_JOINS = [
@@ -51,6 +50,47 @@ def test_work_within_a_row_needs_no_shuffle(spark, sample_dir, name):
     assert "Exchange" not in physical_plan(JOBS[name](spark, sample_dir))
 
 
+@pytest.mark.parametrize("name", ["route_report", "stop_visits", "driver_route_audit"])
+def test_route_jobs_are_planned_without_looking_at_the_data(spark, sample_dir, name):
+    spark.sparkContext.setJobGroup(name, "planning")
+    JOBS[name](spark, sample_dir)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
+
+
+def test_a_step_reads_only_its_own_flight_fields(spark, sample_dir):
+    read = _read_schemas(physical_plan(JOBS["arrival_terminals"](spark, sample_dir)))
+    assert "arrivalTerminal" in read and "operationalTimes" not in read
+
+
+@pytest.mark.parametrize("name", ["hourly_flight_counts", "hourly_flight_previews"])
+def test_flight_figures_take_only_the_first_codes_of_an_hour(spark, sample_dir, name):
+    assert "WindowGroupLimit" in physical_plan(JOBS[name](spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_snapshots",
+        "parse_json_documents",
+        "reassemble_rolled_files",
+        "responses_to_surcharge",
+        "surcharge_from_files",
+    ],
+)
+def test_raw_text_is_never_cached_and_bodies_move_once(spark, sample_dir, monkeypatch, name):
+    write_table = OutputFolder.write_table
+
+    def write_if_moved_once(output, table, rows, *options):
+        exchanges = re.findall(r"\) Exchange\nInput .*body_text", physical_plan(rows))
+        assert len(exchanges) <= (table != "landed")
+        write_table(output, table, rows, *options)
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("cached"))
+    monkeypatch.setattr(OutputFolder, "write_table", write_if_moved_once)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not JOBS[name](spark, sample_dir).isEmpty()
+
+
 def test_filters_on_stored_points_reach_the_scan(spark, golden_dir):
     points = JOBS["explode_taxi_points"](spark, golden_dir)
     plan = physical_plan(points.where("slot_date = DATE '2024-03-01' AND longitude > 103.9"))
@@ -59,8 +99,7 @@ def test_filters_on_stored_points_reach_the_scan(spark, golden_dir):
 
 
 @pytest.mark.parametrize("name", WITH_JOINS)
-def test_joins_are_by_key_even_if_nothing_counts_as_small(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(lookups, "MAX_SEARCHED_ENTRIES", 0)
+def test_joins_are_by_key_even_if_nothing_counts_as_small(spark, awkward_dir, name):
     unusual = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}
     with session_settings(spark, unusual):
         result = JOBS[name](spark, awkward_dir)

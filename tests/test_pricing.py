@@ -19,7 +19,17 @@ from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.capacity import clean_capacity
 from kerbflow.sources.tables import Feeds, read_table
 from tests import golden
-from tests.builders import AT_AIRPORT, NOON, batch, flight, plane_types, rain, taxi, write_tables
+from tests.builders import (
+    AT_AIRPORT,
+    NOON,
+    batch,
+    flight,
+    plane_types,
+    rain,
+    taxi,
+    write_table,
+    write_tables,
+)
 from tests.compare import lines_in, tuples_of
 
 
@@ -93,9 +103,23 @@ def test_the_chain_redoes_only_what_was_unfinished(
     assert tuples_of(prices) == golden.PRICES
     assert calls == stages[: stopped + 1] + stages[stopped:]
     rejected = spark.read.parquet(f"{output_dir}/rejected").select("response_id", "reason")
-    misshapen = spark.read.parquet(f"{output_dir}/quarantine").select("body_text", "verdict")
+    misshapen = spark.read.parquet(f"{output_dir}/landed/table=quarantine")
     assert tuples_of(rejected) == [(99, "bad_status")]
-    assert tuples_of(misshapen) == [("[]", "wrong_shape")]
+    assert tuples_of(misshapen.select("body_text", "verdict")) == [("[]", "wrong_shape")]
+
+
+def test_the_chain_notices_changed_responses_and_seats(spark, tmp_path, output_dir):
+    def prices() -> list[tuple]:
+        return tuples_of(from_raw.responses_to_surcharge(spark, str(tmp_path), output_dir))
+
+    write_tables(tmp_path)
+    assert prices() == []
+    write_tables(tmp_path, **golden.golden_tables())
+    assert prices() == golden.PRICES
+    archived = set(Path(output_dir, "archive").rglob("*"))
+    write_table(tmp_path / "plane_types.parquet", "plane_types", plane_types(AT7=10))
+    assert [row[4] for row in prices()] == [None, 5, None]
+    assert set(Path(output_dir, "archive").rglob("*")) == archived
 
 
 def test_merging_late_documents_again_changes_nothing(spark, awkward_dir, output_dir):
@@ -103,6 +127,20 @@ def test_merging_late_documents_again_changes_nothing(spark, awkward_dir, output
     assert tuples_of(surcharge_late_merge(spark, awkward_dir, output_dir)) == first
 
 
+def test_a_merge_with_another_limit_replaces_the_earlier_one(spark, sample_dir, output_dir):
+    prices = tuples_of(hourly_surcharge(spark, sample_dir))
+    for late_hours in (12, 48, 1000, -1000):
+        merged = tuples_of(surcharge_late_merge(spark, sample_dir, output_dir, late_hours))
+        assert [row[:5] for row in merged] == prices
+    assert {row[5] for row in merged} == {"inserted"}
+
+
+def test_hours_that_have_left_a_load_lose_their_price(spark, sample_dir, golden_dir, output_dir):
+    surcharge_late_merge(spark, sample_dir, output_dir)
+    merged = tuples_of(surcharge_late_merge(spark, golden_dir, output_dir))
+    assert [row[:5] for row in merged] == golden.PRICES
+
+
 def test_a_late_load_rewrites_only_the_months_that_it_touches(spark, tmp_path, output_dir):
     january, eight, nine, ten = times = [
         f"2024-{hour}:00:00" for hour in ("01-05T08", "03-01T08", "03-01T09", "03-01T10")

@@ -3,11 +3,13 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.definitions import definition
 from kerbflow.plans.flights.register import FlightRegister, split_into_loads
+from kerbflow.sinks import journal
 from kerbflow.sinks.filesystem import Location
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sinks.tables import Ledger, MergedTable
@@ -82,6 +84,23 @@ def test_a_ledger_load_replaces_itself_only(spark, output):
     assert tuples_of(ledger.read(["mon", "sun"])) == [("mon", 1, "01"), ("mon", 6, "02")]
 
 
+def test_a_ledger_load_leaves_the_parts_that_it_no_longer_touches(spark, output):
+    ledger = Ledger(output, "ledger", SCHEMA, F.col("day"))
+    ledger.record("01", spark.createDataFrame([("mon", 1), ("tue", 2)], SCHEMA))
+    assert ledger.record("01", spark.createDataFrame([("tue", 3)], SCHEMA)) == {"mon", "tue"}
+    assert tuples_of(ledger.read()) == [("tue", 3, "01")]
+
+
+def test_a_journal_compacts_its_files_and_reads_by_hour(spark, output, monkeypatch):
+    monkeypatch.setattr(journal, "WRITES_PER_TIER", 3)
+    facts = journal.Journal(output, "facts", "id bigint", F.nullifzero(F.col("id") % 3))
+    for number in range(9):
+        assert facts.append(spark.range(number, number + 1)) == {number % 3}
+    assert tuples_of(facts.read({0, 2, -30})) == [(n,) for n in (0, 2, 3, 5, 6, 8)]
+    files = Path(output.path_of("facts")).rglob("part-*")
+    assert sorted(filter(None, (pq.read_metadata(file).num_rows for file in files))) == [2, 7]
+
+
 def test_flights_do_not_depend_on_how_they_are_loaded(spark, awkward_dir, output):
     register = FlightRegister(output)
     first, second, third = split_into_loads(read_table(spark, awkward_dir, "flight_batches"), 3)

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of their input, and across stops."""
 
+import json
 import os
 import shutil
 from datetime import timedelta
@@ -14,16 +15,26 @@ from kerbflow.sinks.output import OutputFolder
 from kerbflow.streaming.counts import stream_taxi_counts
 from kerbflow.streaming.deduplication import stream_dedup_snapshots
 from kerbflow.streaming.fleet_silence import stream_fleet_silence
-from kerbflow.streaming.ingestion import stream_all_feeds, stream_spool_folders
+from kerbflow.streaming.ingestion import stream_all_feeds, stream_spool_folders, trickle_all_feeds
 from kerbflow.streaming.rain_episodes import stream_rain_episodes
 from kerbflow.streaming.runtime import Pace, stream_table
 from kerbflow.streaming.supply import start_sliding_supply, window_table
 from kerbflow.streaming.wet_landings import stream_arrival_rain
 from tests import golden
-from tests.builders import AT_AIRPORT, NOON, batch, flight, rain, taxi, write_table, write_tables
+from tests.builders import (
+    AT_AIRPORT,
+    NOON,
+    batch,
+    flight,
+    rain,
+    spool_file,
+    taxi,
+    write_table,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql, tuples_of
 
-STREAMS = {name: job for name, job in table_jobs().items() if name.startswith("stream_")}
+STREAMS = {name: job for name, job in table_jobs().items() if ".streaming." in job.__module__}
 STREAMED_TABLES = ("taxi_snapshots", "flight_batches", "rain_snapshots", "spool_files")
 MIDNIGHT = NOON + timedelta(hours=12)
 
@@ -67,7 +78,8 @@ def test_restarts_and_replayed_batches_change_nothing(spark, awkward_dir, inbox,
     def run():
         return STREAMS[name](spark, str(inbox), output_dir)
 
-    shutil.copy(f"{awkward_dir}/plane_types.parquet", inbox)
+    for table in ("plane_types", "capacity_lines"):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", inbox)
     assert run().isEmpty()
     deliver_quarter(2)
     deliver_quarter(0)
@@ -87,6 +99,56 @@ def test_a_single_file_is_taken_in_bounded_batches_and_only_once(spark, sample_d
         assert len(list(Path(output_dir, f"progress/landing/{feed}/commits").glob("[0-9]"))) == 5
 
 
+def test_no_batch_exceeds_its_bytes_unless_one_file_does(spark, tmp_path, output_dir):
+    files = [spool_file(f"{size}.json", "é" * size) for size in (*range(0, 300, 20), 2000)]
+    data_dir = write_tables(tmp_path, spool_files=files)
+    assert trickle_all_feeds(spark, data_dir, output_dir, max_bytes=1500).count() == len(files)
+    for log in Path(output_dir, "landing/taxi/_spark_metadata").glob("[0-9]"):
+        paths = [json.loads(line)["path"] for line in log.read_text().splitlines()[1:]]
+        sizes = [len(row.file_text.encode()) for row in spark.read.parquet(*paths).collect()]
+        assert sum(sizes) <= 1500 or sizes == [4000]
+
+
+@pytest.mark.parametrize("pace, batches", [(Pace(max_files=2), 3), (Pace(max_bytes=1), 5)])
+def test_a_folder_is_taken_in_bounded_batches(spark, inbox, output_dir, pace, batches):
+    for number in range(5):
+        _deliver(inbox, "taxi_snapshots", taxi(number, "t", []))
+    assert stream_taxi_counts(spark, str(inbox), output_dir, pace).count() == 5
+    assert len(list(Path(output_dir, "progress/live_taxi_counts/commits").glob("[0-9]"))) == batches
+
+
+@pytest.mark.parametrize("job", [stream_all_feeds, stream_taxi_counts])
+def test_a_stream_that_could_not_see_new_rows_refuses_to_keep_running(spark, golden_dir, job):
+    with pytest.raises(ValueError, match="single file"):
+        job(spark, golden_dir, pace=Pace(every="1 second"))
+
+
+@pytest.mark.parametrize(
+    "name, table, rewritten",
+    [
+        ("stream_fleet_silence", "fleet_silences", {"2024-03-04"}),
+        ("stream_flight_status_changes", "status_paths", {"2024-03-03"}),
+        ("stream_rain_episodes", "rain_episodes", {"2024-03-03"}),
+        ("stream_arrival_rain", "wet_landings", {"2024-03-03"}),
+    ],
+)
+def test_a_late_row_leaves_unrelated_parts_alone(spark, inbox, output_dir, name, table, rewritten):
+    def files_after(*minutes: int) -> set[Path]:
+        times = [_minute(minute) for minute in minutes]
+        landings = [
+            flight("AA1", at.isoformat(), status="L", gate_arrival=at.isoformat()) for at in times
+        ]
+        _deliver(inbox, "taxi_snapshots", *(taxi(1, "t", [], slot_ts=at) for at in times))
+        _deliver(inbox, "rain_snapshots", *(rain(1, at.isoformat(), S33=1) for at in times))
+        _deliver(inbox, "flight_batches", batch(1, *landings))
+        STREAMS[name](spark, str(inbox), output_dir)
+        return set(Path(output_dir, table).rglob("part-*"))
+
+    before = files_after(*range(600, 6 * 1440, 1440))
+    changed = before ^ files_after(1440 + 605)
+    assert {file.parent.name.removeprefix("part=") for file in changed} == rewritten
+
+
 def test_rows_added_to_a_single_file_are_taken_once_even_if_they_are_copies(spark, tmp_path):
     output_dir = str(tmp_path / "output")
     for times in ("a", "aab"):
@@ -102,7 +164,7 @@ def test_spool_folders_land_a_very_old_file_added_after_a_restart(spark, tmp_pat
     straggler.write_text("é")
     os.utime(straggler, (1e9, 1e9))
     landed = stream_spool_folders(spark, **folders, output_dir=output_dir)
-    assert (before, landed.count()) == (23, 24)
+    assert (before, landed.count()) == (26, 27)
     assert landed.where("file_path like '%straggler'").first().text_bytes == 2
 
 
