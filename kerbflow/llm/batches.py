@@ -38,9 +38,9 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def parts_for(docs: DataFrame, part_bytes: int) -> int:
-    """How many parts of about ``part_bytes`` the texts fill, with an id's 8 bytes for each."""
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0]
+def parts_for(docs: DataFrame, part_bytes: int, min_row_bytes: int = 64) -> int:
+    """How many parts of about ``part_bytes`` the texts fill. The minimum bounds a part's rows."""
+    total = docs.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(min_row_bytes)))).first()[0]
     return math.ceil((total or 1) / part_bytes)
 
 

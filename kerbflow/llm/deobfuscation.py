@@ -46,13 +46,12 @@ _SYMBOLS, _ORDER = 32, 4
 _STATES = _SYMBOLS ** (_ORDER - 1)
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-_LETTER, _SIGN, _GAP = r"[^\W\d_]", "[0-9!$*+@|]", "[ ._-]"
-_PART = r"(?:[^\W_]|[!$*+@|])"
-_SUSPICIOUS = re.compile(
-    rf"(?<![\w!$*+@|])(?:(?P<spaced>{_PART}(?P<gap>{_GAP}){_PART}(?:(?P=gap){_PART})+(?![\w$@]))"
-    rf"|(?=[\w!$*+@|]*?(?:(?P<letter>{_LETTER})(?P=letter){{2}}|{_SIGN}{_LETTER}|{_LETTER}[0-9$@]))"
-    r"[\w!$*+@|]*[\w$@])"
-)
+_LETTER, _SIGN, _PART = r"[^\W\d_]", "[0-9!$*+@|]", r"[\w!$*+@|]"
+# Three or more single characters with the same gap between them.
+_SPACED = rf"(?P<spaced>{_PART}(?P<gap>[ ._-]){_PART}(?:(?P=gap){_PART})+(?![\w$@]))"
+# A word with a letter three times in a row, or with look-alikes next to a letter.
+_CLUE = rf"(?P<letter>{_LETTER})(?:(?P=letter){{2}}|[!*+|]*[0-9$@])|{_SIGN}{_LETTER}"
+_SUSPICIOUS = re.compile(rf"(?<!{_PART})(?:{_SPACED}|(?={_PART}*?(?:{_CLUE})){_PART}*[\w$@])")
 
 _Readings = list[tuple[str, float]]
 

@@ -28,6 +28,7 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,8 +55,9 @@ class Run(NamedTuple):
 def read_page(html: str) -> tuple[list[Element], list[Run]]:
     """A page's elements, parents first and the page itself at 0, and its visible text in order."""
     reader = _PageReader()
-    # A browser takes `<![` for the start of a comment, whereas Python's parser may raise on it.
-    reader.feed(html.replace("<![", "<!-["))
+    # Python's parser raises on two things that a browser accepts: unknown marked sections, which
+    # are comments, and character numbers of thousands of digits, for which eight are enough.
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!-["))
     reader.close()
     return reader.elements, reader.runs
 

@@ -1,7 +1,5 @@
 """Each operator applied to a data folder's ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,10 @@ from kerbflow.llm.ngram_scores import score_documents
 from kerbflow.llm.packing import pack_documents
 from kerbflow.llm.quality import MEASURES, apply_quality_rules
 from kerbflow.llm.sharding import shard_documents, write_shards
+from kerbflow.llm.tables import corpus_table, default_tokenizer
 from kerbflow.llm.toxicity import fit_toxicity, score_toxicity
 from kerbflow.llm.url_filter import judge_urls, suspect_hosts
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sources.tables import table_path
 
 URL_RULES = """
     VALUES ('com', '/', 'allow'),
@@ -25,17 +23,6 @@ URL_RULES = """
            ('net', '/es/', 'block'),
            ('net', '/fr/', 'block') AS rules (host, path, verdict)
 """
-TOKENIZER_NAME = "byte_bpe_50k.json"
-
-
-def corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A table with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, table))
-
-
-def default_tokenizer() -> str:
-    """The byte-level BPE in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:

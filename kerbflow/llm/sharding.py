@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.collections import count_leading
 from kerbflow.llm.arrays import offsets_of
 from kerbflow.llm.batches import broadcast
 from kerbflow.llm.joins import spare_name
@@ -123,15 +124,10 @@ def _even_ranges(weighted: DataFrame, range_weight: float) -> _Ranges:
 
 
 def _cell(value: Column, edges: list, bits: int) -> Column:
-    """The number of edges up to a value, by bisection, stretched over the whole axis."""
+    """The number of edges up to a value, stretched over the whole axis."""
     if not edges:
         return F.lit(0)
-    steps = [1 << power for power in reversed(range(len(edges).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(F.lit(edges), passed + step - 1) <= value, step).otherwise(0)
-
-    passed = F.aggregate(F.lit(steps), F.lit(0), advance)
+    passed = count_leading(F.lit(edges), lambda edge: edge <= value)
     return F.floor(F.shiftleft(passed, bits) / (len(edges) + 1))
 
 
