@@ -24,12 +24,12 @@ from kerbflow.operators.reuse import checkpointed
 MAX_EXAMPLES = 20_000
 MAX_CUES = 4096
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 # Each cue is taken to have been seen in so many harmless texts besides the examples.
 _DOUBT = 1.5
 # The chance that a text is toxic for no cue's sake, and the least chance of a cue worth keeping.
 _UNEXPLAINED, _MIN_CHANCE = 0.01, 0.05
-_EM_STEPS, _NEWTON_STEPS, _RIDGE = 40, 25, 0.5
+_EM_STEPS, _NEWTON_STEPS, _RIDGE = 4, 25, 0.1
 _PRIOR_WEIGHTS = np.array([-2.0, 0.0, 0.0, 0.0])
 
 
@@ -149,7 +149,7 @@ def _noisy_or(examples: pa.Table, n_cues: int) -> np.ndarray:
     """Each cue's chance, by expectation maximisation.
 
     The blame for a toxic text is shared among its cues. A word that merely stood next to an insult
-    gets less of it with every step, and is dropped.
+    gets less of it with every step. Stopping early spares the insults that seldom stand alone.
     """
     seen, suspects = np.zeros(n_cues), []
     for example in examples.sort_by("bits").to_pylist():
