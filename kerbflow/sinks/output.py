@@ -50,7 +50,8 @@ class OutputFolder(Location):
 
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """A saved table, with its columns in the schema's order."""
-        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*schema.names)
+        quoted = (f"`{column.replace('`', '``')}`" for column in schema.names)
+        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*quoted)
 
     def read_folders(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Some partition folders of the table ``name``, or none. The others aren't even listed."""
