@@ -13,7 +13,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Ragged(NamedTuple):
-    """Rows of different lengths, stored end to end: row i is ``values[offsets[i]:offsets[i+1]]``."""
+    """Rows of different lengths, end to end: row i is ``values[offsets[i]:offsets[i+1]]``."""
 
     values: np.ndarray
     offsets: np.ndarray

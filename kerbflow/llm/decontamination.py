@@ -9,7 +9,6 @@ The items' index goes to the documents in blocks of bounded size. No text is shu
 """
 
 import math
-from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import Ragged, ranges, run_starts
-from kerbflow.llm.batches import broadcast, id_and_text, map_chunks, parts_for
-from kerbflow.llm.joins import spare_name, with_facts
+from kerbflow.llm.batches import broadcast, chunks, id_and_text, parts_for
+from kerbflow.llm.joins import spare_name
 from kerbflow.llm.words import plain_words, shingle_sets
 from kerbflow.operators.reuse import checkpointed
 
@@ -59,8 +58,9 @@ def find_contained_items(
     matches only a document of just those words. Null and wordless texts match nothing. Null ids
     are reported as null, and repeated rows once. Other columns aren't read.
     """
-    matches = _matches(docs, items, rule, block_bytes).groupBy("doc_id", "item_id")
-    return matches.agg(F.max("containment").alias("containment"))
+    matched = _with_matches(id_and_text(docs), "matches", items, rule, block_bytes)
+    pairs = matched.select("doc_id", F.inline_outer("matches")).dropna(subset="containment")
+    return pairs.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def flag_contaminated(
@@ -71,49 +71,46 @@ def flag_contaminated(
     Every row is judged by its own text, as ``find_contained_items`` defines, whatever its id.
     Columns of the three names are replaced.
     """
-    summary = F.struct(
-        F.count_distinct(F.struct("item_id")).alias("items"), F.max("containment").alias("most")
-    )
-    found = _matches(docs, items, rule, BLOCK_BYTES).groupBy("text_key").agg(summary.alias("found"))
-    return with_facts(
-        docs,
-        _text_key(),
-        found,
-        lambda found: {
-            "contaminated": found.isNotNull(),
-            "n_items": F.zeroifnull(found["items"]),
-            "containment": F.zeroifnull(found["most"]),
-        },
-    )
+    name = spare_name(docs, "matches")
+    flags = {
+        "contaminated": F.size(name) > 0,
+        "n_items": F.size(F.array_distinct(f"{name}.item_id")).cast("long"),
+        "containment": F.zeroifnull(F.array_max(f"{name}.containment")),
+    }
+    return _with_matches(docs, name, items, rule, BLOCK_BYTES).withColumns(flags).drop(name)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
     """The rows whose text contains no item, with all their columns."""
-    found = _matches(docs, items, rule, BLOCK_BYTES).groupBy("text_key").count()
-    hits = spare_name(docs, "hits")
-    judged = with_facts(docs, _text_key(), found, lambda count: {hits: count})
-    return judged.where(F.col(hits).isNull()).drop(hits)
-
-
-def _text_key() -> Column:
-    return F.unhex(F.md5(F.col("text").cast("string")))
+    name = spare_name(docs, "matches")
+    return _with_matches(docs, name, items, rule, BLOCK_BYTES).where(F.size(name) == 0).drop(name)
 
 
-def _matches(docs: DataFrame, items: DataFrame, rule: Containment, block_bytes: int) -> DataFrame:
-    texts = id_and_text(docs).withColumn("text_key", _text_key())
+def _with_matches(
+    docs: DataFrame, name: str, items: DataFrame, rule: Containment, block_bytes: int
+) -> DataFrame:
+    """Add the array of each text's items. Storing it after a block frees that block's index."""
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     items = checkpointed(items)
     blocks = parts_for(items, block_bytes)
-    schema = "doc_id long, text_key binary, item_id long, containment double"
-    found = []
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = broadcast(docs.sparkSession, _index(chosen.toArrow(), rule))
-        found.append(checkpointed(map_chunks(texts, partial(_search, index, rule), schema)))
-        index.unpersist()
-    return reduce(DataFrame.union, found)
+        found = _matches(broadcast(docs.sparkSession, _index(chosen.toArrow(), rule)), rule)
+        if block:
+            docs, found = checkpointed(docs), F.concat(name, found)
+        docs = docs.withColumn(name, found)
+    return docs
+
+
+def _matches(index: Broadcast, rule: Containment) -> Column:
+    @F.arrow_udf("array<struct<item_id: long, containment: double>>")
+    def search(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_search(index.value, rule, part["text"]) for part in parts])
+
+    return search(F.col("text").cast("string"))
 
 
 def _index(items: pa.Table, rule: Containment) -> _ItemIndex:
@@ -160,9 +157,9 @@ def _candidates(index: _ItemIndex, sets: Ragged) -> np.ndarray:
     return np.unique(rows[agree] * index.sets.n_rows + index.items[entries[agree]])
 
 
-def _search(shipped: Broadcast, rule: Containment, chunk: pa.RecordBatch) -> dict:
-    index: _ItemIndex = shipped.value
-    sets = shingle_sets(plain_words(chunk["text"]), rule.shingle_words)
+def _search(index: _ItemIndex, rule: Containment, texts: pa.Array) -> pa.Array:
+    """Each text's candidates that it turns out to contain, by their full sets."""
+    sets = shingle_sets(plain_words(texts), rule.shingle_words)
     pairs = _candidates(index, sets) if len(index.shingles) else np.zeros(0, np.int64)
     rows, items = np.divmod(pairs, max(index.sets.n_rows, 1))
     shared = np.zeros(len(pairs))
@@ -172,9 +169,7 @@ def _search(shipped: Broadcast, rule: Containment, chunk: pa.RecordBatch) -> dic
         shared[start : start + count] = np.bincount(wanted.owners(), present, count)
     sizes = index.sets.sizes[items]
     contained = 100 * shared >= rule.min_percent * sizes
-    return {
-        "doc_id": chunk["doc_id"].take(rows[contained]),
-        "text_key": chunk["text_key"].take(rows[contained]),
-        "item_id": index.item_ids.take(items[contained]),
-        "containment": (shared / sizes)[contained],
-    }
+    found = {"item_id": index.item_ids.take(items), "containment": shared / sizes}
+    offsets = np.searchsorted(rows[contained], np.arange(len(texts) + 1)).astype(np.int32)
+    matches = pa.record_batch(found).filter(contained).to_struct_array()
+    return pa.ListArray.from_arrays(offsets, matches)

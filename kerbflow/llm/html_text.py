@@ -33,9 +33,10 @@ _ARTICLE_TAGS = frozenset(("article", "main"))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 12)
-_ARTICLE_BONUS = 5
+# An `article` starts with some points, and they count more if it opens with the headline.
+_ARTICLE_BONUS, _HEADLINE_GAIN = 5, 4
 _SIBLING_SHARE = 0.2
-_MAX_LINK_DENSITY = 0.5
+_MAX_SIBLING_LINKS, _MAX_LIST_LINKS = 0.5, 0.9
 
 
 class _Block(NamedTuple):
@@ -72,7 +73,7 @@ def main_text(html: str) -> str:
     scores = {at: points * (1 - density[at]) for at, points in _points(elements, blocks).items()}
     kept = _best_and_siblings(elements, scores, density)
     for at, element in enumerate(elements):
-        is_link_list = element.tag in ("div", "ol", "ul") and density[at] > 0.9
+        is_link_list = element.tag in ("div", "ol", "ul") and density[at] > _MAX_LIST_LINKS
         if element.parent in kept and not is_link_list:
             kept.add(at)
     return "\n".join(block.text for block in blocks if block.element in kept)
@@ -136,7 +137,11 @@ def _points(elements: list[Element], blocks: list[_Block]) -> Counter:
             if not at:
                 break
             at = containers[elements[at].parent]
-    return points + Counter({at: _ARTICLE_BONUS for at in points if elements[at].tag == "article"})
+    headlined = {containers[b.element] for b in blocks if elements[b.element].tag == "h1"}
+    for at in points:
+        if elements[at].tag == "article":
+            points[at] = (points[at] + _ARTICLE_BONUS) * (_HEADLINE_GAIN if at in headlined else 1)
+    return points
 
 
 def _best_and_siblings(
@@ -156,12 +161,16 @@ def _best_and_siblings(
         children = Counter(element.parent for element in elements[1:] if not element.unread)
         best = next((at for at in ancestors if children[elements[at].parent] > 1), ancestors[-1])
 
+    parts = Counter(elements[at].parent for at in scores)
+
     def belongs(at: int, element: Element) -> bool:
         if elements[best].tag in _ARTICLE_TAGS:
             return element.tag == elements[best].tag and scores.get(at, 0) >= enough
         is_alike = element.names and element.names == elements[best].names
-        reads_as_prose = element.tag in _PROSE_TAGS or is_alike or scores.get(at, 0) >= enough
-        return bool(reads_as_prose) and density[at] <= _MAX_LINK_DENSITY
+        # A row of small containers is a thread of remarks or teasers, however well it scores.
+        scores_well = scores.get(at, 0) >= enough and parts[at] < 2
+        reads_as_prose = element.tag in _PROSE_TAGS or is_alike or scores_well
+        return bool(reads_as_prose) and density[at] <= _MAX_SIBLING_LINKS
 
     parent = elements[best].parent
     siblings = (at for at in range(1, len(elements)) if elements[at].parent == parent)

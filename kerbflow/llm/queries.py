@@ -1,4 +1,4 @@
-"""Each operator applied to a data folder's ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+"""The operators on a data folder's ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,4 +106,6 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str = "
     """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum."""
     pieces = pack_documents(corpus_table(spark, data_dir), tokenizer_file or default_tokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

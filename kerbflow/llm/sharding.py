@@ -134,7 +134,7 @@ def _cell(value: Column, edges: list, bits: int) -> Column:
 def _place(
     spark: SparkSession, axes: Sequence[Column], bits: int, runs: _Ranges = _Ranges([], [])
 ) -> Column:
-    """The sort ``key`` of some cells and a tie breaker, its ``run`` and the ``rows_before`` that."""
+    """The sort ``key`` of cells and a tie breaker, its ``run`` and the ``rows_before`` that."""
     least_keys, sizes = (np.array(values, np.int64) for values in runs)
     shipped = broadcast(spark, (least_keys[1:], offsets_of(sizes)))
 

@@ -2,7 +2,8 @@ WITH texts AS {{spaced_words}}, lines AS (
     SELECT doc_id, source, md5(text) AS page, line, len(parts) AS n_words,
            regexp_replace(lower(array_to_string(parts, ' ')), '[0-9]+', '0', 'g') AS normal
     FROM (SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS parts
-          FROM (SELECT doc_id, source, text, unnest(string_split(text, chr(10))) AS line FROM texts))
+          FROM (SELECT doc_id, source, text, unnest(string_split(text, chr(10))) AS line
+                FROM texts))
     WHERE len(parts) > 0
 ), counted AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, normal) AS holders,
@@ -16,7 +17,8 @@ WITH texts AS {{spaced_words}}, lines AS (
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS repeated
     FROM (SELECT doc_id, place
-          FROM (SELECT doc_id, words, unnest(generate_series(1, len(words) - 7)) AS place FROM texts)
+          FROM (SELECT doc_id, words, unnest(generate_series(1, len(words) - 7)) AS place
+                FROM texts)
           QUALIFY count(*) OVER (
               PARTITION BY doc_id, array_to_string(words[place:place + 7], ' ')) > 1),
          range(8) steps(step)
@@ -28,5 +30,6 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(duplicates, 0) AS n_dup_lines, coalesce(repeated, 0) AS n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
        NOT base_failed AND coalesce(lost_words, 0) <= least(n_words - 20, n_words / 2) AS kept,
-       coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_words, 0)::BIGINT AS n_removed_words
+       coalesce(lost_lines, 0) AS n_removed_lines,
+       coalesce(lost_words, 0)::BIGINT AS n_removed_words
 FROM texts LEFT JOIN by_lines USING (doc_id) LEFT JOIN repeats USING (doc_id)

@@ -67,7 +67,9 @@ def odd_texts(long_words: int = 200_000) -> list[Text]:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A documents table from rows of id and text, and optionally language and source."""
-    records = [dict(zip(COLUMNS.names, row), n_chars=row[1] and len(row[1]) or None) for row in rows]
+    records = [dict(zip(COLUMNS.names, row)) for row in rows]
+    for record in records:
+        record["n_chars"] = None if record["text"] is None else len(record["text"])
     return spark.createDataFrame(pa.Table.from_pylist(records, COLUMNS)).repartition(3)
 
 

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from kerbflow.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
-from tests.compare import assert_same_rows, rows_of, tuples_of
+from tests.compare import assert_same_rows, physical_plan, rows_of, tuples_of
 from tests.llm import plain
 from tests.llm.corpora import (
     assert_clashes_untouched,
@@ -36,9 +36,8 @@ def test_matches_equal_those_of_comparing_all_pairs(spark, shortest, block_bytes
     docs = odd_texts()
     for doc_id in range(200):
         item = rng.choice(items)[1]
-        leak = rng.choice(
-            [item, item.upper().replace(" ", ",\n“"), edited(rng, item, 1), item[: len(item) * 5 // 6]]
-        )
+        restyled = item.upper().replace(" ", ",\n“")
+        leak = rng.choice([item, restyled, edited(rng, item, 1), item[: len(item) * 5 // 6]])
         padding = rng.choice([0, 10, 300, 5000])
         docs.append((doc_id, f"{prose(rng, padding)} {leak} {prose(rng, padding)}"))
     docs += [(None, items[9][1]), docs[-1], (500, f"{prose(rng, 150_000)} {items[3][1]}")]
@@ -58,8 +57,9 @@ def test_each_row_is_judged_by_its_own_text(spark):
     rows = [(1, f"x {item}"), (2, "a b c d e f g h"), (3, "a b c d e f g"), (4, None)]
     docs = with_clashes(documents(spark, [*rows, (None, item), (None, "clean"), rows[2]]))
     items = spark.createDataFrame([(1, item), (None, f"x {item}")], ITEMS)
-    flags = flag_contaminated(docs, items).select("doc_id", "contaminated", "n_items", "containment")
-    assert tuples_of(flags) == [
+    flags = flag_contaminated(docs, items)
+    assert "Join" not in physical_plan(flags)
+    assert tuples_of(flags.select("doc_id", "contaminated", "n_items", "containment")) == [
         (None, False, 0, 0.0),
         (None, True, 2, 1.0),
         (1, True, 2, 1.0),

@@ -9,7 +9,8 @@ from tests.llm.corpora import assert_clashes_untouched, with_clashes
 # All pages, and the readers' comments on them, are made up for the test.
 FIRST = "The river rose overnight, and by morning, the lower fields were under water."
 SECOND = "Farmers moved their herds uphill, while the council, for once, met early."
-CHATTER = "<p>Well, I think, on the whole, that this is, to be fair, a long, long remark.</p>" * 9
+REMARK = "<p>Well, I think, on the whole, that this is, to be fair, a long, long remark.</p>"
+CHATTER = REMARK * 9
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
 ARTICLE = f"Flood\n{FIRST}\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, to read</a>' for n in range(9))
@@ -20,6 +21,8 @@ LAYOUTS = {
     "named": f'<body class="sidebar"><div class="page has-sidebar"><div id="cookieNotice">We bake.'
     f'</div><div class="story">{BODY}</div><div class="reader_comments">{CHATTER}</div></div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div>Imprint</div>",
+    "unnamed remarks": f"<div>{BODY}</div><div>{'<div><p>Yes, quite, well said.</div>' * 3}</div>",
+    "outweighed": f"<main><article>{BODY}</article><div><div>{REMARK * 4}</div></div></main>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>Flood<br>{FIRST}<br><br>{SECOND}<tr><td>Top",
     "siblings": f'<div><h1>Flood</h1><div><p>{FIRST}</div><div class="ad">Buy, buy, buy</div>'
     f"<div><p>{SECOND}</div><ul>{LINKS}</ul></div>",

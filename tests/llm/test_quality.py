@@ -78,7 +78,8 @@ def test_results_equal_a_plain_computation(spark, monkeypatch, broadcast_bytes):
         rows.append((doc_id, "\n".join(lines), "en", rng.choice(["hot"] * 6 + ["a", "", None])))
     rows += [(doc_id, text, None, "a") for doc_id, text in odd_texts(50_000)]
     rows += [(500, f"{prose(rng, 20_000)} " * 2, None, None)]
-    judged = rows_of(apply_quality_rules(with_clashes(documents(spark, rows), "kept"), limits=LIMITS))
+    docs = with_clashes(documents(spark, rows), "kept")
+    judged = rows_of(apply_quality_rules(docs, limits=LIMITS))
     expected = brute_force(rows)
     assert len({(r["base_failed"], r["kept"], r["n_removed_lines"] > 0) for r in expected}) == 5
     assert_same_rows([{name: row[name] for name in expected[0]} for row in judged], expected)

@@ -49,7 +49,10 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
 def test_checksums_describe_the_stored_shards(spark, sample_dir, output_dir):
     listed = queries.hilbert_shards(spark, sample_dir, output_dir)
     texts = {row["doc_id"]: row["text"].encode() for row in table(sample_dir, "documents")}
-    expected = [{"doc_id": n, "size": len(t) + 1, "text_crc32": zlib.crc32(t)} for n, t in texts.items()]
+    expected = [
+        {"doc_id": doc_id, "size": len(text) + 1, "text_crc32": zlib.crc32(text)}
+        for doc_id, text in texts.items()
+    ]
     assert_same_rows(listed.select(*expected[0]), expected)
     assert len(list(Path(output_dir).glob("shards/shard=*"))) == 16
 
@@ -72,7 +75,7 @@ def test_checksums_describe_the_packed_ids(spark, sample_dir):
 def test_sample_pages_give_their_article_and_nothing_else(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(filter(None, (" ".join(html.unescape(text).split()) for text in blocks)))
 
     expected = [
         {"page_id": row["page_id"], "text": article(row["html"])}

@@ -12,7 +12,7 @@ RULES = "host string, path string, verdict string"
 CASES = [
     ("http://a.com/x", "a.com", "/x", "com/", "allow"),
     ("http://a.com", "a.com", "", None, "allow"),
-    ("HTTP://Shop.EXAMPLE.com/en/1?q=/x#y", "shop.example.com", "/en/1", "example.com/en/", "block"),
+    ("HTTP://My.EXAMPLE.com/en/1?q=/x#y", "my.example.com", "/en/1", "example.com/en/", "block"),
     ("http://example.com/en/", "example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://example.com/en", "example.com", "/en", "com/", "allow"),

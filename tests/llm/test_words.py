@@ -8,7 +8,8 @@ from kerbflow.llm.arrays import pack, unpack
 from tests.llm import plain
 
 PIECES = ["a", "A", "é", "É", "ab" * 4, "ab" * 30, "7", "\0", " ", "\n", "\u00a0", ".", "“", "日"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 
 def assert_same_identities(hashes, expected: list[list]) -> None:
@@ -40,6 +41,7 @@ def test_packed_numbers_come_back(numbers):
 
 def test_chunks_are_bounded_and_keep_every_text_whole():
     texts = [None, "x" * (3 * batches.CHUNK_BYTES), *["y" * 100_000] * 40]
-    found = [chunk["text"].to_pylist() for chunk in batches.chunks([pa.record_batch({"text": texts})])]
+    whole = pa.record_batch({"text": texts})
+    found = [chunk["text"].to_pylist() for chunk in batches.chunks([whole])]
     assert sum(found, []) == texts
     assert all(sum(map(len, chunk[1:])) <= batches.CHUNK_BYTES for chunk in found)
