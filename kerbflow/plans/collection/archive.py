@@ -49,7 +49,9 @@ def archive_responses(responses: DataFrame, output: OutputFolder) -> None:
     output.set_aside("rejected", gated.where(refused).drop("bytes"))
 
     accepted = _filed(gated.where(~refused)).drop("reason", "body_text")
-    winners = latest_per_key(accepted, ["run_id", "feed", "file_name"], ["received_at", "response_id"])
+    winners = latest_per_key(
+        accepted, keys=["run_id", "feed", "file_name"], order=["received_at", "response_id"]
+    )
     marks = winners.select(*_FOLDERS, "response_id", F.lit(True).alias("is_mark"))
     answers = _filed(responses.where(F.col("http_status") == HTTP_OK))
     # The largest folder decides over how many tasks each is spread.

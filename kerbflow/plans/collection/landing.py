@@ -38,7 +38,8 @@ def land_documents(
         "table": F.when(F.col("verdict") == OK, F.col("feed")).otherwise(QUARANTINE),
         "month": month_label(F.col(time_column)) if time_column else F.lit(UNDATED),
     }
-    output.write_table(_LANDED, classify_documents(raw, text_column).withColumns(folders), [*folders])
+    parsed = classify_documents(raw, text_column)
+    output.write_table(_LANDED, parsed.withColumns(folders), [*folders])
 
 
 def read_landed(output: OutputFolder, feed: str, *carried: str) -> DataFrame:
@@ -48,7 +49,7 @@ def read_landed(output: OutputFolder, feed: str, *carried: str) -> DataFrame:
 
 
 def land_feed_folder(folder: str, feed: str, output: OutputFolder) -> DataFrame:
-    """Land the ``.json`` files of a mixed folder, and return those that are the feed's documents."""
+    """Land the ``.json`` files of a mixed folder, and return the feed's documents."""
     files = read_whole_files(output.spark, {feed: folder}, JSON_SUFFIX)
     land_documents(files, "file_text", output)
     return read_landed(output, feed)

@@ -58,7 +58,8 @@ def profile_paths(files: DataFrame) -> DataFrame:
 def outline(text: Column) -> Column:
     """JSON with the same paths and kinds of value, which is well formed exactly if the text is."""
     padding = f"(?<={_PUNCTUATION}){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?={_PUNCTUATION})"
-    text = F.regexp_replace(text, f'({_STRING})(?={_SPACE}*+:)|("){_CONTENT}(")|{padding}', "$1$2$3")
+    name_or_quotes = f'({_STRING})(?={_SPACE}*+:)|("){_CONTENT}(")'
+    text = F.regexp_replace(text, f"{name_or_quotes}|{padding}", "$1$2$3")
     # Each of these steps passes over names, so that it can't take a part of one for a value.
     for other, number, example in ((_WHOLE, _NUMBER, "0.5"), (r"0\.5", _WHOLE, "0")):
         passed = rf'\G((?:[^"0-9-]++|{_STRING}|{other}{_END})*+)'

@@ -1,4 +1,4 @@
-"""Finding the entries of a plan's own maps that its stops and routes refer to, without a shuffle."""
+"""Finding the entries of a plan's own maps that its stops and routes refer to, within its row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from kerbflow.sources.routes import served_place
 
 
 def with_served_visits(plans: DataFrame) -> DataFrame:
-    """Give each stop of ``solution`` a ``visit``: the entry of ``visits`` that it serves, or null."""
+    """Give each stop of ``solution`` a ``visit``: the entry of ``visits`` it serves, or null."""
 
     def solution(find: Finder) -> Column:
         def served(stop: Column, number: Column) -> Column:
@@ -20,7 +20,7 @@ def with_served_visits(plans: DataFrame) -> DataFrame:
 
 
 def routes_with_vehicles(plans: DataFrame) -> DataFrame:
-    """One row per route: ``driver``, ``stops``, and the driver's ``vehicle`` in ``fleet`` or null."""
+    """One row per route: ``driver``, ``stops``, and its ``vehicle`` in ``fleet`` or null."""
 
     def routes(find: Finder) -> Column:
         return F.transform(

@@ -96,6 +96,6 @@ def arrival_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which of its two aircraft types is taken to have flown for each record, or empty text."""
+    """Show which of a record's two aircraft types is taken to have flown, or empty text."""
     flown = F.coalesce(aircraft_type(), F.lit(""))
     return _per_record(spark, data_dir, "plane_type", "actual_type", flown_type=flown)

@@ -90,7 +90,7 @@ def box_visits(snapshots: DataFrame, box: Box, max_gap: int, max_kmh: float) ->
 
 
 def zone_turnover(snapshots: DataFrame, zones: DataFrame, max_kmh: float = ROAD_KMH) -> DataFrame:
-    """``sightings``, ``pickups`` and ``dropoffs`` per zone and hour, on the tracks of ``box_visits``.
+    """``sightings``, ``pickups`` and ``dropoffs`` per zone and hour, from the linked tracks.
 
     A free taxi that vanishes while its fleet goes on reporting has picked someone up, and one that
     appears has dropped someone off. A fleet's silence is neither, nor is crossing a zone's edge.

@@ -1,5 +1,6 @@
 """The Spark session and the shared folder in which jobs keep intermediate data."""
 
+import atexit
 import tempfile
 from collections.abc import Mapping
 
@@ -30,15 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine falls
-    back to a temporary folder.
+    back to a temporary folder, which lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
+    temporary = tempfile.TemporaryDirectory(prefix="kerbflow-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

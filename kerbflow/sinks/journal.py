@@ -52,7 +52,7 @@ class Journal:
                 self._output.write_table(folder, filed.limit(0))
 
     def read(self, hours: Collection[int]) -> DataFrame:
-        """The facts of some hours. Other days aren't listed, and other hours' row groups skipped."""
+        """The facts of some hours. Other days aren't listed, nor other hours' files read."""
         days = {f"{self._name}/day={hour // _HOURS_PER_DAY}" for hour in hours}
         stored = [folder for folder in days if (self._output / folder).exists()]
         facts = self._output.read_folders(self._name, stored, self._schema)

@@ -65,8 +65,8 @@ def _with_storage(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, fs.
 
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder, storage, path in _with_storage(batches):
-        entries = storage.get_file_info(fs.FileSelector(path))
-        entries = [found for found in entries if found.is_file or found.type == fs.FileType.Directory]
+        listed = storage.get_file_info(fs.FileSelector(path))
+        entries = [entry for entry in listed if entry.type.name in ("File", "Directory")]
         if entries:
             columns = {name: [folder[name]] * len(entries) for name in ("feed", "root")}
             for name in ("place", "file_path"):
@@ -80,7 +80,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed, storage, path in _with_storage(batches):
         with storage.open_input_stream(path, compression=None) as stream:
             content = stream.read()
-        files.append({"file_path": listed["file_path"], "feed": listed["feed"], "file_text": content})
+        files.append(dict(file_path=listed["file_path"], feed=listed["feed"], file_text=content))
         held += len(path) + len(content)
         if held >= _READ_AHEAD_BYTES:
             yield pa.RecordBatch.from_pylist(files)

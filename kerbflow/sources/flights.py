@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from kerbflow.functions.flights import arrival_time
 from kerbflow.functions.times import hour_key
@@ -56,26 +56,24 @@ def flight_records(batches: DataFrame, fields: Iterable[str] = FIELD_PATHS) -> D
     )
 
 
-def statuses_type(*fields: str) -> str:
-    """The declared type of ``flight_statuses`` with only some fields, so that a scan skips others."""
-
-    def pruned(declared: DataType, paths: list[list[str]]) -> DataType:
-        if not isinstance(declared, StructType):
-            return declared
-        below = {field.name: [path[1:] for path in paths if path[0] == field.name] for field in declared}
-        kept = (field for field in declared if below[field.name])
-        return StructType([StructField(f.name, pruned(f.dataType, below[f.name])) for f in kept])
-
-    record = DataType.fromDDL(FLIGHT_STATUSES).elementType
-    return ArrayType(pruned(record, [FIELD_PATHS[name].split(".") for name in fields])).simpleString()
-
-
 def read_flight_batches(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The batches of a data folder, with only some fields of their records."""
-    only = TABLES["flight_batches"].replace(FLIGHT_STATUSES, statuses_type(*fields))
+    record = DataType.fromDDL(FLIGHT_STATUSES).elementType
+    narrow = ArrayType(_pruned(record, [FIELD_PATHS[name].split(".") for name in fields]))
+    only = TABLES["flight_batches"].replace(FLIGHT_STATUSES, narrow.simpleString())
     return read_table(spark, data_dir, "flight_batches", only)
 
 
+def _pruned(declared: DataType, paths: list[list[str]]) -> DataType:
+    if not isinstance(declared, StructType):
+        return declared
+    kept = StructType()
+    for field in declared:
+        if below := [path[1:] for path in paths if path[0] == field.name]:
+            kept.add(field.name, _pruned(field.dataType, below))
+    return kept
+
+
 def field_arrays(*fields: str) -> list[Column]:
     """For each field, the array of its values in a batch."""
     return [F.col(f"flight_statuses.{FIELD_PATHS[name]}").alias(name) for name in fields]

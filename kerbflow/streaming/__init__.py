@@ -6,5 +6,5 @@ its saved progress and takes only new input.
 
 Documents can land days late and must still count, so no job sets a watermark. Spark's state store
 holds the totals of hours and windows. Whole histories live in journals, of which a batch reads only
-its own hours, and results in tables divided by day, of which it rewrites only those that it changes.
+its own hours, and results in tables divided by day, of which it rewrites only the days it changes.
 """

@@ -54,7 +54,8 @@ def start_following_statuses(
     def merge(batch: DataFrame, _: str) -> None:
         with cached(batch):
             history = reports.read(reports.append(batch))
-            reported = history.join(batch.select(*FLIGHT_KEY).distinct(), [*FLIGHT_KEY], "left_semi")
+            flights = batch.select(*FLIGHT_KEY).distinct()
+            reported = history.join(flights, flights.columns, "left_semi")
             paths.upsert(status_paths(reported), FLIGHT_KEY)
 
     return start_merging(status_reports(batches), paths.name, output, pace, merge)

@@ -109,7 +109,9 @@ def _text_bytes() -> Column:
     return F.octet_length("file_text").cast("long").alias("text_bytes")
 
 
-def _deliver(files: DataFrame, size: Column, inbox: Location, pace: Pace, max_rows: int = 0) -> None:
+def _deliver(
+    files: DataFrame, size: Column, inbox: Location, pace: Pace, max_rows: int = 0
+) -> None:
     """Add the files whose paths the inbox lacks. After a stop, just the rest are added."""
     files = files.where(F.col("feed").isin(*FEEDS))
     if inbox.exists():

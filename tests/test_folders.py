@@ -59,7 +59,8 @@ def test_from_the_spool_to_a_served_row_across_a_restart(spark, tmp_path, output
         (3, "2024-03-01T10", 1, None, "DD4", 0, None, 0, 1, "DD4", 0, 4),
     ]
     two_taxis_at_nine = golden.texts_of("taxi")[2]
-    for name, text in {"_b.json": two_taxis_at_nine, ".c.json": two_taxis_at_nine, "_.json": ""}.items():
+    late = {"_b.json": two_taxis_at_nine, ".c.json": two_taxis_at_nine, "_.json": ""}
+    for name, text in late.items():
         Path(folders["taxi_dir"], name).write_text(text)
     served = run()
     assert served[1] == (2, "2024-03-01T09", 6, 68, "CC3", 3, 11, 1, 1, "CC3", 3, 1)
@@ -88,7 +89,9 @@ def test_a_running_stream_keeps_listing_its_folders(spark, tmp_path, output_dir)
             time.sleep(0.2)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(stream_spool_folders, spark, **folders, output_dir=output_dir, pace=pace)
+        running = pool.submit(
+            stream_spool_folders, spark, **folders, output_dir=output_dir, pace=pace
+        )
         try:
             wait_for_batch(0)
             Path(folders["rain_dir"], ".late").touch()

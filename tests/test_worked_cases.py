@@ -29,7 +29,9 @@ def test_a_record_without_any_type_has_an_empty_one(spark, golden_dir):
 
 def test_an_aircraft_counts_once_even_without_an_origin_or_a_published_time(spark, tmp_path):
     shared = [flight(code, _text(5), plane_type="X") for code in ("AA1", "BB2")]
-    no_origin = [flight(c, _text(5), plane_type="X", departure_airport=None) for c in ("CC3", "DD4")]
+    no_origin = [
+        flight(code, _text(5), plane_type="X", departure_airport=None) for code in ("CC3", "DD4")
+    ]
     unpublished = flight("EE5", None, plane_type="X", gate_arrival=_text(9))
     records = [*shared, *no_origin, unpublished, flight("FF6", _text(5))]
     data_dir = write_tables(
@@ -65,11 +67,11 @@ def test_a_price_waits_for_the_slowest_feed_and_settles_with_the_last_row(spark,
 
 
 def test_a_resumed_backfill_starts_at_its_first_bad_answer(spark, tmp_path):
-    run = {"feed": "rain", "start_ts": NOON}
+    run, ends = {"feed": "rain", "start_ts": NOON}, {1: 17, 2: 4}
     answers = [(1, 0, 200), (1, 5, 503), (1, 10, 200), (2, 0, 200)]
     data_dir = write_tables(
         tmp_path,
-        collection_runs=[run | {"run_id": n, "end_ts": _minute(end)} for n, end in ((1, 17), (2, 4))],
+        collection_runs=[run | {"run_id": n, "end_ts": _minute(end)} for n, end in ends.items()],
         feed_responses=[
             {"response_id": n, "run_id": run_id, "slot_ts": _minute(slot), "http_status": status}
             | {"feed": "rain", "received_at": NOON}
