@@ -39,7 +39,8 @@ class Motion(NamedTuple):
     It does ``max_speed`` degrees per second at most, and is lost after ``max_gap`` seconds. Frames
     count as at least ``min_gap`` seconds apart, since their reported times jitter. A step within
     ``queue`` can exceed the one before by only ``max_speedup`` of the reach: where vehicles wait
-    side by side, a sudden jump means that one has left and another has come.
+    side by side, a sudden jump means that one has left and another has come. One that is first seen
+    there starts from a standstill.
     """
 
     max_speed: float
@@ -164,7 +165,7 @@ def _steps(frames: pa.RecordBatch, motion: Motion) -> _Steps:
     step = np.hypot(*(spot - spot[match]).T)
     low, high = np.reshape(motion.queue, (2, 2)).T
     queued = ((low < spot) & (spot < high)).all(axis=1)
-    sudden = (match[match] != match) & (step > step[match] + motion.max_speedup * reach[frame])
+    sudden = step > step[match] + motion.max_speedup * reach[frame]
     previous = np.where(sudden & queued & queued[match], np.arange(len(frame)), match)
     return _Steps(frame, spot, previous, reach > 0)
 

@@ -204,7 +204,7 @@ def test_tracks_equal_greedy_matching_of_all_pairs(spark, chance, speedup):
         free_old, free_new = set(range(len(old))), set(range(len(new)))
         for step, i, j in sorted(pairs):
             if elapsed <= motion.max_gap and step <= reach and i in free_old and j in free_new:
-                if step <= last_step.get((before, i), math.inf) + speedup * reach:
+                if step <= last_step.get((before, i), 0) + speedup * reach:
                     track[after, j] = track[before, i]
                 last_step[after, j] = step
                 free_old.remove(i)
