@@ -27,10 +27,10 @@ from kerbflow.llm.words import plain_words
 BLOCK_BYTES = 8 << 20
 # With ten trillion distinct n-grams, one in 7,000 would share its hash with another.
 _HASH_BITS = 56
-_LONG, _PACKED = pa.int64(), pa.binary()
-_NGRAMS = pa.schema({"part": _LONG, "origin": _LONG, "hashes": _PACKED, "times": _PACKED})
-_TABLES = pa.schema({"table": _LONG, "entries": _PACKED, "totals": _PACKED})
-_COUNTS = pa.schema({"asker": _LONG, "place": _LONG, "counts": _PACKED})
+_INT, _PACKED = pa.int32(), pa.binary()
+_NGRAMS = pa.schema({"part": _INT, "origin": _INT, "hashes": _PACKED, "times": _PACKED})
+_TABLES = pa.schema({"table": _INT, "entries": _PACKED, "totals": _PACKED})
+_COUNTS = pa.schema({"asker": _INT, "place": _INT, "counts": _PACKED})
 _SCORES = "doc_id long, n_words long, log_score double, matched array<long>"
 
 
@@ -73,7 +73,8 @@ def score_documents(
         tables = _count_tables(ngrams, min_count=2)
     else:
         tables = _count_tables(_exploded(_in_blocks(counted, n_ranges), model.order, n_ranges), 1)
-    counts = _joined(ngrams, tables)
+    tables = tables.repartitionById(model.order * n_ranges, "table")
+    counts = _joined(ngrams, tables).repartitionById(n_blocks, "asker")
     leave_out = training is None
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -84,8 +85,8 @@ def score_documents(
 
 
 def _in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    return texts.withColumn("block", block).repartition("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    return texts.withColumn("block", block).repartitionById(n_blocks, "block")
 
 
 def _ngram_hashes(words: Ragged, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,7 +130,7 @@ def _exploded(blocks: DataFrame, order: int, n_ranges: int) -> DataFrame:
         return _table(rows, _NGRAMS)
 
     ngrams = blocks.groupBy("block").applyInArrow(explode, from_arrow_schema(_NGRAMS))
-    return ngrams.repartition("part")
+    return ngrams.repartitionById(order * n_ranges, "part")
 
 
 def _count_tables(ngrams: DataFrame, min_count: int) -> DataFrame:
