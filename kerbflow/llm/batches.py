@@ -16,6 +16,7 @@ from kerbflow.llm.arrays import pack, unpack
 
 CHUNK_BYTES = 1 << 20
 _STRIPE_CELLS = 1 << 16
+_LANES = 256
 
 
 class _ByValue:
@@ -70,7 +71,7 @@ def count_cells(
     """How often the texts of all documents name each cell of a table of fixed size.
 
     Each task counts into a table of its own. The tables are added up stripe by stripe on the
-    executors, so only one comes back, however many tasks there are.
+    executors, in two steps, so only one comes back however many tasks there are.
     """
     schema = "start long, counts binary"
 
@@ -93,8 +94,10 @@ def count_cells(
                 sums[stripe["start"]] = sums.get(stripe["start"], 0) + unpack(stripe["counts"])
         return (as_batch(start, counts) for start, counts in sums.items())
 
-    stripes = docs.select("text").mapInArrow(count, schema).repartition("start")
+    stripes = docs.select("text").mapInArrow(count, schema)
+    laned = stripes.withColumn("lane", F.spark_partition_id() % _LANES).repartition("start", "lane")
+    subtotals = laned.mapInArrow(add_up, schema).repartition("start")
     table = np.zeros(size, np.int64)
-    for start, counts in stripes.mapInArrow(add_up, schema).collect():
+    for start, counts in subtotals.mapInArrow(add_up, schema).collect():
         table[start : start + _STRIPE_CELLS] = unpack(counts)
     return table
