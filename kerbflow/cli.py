@@ -16,7 +16,8 @@ def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentP
     parser = argparse.ArgumentParser(prog="kerbflow", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in (offered or jobs()).items():
-        command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
+        summary = purpose(job).replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_option(command, parameter)
