@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kerbflow.catalog import jobs_in
+from kerbflow.cli import build_parser
 from kerbflow.definitions import definition, has_definition
 from kerbflow.llm import queries
 from kerbflow.llm.tables import default_tokenizer
@@ -24,7 +25,7 @@ def table(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-@pytest.mark.parametrize("name", filter(has_definition, QUERIES))
+@pytest.mark.parametrize("name", [*filter(has_definition, QUERIES)])
 def test_query_matches_its_definition(spark, sample_dir, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, definition(name)))
 
@@ -36,6 +37,11 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
     assert rows_of(QUERIES[name](spark, str(tmp_path))) == []
 
 
+def test_the_command_line_lists_every_query():
+    listing = build_parser(QUERIES).format_help()
+    assert len(QUERIES) == 10 and all(name in listing for name in QUERIES)
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
     folder = data_root / "sf0.1"
     scores = {row["doc_id"]: row for row in rows_of(queries.toxicity_scores(spark, str(folder)))}
