@@ -21,6 +21,7 @@ MIN_BLOCK_WORDS = 20
 RARE_HOLDERS = 100
 
 _WHITE_SPACE = " \t\v\f\r"
+_EARLIER = ["earlier_id", "earlier_version"]
 _BLOCK_COLUMNS = ("doc_id", "version", "first_line", "last_line", "earlier_id")
 
 
@@ -41,13 +42,17 @@ def remove_copied_blocks(
     are never aligned with each other, and repeated rows get the same result.
     """
     outlines = _outlines(id_and_text(docs).dropna())
-    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("lines.hash").alias("old"))
+    earlier = outlines.select("doc_id", "version", "lines.hash").toDF(*_EARLIER, "old")
+    # No block reaches further from a shared line than the later document is long. Leaving out the
+    # rest keeps a very long first holder from weighing on each of its many pairs.
+    start = F.greatest(F.col("first_place") - F.size("lines"), F.lit(0))
+    nearby = F.slice("old", start + 1, F.col("last_place") + F.size("lines") - start).alias("old")
     blocks = (
         _overlapping_pairs(outlines, min_words, rare_holders)
         .join(outlines, ["doc_id", "version"])
-        .join(earlier, "earlier_id")
+        .join(earlier, _EARLIER)
         .select(
-            "doc_id", "version", "earlier_id", "old", "lines.hash", "lines.number", "lines.n_words"
+            "doc_id", "version", "earlier_id", nearby, "lines.hash", "lines.number", "lines.n_words"
         )
         .mapInArrow(partial(_align, min_words), ", ".join(f"{c} long" for c in _BLOCK_COLUMNS))
     )
@@ -85,21 +90,37 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, min_words: int, rare_holders: int) -> DataFrame:
-    distinct_lines = F.array_distinct(F.transform("lines", lambda line: line.dropFields("number")))
-    held = outlines.select("doc_id", "version", F.inline(distinct_lines))
+    """Each pair, with the first and last place of its shared lines in the earlier outline."""
+    lines = outlines.select("doc_id", "version", F.posexplode("lines").alias("place", "line"))
+    held = checkpointed(
+        lines.groupBy("doc_id", "version", "line.hash", "line.n_words").agg(
+            F.min("place").alias("first_place"), F.max("place").alias("last_place")
+        )
+    )
+    holder = F.struct(
+        F.col("doc_id").alias("earlier_id"),
+        F.col("version").alias("earlier_version"),
+        "first_place",
+        "last_place",
+    )
     shared = per_key(
         held,
         "hash",
-        F.min("doc_id").alias("earlier_id"),
+        F.min(holder).alias("first"),
         F.count("*").alias("holders"),
         having="holders > 1",
     )
     overlaps = (F.min("holders") <= rare_holders) | (F.sum("n_words") >= min_words)
     return (
         held.join(shared, "hash")
+        .select("doc_id", "version", "n_words", "holders", "first.*")
         .where("earlier_id < doc_id")
-        .groupBy("doc_id", "version", "earlier_id")
-        .agg(overlaps.alias("overlaps"))
+        .groupBy("doc_id", "version", *_EARLIER)
+        .agg(
+            overlaps.alias("overlaps"),
+            F.min("first_place").alias("first_place"),
+            F.max("last_place").alias("last_place"),
+        )
         .where(F.col("overlaps"))
     )
 

@@ -54,6 +54,8 @@ def test_shared_blocks_go_from_the_later_document_only(spark):
     ]
     odd = odd_texts()
     long_text = dict(odd)[9006]
+    for place in (0, 2000, 3998):
+        cases.append((10_000 + place, ["a", *long_text.split("\n")[place:][:2], "z"], ["a", "z"]))
     rows = [(i, "\n".join(lines)) for i, lines, _ in cases] + odd + [(9500, f"new\n{long_text}")]
     expected = [(i, "\n".join(lines)) for i, _, lines in cases] + odd + [(9500, "new")]
     cleaned = rows_of(remove_copied_blocks(with_clashes(documents(spark, rows)), rare_holders=10))
