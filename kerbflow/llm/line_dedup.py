@@ -4,8 +4,9 @@ Documents are reduced to outlines of line hashes. Shared lines pair them up, pat
 each pair's outlines, and only the resulting line ranges meet the texts again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,13 @@ _BLOCK_COLUMNS = ("doc_id", "version", "first_line", "last_line", "earlier_id")
 def remove_copied_blocks(
     docs: DataFrame, min_words: int = MIN_BLOCK_WORDS, rare_holders: int = RARE_HOLDERS
 ) -> DataFrame:
-    """Delete from ``text`` each aligned block of ``min_words`` or more that an earlier one has.
+    """Delete from ``text`` every block of lines, of ``min_words`` or more, that an earlier one has.
 
     Earlier means a smaller ``doc_id``. A document is aligned with the first holder of each of its
-    rare lines, those in at most ``rare_holders`` documents. Commoner lines lead to their first
-    holder too once they add up to ``min_words``. So a passage goes however often it was copied,
-    a short stock phrase pairs nothing, and pairs never outnumber lines.
+    rare lines, those in at most ``rare_holders`` documents. Commoner lines count only as runs of
+    ``min_words``, which lead to their first holder too. So a passage goes however often it was
+    copied, and wherever it was moved to; a short stock phrase pairs nothing; and there are at most
+    three pairs for each line.
 
     Lines are compared without their outer white space. Blank lines neither match nor break a block.
     Adds ``copied_blocks`` (``first_line`` and ``last_line`` from 0, and ``earlier_id``) and
@@ -43,16 +45,21 @@ def remove_copied_blocks(
     """
     outlines = _outlines(id_and_text(docs).dropna())
     earlier = outlines.select("doc_id", "version", "lines.hash").toDF(*_EARLIER, "old")
-    # No block reaches further from a shared line than the later document is long. Leaving out the
-    # rest keeps a very long first holder from weighing on each of its many pairs.
-    start = F.greatest(F.col("first_place") - F.size("lines"), F.lit(0))
-    nearby = F.slice("old", start + 1, F.col("last_place") + F.size("lines") - start).alias("old")
+
+    def nearby(outline: str, first: str, last: str) -> Column:
+        # A run has at most `min_words` lines. Leaving out what lies further from the shared ones
+        # keeps a very long document from weighing on each of its many pairs.
+        start = F.greatest(F.col(first) - min_words, F.lit(0))
+        return F.slice(outline, start + 1, F.col(last) + min_words + 1 - start)
+
     blocks = (
         _overlapping_pairs(outlines, min_words, rare_holders)
         .join(outlines, ["doc_id", "version"])
+        .withColumn("lines", nearby("lines", "first_place", "last_place"))
         .join(earlier, _EARLIER)
+        .withColumn("old", nearby("old", "earlier_first", "earlier_last"))
         .select(
-            "doc_id", "version", "earlier_id", nearby, "lines.hash", "lines.number", "lines.n_words"
+            "doc_id", "version", "earlier_id", "old", "lines.hash", "lines.number", "lines.n_words"
         )
         .mapInArrow(partial(_align, min_words), ", ".join(f"{c} long" for c in _BLOCK_COLUMNS))
     )
@@ -89,19 +96,51 @@ def _outlines(texts: DataFrame) -> DataFrame:
     return checkpointed(outlines.dropDuplicates(["doc_id", "version"]))
 
 
+def _marks(outlines: DataFrame, min_words: int) -> DataFrame:
+    """The ``hash``, ``n_words`` and ``place`` of each line, and of the two runs of a short one.
+
+    A run is the fewest lines that have ``min_words``, going forwards or backwards from a line.
+    Every line of a block that is long enough lies in a run within it.
+    """
+
+    def extended(run: Column, line: Column) -> Column:
+        longer = F.struct(
+            F.xxhash64(run["hash"], line["hash"]).alias("hash"),
+            (run["n_words"] + line["n_words"]).alias("n_words"),
+        )
+        return F.when(run["n_words"] < min_words, longer).otherwise(run)
+
+    def run_in(lines: Column, direction: int) -> Column:
+        empty = F.struct(F.lit(direction).cast("long").alias("hash"), F.lit(0).alias("n_words"))
+        return F.aggregate(lines, empty, extended)
+
+    def marks(line: Column, place: Column) -> Column:
+        reach = F.least(place + 1, F.lit(min_words))
+        ahead = F.slice("lines", place + 1, min_words)
+        behind = F.reverse(F.slice("lines", place + 2 - reach, reach))
+        runs = F.array(run_in(ahead, 1), run_in(behind, -1))
+        whole = F.filter(runs, lambda run: run["n_words"] >= min_words)
+        alone = F.array(line.dropFields("number"))
+        return F.when(line["n_words"] < min_words, F.concat(alone, whole)).otherwise(alone)
+
+    placed = F.posexplode(F.transform("lines", marks)).alias("place", "marks")
+    return outlines.select("doc_id", "version", placed).select(
+        "doc_id", "version", "place", F.inline("marks")
+    )
+
+
 def _overlapping_pairs(outlines: DataFrame, min_words: int, rare_holders: int) -> DataFrame:
-    """Each pair, with the first and last place of its shared lines in the earlier outline."""
-    lines = outlines.select("doc_id", "version", F.posexplode("lines").alias("place", "line"))
+    """Each pair, with the first and last place of its shared lines in either outline."""
     held = checkpointed(
-        lines.groupBy("doc_id", "version", "line.hash", "line.n_words").agg(
-            F.min("place").alias("first_place"), F.max("place").alias("last_place")
-        )
+        _marks(outlines, min_words)
+        .groupBy("doc_id", "version", "hash", "n_words")
+        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
     )
     holder = F.struct(
         F.col("doc_id").alias("earlier_id"),
         F.col("version").alias("earlier_version"),
-        "first_place",
-        "last_place",
+        F.col("first_place").alias("earlier_first"),
+        F.col("last_place").alias("earlier_last"),
     )
     shared = per_key(
         held,
@@ -110,18 +149,16 @@ def _overlapping_pairs(outlines: DataFrame, min_words: int, rare_holders: int) -
         F.count("*").alias("holders"),
         having="holders > 1",
     )
-    overlaps = (F.min("holders") <= rare_holders) | (F.sum("n_words") >= min_words)
     return (
         held.join(shared, "hash")
-        .select("doc_id", "version", "n_words", "holders", "first.*")
+        .select("*", "first.*")
         .where("earlier_id < doc_id")
+        .where((F.col("holders") <= rare_holders) | (F.col("n_words") >= min_words))
         .groupBy("doc_id", "version", *_EARLIER)
         .agg(
-            overlaps.alias("overlaps"),
-            F.min("first_place").alias("first_place"),
-            F.max("last_place").alias("last_place"),
+            *(F.min(name).alias(name) for name in ("first_place", "earlier_first")),
+            *(F.max(name).alias(name) for name in ("last_place", "earlier_last")),
         )
-        .where(F.col("overlaps"))
     )
 
 
@@ -130,9 +167,44 @@ def _align(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         found = []
         for doc_id, version, earlier_id, *outlines in zip(*batch.columns):
             old, new, numbers, n_words = (lines.values.to_numpy().tolist() for lines in outlines)
-            for block in common_blocks(new, old):
-                if sum(n_words[block.start : block.stop]) >= min_words:
-                    span = numbers[block[0]], numbers[block[-1]]
-                    found.append((doc_id.as_py(), version.as_py(), *span, earlier_id.as_py()))
+            for block in _copied_blocks(new, old, dict(zip(new, n_words)), min_words):
+                span = numbers[block[0]], numbers[block[-1]]
+                found.append((doc_id.as_py(), version.as_py(), *span, earlier_id.as_py()))
         if found:
             yield pa.record_batch(dict(zip(_BLOCK_COLUMNS, zip(*found))))
+
+
+def _copied_blocks(
+    new: Sequence[int], old: Sequence[int], n_words: Mapping[int, int], min_words: int
+) -> list[range]:
+    """The aligned blocks that are long enough, and the runs that were moved or repeated.
+
+    An alignment keeps the order of both sides and uses each line once, so it can't hold the latter.
+    """
+    blocks = [
+        block
+        for block in common_blocks(new, old)
+        if sum(n_words[new[at]] for at in block) >= min_words
+    ]
+    shared = {line: n_words[line] for line in old if line in n_words}
+    if sum(map(len, blocks)) < sum(line in shared for line in new):
+        known = {lines for _, lines in _runs(old, shared, min_words)}
+        blocks += [run for run, lines in _runs(new, shared, min_words) if lines in known]
+    merged = []
+    for block in sorted(blocks, key=lambda block: block.start):
+        before = merged.pop() if merged and block.start < merged[-1].stop else block
+        merged.append(range(before.start, max(before.stop, block.stop)))
+    return merged
+
+
+def _runs(
+    lines: Sequence[int], n_words: Mapping[int, int], min_words: int
+) -> Iterator[tuple[range, tuple[int, ...]]]:
+    """The places and lines of each run that consists of lines in ``n_words``."""
+    for start, direction in product(range(len(lines)), (1, -1)):
+        at, total = start, 0
+        while total < min_words and 0 <= at < len(lines) and lines[at] in n_words:
+            at, total = at + direction, total + n_words[lines[at]]
+        if at != start and total >= min_words:
+            first, last = sorted((start, at - direction))
+            yield range(first, last + 1), tuple(lines[first : last + 1])

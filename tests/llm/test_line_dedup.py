@@ -1,5 +1,7 @@
 import random
+from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -68,3 +70,56 @@ def test_shared_blocks_go_from_the_later_document_only(spark):
     spans = [tuple(block.values()) for block in by_id[8]["copied_blocks"]]
     assert spans == [(0, 1, 1), (3, 3, 6), (5, 5, 7)]
     assert (by_id[8]["n_removed_lines"], by_id[1]["copied_blocks"]) == (4, [])
+
+
+def without_earlier_blocks(texts: list[list[str]], min_words: int) -> list[list[str]]:
+    """Brute force: try every stretch of every text against all stretches of the earlier ones."""
+    seen, cleaned = set(), []
+    for lines in texts:
+        stretches = list(combinations(range(len(lines) + 1), 2))
+        gone = {
+            at
+            for start, stop in stretches
+            if tuple(lines[start:stop]) in seen
+            and len(" ".join(lines[start:stop]).split()) >= min_words
+            for at in range(start, stop)
+        }
+        cleaned.append([line for at, line in enumerate(lines) if at not in gone])
+        seen |= {tuple(lines[start:stop]) for start, stop in stretches}
+    return cleaned
+
+
+def cleaned_lines(spark, texts: list[list[str]], **options) -> list[list[str]]:
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    cleaned = remove_copied_blocks(docs, **options).select("doc_id", "text")
+    return [text.splitlines() for _, text in sorted(cleaned.collect())]
+
+
+def test_moved_repeated_and_pieced_together_blocks_go_too(spark):
+    rng = random.Random(9)
+    first, second, refrain = (prose(rng, 60) for _ in range(3))
+    verse = [prose(rng, 7) for _ in range(8)]
+    cases = [
+        ([first, "one", second], [first, "one", second]),
+        ([second, "two", first], ["two"]),
+        (["three", first, "four", first, "five"], ["three", "four", "five"]),
+        (["six", refrain, refrain, "seven"], ["six", refrain, refrain, "seven"]),
+        (["eight", refrain, "nine"], ["eight", "nine"]),
+        *(([line], [line]) for line in verse),
+        (verse, verse),
+        (["ten", *verse], ["ten"]),
+    ]
+    assert cleaned_lines(spark, [given for given, _ in cases]) == [left for _, left in cases]
+
+
+@pytest.mark.parametrize("rare_holders", [0, 100])
+def test_exactly_the_blocks_that_brute_force_finds_go(spark, rare_holders):
+    rng = random.Random(10)
+    stock = [prose(rng, size) for size in rng.choices([1, 1, 1, 2, 3, 5, 9], k=40)]
+    texts = [rng.choices(stock, k=60)]
+    for _ in range(150):
+        borrowed = (rng.choice(texts)[rng.randrange(40) :][: rng.randrange(12)] for _ in range(5))
+        texts.append([line for part in borrowed for line in part + rng.choices(stock, k=5)])
+    expected = without_earlier_blocks(texts, min_words=8)
+    assert 0 < sum(map(len, expected)) < sum(map(len, texts))
+    assert cleaned_lines(spark, texts, min_words=8, rare_holders=rare_holders) == expected
