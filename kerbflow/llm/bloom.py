@@ -23,6 +23,8 @@ MAX_CASCADE_BYTES = 256 << 20
 # Each filter is sized to wrongly pass this many keys for each that it holds.
 MISTAKES_PER_KEY = 0.1
 _FINGERPRINT_BYTES = 16
+# What a cascade takes per listed key, with room for a universe 10**9 times the size of the list.
+_MAX_BYTES_PER_KEY = 8
 
 
 class Level(NamedTuple):
@@ -38,6 +40,35 @@ def fingerprint(key: Column) -> Column:
     return F.substring(F.unhex(F.sha2(key, 256)), 1, _FINGERPRINT_BYTES)
 
 
+def with_listed(
+    rows: DataFrame, name: str, keys: Column, listed: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
+    """Add ``name``: for each fingerprint in the array ``keys``, whether ``listed`` has it.
+
+    The rows' own keys are the universe. A list too long for a cascade of ``max_bytes`` is divided
+    by hash, and each part gets a cascade and a pass over the rows. They are stored between passes,
+    so no task needs two cascades.
+    """
+    universe = rows.select(F.explode(keys).alias("key"))
+    parts = max(math.ceil(listed.count() * _MAX_BYTES_PER_KEY / max_bytes), 1)
+
+    def listed_in(part: int) -> Column:
+        def belongs(key: Column) -> Column:
+            return F.pmod(F.xxhash64(key), F.lit(parts)) == part
+
+        if parts == 1:
+            return are_listed(build_cascade(listed, universe, max_bytes), keys)
+        chosen = belongs(F.col("key"))
+        cascade = build_cascade(listed.where(chosen), universe.where(chosen), max_bytes)
+        return F.zip_with(keys, are_listed(cascade, keys), lambda key, hit: hit & belongs(key))
+
+    rows = rows.withColumn(name, listed_in(0))
+    for part in range(1, parts):
+        either = F.zip_with(name, listed_in(part), lambda before, now: before | now)
+        rows = checkpointed(rows).withColumn(name, either)
+    return rows
+
+
 def build_cascade(
     listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
 ) -> Broadcast:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.bloom import are_listed, build_cascade, fingerprint
+from kerbflow.llm.bloom import MAX_CASCADE_BYTES, fingerprint, with_listed
 from kerbflow.llm.joins import spare_name
 from kerbflow.operators.reuse import checkpointed
 
@@ -43,13 +43,16 @@ def suspect_hosts(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> Dat
     return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))).distinct()
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for each ``url``, replacing such columns.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). A rule fits its host
     and all subdomains, if the URL's path starts with its own. The longest rule decides; among
     equally long ones that of the longer host, and then ``block``. Without a rule, a URL is blocked
-    if ``blocked_hosts`` lists its host or a parent domain.
+    if ``blocked_hosts`` lists its host or a parent domain. The lists can be of any length: a task
+    is sent at most ``max_bytes`` of filters.
 
     A null URL, or one without ``://``, has an empty host and path, and is allowed. A rule without
     a path fits every path. Entries without a host, or with another verdict, are ignored. Repeated
@@ -59,11 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
     located = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     options, hits = spare_name(pages, "options"), spare_name(pages, "hits")
     located = located.withColumn(options, F.transform(_shapes(entries), _fitting_entry))
-    keys = F.transform(options, _key)
-    cascade = build_cascade(
-        entries.select(_key(F.struct("*")).alias("key")),
-        located.select(F.explode(keys).alias("key")),
-    )
+    listed = entries.select(_key(F.struct("*")).alias("key"))
+    probed = with_listed(located, hits, F.transform(options, _key), listed, max_bytes)
 
     fitting = F.filter(options, lambda _, at: F.get(hits, at))
     ranked = F.transform(
@@ -77,11 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
     )
     best = F.array_max(ranked)
     by_list = F.when(F.array_contains(hits, True), "block").otherwise("allow")
-    return (
-        located.withColumn(hits, are_listed(cascade, keys))
-        .withColumns({"rule": best["rule"], "verdict": F.coalesce(best["verdict"], by_list)})
-        .drop(options, hits)
-    )
+    verdict = F.coalesce(best["verdict"], by_list)
+    return probed.withColumns({"rule": best["rule"], "verdict": verdict}).drop(options, hits)
 
 
 def _url_part(url: Column, group: int) -> Column:

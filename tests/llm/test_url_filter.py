@@ -52,6 +52,16 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
     assert_clashes_untouched(rows)
 
 
+def test_a_list_too_long_for_one_cascade_gives_the_same_verdicts(spark):
+    host = F.concat(F.lit("site"), "id", F.lit(".org")).alias("host")
+    listed = spark.range(0, 3000, 3).select(host).union(hosts_of(spark, "listed.org"))
+    expected = {f"s://site{n}.org/": "allow" if n % 3 else "block" for n in range(3000)}
+    expected |= {case[0]: case[-1] for case in CASES}
+    judged = judge_urls(pages_of(spark, expected), spark.sql(URL_RULES), listed, max_bytes=3000)
+    assert "Join" not in physical_plan(judged)
+    assert dict(judged.select("url", "verdict").collect()) == expected
+
+
 def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
     rules = [
         ("a.org", "/", "allow"),
