@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbflow.operators.workers import ship_with_tasks
 
@@ -15,21 +16,21 @@ def with_parcel_numbers(rows: DataFrame, name: str, size: Column, limit: int) ->
     """Add ``name``, which cuts each task's rows into runs whose sizes sum to at most ``limit``.
 
     A larger row is a run of its own. A writer that partitions by the number makes one file for each
-    run. Nothing is shuffled, so this works on streams too.
+    run. Only the sizes leave the JVM, and nothing is shuffled, so this works on streams too.
     """
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("long")
+    def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parcel, filled = 0, 0
-        for batch in batches:
-            totals = np.append(0, np.cumsum(batch[name].to_numpy()))
-            opens, begun = np.zeros(len(batch), np.int64), -filled
+        for sizes in batches:
+            totals = np.append(0, np.cumsum(sizes.to_numpy()))
+            opens, begun = np.zeros(len(sizes), np.int64), -filled
             row = max(np.searchsorted(totals, begun + limit, "right") - 1, 0)
-            while row < len(batch):
+            while row < len(sizes):
                 opens[row], begun = 1, totals[row]
                 row = max(np.searchsorted(totals, begun + limit, "right") - 1, row + 1)
-            numbers = pa.array(parcel + np.cumsum(opens))
+            yield pa.array(parcel + np.cumsum(opens))
             parcel, filled = parcel + opens.sum(), totals[-1] - begun
-            yield batch.set_column(batch.schema.get_field_index(name), name, numbers)
 
-    sized = rows.withColumn(name, size.cast("long"))
-    return sized.mapInArrow(number, sized.schema)
+    # A number depends on the rows before it, so Spark mustn't move filters past it.
+    return rows.withColumn(name, numbers.asNondeterministic()(F.zeroifnull(size.cast("long"))))

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.catalog import table_jobs
 from kerbflow.definitions import definition
+from kerbflow.operators.parcels import with_parcel_numbers
 from kerbflow.plans.pricing.surcharge import price_hours
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sources.tables import Feeds
+from kerbflow.sources.tables import Feeds, read_table
 from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.settings import session_settings
 
@@ -92,6 +94,13 @@ def test_raw_text_is_never_cached_and_bodies_move_once(spark, sample_dir, monkey
         assert not JOBS[name](spark, sample_dir).isEmpty()
 
 
+def test_files_are_rolled_without_sending_their_text_to_python(spark, sample_dir):
+    files = read_table(spark, sample_dir, "spool_files")
+    plan = physical_plan(with_parcel_numbers(files, "roll", F.octet_length("file_text"), 1000))
+    assert re.search(r"numbers\(coalesce\(cast\(octet_length", plan)
+    assert not re.search("MapInArrow|Exchange", plan)
+
+
 def test_filters_on_stored_points_reach_the_scan(spark, golden_dir):
     points = JOBS["explode_taxi_points"](spark, golden_dir)
     plan = physical_plan(points.where("slot_date = DATE '2024-03-01' AND longitude > 103.9"))
