@@ -30,6 +30,11 @@ def test_query_matches_its_definition(spark, sample_dir, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, definition(name)))
 
 
+def test_every_copied_block_of_the_sample_goes_and_nothing_else(spark, sample_dir):
+    cleaned = queries.deduplicated_lines(spark, sample_dir).drop("n_copied_blocks")
+    assert_same_rows(cleaned, run_sql(sample_dir, definition("texts_without_copied_blocks")))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
     for file in (f"{table}.parquet" for table in TABLES):
