@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.arrays import Ragged, ranges, run_starts
 from kerbflow.llm.batches import broadcast, chunks, id_and_text, parts_for
 from kerbflow.llm.joins import spare_name
-from kerbflow.llm.words import plain_words, shingle_sets
+from kerbflow.llm.words import Words, plain_words, shingle_sets
 from kerbflow.operators.reuse import checkpointed
 
 BLOCK_BYTES = 8 << 20
@@ -35,6 +35,7 @@ class Containment(NamedTuple):
 
 
 class _ItemIndex(NamedTuple):
+    width: int
     item_ids: pa.Array
     sets: Ragged
     # All items' shingles in rising order, with the item of each and its next lesser shingle there.
@@ -54,9 +55,9 @@ def find_contained_items(
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so
     punctuation and layout hide nothing. Containment is the exact share of the item's distinct
-    shingles that the document has. A text shorter than one shingle is its own, so such an item
-    matches only a document of just those words. Null and wordless texts match nothing. Null ids
-    are reported as null, and repeated rows once. Other columns aren't read.
+    shingles that the document has. An item shorter than one shingle is its own, and matches any
+    document that has its words in a row. Null and wordless texts match nothing. Null ids are
+    reported as null, and repeated rows once. Other columns aren't read.
     """
     matched = _with_matches(id_and_text(docs), "matches", items, rule, block_bytes)
     pairs = matched.select("doc_id", F.inline_outer("matches")).dropna(subset="containment")
@@ -97,30 +98,38 @@ def _with_matches(
     blocks = parts_for(items, block_bytes)
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = _matches(broadcast(docs.sparkSession, _index(chosen.toArrow(), rule)), rule)
+        found = _matches(broadcast(docs.sparkSession, _indexes(chosen.toArrow(), rule)), rule)
         if block:
             docs, found = checkpointed(docs), F.concat(name, found)
         docs = docs.withColumn(name, found)
     return docs
 
 
-def _matches(index: Broadcast, rule: Containment) -> Column:
+def _matches(indexes: Broadcast, rule: Containment) -> Column:
     @F.arrow_udf("array<struct<item_id: long, containment: double>>")
     def search(texts: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_search(index.value, rule, part["text"]) for part in parts])
+        return pa.concat_arrays([_search(indexes.value, rule, part["text"]) for part in parts])
 
     return search(F.col("text").cast("string"))
 
 
-def _index(items: pa.Table, rule: Containment) -> _ItemIndex:
-    sets = shingle_sets(plain_words(items["text"]), rule.shingle_words)
+def _indexes(items: pa.Table, rule: Containment) -> list[_ItemIndex]:
+    """An index of the items that fill a shingle, and one for each length among the shorter ones."""
+    widths = np.minimum(np.diff(plain_words(items["text"]).offsets), rule.shingle_words)
+    needed = {rule.shingle_words, *widths[widths > 0].tolist()}
+    return [_index(items.filter(widths == width), width, rule) for width in sorted(needed)]
+
+
+def _index(items: pa.Table, width: int, rule: Containment) -> _ItemIndex:
+    sets = shingle_sets(plain_words(items["text"]), width)
     filled = sets.sizes > 0
     predecessors, firsts = np.roll(sets.values, 1), sets.offsets[:-1][filled]
     predecessors[firsts] = ~sets.values[firsts]
     order = np.argsort(sets.values)
     least_shared = math.ceil(min(sets.sizes[filled], default=1) * rule.min_percent / 100)
     return _ItemIndex(
+        width,
         items["item_id"].combine_chunks(),
         sets,
         sets.values[order],
@@ -157,9 +166,19 @@ def _candidates(index: _ItemIndex, sets: Ragged) -> np.ndarray:
     return np.unique(rows[agree] * index.sets.n_rows + index.items[entries[agree]])
 
 
-def _search(index: _ItemIndex, rule: Containment, texts: pa.Array) -> pa.Array:
+def _search(indexes: list[_ItemIndex], rule: Containment, texts: pa.Array) -> pa.Array:
+    """Each text's items, of all shingle widths."""
+    words = plain_words(texts)
+    found = pa.concat_tables(_contained(index, rule, words) for index in indexes).sort_by("row")
+    offsets = np.searchsorted(found["row"].to_numpy(), np.arange(len(texts) + 1)).astype(np.int32)
+    names = ["item_id", "containment"]
+    matches = pa.StructArray.from_arrays([found[name].combine_chunks() for name in names], names)
+    return pa.ListArray.from_arrays(offsets, matches)
+
+
+def _contained(index: _ItemIndex, rule: Containment, words: Words) -> pa.Table:
     """Each text's candidates that it turns out to contain, by their full sets."""
-    sets = shingle_sets(plain_words(texts), rule.shingle_words)
+    sets = shingle_sets(words, index.width)
     pairs = _candidates(index, sets) if len(index.shingles) else np.zeros(0, np.int64)
     rows, items = np.divmod(pairs, max(index.sets.n_rows, 1))
     shared = np.zeros(len(pairs))
@@ -169,7 +188,5 @@ def _search(index: _ItemIndex, rule: Containment, texts: pa.Array) -> pa.Array:
         shared[start : start + count] = np.bincount(wanted.owners(), present, count)
     sizes = index.sets.sizes[items]
     contained = 100 * shared >= rule.min_percent * sizes
-    found = {"item_id": index.item_ids.take(items), "containment": shared / sizes}
-    offsets = np.searchsorted(rows[contained], np.arange(len(texts) + 1)).astype(np.int32)
-    matches = pa.record_batch(found).filter(contained).to_struct_array()
-    return pa.ListArray.from_arrays(offsets, matches)
+    found = {"row": rows, "item_id": index.item_ids.take(items), "containment": shared / sizes}
+    return pa.table(found).filter(contained)

@@ -1,7 +1,10 @@
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
+from kerbflow.definitions import definition
 from kerbflow.llm.decontamination import drop_contaminated, find_contained_items, flag_contaminated
 from tests.compare import assert_same_rows, physical_plan, rows_of, tuples_of
 from tests.llm import plain
@@ -18,13 +21,15 @@ ITEMS = "item_id long, text string"
 
 
 def brute_force(docs, items) -> list[dict]:
-    def sets(rows):
-        return [(key, plain.shingles(plain.plain_words(text), 5)) for key, text in set(rows)]
+    def sets(rows, width):
+        return [(key, plain.shingles(plain.plain_words(text), width)) for key, text in set(rows)]
 
+    widths = {item: min(len(plain.plain_words(item[1])), 5) for item in items}
     return [
         {"doc_id": doc_id, "item_id": item_id, "containment": len(wanted & held) / len(wanted)}
-        for doc_id, held in sets(docs)
-        for item_id, wanted in sets(items)
+        for width in set(widths.values()) - {0}
+        for doc_id, held in sets(docs, width)
+        for item_id, wanted in sets((item for item in items if widths[item] == width), width)
         if wanted and 100 * len(wanted & held) >= 80 * len(wanted)
     ]
 
@@ -52,6 +57,20 @@ def test_matches_equal_those_of_comparing_all_pairs(spark, shortest, block_bytes
     assert_same_rows(found, expected)
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    wanted = ["k", "l m", "n o p", "a b c d", "a b c d e"]
+    items = spark.createDataFrame(list(enumerate(wanted)), ITEMS)
+    texts = ["x y z K x y", "x y z L, m", "n o p", "x a b c d x", "a b c d e k", "kk m l n o", "p"]
+    docs = documents(spark, enumerate(texts))
+    found = find_contained_items(docs, items).select("doc_id", "item_id")
+    assert tuples_of(found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0), (4, 3), (4, 4)]
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow()).register("benchmark", items.toArrow())
+        defined = pa.table(database.sql(definition("benchmark_contamination")))
+    flags = flag_contaminated(docs, items).select(defined.column_names)
+    assert_same_rows(flags, defined.to_pylist())
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     item = "a b c d e f g h i"
     rows = [(1, f"x {item}"), (2, "a b c d e f g h"), (3, "a b c d e f g"), (4, None)]
