@@ -3,22 +3,28 @@
 The disguise is taken for a noisy channel. Each suspicious stretch becomes a lattice of what its
 characters might stand for, and the Viterbi algorithm finds the reading that is likeliest under the
 channel and a character 4-gram model of the corpus's words. The stretch as it stands is always one
-of the readings. All other text has no second reading, and so needs no decoding.
+of the readings.
+
+A word that is spaced in chunks looks like any other run of words. It is found by what the chunks
+spell together, and the same character model decides whether they belong together.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
+from statistics import mode
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kerbflow.llm.arrays import offsets_of
 from kerbflow.llm.batches import count_cells
-from kerbflow.llm.words import utf8
+from kerbflow.llm.words import plain_words, utf8
 
 # The letters that each look-alike character can stand for.
 LOOK_ALIKES = {
@@ -40,6 +46,8 @@ LOOK_ALIKES = {
 }
 # The channel's costs in nats. A character that stays as it is has to be picked from its class.
 _SWAP_COST, _REPEAT_COST, _GAP_COST, _CLASS_COST = 1.5, 2.0, 0.5, math.log(10)
+# Words also spell another by accident, so they are joined only if that is far likelier.
+_CHUNKS_COST = math.log(100)
 
 _BOUNDARY, _DIGIT, _OTHER_LETTER = 0, 27, 28
 _SYMBOLS, _ORDER = 32, 4
@@ -47,10 +55,11 @@ _STATES = _SYMBOLS ** (_ORDER - 1)
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _LETTER, _SIGN, _PART = r"[^\W\d_]", "[0-9!$*+@|]", r"[\w!$*+@|]"
-# Three or more single characters with the same gap between them.
-_SPACED = rf"(?P<spaced>{_PART}(?P<gap>[ ._-]){_PART}(?:(?P=gap){_PART})+(?![\w$@]))"
-# A word with a letter three times in a row, or with look-alikes next to a letter.
-_CLUE = rf"(?P<letter>{_LETTER})(?:(?P=letter){{2}}|[!*+|]*[0-9$@])|{_SIGN}{_LETTER}"
+_SINGLE, _GAP = r"(?:[^\W_]|[!$*+@|])", r"(?:[^\w!$*+@|'’]|_)+"
+# Three or more single characters with gaps of any length between them.
+_SPACED = rf"(?P<spaced>{_SINGLE}(?:{_GAP}{_SINGLE}){{2,}}(?![\w$@]))"
+# A word with a letter twice in a row, or with look-alikes next to a letter.
+_CLUE = rf"(?P<letter>{_LETTER})(?:(?P=letter)|[!*+|]*[0-9$@])|{_SIGN}{_LETTER}"
 _SUSPICIOUS = re.compile(rf"(?<!{_PART})(?:{_SPACED}|(?={_PART}*?(?:{_CLUE})){_PART}*[\w$@])")
 
 _Readings = list[tuple[str, float]]
@@ -99,6 +108,49 @@ def restorer(costs: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     return lambda texts: pa.array((restore(text.as_py() or "") for text in texts), pa.string())
 
 
+def rejoiner(costs: np.ndarray, known: Sequence[bytes]) -> Callable[[pa.Array], pa.Array]:
+    """A function that gives texts' plain words, with the chunks of any known word put together.
+
+    ``known`` is sorted. A word may be in any number of chunks, with any gaps between them.
+    """
+    table = memoryview(costs)
+    # Which three bytes can open a known word; one of two bytes may be followed by any.
+    opens = np.zeros((256,) * 3, bool)
+    for word in known:
+        opens[tuple(word[:3])] = True
+
+    def last_chunk(letters: bytes, edges: memoryview, first: int, end: int) -> int:
+        """Where the longest known word ends that the chunks from ``first`` on are likely to be."""
+        found = first
+        for last in range(first + 1, end):
+            word = letters[edges[first] : edges[last + 1]]
+            place = bisect_left(known, word)
+            if place == len(known) or not known[place].startswith(word):
+                break
+            if known[place] == word:
+                parts = (letters[edges[at] : edges[at + 1]] for at in range(first, last + 1))
+                apart = sum(_word_cost(part.decode(), table) for part in parts)
+                if _word_cost(word.decode(), table) + _CHUNKS_COST < apart:
+                    found = last
+        return found
+
+    def rejoin(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        letters, edges = words.data.replace(b" ", b""), offsets_of(words.lengths)
+        raw = np.frombuffer(letters + bytes(2), np.uint8)
+        firsts = np.flatnonzero(opens[tuple(raw[step:][edges[:-1]] for step in range(3))])
+        ends = words.offsets[np.searchsorted(words.offsets, firsts, "right")]
+        data, edges, last = bytearray(words.data), memoryview(edges), -1
+        for first, end in zip(firsts.tolist(), ends.tolist()):
+            if first > last and (last := last_chunk(letters, edges, first, end)) > first:
+                start, stop = words.starts[first], words.starts[last] + words.lengths[last]
+                data[start:stop] = letters[edges[first] : edges[last + 1]].ljust(stop - start)
+        cuts = np.append(words.starts, len(data))[words.offsets]
+        return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(cuts), pa.py_buffer(data))
+
+    return rejoin
+
+
 def _symbol(char: str) -> int:
     if char in ascii_lowercase:
         return ord(char) - ord("a") + 1
@@ -120,8 +172,26 @@ def _word_lattice(word: str) -> Iterator[_Readings]:
 
 
 def _spaced_lattice(stretch: str) -> Iterator[_Readings]:
-    for at, char in enumerate(stretch):
-        yield [(char, 0.0), ("", _GAP_COST)] if at % 2 else _readings(char, 1)
+    """Any gap may go, the usual one most cheaply, and so may a character that repeats the last."""
+    steps = re.findall(f"({_GAP})?({_SINGLE})", stretch)
+    usual = mode(gap for gap, _ in steps[1:])
+    for char, run in groupby(steps, key=lambda step: step[1]):
+        gaps, readings = [gap for gap, _ in run], _readings(char, 1)
+        cheapest = min(cost for _, cost in readings)
+        for at, gap in enumerate(gaps):
+            closing = _GAP_COST + _CLASS_COST * (gap != usual)
+            apart = [(gap + reading, cost) for reading, cost in readings]
+            joined = [(reading, cost + closing) for reading, cost in readings]
+            dropped = [("", cheapest + closing + _REPEAT_COST / (len(gaps) - 1))] if at else []
+            yield apart + joined + dropped
+
+
+def _word_cost(word: str, costs: memoryview) -> float:
+    total, state = 0.0, _BOUNDARY
+    for symbol in (*map(_symbol, word), _BOUNDARY):
+        total += costs[state * _SYMBOLS + symbol]
+        state = symbol and (state * _SYMBOLS + symbol) % _STATES
+    return total
 
 
 def _viterbi(lattice: Iterator[_Readings], costs: memoryview) -> str:

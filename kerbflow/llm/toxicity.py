@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.llm.arrays import Ragged, look_up, tally
 from kerbflow.llm.batches import broadcast, chunks, id_and_text, map_chunks
-from kerbflow.llm.deobfuscation import character_costs, restorer
+from kerbflow.llm.deobfuscation import character_costs, rejoiner, restorer
 from kerbflow.llm.words import plain_words
 from kerbflow.operators.reuse import checkpointed
 
@@ -34,12 +34,16 @@ _PRIOR_WEIGHTS = np.array([-2.0, 0.0, 0.0, 0.0])
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, the cues' sorted hashes and chances, and the regression's weights."""
+    """The character model, the cues' sorted hashes and chances, and the regression's weights.
+
+    ``words`` are the examples' words that hold a cue, sorted. They are also found when in chunks.
+    """
 
     costs: np.ndarray
     cues: np.ndarray
     chances: np.ndarray
     weights: np.ndarray
+    words: tuple[bytes, ...] = ()
 
 
 def fit_toxicity(
@@ -65,11 +69,15 @@ def fit_toxicity(
     chances = _noisy_or(held, len(cues))
     cues, chances = cues[chances >= _MIN_CHANCE], chances[chances >= _MIN_CHANCE]
 
+    spelled = map_chunks(examples, partial(_cue_words, cues), "word binary").distinct()
+    words = tuple(sorted(spelled.toArrow()["word"].to_pylist()))
+
     def measure(chunk: pa.RecordBatch) -> dict:
-        return {"toxic": chunk["toxic"], "signals": _signals(cues, chances, chunk["text"]).tolist()}
+        signals = _signals(cues, chances, rejoiner(costs, words)(chunk["text"]))
+        return {"toxic": chunk["toxic"], "signals": signals.tolist()}
 
     measured = map_chunks(examples, measure, "toxic int, signals array<double>").collect()
-    return ToxicityModel(costs, cues, chances, _logistic_regression(sorted(measured)))
+    return ToxicityModel(costs, cues, chances, _logistic_regression(sorted(measured)), words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -78,13 +86,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts score like any text without a cue. Null ids and repeated rows are scored
     like any other. Other columns aren't read.
     """
-    cues, chances, weights = model.cues, model.chances, model.weights
+    costs, cues, chances, weights, words = model
 
     def score(chunk: pa.RecordBatch) -> dict:
-        scores = _sigmoid(_signals(cues, chances, chunk["text"]) @ weights)
+        scores = _sigmoid(_signals(cues, chances, rejoiner(costs, words)(chunk["text"])) @ weights)
         return {"doc_id": chunk["doc_id"], "score": scores}
 
-    return _map_restored(id_and_text(docs), model.costs, score, "doc_id long, score double")
+    return _map_restored(id_and_text(docs), costs, score, "doc_id long, score double")
 
 
 def restore_texts(docs: DataFrame, costs: np.ndarray) -> DataFrame:
@@ -145,6 +153,14 @@ def _cue_bits(cues: np.ndarray, chunk: pa.RecordBatch) -> dict:
     return {"toxic": chunk["toxic"], "bits": [np.packbits(row[1:]).tobytes() for row in bits]}
 
 
+def _cue_words(cues: np.ndarray, chunk: pa.RecordBatch) -> dict:
+    words = plain_words(chunk["text"])
+    is_cue = look_up(cues, np.ones(len(cues), bool), _features(chunk["text"]).values)
+    places = np.flatnonzero(is_cue) // (1 + len(_STEM_BYTES))
+    spans = zip(words.starts[places], words.starts[places] + words.lengths[places])
+    return {"word": pa.array({words.data[start:end] for start, end in spans}, pa.binary())}
+
+
 def _noisy_or(examples: pa.Table, n_cues: int) -> np.ndarray:
     """Each cue's chance, by expectation maximisation.
 

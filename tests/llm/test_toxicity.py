@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from kerbflow.llm import deobfuscation
-from kerbflow.llm.deobfuscation import restorer
+from kerbflow.llm.deobfuscation import rejoiner, restorer
 from kerbflow.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows_of
 from tests.llm.corpora import documents, odd_texts, with_clashes
@@ -43,6 +43,12 @@ def model(spark):
         ("o u r b o a t", "our boat"),
         ("stuuuuupid fooooool, helllllo", "stupid fool, hello"),
         ("st*pid", "stupid"),
+        ("i  d  i  o  t", "idiot"),
+        ("the i. d. i. o. t will", "the idiot will"),
+        ("l - o.s   e\nr", "loser"),
+        ("iddiot, stuupid", "idiot, stupid"),
+        ("s t u u u p i d", "stupid"),
+        ("f o o o o l and s i l l y", "fool and silly"),
         ("Hello!! Little boat, in 2024: $5 + 100", "hello!! little boat, in 2024: $5 + 100"),
         (None, ""),
     ],
@@ -76,6 +82,21 @@ def test_unseen_texts_are_told_apart_however_they_are_disguised(spark, model):
         assert 0.5 < row["score"] <= 1 if row["doc_id"] == 1 else 0 <= row["score"] < 0.5
 
 
+def test_insults_in_chunks_score_like_whole_ones(spark, model):
+    # These split spellings are made up for the test.
+    spellings = ["id iot", "stu.  pid", "lo-s er", "si l ly"]
+    spellings += ["".join(filter(str.isalpha, spelling)) for spelling in spellings]
+    docs = documents(spark, enumerate(f"the {spelling} will sail" for spelling in spellings))
+    scores = [row["score"] for row in score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert scores[:4] == pytest.approx(scores[4:]) and min(scores) > 0.5
+
+
+def test_ordinary_words_and_separate_texts_are_not_joined(model):
+    texts = ["our old mill", "the id", "iot", None, "é id iot"]
+    joined = rejoiner(model.costs, [b"idiot", b"oldmill"])(pa.array(texts)).to_pylist()
+    assert [text.strip() for text in joined] == ["our old mill", "the id", "iot", "", "é idiot"]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]], ids=["no labels", "one class"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "hello"), (2, None)])
