@@ -5,8 +5,10 @@ with ``_`` or a dot. Here the executors list and read every file, through Arrow'
 a shared mount, HDFS, S3, GCS or Azure.
 """
 
+import os
 import re
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,6 +26,7 @@ JSON_SUFFIX = ".json"
 LISTING = "feed string, root string, place string, file_path string, bytes bigint"
 
 _READ_AHEAD_BYTES = 8 << 20
+_ENTRIES_PER_PAGE = 4096
 
 
 def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -63,16 +66,28 @@ def _with_storage(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, fs.
             yield row, storage, folder.rstrip("/") + row["place"]
 
 
+def _pages(storage: fs.FileSystem, path: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries, a page at a time. Only a mounted folder can also be fetched that way."""
+    if isinstance(storage, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            while paths := [entry.path for entry in islice(entries, _ENTRIES_PER_PAGE)]:
+                yield storage.get_file_info(paths)
+    else:
+        entries = iter(storage.get_file_info(fs.FileSelector(path)))
+        while page := list(islice(entries, _ENTRIES_PER_PAGE)):
+            yield page
+
+
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder, storage, path in _with_storage(batches):
-        listed = storage.get_file_info(fs.FileSelector(path))
-        entries = [entry for entry in listed if entry.type.name in ("File", "Directory")]
-        if entries:
-            columns = {name: [folder[name]] * len(entries) for name in ("feed", "root")}
-            for name in ("place", "file_path"):
-                columns[name] = [f"{folder[name]}/{found.base_name}" for found in entries]
-            sizes = [found.size if found.is_file else None for found in entries]
-            yield pa.record_batch(columns | {"bytes": pa.array(sizes, pa.int64())})
+        for page in _pages(storage, path):
+            entries = [entry for entry in page if entry.type.name in ("File", "Directory")]
+            if entries:
+                columns = {name: [folder[name]] * len(entries) for name in ("feed", "root")}
+                for name in ("place", "file_path"):
+                    columns[name] = [f"{folder[name]}/{found.base_name}" for found in entries]
+                sizes = [found.size if found.is_file else None for found in entries]
+                yield pa.record_batch(columns | {"bytes": pa.array(sizes, pa.int64())})
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

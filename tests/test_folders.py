@@ -1,16 +1,19 @@
 """Jobs on real spool folders lose no file, whatever its name or size."""
 
 import time
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 
 from kerbflow.plans.dashboard.serving import serve_dashboard, serve_frames, serve_row
 from kerbflow.plans.taxis.extracts import taxi_count_series_from_folder
 from kerbflow.sinks.output import OutputFolder
-from kerbflow.sources.files import read_whole_files
+from kerbflow.sources.files import _list_entries, _pages, read_whole_files
 from kerbflow.streaming.dashboard import folders_to_dashboard
 from kerbflow.streaming.ingestion import landed_files, stream_spool_folders
 from kerbflow.streaming.runtime import Pace
@@ -34,6 +37,38 @@ def test_every_file_is_read_once(spark, tmp_path):
         )
 
 
+def test_listing_a_larger_folder_takes_no_more_memory(tmp_path):
+    top = {"feed": ["taxi"], "root": [tmp_path.as_uri()], "place": [""], "file_path": [""]}
+
+    def peak_bytes(n_files: int) -> int:
+        names = [f"/{number:06}.json" for number in range(n_files)]
+        for name in names:
+            Path(f"{tmp_path}{name}").touch()
+        tops = [pa.record_batch(top)]
+        tracemalloc.start()
+        try:
+            listing = pa.Table.from_batches(_list_entries(tops))
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert sorted(listing["place"].to_pylist()) == names
+        return peak
+
+    assert 1.5 * peak_bytes(10_000) > peak_bytes(40_000)
+
+
+def test_mounted_and_other_storages_list_the_same_files(tmp_path):
+    names = [f"{number:04}.json" for number in range(5000)]
+    for name in names:
+        (tmp_path / name).touch()
+    (tmp_path / "link").symlink_to(names[0])
+    (tmp_path / "dangling").symlink_to("nowhere")
+    local = fs.LocalFileSystem()
+    for storage, path in ((local, str(tmp_path)), (fs.SubTreeFileSystem(str(tmp_path), local), "")):
+        entries = [entry for page in _pages(storage, path) for entry in page]
+        assert sorted(entry.base_name for entry in entries if entry.is_file) == [*names, "link"]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="mistyped"):
         read_whole_files(spark, {"taxi": str(tmp_path / "mistyped")})
