@@ -1,5 +1,6 @@
 """NumPy helpers for the rows that one task holds."""
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ import zstandard
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_SIEVE_BITS = 20
 
 
 class Ragged(NamedTuple):
@@ -101,6 +103,13 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
     return np.where(keys[places] == wanted, values[places], 0)
 
 
+def sieve(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the places of all of these 64-bit hashes, and of a few others."""
+    passes = np.zeros(1 << _SIEVE_BITS, bool)
+    passes[hashes >> (64 - _SIEVE_BITS)] = True
+    return lambda tried: np.flatnonzero(passes.take((tried >> (64 - _SIEVE_BITS)).view(np.int64)))
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Unsigned numbers, compressed byte plane by byte plane so that leading zeros cost nothing."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T

@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbflow.llm.arrays import offsets_of
+from kerbflow.llm.arrays import Ragged, offsets_of, ranges, sieve
 from kerbflow.llm.batches import count_cells
-from kerbflow.llm.words import plain_words, utf8
+from kerbflow.llm.words import Words, plain_words, utf8
 
 # The letters that each look-alike character can stand for.
 LOOK_ALIKES = {
@@ -48,6 +48,8 @@ LOOK_ALIKES = {
 _SWAP_COST, _REPEAT_COST, _GAP_COST, _CLASS_COST = 1.5, 2.0, 0.5, math.log(10)
 # Words also spell another by accident, so they are joined only if that is far likelier.
 _CHUNKS_COST = math.log(100)
+# Two chunks are looked at more closely if so many of their bytes could open a known word.
+_OPENING_BYTES = 8
 
 _BOUNDARY, _DIGIT, _OTHER_LETTER = 0, 27, 28
 _SYMBOLS, _ORDER = 32, 4
@@ -102,10 +104,22 @@ def restorer(costs: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     def decode(stretch: str, spaced: bool) -> str:
         return _viterbi(_spaced_lattice(stretch) if spaced else _word_lattice(stretch), table)
 
-    def restore(text: str) -> str:
-        return _SUSPICIOUS.sub(lambda found: decode(found[0], bool(found["spaced"])), text.lower())
+    def pieces(text: str, starts: np.ndarray) -> Iterator[str]:
+        end = 0
+        for start in starts.tolist():
+            if start >= end and (found := _SUSPICIOUS.match(text, start)):
+                yield text[end:start]
+                yield decode(found[0], bool(found["spaced"]))
+                end = found.end()
+        yield text[end:]
 
-    return lambda texts: pa.array((restore(text.as_py() or "") for text in texts), pa.string())
+    def restore(texts: pa.Array) -> pa.Array:
+        lowered = [(text or "").lower() for text in texts.to_pylist()]
+        starts = _suspects(lowered)
+        restored = ("".join(pieces(text, starts.row(row))) for row, text in enumerate(lowered))
+        return pa.array(restored, pa.string())
+
+    return restore
 
 
 def rejoiner(costs: np.ndarray, known: Sequence[bytes]) -> Callable[[pa.Array], pa.Array]:
@@ -114,10 +128,9 @@ def rejoiner(costs: np.ndarray, known: Sequence[bytes]) -> Callable[[pa.Array],
     ``known`` is sorted. A word may be in any number of chunks, with any gaps between them.
     """
     table = memoryview(costs)
-    # Which three bytes can open a known word; one of two bytes may be followed by any.
-    opens = np.zeros((256,) * 3, bool)
-    for word in known:
-        opens[tuple(word[:3])] = True
+    whole = offsets_of([len(word) for word in known])
+    counts = np.diff(whole).clip(max=_OPENING_BYTES)
+    may_open = sieve(_openings(b"".join(known), np.repeat(whole[:-1], counts), ranges(1, counts)))
 
     def last_chunk(letters: bytes, edges: memoryview, first: int, end: int) -> int:
         """Where the longest known word ends that the chunks from ``first`` on are likely to be."""
@@ -137,8 +150,7 @@ def rejoiner(costs: np.ndarray, known: Sequence[bytes]) -> Callable[[pa.Array],
     def rejoin(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         letters, edges = words.data.replace(b" ", b""), offsets_of(words.lengths)
-        raw = np.frombuffer(letters + bytes(2), np.uint8)
-        firsts = np.flatnonzero(opens[tuple(raw[step:][edges[:-1]] for step in range(3))])
+        firsts = may_open(_openings(letters, edges[:-2], edges[2:] - edges[:-2]))
         ends = words.offsets[np.searchsorted(words.offsets, firsts, "right")]
         data, edges, last = bytearray(words.data), memoryview(edges), -1
         for first, end in zip(firsts.tolist(), ends.tolist()):
@@ -151,6 +163,34 @@ def rejoiner(costs: np.ndarray, known: Sequence[bytes]) -> Callable[[pa.Array],
     return rejoin
 
 
+def _suspects(texts: list[str]) -> Ragged:
+    """For each text, all the places where ``_SUSPICIOUS`` matches, and few others.
+
+    They open a word with a sign, an underscore or a doubled character, or a row of single ones.
+    """
+    codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
+    seen = np.bincount(codes)
+    is_part, is_sign = np.zeros((2, len(seen)), bool)
+    alphabet = "".join(map(chr, np.flatnonzero(seen)))
+    for table, pattern in ((is_part, _PART), (is_sign, f"{_SIGN}|_")):
+        table[[ord(char) for char in re.findall(pattern, alphabet)]] = True
+    in_word, is_clue = is_part.take(codes), is_sign.take(codes)
+    is_clue[1:] |= in_word[1:] & (codes[1:] == codes[:-1])
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    suspect, single = np.zeros(len(starts), bool), ends - starts == 1
+    suspect[np.searchsorted(starts, np.flatnonzero(is_clue), "right") - 1] = True
+    suspect[:-1] |= single[:-1] & (single | suspect)[1:]
+    starts, firsts = starts[suspect], offsets_of([len(text) + 1 for text in texts])
+    offsets = np.searchsorted(starts, firsts)
+    return Ragged(starts - np.repeat(firsts[:-1], np.diff(offsets)), offsets)
+
+
+def _openings(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of the first bytes of each stretch."""
+    stretches = Words(data, starts, lengths.clip(max=_OPENING_BYTES), offsets_of([len(starts)]))
+    return stretches.hashes().values
+
+
 def _symbol(char: str) -> int:
     if char in ascii_lowercase:
         return ord(char) - ord("a") + 1
@@ -168,7 +208,19 @@ def _readings(char: str, times: int) -> _Readings:
 
 
 def _word_lattice(word: str) -> Iterator[_Readings]:
-    return (_readings(char, sum(1 for _ in run)) for char, run in groupby(word))
+    """Letters that stand once have no other reading, so those in a row are one step."""
+    plain = ""
+    for char, run in groupby(word):
+        times = len(list(run))
+        if times == 1 and char.isalpha():
+            plain += char
+            continue
+        if plain:
+            yield [(plain, 0.0)]
+        plain = ""
+        yield _readings(char, times)
+    if plain:
+        yield [(plain, 0.0)]
 
 
 def _spaced_lattice(stretch: str) -> Iterator[_Readings]:

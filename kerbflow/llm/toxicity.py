@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.llm.arrays import Ragged, look_up, tally
+from kerbflow.llm.arrays import Ragged, look_up, sieve, tally
 from kerbflow.llm.batches import broadcast, chunks, id_and_text, map_chunks
 from kerbflow.llm.deobfuscation import character_costs, rejoiner, restorer
 from kerbflow.llm.words import plain_words
@@ -187,7 +187,8 @@ def _signals(cues: np.ndarray, chances: np.ndarray, texts: pa.Array) -> np.ndarr
     """For each text: 1, its strongest cue, and the sum and density of its cues."""
     features = _features(texts)
     per_word = 1 + len(_STEM_BYTES)
-    found = look_up(cues, chances, features.values)
+    found, likely = np.zeros(len(features.values)), sieve(cues)(features.values)
+    found[likely] = look_up(cues, chances, features.values[likely])
     words = np.unique(np.flatnonzero(found) // per_word)
     strengths = found.reshape(-1, per_word)[words].max(axis=1)
     rows = np.searchsorted(features.offsets, words * per_word, "right") - 1

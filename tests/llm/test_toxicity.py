@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,29 @@ def test_ordinary_words_and_separate_texts_are_not_joined(model):
     assert [text.strip() for text in joined] == ["our old mill", "the id", "iot", "", "é idiot"]
 
 
+def test_plain_words_are_not_examined_one_by_one(model, monkeypatch):
+    for name in ("bisect_left", "_SUSPICIOUS"):
+        monkeypatch.setattr(deobfuscation, name, Mock(wraps=getattr(deobfuscation, name)))
+    plain = "the idiom is lost " * 1000
+    restored = restorer(model.costs)(pa.array([f"{plain}l0ser id iot"]))
+    joined = rejoiner(model.costs, [b"idiot", b"loser"])(restored)
+    assert joined[0].as_py().strip() == f"{plain}loser idiot"
+    assert deobfuscation.bisect_left.call_count < 10
+    assert deobfuscation._SUSPICIOUS.match.call_count == 1
+
+
+def test_no_suspicious_stretch_is_passed_over(model):
+    def decoded(found) -> str:
+        lattice = deobfuscation._spaced_lattice if found["spaced"] else deobfuscation._word_lattice
+        return deobfuscation._viterbi(lattice(found[0]), memoryview(model.costs))
+
+    # This jumble of letters, signs and gaps is made up for the test.
+    rng, characters = random.Random(6), "idotlSéİß日²٣_ _   .-\n'’🙂\u0301012!$*+@|"
+    texts = ["".join(rng.choices(characters, k=rng.randrange(25))) for _ in range(20_000)]
+    expected = [deobfuscation._SUSPICIOUS.sub(decoded, text.lower()) for text in texts]
+    assert restorer(model.costs)(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]], ids=["no labels", "one class"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "hello"), (2, None)])
