@@ -1,6 +1,6 @@
 """From observations to vehicles. The feed names none, so they are recognised by where they are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import floor_div
@@ -22,6 +22,8 @@ ROAD_KMH, QUEUE_SPEEDUP_KMH = 120.0, 5.0
 MAX_TRACK_GAP = 10 * MINUTE
 
 _SPOT = ("fleet_id", "longitude", "latitude")
+# A file's points take far more room in a sort than on disk, so several tasks share each split's.
+_TASKS_PER_SPLIT = 4
 
 
 def stays(snapshots: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
@@ -31,11 +33,9 @@ def stays(snapshots: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
     """
     position = Position.of_row()
     points = taxi_points(snapshots).where(F.isnotnull("second") & position.is_fix())
-    second = F.col("second")
-    moments = _possible_stays(points, max_gap, min_stay).select(
-        *_SPOT, second.alias("first"), second.alias("last"), F.lit(1).alias("sightings")
-    )
-    spells = merge_spans(moments, _SPOT, max_gap, {"sightings": F.sum})
+    # The pieces are few and already combined, so the tasks that sort points needn't group them too.
+    pieces = _possible_stays(points, max_gap, min_stay).repartition(*_SPOT)
+    spells = merge_spans(pieces, _SPOT, max_gap, {"sightings": F.sum})
     return spells.where(F.col("last") - F.col("first") >= min_stay).select(
         *_SPOT,
         from_seconds(F.col("first")).alias("first_seen"),
@@ -46,18 +46,40 @@ def stays(snapshots: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
 
 
 def _possible_stays(points: DataFrame, max_gap: int, min_stay: int) -> DataFrame:
-    """The distinct seconds of each spot, on the days on which it can have part of a stay.
+    """``first``, ``last`` and ``sightings`` of each day's spells that can be part of a stay.
 
     Most spots are seen only briefly, and drop out after this one shuffle. Those seen close to
-    midnight remain, because the day next to it may make up the rest. A set holds at most a day's
-    seconds.
+    midnight remain, because the day next to it may make up the rest. Points aren't grouped before
+    the shuffle: few would combine, and a task would have to hold all that it reads to find those.
     """
-    days = points.groupBy(*_SPOT, floor_div(F.col("second"), DAY)).agg(
-        F.collect_set("second").alias("seconds")
+    second, starts, ends = F.col("second"), F.col("starts"), F.col("ends")
+    # Spark would shuffle again for a window keyed by doubles alone. A hash also sorts quickly.
+    spot_day = F.xxhash64(*_SPOT, floor_div(second, DAY))
+    in_order = Window.partitionBy("spot_day", *_SPOT).orderBy("second")
+
+    def may_count(first: Column, last: Column) -> Column:
+        at_midnight = (F.pmod(first, DAY) < max_gap) | (F.pmod(last, DAY) >= DAY - max_gap)
+        return (last - first >= min_stay) | at_midnight
+
+    def at_end(name: str) -> Column:
+        return F.when(ends, F.col(name)).otherwise(F.lead(name).over(in_order))
+
+    tasks = _TASKS_PER_SPLIT * max(points.rdd.getNumPartitions(), 1)
+    spread = points.select(*_SPOT, "second").repartition(tasks, spot_day)
+    marked = spread.withColumn("spot_day", spot_day).withColumns(
+        {
+            "number": F.dense_rank().over(in_order),
+            "starts": F.ifnull(second - F.lag(second).over(in_order) > max_gap, F.lit(True)),
+            "ends": F.ifnull(F.lead(second).over(in_order) - second > max_gap, F.lit(True)),
+        }
+    )
+    # A spell is known from its first and last row, which are one for a lone sighting.
+    edges = marked.where(F.when(starts & ends, may_count(second, second)).otherwise(starts | ends))
+    spells = edges.withColumns(
+        {"last": at_end("second"), "sightings": at_end("number") - F.col("number") + 1}
     )
-    first, last = (F.pmod(end("seconds"), F.lit(DAY)) for end in (F.array_min, F.array_max))
-    kept = days.where((last - first >= min_stay) | (first < max_gap) | (last >= DAY - max_gap))
-    return kept.select(*_SPOT, F.explode("seconds").alias("second"))
+    kept = spells.where(starts & may_count(second, F.col("last")))
+    return kept.select(*_SPOT, second.alias("first"), "last", "sightings")
 
 
 def box_visits(snapshots: DataFrame, box: Box, max_gap: int, max_kmh: float) -> DataFrame:

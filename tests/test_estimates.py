@@ -213,3 +213,24 @@ def test_a_stay_can_have_a_single_sighting_on_one_side_of_midnight(spark, tmp_pa
     snapshots = [taxi(n, time.isoformat(), [IN_TOWN]) for n, time in enumerate(times)]
     stays = parked_taxis(spark, write_tables(tmp_path, taxi_snapshots=snapshots))
     assert tuples_of(stays) == [(1, *IN_TOWN, times[0], times[-1], 4, False)]
+
+
+@pytest.mark.parametrize("max_gap, min_stay", [(120, 300), (60, 0), (100_000, 200_000)])
+def test_stays_follow_the_given_gap_and_length(spark, awkward_dir, max_gap, min_stay):
+    sql = definition("parked_taxis").replace("INTERVAL 120 ", f"INTERVAL {max_gap} ")
+    expected = run_sql(awkward_dir, sql.replace("INTERVAL 300 ", f"INTERVAL {min_stay} "))
+    assert_same_rows(parked_taxis(spark, awkward_dir, max_gap, min_stay), expected)
+
+
+def test_a_stay_ignores_copies_broken_points_and_the_sign_of_zero(spark, tmp_path):
+    times = [NOON + timedelta(minutes=minute) for minute in range(6)]
+    broken = [None, [], [103.8], [None, 1.3], [0.0, 0.0], [math.nan, 1.3]]
+    snapshots = [
+        taxi(1, time.isoformat(), [[zero, 1.3], [zero, 1.3], *broken], fleet_id=fleet)
+        for time, zero in zip(times, [0.0, -0.0] * 3)
+        for fleet in (1, 1, None)
+    ]
+    snapshots += [taxi(2, None, [[0.0, 1.3]]), taxi(3, NOON.isoformat(), None)]
+    stays = parked_taxis(spark, write_tables(tmp_path, taxi_snapshots=snapshots))
+    expected = [(fleet, 0.0, 1.3, times[0], times[-1], 6, False) for fleet in (1, None)]
+    assert Counter(map(tuple, stays.collect())) == Counter(expected)

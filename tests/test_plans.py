@@ -53,6 +53,21 @@ def test_work_within_a_row_needs_no_shuffle(spark, sample_dir, name):
     assert "Exchange" not in physical_plan(JOBS[name](spark, sample_dir))
 
 
+def test_points_are_spread_over_more_tasks_than_read_them_before_any_sort(spark, sample_dir):
+    def tasks_for_splits_of(size: str) -> int:
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            splits = read_table(spark, sample_dir, "taxi_snapshots").rdd.getNumPartitions()
+            plan = physical_plan(JOBS["parked_taxis"](spark, sample_dir))
+        steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+        assert not re.search("Aggregate|Sort", " ".join(steps[: steps.index("Exchange")]))
+        assert steps[: steps.index("Window")].count("Exchange") == 1
+        tasks = int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+        assert tasks > splits
+        return tasks
+
+    assert tasks_for_splits_of("64k") > tasks_for_splits_of("64m")
+
+
 @pytest.mark.parametrize("name", ["route_report", "stop_visits", "driver_route_audit"])
 def test_route_jobs_are_planned_without_looking_at_the_data(spark, sample_dir, name):
     spark.sparkContext.setJobGroup(name, "planning")
