@@ -36,10 +36,14 @@ class Journal:
         self._columns = self._schema.names[:-1]
         self._hour = F.zeroifnull(hour).cast("long")
 
-    def append(self, facts: DataFrame) -> set[int]:
-        """Store facts, which are read twice, and return their hours."""
+    def hours_of(self, facts: DataFrame) -> set[int]:
+        """The hours that the facts fall in."""
+        return {hour for (hour,) in facts.select(self._hour).distinct().collect()}
+
+    def append(self, facts: DataFrame, hours: set[int] | None = None) -> set[int]:
+        """Store facts and return their hours. They are read twice, unless those are given."""
+        hours = self.hours_of(facts) if hours is None else hours
         filed = facts.select(*self._columns, self._hour.alias("hour"))
-        hours = {hour for (hour,) in filed.select("hour").distinct().collect()}
         self._write(filed, tier=0)
         days = {hour // _HOURS_PER_DAY for hour in hours}
         for tier in count():

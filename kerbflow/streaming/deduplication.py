@@ -13,9 +13,17 @@ from kerbflow.sinks.journal import Journal
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.sources.schemas import TABLES
 from kerbflow.sources.taxis import document_digest, first_feature, taxi_documents
-from kerbflow.streaming.runtime import Pace, await_all, start_appending, start_merging, stream_table
+from kerbflow.streaming.runtime import (
+    Pace,
+    await_all,
+    start_appending,
+    start_merging,
+    stream_parquet,
+    stream_table,
+)
 
 _DOCUMENTS = "taxi_documents"
+_SET_ASIDE = "loads/quarantined_snapshots"
 
 
 def start_deduplicating(
@@ -26,31 +34,47 @@ def start_deduplicating(
     A document is a fleet's time text and whole list of coordinates. Rows that lack either go to
     ``quarantined_snapshots``. Copies within a batch are combined before its shuffle. A repeat has
     its original's time, so the batch then meets only the stored digests of its own hours.
+
+    One read of a batch serves both tables.
     """
     time = first_feature()["properties"]["timestamp"]
     coordinates = first_feature()["geometry"]["coordinates"]
     reason = F.when(time.isNull(), "no_timestamp").when(coordinates.isNull(), "no_coordinates")
+    complete = F.isnull("reason")
+    digest = document_digest(F.col("fleet_id"), time, coordinates)
+    # All incomplete rows are kept, copies too, so each gets a number in place of a digest.
+    number = F.monotonically_increasing_id().cast("string").cast("binary")
     seen = Journal(output, "taxi_digests", "digest binary, load string", F.col("hour"))
     (output / f"{_DOCUMENTS}/_table").touch()
 
     def merge(batch: DataFrame, load: str) -> None:
-        with cached(batch.dropDuplicates(["digest"])) as distinct:
-            hours = seen.append(distinct.withColumn("load", F.lit(load)))
+        keyed = batch.withColumn("digest", F.when(complete, digest).otherwise(number))
+        with cached(keyed.dropDuplicates(["digest"])) as rows:
+            distinct = rows.where(complete)
+            hours = seen.hours_of(distinct)
             earlier = seen.read(hours).where(F.col("load") != load)
             new = distinct.join(earlier, "digest", "left_anti").select(*snapshots.columns)
             output.write_table(f"{_DOCUMENTS}/load={load}", new)
+            # Stored only now, so that the batch doesn't read its own digests back.
+            seen.append(distinct.withColumn("load", F.lit(load)), hours)
+            _quarantine(rows.where(~complete).select(*snapshots.columns, "reason"), output, load)
 
-    complete = snapshots.where(reason.isNull()).withColumns(
-        {
-            "digest": document_digest(F.col("fleet_id"), time, coordinates),
-            "hour": hour_number(wall_clock(time)),
-        }
-    )
-    set_aside = snapshots.withColumn("reason", reason).dropna(subset="reason")
-    return [
-        start_merging(complete, _DOCUMENTS, output, pace, merge),
-        start_appending(set_aside, "quarantined_snapshots", output, pace),
-    ]
+    marked = snapshots.withColumns({"reason": reason, "hour": hour_number(wall_clock(time))})
+    return [start_merging(marked, _DOCUMENTS, output, pace, merge)]
+
+
+def _quarantine(rows: DataFrame, output: OutputFolder, load: str) -> None:
+    """Append a load's rows to ``quarantined_snapshots``, once however often the load is run.
+
+    Only a stream can add to that table's commit log. It catches up on the rows as saved here, and
+    so never sees a load half written.
+    """
+    saved = output / f"{_SET_ASIDE}/{load}/_saved"
+    if not saved.exists():
+        output.set_aside(f"{_SET_ASIDE}/{load}", rows)
+        saved.touch()
+    loads = stream_parquet(output / f"{_SET_ASIDE}/*", rows.schema.toDDL())
+    await_all(start_appending(loads, "quarantined_snapshots", output, Pace()))
 
 
 def distinct_snapshots(output: OutputFolder) -> DataFrame:
@@ -63,7 +87,8 @@ def stream_dedup_snapshots(
 ) -> DataFrame:
     """Land each taxi document once, dropping redeliveries and stale repeats as they stream in.
 
-    Appends to ``taxi_documents``, their ``taxi_digests`` and ``quarantined_snapshots``.
+    Appends to ``taxi_documents``, their ``taxi_digests`` and ``quarantined_snapshots``, whose rows
+    pass through ``loads``.
     """
     output = OutputFolder.of(spark, output_dir)
     snapshots = stream_table(data_dir, "taxi_snapshots", output, pace)

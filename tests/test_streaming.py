@@ -3,21 +3,25 @@
 import json
 import os
 import shutil
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbflow.catalog import table_jobs
 from kerbflow.definitions import definition
+from kerbflow.sinks.filesystem import Location
+from kerbflow.sinks.journal import Journal
 from kerbflow.sinks.output import OutputFolder
 from kerbflow.streaming.counts import stream_taxi_counts
-from kerbflow.streaming.deduplication import stream_dedup_snapshots
+from kerbflow.streaming.deduplication import start_deduplicating, stream_dedup_snapshots
 from kerbflow.streaming.fleet_silence import stream_fleet_silence
 from kerbflow.streaming.ingestion import stream_all_feeds, stream_spool_folders, trickle_all_feeds
 from kerbflow.streaming.rain_episodes import stream_rain_episodes
-from kerbflow.streaming.runtime import Pace, stream_table
+from kerbflow.streaming.runtime import Pace, await_all, stream_table
 from kerbflow.streaming.supply import start_sliding_supply, window_table
 from kerbflow.streaming.wet_landings import stream_arrival_rain
 from tests import golden
@@ -47,6 +51,20 @@ def inbox(spark, tmp_path) -> Path:
     return tmp_path / "data"
 
 
+@pytest.fixture
+def journal_reads(monkeypatch) -> list[int]:
+    """The number of files behind each read of a journal."""
+    reads, read = [], Journal.read
+
+    def counted_read(journal, hours):
+        facts = read(journal, hours)
+        reads.append(len(facts.inputFiles()))
+        return facts
+
+    monkeypatch.setattr(Journal, "read", counted_read)
+    return reads
+
+
 def _next_file(inbox: Path, table: str) -> Path:
     folder = inbox / f"{table}.parquet"
     return folder / f"{len(list(folder.iterdir()))}.parquet"
@@ -182,6 +200,41 @@ def test_incomplete_snapshots_are_quarantined(spark, inbox, output_dir):
     assert tuples_of(reasons) == [(1, "no_timestamp"), (2, "no_coordinates")]
 
 
+def test_snapshots_are_read_once_and_digests_not_back(spark, inbox, output_dir, journal_reads):
+    _deliver(inbox, "taxi_snapshots", taxi(1, None, []), taxi(2, "t", []), taxi(3, "t", []))
+    output = OutputFolder(spark, output_dir)
+    snapshots = stream_table(str(inbox), "taxi_snapshots", output, Pace())
+    queries = start_deduplicating(snapshots, output)
+    await_all(*queries)
+    assert sum(step.numInputRows for query in queries for step in query.recentProgress) == 3
+    assert journal_reads == [0]
+
+
+def test_each_incomplete_copy_is_quarantined_across_stops(spark, inbox, output_dir, monkeypatch):
+    def run():
+        return tuples_of(stream_dedup_snapshots(spark, str(inbox), output_dir))
+
+    def stop_at_marker(location, touch=Location.touch):
+        if location.path.endswith("_saved"):
+            raise InterruptedError
+        touch(location)
+
+    empty = taxi(2, "t", []) | {"features": None}
+    rows = [taxi(1, "t", None), empty, taxi(3, "t", [None, AT_AIRPORT])] * 2
+    _deliver(inbox, "taxi_snapshots", *rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "touch", stop_at_marker)
+        run()
+    run()
+    _forget_last_commits(output_dir)
+    _deliver(inbox, "taxi_snapshots", *rows)
+    assert run() == [(1, "t", 2, 1)]
+    quarantined = spark.read.parquet(f"{output_dir}/quarantined_snapshots")
+    assert quarantined.columns == [*empty, "reason"]
+    reasons = Counter(tuples_of(quarantined.select("snapshot_id", "reason")))
+    assert reasons == {(1, "no_coordinates"): 4, (2, "no_timestamp"): 4}
+
+
 def test_an_alert_is_raised_closed_and_withdrawn(spark, inbox, output_dir):
     def alerts_after(*slots):
         rows = [taxi(0, "t", [], fleet_id=fleet, slot_ts=_minute(at)) for fleet, at in slots]
