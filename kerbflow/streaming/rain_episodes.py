@@ -1,6 +1,6 @@
 """Episodes of rain at each gauge."""
 
-from collections.abc import Iterable
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +37,13 @@ def episode_table(output: OutputFolder) -> MergedTable:
     return MergedTable(output, "rain_episodes", _EPISODES, part)
 
 
-def _is_within_reach(part: str, hours: Iterable[int]) -> bool:
-    """Whether a moment in one of the hours can lie in or next to an episode of the part."""
+def _is_within_reach(part: str, days: Set[int]) -> bool:
+    """Whether a moment on one of the days can lie in or next to an episode of the part."""
     last_day, _, is_long = part.partition("_")
     day_number = (date.fromisoformat(last_day) - date(1970, 1, 1)).days
-    ages = (day_number - hour * HOUR // DAY for hour in hours)
-    return any(age >= -1 and (is_long or age <= 2) for age in ages)
+    if is_long:
+        return min(days) <= day_number + 1
+    return not days.isdisjoint(range(day_number - 2, day_number + 2))
 
 
 def wet_moments(snapshots: DataFrame) -> DataFrame:
@@ -51,20 +52,14 @@ def wet_moments(snapshots: DataFrame) -> DataFrame:
     return wet.groupBy("station_id", "second").agg(F.max("value").alias("peak_mm")).dropna()
 
 
-def extend_episodes(episodes: DataFrame, moments: DataFrame, load: str) -> DataFrame:
-    """Episodes with one load's wet moments worked in, which can lengthen, join or start some.
+def extend_episodes(episodes: DataFrame, moments: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Episodes with distinct wet moments worked in, which can lengthen, join or start some.
 
-    A moment that another load also has can raise a peak, but isn't counted again.
+    A moment that is among the ``earlier`` ones can raise a peak, but isn't counted again.
     """
-    in_load = F.col("load") == load
-    added = (
-        moments.groupBy("station_id", "second")
-        .agg(
-            F.bool_and(in_load).cast("long").alias("wet_times"),
-            F.max(F.when(in_load, F.col("peak_mm"))).alias("peak_mm"),
-        )
-        .where(F.isnotnull("peak_mm"))
-    )
+    keys = ["station_id", "second"]
+    repeats = earlier.select(*keys).distinct().withColumn("wet_times", F.lit(0))
+    added = moments.join(repeats, keys, "left").fillna({"wet_times": 1})
     spans = episodes.select(
         "station_id",
         to_seconds(F.col("first_wet")).alias("first"),
@@ -91,14 +86,18 @@ def start_finding_episodes(
 
     def merge(batch: DataFrame, load: str) -> None:
         with cached(wet_moments(batch)) as moments:
-            if hours := seen.append(moments.withColumn("load", F.lit(load))):
+            hours = seen.hours_of(moments)
+            if days := {hour * HOUR // DAY for hour in hours}:
                 gauges = moments.select("station_id").distinct()
+                earlier = seen.read(hours).where(F.col("load") != load)
                 episodes.revise(
                     load,
-                    lambda part: _is_within_reach(part, hours),
-                    lambda stored: extend_episodes(stored, seen.read(hours), load),
+                    lambda part: _is_within_reach(part, days),
+                    lambda stored: extend_episodes(stored, moments, earlier),
                     lambda stored: stored.join(gauges, "station_id", "left_semi"),
                 )
+            # Stored only now, so that the batch doesn't read its own moments back.
+            seen.append(moments.withColumn("load", F.lit(load)), hours)
 
     return start_merging(snapshots.select("rain_items"), episodes.name, output, pace, merge)
 

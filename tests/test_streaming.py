@@ -259,6 +259,31 @@ def test_a_late_reading_joins_episodes_across_midnight(spark, inbox, output_dir)
     assert episodes_after((-10, 4)) == [long_ago, (_minute(-10), _minute(20), 3, 4.0)]
 
 
+def test_a_batch_reads_only_earlier_wet_moments(spark, inbox, output_dir, journal_reads):
+    for minute in (0, 5):
+        _deliver(inbox, "rain_snapshots", rain(0, _minute(minute).isoformat(), S01=1))
+    episodes = stream_rain_episodes(spark, str(inbox), output_dir, Pace(max_files=1))
+    assert tuples_of(episodes) == [("S01", _minute(0), _minute(5), 2, 1.0)]
+    assert journal_reads == [0, 1]
+
+
+def test_odd_and_repeated_readings_count_once_across_a_stop(spark, inbox, output_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    time = _minute(0).isoformat()
+    odd = rain(1, time, S01=1, S02=None, S03=float("nan"), S04=float("inf"), S05=-1)
+    odd["rain_items"][0]["readings"] += [None, {"station_id": None, "value": 1}]
+    _deliver(inbox, "rain_snapshots", odd, odd, rain(2, None, S01=9), odd | {"rain_items": None})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Journal, "append", stop)
+        stream_rain_episodes(spark, str(inbox), output_dir)
+    for peak in (3, 2):
+        _deliver(inbox, "rain_snapshots", rain(1, time, S01=peak))
+        episodes = stream_rain_episodes(spark, str(inbox), output_dir)
+        assert tuples_of(episodes) == [("S01", _minute(0), _minute(0), 1, 3.0)]
+
+
 def test_episodes_of_many_days_come_out_right_from_days_in_any_order(spark, inbox, output_dir):
     spells = {"stuck": (0, 9 * 1440), "overnight": (1440, 4305), "shower": (5745, 5775)}
     for day in (3, 8, 1, 2, 6, 7, 0, 5, 9, 4):
